@@ -1,0 +1,130 @@
+"""Checks of stored silver rows for what trimming and upper-casing do not mend."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions import units
+from forecourt.functions.aggregates import station_count, total_capacity
+from forecourt.functions.cleaning import is_finite
+from forecourt.functions.folding import fold
+from forecourt.layers.sightings import stations
+from forecourt.operators.keyed import join_on
+from forecourt.operators.ordered import exact_quantiles
+from forecourt.operators.similar_texts import close_pairs
+from forecourt.schemas import CITY, SILVER_KEY, SNAPSHOT_DATE
+from forecourt.sources.storage import materialize
+from forecourt.sources.tables import read_table
+
+# Which of the three slots (text, whole number, real number) holds a value of each column type.
+_VALUE_SLOTS = {
+    "string": "`{}`, NULL, NULL",
+    "int": "NULL, bigint(`{}`), NULL",
+    "date": "NULL, bigint(unix_date(`{}`)), NULL",
+    "timestamp": "NULL, unix_micros(`{}`), NULL",
+    "double": "NULL, NULL, `{}`",
+}
+
+
+def column_profile(silver: DataFrame) -> DataFrame:
+    """Per snapshot date and column: its nulls, exact distinct values, empty texts and longest text.
+
+    One scan counts every value of every column; all figures follow from those counts.
+    """
+    cells = [f"'{name}', {_VALUE_SLOTS[kind].format(name)}" for name, kind in silver.dtypes if name != SNAPSHOT_DATE]
+    values = silver.selectExpr(
+        SNAPSHOT_DATE, f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, whole, real)"
+    )
+    is_text = F.col("column_name").isin([name for name, kind in silver.dtypes if kind == "string"])
+    is_null = F.expr("text IS NULL AND whole IS NULL AND real IS NULL")
+    return values.groupBy(values.columns).count().groupBy(SNAPSHOT_DATE, "column_name").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.when(is_text, F.expr("sum(if(text = '', count, 0))")).alias("empty_count"),
+        F.max(F.length("text")).alias("max_length"),
+    )
+
+
+def city_name_variants(silver: DataFrame) -> DataFrame:
+    """Map each spelling of a city to the one that most stations in its state use."""
+    spellings = silver.where("municipio IS NOT NULL").groupBy(*CITY).agg(station_count().alias("stations"))
+    spellings = materialize(spellings.withColumn("folded", fold("municipio")))
+    cities = spellings.groupBy("uf", "folded").agg(
+        F.min_by("municipio", F.struct(-F.col("stations"), "municipio")).alias("canonical"),
+        F.count("*").alias("variants"),
+    )
+    return join_on(spellings, cities, ["uf", "folded"])
+
+
+def capacity_in_cubic_metres(silver: DataFrame) -> DataFrame:
+    """Capacity per date, state and fuel in one unit, beside the unit-blind sum that gold reports."""
+    has_volume = F.isnotnull("tancagem_volume")
+    return silver.groupBy(SNAPSHOT_DATE, "uf", "produto_nome").agg(
+        F.sum(units.cubic_metres()).alias("capacity_m3"),
+        total_capacity().alias("capacity_as_reported"),
+        F.count_if(has_volume & units.has_unit(units.LITRES)).alias("litre_rows"),
+        F.count_if(has_volume & units.cubic_metres().isNull()).alias("unconverted_rows"),
+    )
+
+
+def capacity_outliers(silver: DataFrame, fence: float = 3.0) -> DataFrame:
+    """Capacities over `fence` interquartile ranges beyond the quartiles of their fuel, unit and class."""
+    peers, volume = ("produto_nome", "unidade_medida_tancagem", "classe_posto"), F.col("tancagem_volume")
+    rows = silver.where(is_finite(volume))
+    quartiles = materialize(exact_quantiles(rows, peers, "tancagem_volume", {"q1": 0.25, "q3": 0.75}))
+    slack = fence * (F.col("q3") - F.col("q1"))
+    side = F.when(volume < F.col("q1") - slack, "low").when(volume > F.col("q3") + slack, "high")
+    flagged = join_on(rows, quartiles, peers).select(*SILVER_KEY, volume, "q1", "q3", side.alias("side"))
+    return flagged.where("side IS NOT NULL")
+
+
+def duplicate_station_candidates(silver: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of stations in one city and postcode whose addresses are at most `max_edits` apart.
+
+    Distinct addresses are matched first, so every pair of stations that is formed is a result.
+    """
+    block = (*CITY, "cep")
+    complete = " AND ".join(f"{name} <> ''" for name in (*block, "endereco"))
+    addressed = materialize(stations(silver, *block, "endereco", "codigo_simp").where(complete))
+    shared = addressed.groupBy(*block, "endereco").count().where("count > 1")
+    pairs = close_pairs(addressed, block, "endereco", max_edits).unionByName(
+        shared.selectExpr(*block, "endereco AS a", "endereco AS b", "0 AS edits")
+    )
+
+    def tenants(side: str) -> DataFrame:
+        return addressed.selectExpr(*block, f"endereco AS {side}", f"cnpj AS id_{side}", f"codigo_simp AS site_{side}")
+
+    # Spreading by the first station shares out the pairs of an address that very many stations use.
+    halves = join_on(tenants("a"), pairs, [*block, "a"]).repartition("id_a")
+    return join_on(halves, tenants("b"), [*block, "b"]).where("edits > 0 OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS cnpj_a",
+        "greatest(id_a, id_b) AS cnpj_b",
+        "cep",
+        "edits",
+        "(site_a = site_b) IS TRUE AS same_site_code",
+    )
+
+
+def query_silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every column of the stored silver table."""
+    return column_profile(read_table(spark, data_dir, "station_products"))
+
+
+def query_city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each city in the stored silver table."""
+    return city_name_variants(read_table(spark, data_dir, "station_products"))
+
+
+def query_capacity_in_cubic_metres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored silver table's capacity in cubic metres."""
+    return capacity_in_cubic_metres(read_table(spark, data_dir, "station_products"))
+
+
+def query_capacity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The implausible capacities of the stored silver table."""
+    return capacity_outliers(read_table(spark, data_dir, "station_products"))
+
+
+def query_duplicate_station_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations of the stored silver table that may be registered twice."""
+    return duplicate_station_candidates(read_table(spark, data_dir, "station_products"))
