@@ -10,12 +10,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MISMATCH = "_mismatch"
+from forecourt.schemas import Columns, ddl
 
+_MISMATCH = "_mismatch"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": MISMATCH,
+    "columnNameOfCorruptRecord": _MISMATCH,
 }
 _END_MARK = "forecourt_end_of_text"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -26,14 +27,29 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def parse(text: Column | str, schema: str) -> Column:
-    """`from_json` without its extensions to JSON.
+def _may_quote_an_object(text: Column) -> Column:
+    """False if no string in the text starts with a brace, so that none can pass for an object."""
+    return text.contains('"{') | text.contains('"\\u007')
 
-    If `schema` has a string field named `MISMATCH`, it is set when a value has the wrong type.
-    """
+
+def parse(text: Column | str, schema: str) -> Column:
+    """`from_json` without its extensions to JSON."""
     return F.from_json(text, schema, _STRICT)
 
 
+def parse_object(text: Column, fields: Columns) -> Column:
+    """The `fields` of a text that is exactly one object, if all have their type; else null."""
+    # The mark is the second element only if the text is one value with nothing behind it.
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    schema = f"items array<struct<{ddl({**fields, _END_MARK: 'boolean'})}>>, {_MISMATCH} string"
+
+    def unframe(frame: Column) -> Column:
+        is_single = (F.size(frame["items"]) == 2) & F.get(frame["items"], 1)[_END_MARK]
+        return F.when(frame[_MISMATCH].isNull() & is_single, F.get(frame["items"], 0))
+
+    return _bind(parse(framed, schema), unframe)
+
+
 def member(text: Column | str, name: str) -> Column:
     """A member of an object: the content of a string, or the JSON text of any other value."""
     return parse(text, f"`{name}` string")[name]
@@ -41,10 +57,7 @@ def member(text: Column | str, name: str) -> Column:
 
 def is_object(text: Column) -> Column:
     """Whether the whole text is exactly one valid JSON object; false for null."""
-    # The mark is the second element only if the text is one value with nothing behind it.
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    marks = parse(framed, f"array<struct<{_END_MARK}: boolean>>")[_END_MARK]
-    return marks.eqNullSafe(F.array(F.lit(None), F.lit(True))) & text.rlike(r"^[ \t\r\n]*\{")
+    return parse_object(text, {}).isNotNull()
 
 
 def outline(text: Column) -> Column:
@@ -52,6 +65,16 @@ def outline(text: Column) -> Column:
     return F.regexp_replace(text, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', "$1$2$3")
 
 
+def member_outline(text: Column, name: str) -> Column:
+    """`member` of the text's `outline`. If the member is plainly an object, only that is outlined."""
+
+    def outlined(value: Column) -> Column:
+        is_plain_object = value.startswith("{") & ~_may_quote_an_object(text)
+        return F.when(is_plain_object, outline(value)).otherwise(member(outline(text), name))
+
+    return _bind(member(text, name), outlined)
+
+
 def kind(value: Column) -> Column:
     """The JSON type of a value that was read as a string from an `outline`."""
     return (
@@ -72,20 +95,18 @@ def integer(value: Column, sql_type: str = "bigint") -> Column:
 def object_elements(text: Column, name: str) -> Column:
     """The elements of an object's array member as JSON texts, with null for each non-object.
 
-    The result is null if the member is not an array.
+    The result is null unless the text is a valid object and the member is an array.
     """
-    shapes = parse(member(outline(text), name), "array<string>")
-    # The outline is needed only where a string could pass for an object.
-    ambiguous = text.contains('"{') | text.contains('"\\u007')
-
-    def keep_objects(found: Column) -> Column:
-        plain = found[MISMATCH].isNull() & ~ambiguous
-        return F.transform(
-            F.when(plain, found[name]).otherwise(shapes),
-            lambda shape, index: F.when(shape.startswith("{"), F.get(found[name], index)),
-        )
-
-    return _bind(parse(text, f"`{name}` array<string>, {MISMATCH} string"), keep_objects)
+    plain = F.when(~_may_quote_an_object(text), parse_object(text, {name: "array<string>"})[name])
+    shapes, elements = (parse(member(source, name), "array<string>") for source in (outline(text), text))
+
+    def if_object(shape: Column, element: Column) -> Column:
+        return F.when(shape.startswith("{"), element)
+
+    return F.coalesce(
+        F.transform(plain, lambda element: if_object(element, element)),
+        F.when(is_object(text), F.zip_with(shapes, elements, if_object)),
+    )
 
 
 def leading_objects(text: Column, name: str) -> Column:

@@ -10,7 +10,7 @@ from forecourt.functions.brands import brand
 from forecourt.geo.positions import in_state_box, median_positions
 from forecourt.layers.sightings import located_stations, stations, with_position
 from forecourt.operators.cell_tree import with_unit_vector
-from forecourt.operators.keyed import join_on
+from forecourt.operators.keyed import join_on, spread
 from forecourt.operators.proximity import POSITION, nearest
 from forecourt.schemas import CITY, POSITION_TEXTS
 from forecourt.sources.storage import materialize
@@ -31,6 +31,8 @@ def nearest_supply(silver: DataFrame, fuel: str = "GNV") -> DataFrame:
     found = nearest(
         cities.selectExpr("struct(uf, municipio) AS id", "'city' AS team", *POSITION),
         located.where("supplier").selectExpr("cnpj AS id", "'supplier' AS team", *POSITION),
+        # Cities are few, so larger leaves cost less than the levels that they save.
+        leaf_size=1024,
     )
     return cities.join(found.selectExpr("id.*", "target_id AS supplier_cnpj", "distance_km"), list(CITY), "left")
 
@@ -95,7 +97,7 @@ def _geometric_medians(cells: DataFrame) -> DataFrame:
         return pd.DataFrame([(*network.iloc[0, :2], *position)])
 
     schema = "uf string, distribuidora string, latitude double, longitude double"
-    return cells.groupBy(*_NETWORK).applyInPandas(solve, schema)
+    return spread(cells, *_NETWORK).groupBy(*_NETWORK).applyInPandas(solve, schema)
 
 
 def query_nearest_supply(spark: SparkSession, data_dir: str) -> DataFrame:

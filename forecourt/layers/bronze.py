@@ -18,34 +18,31 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_TEXT_FIELDS) ->
     Unknown fields are ignored, missing ones are null, and all are null unless the line is 'ok'.
     A value of the wrong type becomes null without spoiling anything else.
     """
-    line, typed = F.col("raw_line"), F.col("typed")
-    readable = F.when(F.col("line_status") == "ok", line)
-    parsed = evaluate_once(with_line_status(lines), typed=json_text.parse(readable, _schema(fields, _PRODUCTS)))
-    record = F.when(typed[json_text.MISMATCH].isNull(), typed).otherwise(_read_piecewise(line, fields))
-    return evaluate_once(parsed, record=record).selectExpr(
+    line, texts = F.col("raw_line"), dict.fromkeys(fields, "string")
+    read = evaluate_once(lines, typed=json_text.parse_object(line, {**texts, "produtos": _PRODUCTS}))
+    # After a mistyped value a single pass loses its place, so such a line is read piece by piece.
+    mistyped = F.isnull("typed") & json_text.is_object(line)
+    read = evaluate_once(
+        read,
+        texts=F.when(mistyped, json_text.parse(line, ddl(texts))),
+        products=F.when(mistyped, F.transform(json_text.object_elements(line, "produtos"), _read_product)),
+    )
+    return read.withColumn("line_status", _status(F.isnotnull("typed") | F.isnotnull("texts"))).selectExpr(
         *(f"`{name}`" for name in lines.columns),
         "line_status",
-        *(f"record.{name} AS {name.lower()}" for name in fields),
-        f"CAST(record.produtos AS {RECORD['produtos']}) AS produtos",
+        *(f"coalesce(typed.{name}, texts.{name}) AS {name.lower()}" for name in fields),
+        f"CAST(coalesce(typed.produtos, products) AS {RECORD['produtos']}) AS produtos",
     )
 
 
 def with_line_status(lines: DataFrame) -> DataFrame:
     """Add `line_status`: 'ok' for exactly one JSON object, 'blank' for white space, else 'corrupt'."""
-    line = F.col("raw_line")
-    status = F.when(json_text.is_object(line), "ok").when(line.rlike(r"^[ \t\r\n]*\z"), "blank")
-    return evaluate_once(lines, line_status=status.otherwise("corrupt"))
-
-
-def _schema(fields: Sequence[str], products: str) -> str:
-    return ddl({**dict.fromkeys(fields, "string"), "produtos": products, json_text.MISMATCH: "string"})
+    return lines.withColumn("line_status", _status(json_text.is_object(F.col("raw_line"))))
 
 
-def _read_piecewise(line: Column, fields: Sequence[str]) -> Column:
-    """Read the rare record with a mistyped value, after which one pass would lose its place."""
-    products = F.transform(json_text.object_elements(line, "produtos"), _read_product)
-    texts = json_text.parse(line, _schema(fields, "string"))
-    return F.get(F.transform(F.array(texts), lambda text: text.withField("produtos", products)), 0)
+def _status(readable: Column) -> Column:
+    is_blank = F.col("raw_line").rlike(r"^[ \t\r\n]*\z")
+    return F.when(readable, "ok").when(is_blank, "blank").otherwise("corrupt")
 
 
 def _read_product(text: Column) -> Column:

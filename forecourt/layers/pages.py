@@ -27,15 +27,16 @@ def plan_runs(probes: DataFrame) -> DataFrame:
     page size, a 'default' if the answer names neither, or a guess after an 'error'. `announced`
     is the record total of a successful answer.
     """
-    body = F.col("body")
-    shapes = evaluate_once(probes, shape=F.when(json_text.is_object(body), json_text.outline(body)))
+    body, paging = F.col("body"), F.col("paging")
     answers = evaluate_once(
-        shapes,
-        names=F.json_object_keys("shape"),
-        data=json_text.member("shape", "data"),
-        paging=json_text.member("shape", "searchPageFilter"),
+        probes,
+        readable=json_text.is_object(body),
+        paging=json_text.member_outline(body, "searchPageFilter"),
     )
-    answers = evaluate_once(answers, totals=json_text.parse("paging", _TOTALS))
+    answers = evaluate_once(answers, totals=json_text.parse(paging, _TOTALS))
+
+    def has(name: str) -> Column:
+        return F.array_contains(F.json_object_keys(body), name)
 
     def total(name: str) -> Column:
         return F.nullifzero(json_text.integer(F.col(f"totals.{name}")))
@@ -43,15 +44,13 @@ def plan_runs(probes: DataFrame) -> DataFrame:
     def plan(basis: str, pages: Column | int) -> Column:
         return F.struct(F.lit(basis).alias("basis"), F.lit(pages).cast("bigint").alias("pages"))
 
-    bad_paging = F.array_contains("names", "searchPageFilter") & (
-        json_text.kind(F.col("paging")) != "object"
-    )
-    failed = F.expr("http_status IS NULL OR http_status >= 400 OR shape IS NULL") | bad_paging
-    null_data = F.array_contains("names", "data") & F.col("data").isNull()
+    bad_paging = (json_text.kind(paging) != "object") & has("searchPageFilter")
+    failed = F.expr("http_status IS NULL OR http_status >= 400 OR NOT readable") | bad_paging
+    data = json_text.member(json_text.outline(body), "data")
     page_size = F.coalesce(
         total("tamanhoPagina"),
-        F.nullifzero(F.json_array_length("data")),
-        F.when(~null_data, DEFAULT_PAGE_SIZE),
+        F.nullifzero(F.json_array_length(data)),
+        F.when(data.isNotNull() | ~has("data"), DEFAULT_PAGE_SIZE),
     )
     chosen = (
         F.when(failed, plan("error", PAGES_AFTER_ERROR))
@@ -92,20 +91,17 @@ def read_answers(answers: DataFrame) -> DataFrame:
     `data` that is not an object. A row without `fetched_at` is a page that was never answered.
     """
     body, status, found = F.col("body"), F.col("http_status"), F.col("found")
-    nothing = F.array().cast("array<string>")
-    records = F.coalesce(json_text.leading_objects(body, "data"), nothing)
     outcome = (
         F.when(F.col("fetched_at").isNull(), "missing")
         .when(status.isNull(), "timeout")
         .when(status != 200, "http_error")
-        .when(found.isNull(), "invalid")
-        .when(F.size(found) == 0, "empty")
-        .otherwise("ok")
-    )
-    parsed = evaluate_once(answers, found=F.when((status == 200) & json_text.is_object(body), records))
-    return parsed.withColumns({"outcome": outcome, "records": F.coalesce(found, nothing)}).drop(
-        "body", "found"
+        .when(F.size(found) > 0, "ok")
+        .when(json_text.is_object(body), "empty")
+        .otherwise("invalid")
     )
+    parsed = evaluate_once(answers, found=F.when(status == 200, json_text.leading_objects(body, "data")))
+    judged = parsed.withColumns({"outcome": outcome, "records": F.coalesce(found, F.array())})
+    return judged.drop("body", "found")
 
 
 def page_records(pages: DataFrame) -> DataFrame:

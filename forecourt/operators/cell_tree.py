@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import sphere
-from forecourt.operators.keyed import join_on
+from forecourt.operators.keyed import join_on, spread
 from forecourt.sources.storage import materialize
 
 # Rounding errors of distances between unit vectors are far below this margin.
@@ -43,6 +43,11 @@ def gap() -> Column:
     return _length("query.{0} - {0}")
 
 
+def _parent() -> Column:
+    above = ", ".join(f"cell.{axis} DIV {_SPLIT} AS {axis}" for axis in _AXES)
+    return F.expr(f"struct(cell.level - 1 AS level, {above})")
+
+
 def _in_cells(coordinate: str, reach_km: float) -> Column:
     return (F.col(coordinate) + 1) / (2 * (sphere.chord(reach_km) + MARGIN))
 
@@ -61,8 +66,10 @@ class CellTree:
 
     def __init__(self, rows: DataFrame, reach_km: float, leaf_size: int, **summaries: Column) -> None:
         self._reach_km = reach_km
-        self.points = materialize(self._assign_leaves(with_unit_vector(rows), leaf_size))
-        self._depth = self.points.agg(F.max("cell.level")).first()[0] or 0
+        points = with_unit_vector(rows)
+        crowded = materialize(self._crowded_cells(points, leaf_size))
+        self._depth = crowded.agg(F.max("cell.level") + 1).first()[0] or 0
+        self.points = materialize(self._in_leaves(points, crowded))
         cells = self.memberships().groupBy("cell").agg(
             F.bool_or("leaf").alias("leaf"),
             *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
@@ -73,9 +80,8 @@ class CellTree:
 
     def memberships(self) -> DataFrame:
         """`points`, repeated for every `cell` that holds them, from level 0 down to the `leaf`."""
-        levels = self.points.withColumn("_level", F.explode(F.sequence(F.lit(0), "cell.level")))
-        placed = {"cell": cell_at(F.col("_level"), self._reach_km), "leaf": F.expr("_level = cell.level")}
-        return levels.withColumns(placed).drop("_level")
+        nested = self._nested(self.points.withColumnRenamed("cell", "own"), F.col("own.level"))
+        return nested.withColumn("leaf", F.expr("cell.level = own.level")).drop("own")
 
     def search(self, queries: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Descend for each query, and return the visits that ended at a leaf or were settled.
@@ -83,48 +89,48 @@ class CellTree:
         A visit has the struct `query`, the `cell` with `leaf` and its summaries, and `near` and
         `far`, the bounds of the straight distance to the cell's points. `decide` gets the visits of
         one level and returns those worth keeping, with `settled` true where no closer look is needed.
+        A query's visits share a `lane`; a window that starts with it can reuse their partitioning.
         """
-        frontier = with_unit_vector(queries).select(F.struct("*").alias("query"))
+        frontier = spread(with_unit_vector(queries).selectExpr("struct(*) AS query", "xxhash64(*) AS lane"), "lane")
         for axis in _AXES:
             lowest = F.floor(_in_cells(f"query.{axis}", self._reach_km) - 0.5)
             frontier = frontier.withColumn(axis, F.explode(F.array(lowest, lowest + 1)))
-        frontier = frontier.selectExpr("query", "struct(0 AS level, x, y, z) AS parent")
+        frontier = frontier.selectExpr("query", "lane", "struct(0 AS level, x, y, z) AS parent")
 
         finished = []
         for level in range(self._depth):
             visits = materialize(decide(self._visit(frontier, level)))
             finished.append(visits.where("leaf OR settled"))
-            frontier = visits.where("NOT (leaf OR settled)").selectExpr("query", "cell AS parent")
+            unfinished = visits.where("NOT (leaf OR settled)")
+            frontier = spread(unfinished.selectExpr("query", "lane", "cell AS parent"), "lane")
         return reduce(DataFrame.unionByName, finished, decide(self._visit(frontier, self._depth)))
 
-    def _assign_leaves(self, points: DataFrame, leaf_size: int) -> DataFrame:
-        """Give each point the largest of its cells that has at most `leaf_size` positions."""
+    def _nested(self, points: DataFrame, last_level: Column | int) -> DataFrame:
+        """Repeat each point with its `cell` of every level up to `last_level`."""
+        levels = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(last_level))))
+        return levels.withColumn("cell", cell_at(F.col("_level"), self._reach_km)).drop("_level")
+
+    def _crowded_cells(self, points: DataFrame, leaf_size: int) -> DataFrame:
+        """The cells that are split because they hold more than `leaf_size` distinct positions."""
         widest = 2 * sphere.chord(self._reach_km) / sphere.chord(_SMALLEST_CELL_KM)
-        last = math.ceil(math.log(max(widest, 1), _SPLIT))
-        level = F.col("_level")
-        nested = (
-            points.select(*_AXES)
-            .distinct()
-            .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(last))))
-            .withColumn("_cell", F.xxhash64(cell_at(level, self._reach_km)))
-        )
-        # A hash keeps these rows narrow; a collision merely splits a cell that did not need it.
-        crowded = nested.groupBy("_cell").count().where(F.col("count") > leaf_size)
-        depths = (
-            nested.join(crowded, "_cell", "left")
-            .groupBy(*_AXES)
-            .agg(F.min(F.when(F.isnull("count"), level).otherwise(last)).alias("_level"))
-        )
-        return join_on(points, depths, _AXES).withColumn("cell", cell_at(level, self._reach_km)).drop("_level")
+        positions = spread(points.select(*_AXES).distinct())
+        nested = self._nested(positions, math.floor(math.log(max(widest, 1), _SPLIT)))
+        return nested.groupBy("cell").count().where(F.col("count") > leaf_size).select("cell")
+
+    def _in_leaves(self, points: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Give each point its largest `cell` that is not crowded."""
+        uncrowded = self._nested(points, self._depth).join(crowded, "cell", "anti")
+        split_parents = crowded.toDF("parent")
+        below_split = uncrowded.join(split_parents, _parent() == F.col("parent"), "left")
+        return below_split.where("cell.level = 0 OR parent IS NOT NULL").drop("parent")
 
     def _visit(self, frontier: DataFrame, level: int) -> DataFrame:
-        above = ", ".join(f"cell.{axis} DIV {_SPLIT} AS {axis}" for axis in _AXES)
-        parent = F.expr(f"struct(cell.level - 1 AS level, {above})" if level else "cell")
+        parent = _parent() if level else F.col("cell")
         cells = self._cells.where(F.col("cell.level") == level).withColumn("parent", parent)
         near = _length("greatest(min_{0} - query.{0}, query.{0} - max_{0}, 0)")
         far = _length("greatest(query.{0} - min_{0}, max_{0} - query.{0})")
         return (
             join_on(frontier, cells, ["parent"])
-            .select("query", "cell", "leaf", *self._summaries, near.alias("near"), far.alias("far"))
+            .select("query", "lane", "cell", "leaf", *self._summaries, near.alias("near"), far.alias("far"))
             .where(F.col("near") <= sphere.chord(self._reach_km) + MARGIN)
         )

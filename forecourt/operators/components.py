@@ -1,7 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +18,18 @@ def star_edges(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     return join_on(members, hubs.where("b <> _last"), keys).select(F.col(node).alias("a"), "b")
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame, batches_at_once: int = 100) -> DataFrame:
     """Add `component`, which is equal exactly for nodes that a chain of `edges` (a, b) joins.
 
-    In each step every node merges into the neighbour with the least hash. That shrinks any graph,
-    a long chain too, by a constant factor, so the number of steps is logarithmic. A step is an
-    aggregation and joins, so a node with very many edges never meets them in one task.
+    In each step every node merges into the node with the least hash that it is known to be joined
+    to. That shrinks any graph, a long chain too, by a constant factor, so the number of steps is
+    logarithmic. A task holds at most `batches_at_once` Arrow batches of edges, wherever in the
+    graph they lie, so neither a large component nor a node with very many edges burdens one task.
     """
     edges = materialize(_simplified(edges))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
+        merges.append(materialize(_choose_leaders(edges, len(merges), batches_at_once)))
         edges = materialize(_simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
 
     labelled = rows.withColumn("component", F.col(node))
@@ -42,13 +46,30 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS member",
-        f"least(struct(xxhash64({seed}, a), a AS node), struct(xxhash64({seed}, b), b AS node)) AS offer",
-    )
-    leaders = offers.groupBy("member").agg(F.min("offer")["node"].alias("leader"))
-    return _follow(leaders, "leader", leaders)
+def _choose_leaders(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    """(member, leader) for every node: the best of the offers that the portions of edges make."""
+
+    def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(islice(batches, batches_at_once)):
+            portion = pd.concat(held)
+            ends, nodes = pd.factorize(portion[["a", "b"]].to_numpy().ravel())
+            draws = np.empty(len(nodes), np.int64)
+            draws[ends] = portion[["draw_a", "draw_b"]].to_numpy().ravel()
+            # Number the nodes by their draw, then hook roots onto lower ones until no edge crosses.
+            order = np.argsort(draws)
+            nodes, draws, pairs = nodes[order], draws[order], np.argsort(order)[ends].reshape(-1, 2)
+            roots = np.arange(len(nodes))
+            while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+                np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
+                while not np.array_equal(roots, roots[roots]):
+                    roots = roots[roots]
+                pairs = roots[pairs]
+            yield pd.DataFrame({"member": nodes, "leader": nodes[roots], "draw": draws[roots]})
+
+    kind = dict(edges.dtypes)["a"]
+    drawn = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS draw_{end}" for end in "ab"))
+    offers = drawn.mapInPandas(offer_leaders, f"member {kind}, leader {kind}, draw bigint")
+    return offers.groupBy("member").agg(F.min_by("leader", "draw").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out over the full shuffle width, ahead of work that is far larger than they are.
+
+    Adaptive execution sizes tasks by their input, and would leave such work to very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values instead of computing them again."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))

@@ -18,7 +18,7 @@ POSITION = ("latitude", "longitude")
 
 
 def nearest(
-    queries: DataFrame, targets: DataFrame, reach_km: float = math.inf, leaf_size: int = 128
+    queries: DataFrame, targets: DataFrame, reach_km: float = math.inf, leaf_size: int = 256
 ) -> DataFrame:
     """For each query, the nearest target of another team: (id, target_id, distance_km).
 
@@ -34,7 +34,7 @@ def nearest(
 
     def drop_beaten_cells(visits: DataFrame) -> DataFrame:
         # Each remaining cell has an eligible point at most `far` away, which bounds the answer.
-        bound = F.least(F.min("far").over(Window.partitionBy("query.id")), F.lit(sphere.chord(reach_km)))
+        bound = F.least(F.min("far").over(Window.partitionBy("lane", "query.id")), F.lit(sphere.chord(reach_km)))
         eligible = visits.where("NOT sole_team <=> query.team")
         return eligible.withColumns({"bound": bound + MARGIN, "settled": F.lit(False)}).where("near <= bound")
 
@@ -50,7 +50,7 @@ def nearest(
 
 
 def amounts_within(
-    queries: DataFrame, targets: DataFrame, radius_km: float, leaf_size: int = 256
+    queries: DataFrame, targets: DataFrame, radius_km: float, leaf_size: int = 512
 ) -> DataFrame:
     """Partial sums of the targets within `radius_km` of each `query`.
 
@@ -71,7 +71,7 @@ def amounts_within(
     return reached.select("query", *targets.columns)
 
 
-def with_cluster(rows: DataFrame, link_km: float, leaf_size: int = 64) -> DataFrame:
+def with_cluster(rows: DataFrame, link_km: float, leaf_size: int = 128) -> DataFrame:
     """Add `component`, equal exactly for rows joined by a chain of steps of at most `link_km`.
 
     A cell of level 1, a patch, is so small that all its points are linked. The graph therefore has

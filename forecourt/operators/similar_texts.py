@@ -1,11 +1,12 @@
 """An exact self-join of texts on edit distance."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.keyed import join_on
+from forecourt.operators.keyed import join_on, spread
 from forecourt.sources.storage import materialize
 
 
@@ -20,27 +21,27 @@ def close_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int
     * A text that has more such deletions than its block has texts meets those of similar length.
     """
     texts = rows.select(*block, F.col(text).alias("text")).distinct()
-    texts = materialize(join_on(texts, texts.groupBy(*block).count(), block))
+    texts = spread(materialize(join_on(texts, texts.groupBy(*block).count(), block)))
     length = F.length("text")
 
     def goes_by_length(characters: Column) -> Column:
-        return F.col("count") <= F.pow(characters, max_edits) / F.factorial(F.lit(max_edits))
-
-    def signed(name: str, *schemes: tuple[Column, Column]) -> DataFrame:
-        parts = (
-            F.when(applies, F.transform(values, lambda value: F.xxhash64(*block, value))).otherwise(F.array())
-            for applies, values in schemes
-        )
-        return texts.select(*block, F.col("text").alias(name), F.explode(F.concat(*parts)).alias("signature"))
+        return F.col("count") <= F.pow(characters, max_edits) / math.factorial(max_edits)
 
     # The longer text of a pair decides the scheme, so the shorter one may have to offer both.
-    by_deletion = (~goes_by_length(length), _deletions(F.col("text"), max_edits))
-    longer = signed("a", by_deletion, (goes_by_length(length), F.sequence(length - max_edits, length)))
-    shorter = signed("b", by_deletion, (goes_by_length(length + max_edits), F.array(length)))
+    deletions = F.transform(_deletions(F.col("text"), max_edits), lambda variant: F.xxhash64(variant))
+    signatures = F.concat(
+        F.when(goes_by_length(length), F.array()).otherwise(deletions),
+        F.when(goes_by_length(length + max_edits), F.sequence(length - max_edits, length)).otherwise(F.array()),
+    )
+    signed = texts.select(*block, "text", F.explode(signatures).alias("signature"))
     # The planner cannot see how much `explode` adds, so it must not be left to choose a broadcast.
+    met = signed.toDF(*block, "a", "signature").join(
+        signed.toDF(*block, "b", "signature").hint("merge"), ["signature", *block]
+    )
+    shorter = F.least(F.length("a"), F.length("b"))
+    meets_again = F.col("signature").between(shorter - max_edits, shorter - 1)
     return (
-        longer.join(shorter.hint("merge"), ["signature", *block])
-        .where("(length(a), a) > (length(b), b)")
+        met.where((F.col("a") < F.col("b")) & ~meets_again)
         .select(*block, "a", "b", F.levenshtein("a", "b", max_edits).alias("edits"))
         .where("edits >= 0")
         .distinct()

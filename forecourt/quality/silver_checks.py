@@ -8,7 +8,7 @@ from forecourt.functions.aggregates import station_count, total_capacity
 from forecourt.functions.cleaning import is_finite
 from forecourt.functions.folding import fold
 from forecourt.layers.sightings import stations
-from forecourt.operators.keyed import join_on
+from forecourt.operators.keyed import join_on, spread
 from forecourt.operators.ordered import exact_quantiles
 from forecourt.operators.similar_texts import close_pairs
 from forecourt.schemas import CITY, SILVER_KEY, SNAPSHOT_DATE
@@ -95,7 +95,7 @@ def duplicate_station_candidates(silver: DataFrame, max_edits: int = 2) -> DataF
         return addressed.selectExpr(*block, f"endereco AS {side}", f"cnpj AS id_{side}", f"codigo_simp AS site_{side}")
 
     # Spreading by the first station shares out the pairs of an address that very many stations use.
-    halves = join_on(tenants("a"), pairs, [*block, "a"]).repartition("id_a")
+    halves = spread(join_on(tenants("a"), pairs, [*block, "a"]), "id_a")
     return join_on(halves, tenants("b"), [*block, "b"]).where("edits > 0 OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS cnpj_a",
         "greatest(id_a, id_b) AS cnpj_b",

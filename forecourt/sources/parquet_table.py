@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from forecourt.schemas import Columns, ddl
 from forecourt.sources.storage import Folder, OwnFolder
 
-_PENDING = "_pending"
-_STAGED, _PUBLISHED = "staged", "published"
+_BACKUPS = "_backups"
+_IN_USE, _RESTORED = "in_use", "restored"
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -55,6 +55,11 @@ class ParquetTable:
             return no_rows(self.spark, self.columns)
         return self._scan(self.path).select(*self.columns)
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows` as they would come back: an empty folder key is null."""
+        text_keys = [name for name in self.partition_by if self.columns[name] == "string"]
+        return rows.select(*self.columns).withColumns({name: F.nullif(name, F.lit("")) for name in text_keys})
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "static")
@@ -70,55 +75,43 @@ class ParquetTable:
     def rewrite_partitions(self, rows: DataFrame, labels: Collection[str]) -> None:
         """Make `rows` the content of the labelled partitions, emptying those that get no row.
 
-        `rows` may be derived from the partitions that they replace. They are staged inside the
-        table first, so if the job stops while folders are being swapped, `recover` can finish.
+        `rows` may be derived from the partitions that they replace. Spark swaps folders one by
+        one, and a stop in between would lose stored rows, so these are backed up for `recover`.
         """
-        stage = OwnFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
-        # Each label is staged as a row of its own, so the stage also knows the emptied partitions.
-        listed = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.from_json(F.lit(json.dumps(sorted(labels))), "array<string>")).alias("_label")
-        )
-        staged = rows.select(*self.columns).unionByName(listed, allowMissingColumns=True)
-        staged.write.parquet(f"{stage.path}/rows")
-        stage.mark(_STAGED)
-        self._publish(stage)
-        stage.unmark(_STAGED)
-        stage.discard()
+        backup = OwnFolder(self.spark, f"{self.path}/{_BACKUPS}", "rewrite")
+        self.read().where(in_partitions(self.partition_by, labels)).write.parquet(f"{backup.path}/rows")
+        backup.write_text("partitions.json", json.dumps(sorted(labels)))
+        backup.mark(_IN_USE)
+        self._fill(rows, labels)
+        backup.unmark(_IN_USE)
+        backup.discard()
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run staged in full but did not publish."""
-        pending = Folder(self.spark, f"{self.path}/{_PENDING}")
-        for name in pending.names():
-            stage = Folder(self.spark, f"{pending.path}/{name}")
-            if stage.names() & {_STAGED, _PUBLISHED} == {_STAGED}:
-                self._publish(stage)
-                stage.mark(_PUBLISHED)
+        """Undo a rewrite that an earlier run did not finish. Its backup is left for inspection."""
+        backups = Folder(self.spark, f"{self.path}/{_BACKUPS}")
+        for name in backups.names():
+            backup = Folder(self.spark, f"{backups.path}/{name}")
+            if backup.names() & {_IN_USE, _RESTORED} == {_IN_USE}:
+                self._fill(self._scan(f"{backup.path}/rows"), json.loads(backup.read_text("partitions.json")))
+                backup.mark(_RESTORED)
 
-    def _scan(self, path: str, **extra: str) -> DataFrame:
-        return self.spark.read.schema(ddl({**self.columns, **extra})).parquet(path)
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.columns)).parquet(path)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.select(*self.columns)
+        rows = self.as_stored(rows)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy"
         )
 
-    def _publish(self, stage: Folder) -> None:
-        staged = self._scan(f"{stage.path}/rows", _label="string")
-        is_row = F.col("_label").isNull()
-        self._write(staged.where(is_row), "dynamic")
-        emptied = (
-            staged.select("_label", *self.partition_by)
-            .distinct()
-            .groupBy(F.coalesce("_label", partition_label(self.partition_by)).alias("label"))
-            .agg(F.bool_or(is_row).alias("filled"))
-            .where("NOT filled")
-        )
-        for partition in emptied.collect():
-            self._empty_partition(json.loads(partition.label))
+    def _fill(self, rows: DataFrame, labels: Collection[str]) -> None:
+        emptied = set(labels) - list_partitions(rows, self.partition_by)
+        self._write(rows, "dynamic")
+        for label in emptied:
+            self._empty_partition(json.loads(label))
 
     def _empty_partition(self, values: Sequence[str | None]) -> None:
         view = f"forecourt_{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +35,20 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._files.isFile(self._location)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Store a small text file."""
+        stream = self._files.create(self._new_path(self._location, name), True)
+        with closing(stream):
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._files.open(self._new_path(self._location, name))) as stream:
+            return stream.readAllBytes().decode()
+
     def mark(self, name: str) -> None:
         """Record a fact as an empty file. It either exists or not, so it cannot be half written."""
-        self._files.create(self._new_path(self._location, name), True).close()
+        self.write_text(name, "")
 
 
 class OwnFolder(Folder):

@@ -59,7 +59,7 @@ def start_fetch_health(
     the shuffle; only ids and counters are kept as state.
     """
     body, status, fault = F.col("body"), F.col("http_status"), F.col("fault")
-    has_data = json_text.is_object(body) & (F.size(json_text.object_elements(body, "data")) > 0)
+    has_data = F.size(json_text.object_elements(body, "data")) > 0
     judged = answers.select(
         "response_id",
         "uf",
