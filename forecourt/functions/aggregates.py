@@ -20,7 +20,10 @@ def total_nozzles() -> Column:
 
 
 def product_list() -> Column:
-    """The distinct fuel names, sorted and joined by ', '. Its size is that of the fuel catalogue."""
+    """The distinct fuel names, sorted and joined by ', '.
+
+    Its size is that of the fuel catalogue.
+    """
     return F.array_join(F.sort_array(F.collect_set("produto_nome")), ", ")
 
 

@@ -1,4 +1,7 @@
-"""Turn the registry's free-form texts into clean values. Unreadable text gives null, not an error."""
+"""Turn the registry's free-form texts into clean values.
+
+Unreadable text gives null, not an error.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """Read a plain decimal number and cut it toward zero: '12.7' is 12; '12,5' and '1e2' are null."""
+    """Read a plain decimal, cut toward zero: '12.7' is 12, while '12,5' and '1e2' are null."""
     whole_part = F.regexp_replace(text, _PLAIN_DECIMAL, r"$1\0$2")
     return F.when(text.rlike(_PLAIN_DECIMAL), whole_part.try_cast("int"))
 
@@ -49,6 +52,12 @@ def parse_degrees(text: Column) -> Column:
     is checked.
     """
     unsigned = F.replace(F.replace(text, F.lit("-")), F.lit(","), F.lit("."))
-    parts = F.split(F.regexp_substr(unsigned, F.lit(_ANGLE)), ":")
-    degrees, minutes, seconds = (F.get(parts, index).try_cast("double") for index in range(3))
-    return (degrees + minutes / 60 + seconds / 3600) * F.when(text.startswith("-"), -1).otherwise(1)
+    degrees, minutes, seconds = (
+        F.substring_index(F.substring_index(unsigned, ":", place), ":", -1).try_cast("double")
+        for place in (1, 2, 3)
+    )
+    sign = F.when(text.startswith("-"), -1).otherwise(1)
+    # A cast also accepts 'NaN' or '1d', so texts with unusual characters need the slower check.
+    is_numeric = ~text.rlike("[^-0-9:,]") | unsigned.rlike(_ANGLE)
+    has_three_parts = F.substring_index(text, ":", 2) != text
+    return F.when(has_three_parts & is_numeric, (degrees + minutes / 60 + seconds / 3600) * sign)

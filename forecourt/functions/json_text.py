@@ -66,7 +66,10 @@ def outline(text: Column) -> Column:
 
 
 def member_outline(text: Column, name: str) -> Column:
-    """`member` of the text's `outline`. If the member is plainly an object, only that is outlined."""
+    """`member` of the text's `outline`.
+
+    If the member is plainly an object, only that is outlined.
+    """
 
     def outlined(value: Column) -> Column:
         is_plain_object = value.startswith("{") & ~_may_quote_an_object(text)
@@ -98,7 +101,9 @@ def object_elements(text: Column, name: str) -> Column:
     The result is null unless the text is a valid object and the member is an array.
     """
     plain = F.when(~_may_quote_an_object(text), parse_object(text, {name: "array<string>"})[name])
-    shapes, elements = (parse(member(source, name), "array<string>") for source in (outline(text), text))
+    shapes, elements = (
+        parse(member(source, name), "array<string>") for source in (outline(text), text)
+    )
 
     def if_object(shape: Column, element: Column) -> Column:
         return F.when(shape.startswith("{"), element)

@@ -23,7 +23,7 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
 
 
 def unit_vector(latitude: Column | str, longitude: Column | str) -> tuple[Column, Column, Column]:
-    """A position as a point on the unit sphere, where poles and the date line are nothing special."""
+    """A position on the unit sphere, where the poles and the date line are nothing special."""
     lat, lon = F.radians(latitude), F.radians(longitude)
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
 

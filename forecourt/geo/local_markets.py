@@ -25,12 +25,14 @@ def nearest_competitor(silver: DataFrame, reach_km: float = 25.0) -> DataFrame:
 
 
 def competitors_within_radius(silver: DataFrame, radius_km: float = 1.0) -> DataFrame:
-    """The other stations within `radius_km` of each, the rivals among them and the rivals' capacity."""
+    """Each station's neighbours within `radius_km`, the rivals among them and their capacity."""
     located = located_stations(silver, "distribuidora", capacity=F.zeroifnull(total_capacity()))
     located = materialize(located.select("cnpj", brand().alias("team"), "capacity", *POSITION))
     # Stations of one brand at one position have the same surroundings, so they search as one site.
     site = [*POSITION, "team"]
-    sites = located.groupBy(site).agg(F.count("*").alias("stations"), F.sum("capacity").alias("volume"))
+    sites = located.groupBy(site).agg(
+        F.count("*").alias("stations"), F.sum("capacity").alias("volume")
+    )
     own_site = F.expr(" AND ".join(f"query.{name} <=> {name}" for name in site))
     is_rival = F.expr("(team = query.team) IS NOT TRUE") & ~own_site
     around = amounts_within(sites, sites, radius_km).groupBy("query").agg(
@@ -50,7 +52,9 @@ def competitors_within_radius(silver: DataFrame, radius_km: float = 1.0) -> Data
 def station_clusters(silver: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Local markets: stations joined by steps of at most `link_km`, named by their least tax id."""
     members = with_cluster(materialize(located_stations(silver).select("cnpj", *POSITION)), link_km)
-    clusters = members.groupBy("component").agg(F.min("cnpj").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.min("cnpj").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return join_on(members.select("cnpj", "component"), clusters, ["component"]).drop("component")
 
 

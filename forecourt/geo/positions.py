@@ -17,7 +17,8 @@ from forecourt.sources.tables import read_table
 
 def in_state_box(latitude: Column, longitude: Column) -> Column:
     """Whether a point lies in the box that was joined from the state bounds, edges included."""
-    return latitude.between(F.col("lat_min"), F.col("lat_max")) & longitude.between(F.col("lon_min"), F.col("lon_max"))
+    latitude_fits = latitude.between(F.col("lat_min"), F.col("lat_max"))
+    return latitude_fits & longitude.between(F.col("lon_min"), F.col("lon_max"))
 
 
 def median_positions(located: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,10 +38,15 @@ def coordinate_plausibility(silver: DataFrame, states: DataFrame) -> DataFrame:
     readings = [("inside", a, b), ("swapped", b, a)]
     readings += [("sign_flipped", *point) for point in ((-a, b), (a, -b), (-a, -b))]
     fits = (
-        F.when(in_state_box(lat, lon), F.struct(F.lit(name).alias("verdict"), lat.alias("latitude"), lon.alias("longitude")))
+        F.when(
+            in_state_box(lat, lon),
+            F.struct(F.lit(name).alias("verdict"), lat.alias("latitude"), lon.alias("longitude")),
+        )
         for name, lat, lon in readings
     )
-    misfit = F.when(a.isNull() | b.isNull(), "unreadable").when(F.isnull("lat_min"), "unknown_state")
+    misfit = F.when(a.isNull() | b.isNull(), "unreadable").when(
+        F.isnull("lat_min"), "unknown_state"
+    )
     return boxed.withColumn("fit", F.coalesce(*fits)).select(
         "cnpj",
         "uf",
@@ -51,14 +57,18 @@ def coordinate_plausibility(silver: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def coordinate_imputation(silver: DataFrame) -> DataFrame:
-    """Give each station without a usable position the median of its district, or else of its city."""
+    """Give each unlocated station the median position of its district, or else of its city."""
     everyone = materialize(with_position(stations(silver, *CITY, "bairro", *POSITION_TEXTS)))
     # Each station belongs to two areas: its district, and its whole city, marked by empty text.
-    areas = everyone.withColumn("bairro", F.explode(F.expr("array_distinct(array(coalesce(bairro, ''), ''))")))
+    areas = everyone.withColumn(
+        "bairro", F.explode(F.expr("array_distinct(array(coalesce(bairro, ''), ''))"))
+    )
     area = [*CITY, "bairro"]
     medians = median_positions(areas.where("located AND uf <> '' AND municipio <> ''"), area)
     offers = join_on(areas.where("NOT located").select("cnpj", *area), medians, area, "left")
-    offer = F.expr("struct(if(bairro = '', 'municipio', 'bairro') AS basis, stations, latitude, longitude)")
+    offer = F.expr(
+        "struct(if(bairro = '', 'municipio', 'bairro') AS basis, stations, latitude, longitude)"
+    )
     smallest_area = F.max_by(offer, F.when(F.isnotnull("stations"), F.col("bairro")))
     return offers.groupBy("cnpj").agg(smallest_area.alias("best")).selectExpr(
         "cnpj",
@@ -90,7 +100,9 @@ def map_grid_density(silver: DataFrame, zoom_levels: Sequence[int] = (1, 8, 64))
 
 def query_coordinate_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each station of the stored silver table lies in its state."""
-    return coordinate_plausibility(read_table(spark, data_dir, "station_products"), read_table(spark, data_dir, "state_bounds"))
+    return coordinate_plausibility(
+        read_table(spark, data_dir, "station_products"), read_table(spark, data_dir, "state_bounds")
+    )
 
 
 def query_coordinate_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

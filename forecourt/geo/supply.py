@@ -1,4 +1,4 @@
-"""Supply logistics: how far cities are from a fuel, and where a distributor's depot should stand."""
+"""Supply logistics: how far cities are from a fuel, and where depots should stand."""
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,9 @@ def nearest_supply(silver: DataFrame, fuel: str = "GNV") -> DataFrame:
         # Cities are few, so larger leaves cost less than the levels that they save.
         leaf_size=1024,
     )
-    return cities.join(found.selectExpr("id.*", "target_id AS supplier_cnpj", "distance_km"), list(CITY), "left")
+    return cities.join(
+        found.selectExpr("id.*", "target_id AS supplier_cnpj", "distance_km"), list(CITY), "left"
+    )
 
 
 def depot_locations(silver: DataFrame, states: DataFrame) -> DataFrame:
@@ -62,8 +64,13 @@ def _condense(points: DataFrame) -> DataFrame:
     This is the exponential grid of Har-Peled and Mazumdar (2004). A point moves by a fixed small
     fraction of that distance, and the number of cells does not depend on the number of points.
     """
-    middles = points.groupBy(*_NETWORK).agg(*(F.percentile_approx(axis, 0.5).alias(f"mid_{axis}") for axis in "xyz"))
-    offset = F.greatest(*(F.expr(f"abs({axis} - mid_{axis})") for axis in "xyz"), F.lit(sphere.chord(_INNER_RING_KM)))
+    middles = points.groupBy(*_NETWORK).agg(
+        *(F.percentile_approx(axis, 0.5).alias(f"mid_{axis}") for axis in "xyz")
+    )
+    offset = F.greatest(
+        *(F.expr(f"abs({axis} - mid_{axis})") for axis in "xyz"),
+        F.lit(sphere.chord(_INNER_RING_KM)),
+    )
     return (
         join_on(points, middles, _NETWORK)
         .withColumn("side", F.pow(F.lit(2), F.floor(F.log2(offset))) / _CELLS_PER_OCTAVE)
@@ -107,4 +114,6 @@ def query_nearest_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_depot_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best depot position for each state and brand of the stored silver table."""
-    return depot_locations(read_table(spark, data_dir, "station_products"), read_table(spark, data_dir, "state_bounds"))
+    return depot_locations(
+        read_table(spark, data_dir, "station_products"), read_table(spark, data_dir, "state_bounds")
+    )

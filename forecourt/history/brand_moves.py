@@ -29,16 +29,22 @@ def brand_switch_flows(silver: DataFrame) -> DataFrame:
         F.lag("distribuidora").over(timeline()).alias("from_brand"),
         F.col("distribuidora").alias("to_brand"),
     )
-    return steps.where("from_brand <> to_brand").groupBy("month_start", "from_brand", "to_brand").agg(
-        F.count("*").alias("switches"),
-        station_count().alias("stations"),
-        F.sum("capacity").alias("capacity_moved"),
+    return (
+        steps.where("from_brand <> to_brand")
+        .groupBy("month_start", "from_brand", "to_brand")
+        .agg(
+            F.count("*").alias("switches"),
+            station_count().alias("stations"),
+            F.sum("capacity").alias("capacity_moved"),
+        )
     )
 
 
 def market_share_trend(silver: DataFrame) -> DataFrame:
-    """Each distributor's share and rank per state and month, counting a station as last seen in it."""
-    seen = sightings(silver, "uf", "distribuidora").withColumn("month_start", month_start(SNAPSHOT_DATE))
+    """Each distributor's share and rank per state and month, by the month's last sightings."""
+    seen = sightings(silver, "uf", "distribuidora").withColumn(
+        "month_start", month_start(SNAPSHOT_DATE)
+    )
     counts = latest(seen, "month_start").groupBy("month_start", "uf", "distribuidora").agg(
         F.count("*").alias("stations")
     )
@@ -53,7 +59,7 @@ def market_share_trend(silver: DataFrame) -> DataFrame:
 
 
 def brand_retention(silver: DataFrame, gone_after_days: int = 90) -> DataFrame:
-    """Per first distributor and affiliation year, the stations that are gone, retained or switched."""
+    """Per first distributor and affiliation year, the stations gone, retained or switched."""
     lives = sightings(silver, "distribuidora", "data_vinculacao").groupBy("cnpj").agg(
         F.min_by("distribuidora", SNAPSHOT_DATE).alias("distribuidora"),
         F.year(F.min_by("data_vinculacao", SNAPSHOT_DATE)).alias("affiliation_year"),
@@ -66,9 +72,16 @@ def brand_retention(silver: DataFrame, gone_after_days: int = 90) -> DataFrame:
         .when(F.expr("last_brand <=> distribuidora"), "retained")
         .otherwise("switched")
     )
-    return lives.withColumn("fate", fate).groupBy("distribuidora", "affiliation_year").agg(
-        F.count("*").alias("stations"),
-        *(F.count_if(F.col("fate") == name).alias(name) for name in ("gone", "retained", "switched")),
+    return (
+        lives.withColumn("fate", fate)
+        .groupBy("distribuidora", "affiliation_year")
+        .agg(
+            F.count("*").alias("stations"),
+            *(
+                F.count_if(F.col("fate") == name).alias(name)
+                for name in ("gone", "retained", "switched")
+            ),
+        )
     )
 
 
@@ -93,30 +106,40 @@ def brand_share_projection(silver: DataFrame, months_ahead: int = 24) -> DataFra
 def _monthly_moves(silver: DataFrame) -> DataFrame:
     """Count station-months by brand, the brand a month later, and whether the month is the last."""
     seen = attributed_sightings(silver).withColumn("month", month_start(SNAPSHOT_DATE))
-    months = seen.withColumn("next_month", F.lead("month").over(timeline())).where("NOT next_month <=> month")
-    successor = F.when(F.expr("next_month = add_months(month, 1)"), F.lead("distribuidora").over(timeline()))
+    months = seen.withColumn("next_month", F.lead("month").over(timeline())).where(
+        "NOT next_month <=> month"
+    )
+    successor = F.when(
+        F.expr("next_month = add_months(month, 1)"), F.lead("distribuidora").over(timeline())
+    )
     moves = months.select(
-        F.col("distribuidora").alias("brand"), successor.alias("successor"), F.isnull("next_month").alias("is_last")
+        F.col("distribuidora").alias("brand"),
+        successor.alias("successor"),
+        F.isnull("next_month").alias("is_last"),
     )
     return moves.groupBy(moves.columns).count()
 
 
 def _switching_rates(moves: DataFrame) -> DataFrame:
-    """(brand, successor, rate). Every brand has a row for staying, of rate 1 if no move was seen."""
+    """(brand, successor, rate).
+
+    Every brand has a row for staying, of rate 1 if no move was seen.
+    """
     observed = moves.where("successor IS NOT NULL").select("brand", "successor", "count")
     staying = moves.selectExpr("brand", "brand AS successor", "0 AS count")
-    counts = observed.union(staying).groupBy("brand", "successor").agg(F.sum("count").alias("count"))
+    counts = (
+        observed.union(staying).groupBy("brand", "successor").agg(F.sum("count").alias("count"))
+    )
     rate = F.try_divide("count", F.sum("count").over(Window.partitionBy("brand")))
     return counts.select("brand", "successor", F.coalesce(rate, F.lit(1.0)).alias("rate"))
 
 
 def _one_month_on(paths: DataFrame, rates: DataFrame) -> DataFrame:
-    """Append a month to each brand's `shares`; its row for staying carries the earlier ones along."""
-    return (
-        paths.join(rates, "brand")
-        .groupBy(F.col("successor").alias("brand"))
-        .agg(F.expr("array_append(max(if(brand = successor, shares, NULL)), sum(element_at(shares, -1) * rate)) shares"))
-    )
+    """Append a month to each brand's `shares`. Its row for staying carries the earlier ones."""
+    earlier = F.max(F.when(F.col("brand") == F.col("successor"), F.col("shares")))
+    inflow = F.sum(F.element_at("shares", -1) * F.col("rate"))
+    flows = paths.join(rates, "brand").groupBy("successor")
+    return flows.agg(F.array_append(earlier, inflow)).toDF("brand", "shares")
 
 
 def query_brand_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from forecourt.sources.tables import read_table
 
 
 def _observed_months(silver: DataFrame) -> Column:
-    """The first days of the months that have a sighting, as an array; the calendar bounds its size."""
+    """The months that have a sighting, as an array whose size the calendar bounds."""
     months = dated_rows(silver).select(month_start(SNAPSHOT_DATE).alias("month")).distinct()
     return months.agg(F.collect_list("month")).scalar()
 
@@ -26,7 +26,11 @@ def station_base_growth(silver: DataFrame) -> DataFrame:
         month_start(F.min(SNAPSHOT_DATE)).alias("opened"),
         month_start(F.max(SNAPSHOT_DATE)).alias("closed"),
     )
-    cohorts = lives.groupBy("uf", "opened", "closed").count().withColumn("months", _observed_months(silver))
+    cohorts = (
+        lives.groupBy("uf", "opened", "closed")
+        .count()
+        .withColumn("months", _observed_months(silver))
+    )
     conditions = {
         "first_seen": "month_start = opened",
         "last_seen": "month_start = closed",
@@ -36,7 +40,12 @@ def station_base_growth(silver: DataFrame) -> DataFrame:
     return (
         cohorts.withColumn("month_start", F.explode("months"))
         .groupBy("uf", "month_start")
-        .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in conditions.items()))
+        .agg(
+            *(
+                F.expr(f"sum(if({condition}, count, 0)) AS {name}")
+                for name, condition in conditions.items()
+            )
+        )
     )
 
 
@@ -51,7 +60,11 @@ def installed_capacity_trend(silver: DataFrame, max_age_days: int = 90) -> DataF
     spans = (
         with_adjacent_dates(dated_rows(silver))
         .groupBy(SNAPSHOT_DATE, valid_to.alias("valid_to"), "uf", "produto_nome")
-        .agg(F.count("*").alias("stations"), total_capacity().alias("capacity"), total_nozzles().alias("nozzles"))
+        .agg(
+            F.count("*").alias("stations"),
+            total_capacity().alias("capacity"),
+            total_nozzles().alias("nozzles"),
+        )
         .withColumn("months", _observed_months(silver))
     )
     return (
@@ -78,7 +91,9 @@ def station_base_forecast(silver: DataFrame, months_ahead: int = 3) -> DataFrame
         F.regr_slope("y", "x").alias("slope"),
         (F.avg("y") + F.regr_slope("y", "x") * (F.max("x") - F.avg("x"))).alias("last_value"),
     )
-    steps = lines.where("points >= 3").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
+    steps = lines.where("points >= 3").withColumn(
+        "step", F.explode(F.sequence(F.lit(1), F.lit(months_ahead)))
+    )
     return steps.selectExpr(
         *series,
         "add_months(last_month, step) AS month_start",

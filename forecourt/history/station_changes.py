@@ -23,7 +23,11 @@ from forecourt.sources.tables import read_table
 def current_registry(silver: DataFrame) -> DataFrame:
     """Each station as its latest snapshot shows it, and since when and how often it was seen."""
     traits = ("razao_social", *CITY, "distribuidora")
-    measures = {"capacity": total_capacity(), "nozzles": total_nozzles(), "products": product_list()}
+    measures = {
+        "capacity": total_capacity(),
+        "nozzles": total_nozzles(),
+        "products": product_list(),
+    }
     summary = sightings(silver, *traits, **measures).groupBy("cnpj").agg(
         F.max_by(F.struct(*traits, *measures), SNAPSHOT_DATE).alias("last"),
         F.min(SNAPSHOT_DATE).alias("first_seen"),
@@ -34,7 +38,10 @@ def current_registry(silver: DataFrame) -> DataFrame:
 
 
 def station_history(silver: DataFrame) -> DataFrame:
-    """A station dimension with one row per version. `valid_to` is exclusive, and null for the last."""
+    """A station dimension with one row per version.
+
+    `valid_to` is exclusive, and null for the last.
+    """
     traits = ("razao_social", *CITY, "distribuidora", "classe_posto")
     return _unbroken_runs(sightings(silver, *traits), F.struct(*traits)).select(
         "cnpj",
@@ -78,18 +85,31 @@ def _unbroken_runs(seen: DataFrame, state: Column) -> DataFrame:
     )
     return marked.where("starts").select(
         *seen.columns,
-        (F.coalesce(F.lead("earlier").over(timeline()), "in_all") - F.col("earlier")).alias("sightings"),
+        (
+            F.coalesce(F.lead("earlier").over(timeline()), "in_all") - F.col("earlier")
+        ).alias("sightings"),
         F.coalesce(F.lead("date_before").over(timeline()), "final_date").alias("last_date"),
         F.lead(SNAPSHOT_DATE).over(timeline()).alias("next_start"),
     )
 
 
 def product_changes(silver: DataFrame) -> DataFrame:
-    """A feed of the fuels that a station 'added', 'removed' or 'changed' since its previous snapshot."""
-    rows = dated_rows(silver).where("produto_nome IS NOT NULL").selectExpr(
-        *SIGHTING_KEY, "produto_nome", "struct(tancagem_volume AS volume, quantidade_bicos AS nozzles) AS amounts"
+    """The fuels that a station 'added', 'removed' or 'changed' since its previous snapshot.
+
+    Each row looks back at the station's previous date to see whether it is new or different, and
+    ahead to the next one to see whether its fuel is about to go.
+    """
+    rows = (
+        dated_rows(silver)
+        .where("produto_nome IS NOT NULL")
+        .selectExpr(
+            *SIGHTING_KEY,
+            "produto_nome",
+            "struct(tancagem_volume AS volume, quantidade_bicos AS nozzles) AS amounts",
+        )
     )
-    today, before, after, amounts = map(F.col, (SNAPSHOT_DATE, "previous_date", "next_date", "amounts"))
+    today, before, after = F.col(SNAPSHOT_DATE), F.col("previous_date"), F.col("next_date")
+    amounts, had = F.col("amounts"), F.col("had")
     fuel = Window.partitionBy("cnpj", "produto_nome").orderBy(SNAPSHOT_DATE)
     compared = with_adjacent_dates(rows).withColumns(
         {
@@ -98,18 +118,22 @@ def product_changes(silver: DataFrame) -> DataFrame:
         }
     )
 
-    def step(earlier: Column, later: Column, old: Column, new: Column) -> Column:
-        return F.struct(earlier.alias("earlier"), later.alias("later"), old.alias("old"), new.alias("new"))
+    def step(kind: str, earlier: Column, later: Column, old: Column, new: Column) -> Column:
+        fields = {"kind": F.lit(kind), "earlier": earlier, "later": later, "old": old, "new": new}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    arriving = F.when(before.isNotNull() & ~amounts.eqNullSafe(F.col("had")), step(before, today, F.col("had"), amounts))
-    leaving = F.when(~F.col("goes_on"), step(today, after, amounts, F.lit(None)))
-    steps = compared.select("cnpj", "produto_nome", F.inline(F.array(arriving, leaving)))
-    return steps.where("later IS NOT NULL").selectExpr(
+    added = F.when(before.isNotNull() & had.isNull(), step("added", before, today, had, amounts))
+    changed = F.when(amounts != had, step("changed", before, today, had, amounts))
+    removed = F.when(~F.col("goes_on"), step("removed", today, after, amounts, F.lit(None)))
+    steps = compared.select(
+        "cnpj", "produto_nome", F.inline(F.array(F.coalesce(added, changed), removed))
+    )
+    return steps.where("kind IS NOT NULL").selectExpr(
         "cnpj",
         f"later AS {SNAPSHOT_DATE}",
         "produto_nome",
         "earlier AS previous_date",
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END change_kind",
+        "kind AS change_kind",
         "old.volume AS old_volume",
         "new.volume AS new_volume",
         "old.nozzles AS old_nozzles",
@@ -142,7 +166,9 @@ def station_relocations(silver: DataFrame, min_km: float = 0.5) -> DataFrame:
     """The located sightings that lie more than `min_km` from the station's previous one."""
     located = with_position(sightings(silver, *POSITION_TEXTS, *CITY)).where("located")
     before = F.lag(F.struct(SNAPSHOT_DATE, "latitude", "longitude", *CITY)).over(timeline())
-    moved = distance_km(*map(F.col, ("before.latitude", "before.longitude", "latitude", "longitude")))
+    moved = distance_km(
+        *map(F.col, ("before.latitude", "before.longitude", "latitude", "longitude"))
+    )
     steps = located.withColumn("before", before).select(
         *SIGHTING_KEY,
         F.col(f"before.{SNAPSHOT_DATE}").alias("previous_date"),

@@ -19,15 +19,21 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_TEXT_FIELDS) ->
     A value of the wrong type becomes null without spoiling anything else.
     """
     line, texts = F.col("raw_line"), dict.fromkeys(fields, "string")
-    read = evaluate_once(lines, typed=json_text.parse_object(line, {**texts, "produtos": _PRODUCTS}))
+    read = evaluate_once(
+        lines, typed=json_text.parse_object(line, {**texts, "produtos": _PRODUCTS})
+    )
     # After a mistyped value a single pass loses its place, so such a line is read piece by piece.
     mistyped = F.isnull("typed") & json_text.is_object(line)
     read = evaluate_once(
         read,
         texts=F.when(mistyped, json_text.parse(line, ddl(texts))),
-        products=F.when(mistyped, F.transform(json_text.object_elements(line, "produtos"), _read_product)),
+        products=F.when(
+            mistyped, F.transform(json_text.object_elements(line, "produtos"), _read_product)
+        ),
     )
-    return read.withColumn("line_status", _status(F.isnotnull("typed") | F.isnotnull("texts"))).selectExpr(
+    return read.withColumn(
+        "line_status", _status(F.isnotnull("typed") | F.isnotnull("texts"))
+    ).selectExpr(
         *(f"`{name}`" for name in lines.columns),
         "line_status",
         *(f"coalesce(typed.{name}, texts.{name}) AS {name.lower()}" for name in fields),
@@ -36,7 +42,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_TEXT_FIELDS) ->
 
 
 def with_line_status(lines: DataFrame) -> DataFrame:
-    """Add `line_status`: 'ok' for exactly one JSON object, 'blank' for white space, else 'corrupt'."""
+    """Add `line_status`: 'ok' for one JSON object, 'blank' for white space, else 'corrupt'."""
     return lines.withColumn("line_status", _status(json_text.is_object(F.col("raw_line"))))
 
 

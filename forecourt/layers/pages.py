@@ -59,7 +59,9 @@ def plan_runs(probes: DataFrame) -> DataFrame:
         .when(page_size.isNull(), plan("error", PAGES_AFTER_ERROR))
         .otherwise(plan("records", F.ceil(total("totalRegistro") / page_size)))
     )
-    announced = F.when(F.col("http_status") == 200, json_text.integer(F.col("totals.totalRegistro")))
+    announced = F.when(
+        F.expr("http_status = 200 AND readable"), json_text.integer(F.col("totals.totalRegistro"))
+    )
     return answers.select(
         "run_id",
         "uf",
@@ -81,7 +83,9 @@ def plan_pages(runs: DataFrame) -> DataFrame:
         .repartition("run_id", "first_page")
     )
     numbers = F.sequence(first, F.least(first + _PAGES_PER_BLOCK - 1, last)).cast("array<int>")
-    return blocks.select("run_id", F.explode(numbers).alias("page_no"), "uf", "ingestion_date", "basis")
+    return blocks.select(
+        "run_id", F.explode(numbers).alias("page_no"), "uf", "ingestion_date", "basis"
+    )
 
 
 def read_answers(answers: DataFrame) -> DataFrame:
@@ -99,7 +103,9 @@ def read_answers(answers: DataFrame) -> DataFrame:
         .when(json_text.is_object(body), "empty")
         .otherwise("invalid")
     )
-    parsed = evaluate_once(answers, found=F.when(status == 200, json_text.leading_objects(body, "data")))
+    parsed = evaluate_once(
+        answers, found=F.when(status == 200, json_text.leading_objects(body, "data"))
+    )
     judged = parsed.withColumns({"outcome": outcome, "records": F.coalesce(found, F.array())})
     return judged.drop("body", "found")
 

@@ -3,8 +3,8 @@
 A sighting is what one snapshot says about one tax id. Its rows may disagree, so its traits are
 taken from the row with the least fuel name. A station is the latest sighting of a tax id.
 
-Both are plain aggregations, combined before each shuffle. A tax id has at most one sighting a day,
-so a window over its sightings is bounded by the calendar, however many rows it has.
+Both are reduced within each task before they are shuffled. A tax id has at most one sighting a
+day, so a window over its sightings is bounded by the calendar, however many rows it has.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,31 +12,32 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sphere import is_located
 from forecourt.layers.silver import with_degrees
-from forecourt.operators.keyed import join_on
+from forecourt.operators.keyed import first_per_key, join_on
 from forecourt.schemas import POSITION_TEXTS, SNAPSHOT_DATE
 
 SIGHTING_KEY = ("cnpj", SNAPSHOT_DATE)
 
-_FUEL_ORDER = "produto_nome IS NULL, produto_nome"
-
 
 def dated_rows(silver: DataFrame) -> DataFrame:
     """The rows that belong to a sighting: those with a tax id and a snapshot date."""
-    return silver.where(f"cnpj IS NOT NULL AND {SNAPSHOT_DATE} IS NOT NULL")
+    return silver.where(F.isnotnull("cnpj") & F.isnotnull(SNAPSHOT_DATE))
 
 
 def sightings(silver: DataFrame, *traits: str, **measures: Column) -> DataFrame:
-    """One row per sighting: its key, the named `traits`, and `measures` aggregated over its rows."""
-    lead = F.min_by(F.struct(*traits), F.expr(f"struct({_FUEL_ORDER})")).alias("lead")
-    totals = (measure.alias(name) for name, measure in measures.items())
-    return dated_rows(silver).groupBy(*SIGHTING_KEY).agg(lead, *totals).select(*SIGHTING_KEY, "lead.*", *measures)
+    """One row per sighting: its key, the named `traits`, and `measures` over its rows."""
+    rows = dated_rows(silver)
+    if not measures:
+        return first_per_key(rows, SIGHTING_KEY, *_fuel_order()).select(*SIGHTING_KEY, *traits)
+    summary = rows.groupBy(*SIGHTING_KEY).agg(
+        F.min_by(F.struct(*traits), F.struct(*_fuel_order())).alias("lead"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    return summary.select(*SIGHTING_KEY, "lead.*", *measures)
 
 
 def latest(seen: DataFrame, *keys: str) -> DataFrame:
     """Keep the latest sighting of each tax id, or of each tax id and combination of `keys`."""
-    others = [name for name in seen.columns if name not in ("cnpj", *keys)]
-    last = F.max_by(F.struct(*others), SNAPSHOT_DATE).alias("last")
-    return seen.groupBy("cnpj", *keys).agg(last).select("cnpj", *keys, "last.*")
+    return first_per_key(seen, ["cnpj", *keys], F.desc(SNAPSHOT_DATE))
 
 
 def stations(silver: DataFrame, *traits: str, **measures: Column) -> DataFrame:
@@ -44,9 +45,8 @@ def stations(silver: DataFrame, *traits: str, **measures: Column) -> DataFrame:
     if measures:
         return latest(sightings(silver, *traits, **measures))
     # Without measures only one row per tax id matters, and one shuffle finds it.
-    order = F.expr(f"struct(-unix_date({SNAPSHOT_DATE}), {_FUEL_ORDER})")
-    lead = F.min_by(F.struct(SNAPSHOT_DATE, *traits), order).alias("lead")
-    return dated_rows(silver).groupBy("cnpj").agg(lead).select("cnpj", "lead.*")
+    lead = first_per_key(dated_rows(silver), ["cnpj"], F.desc(SNAPSHOT_DATE), *_fuel_order())
+    return lead.select(*SIGHTING_KEY, *traits)
 
 
 def with_position(seen: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def with_position(seen: DataFrame) -> DataFrame:
 
 def located_stations(silver: DataFrame, *traits: str, **measures: Column) -> DataFrame:
     """The stations that have a usable position, with their `latitude` and `longitude`."""
-    return with_position(stations(silver, *POSITION_TEXTS, *traits, **measures)).where("located").drop("located")
+    everyone = with_position(stations(silver, *POSITION_TEXTS, *traits, **measures))
+    return everyone.where("located").drop("located")
 
 
 def latest_rows(silver: DataFrame) -> DataFrame:
@@ -74,8 +75,15 @@ def timeline() -> WindowSpec:
 
 def with_adjacent_dates(rows: DataFrame) -> DataFrame:
     """Add to dated rows the `previous_date` and `next_date` on which their tax id has rows."""
-    calendars = rows.groupBy("cnpj").agg(F.sort_array(F.collect_set(SNAPSHOT_DATE)).alias("dates"))
-    adjacent = calendars.selectExpr("*", f"posexplode(dates) AS (place, {SNAPSHOT_DATE})").selectExpr(
-        *SIGHTING_KEY, "get(dates, place - 1) AS previous_date", "get(dates, place + 1) AS next_date"
+    calendar = rows.select(*SIGHTING_KEY).distinct()
+    adjacent = calendar.select(
+        *SIGHTING_KEY,
+        F.lag(SNAPSHOT_DATE).over(timeline()).alias("previous_date"),
+        F.lead(SNAPSHOT_DATE).over(timeline()).alias("next_date"),
     )
     return join_on(rows, adjacent, SIGHTING_KEY, "left")
+
+
+def _fuel_order() -> list[Column]:
+    """The least fuel name first, and a row without one last."""
+    return [F.isnull("produto_nome"), F.col("produto_nome")]

@@ -35,7 +35,9 @@ def _fields_with(*rules: str) -> list[SilverField]:
 
 def clean_stations(records: DataFrame, *carried: str) -> DataFrame:
     """The `carried` columns and the cleaned silver columns that describe each record's station."""
-    return records.select(*carried, *_cleaned(field for field in SILVER_FIELDS if field.source not in PRODUCT))
+    return records.select(
+        *carried, *_cleaned(field for field in SILVER_FIELDS if field.source not in PRODUCT)
+    )
 
 
 def explode_products(records: DataFrame) -> DataFrame:
@@ -91,21 +93,50 @@ def to_silver(records: DataFrame, processed_at: datetime | None = None) -> DataF
 def with_degrees(rows: DataFrame, suffix: str = "") -> DataFrame:
     """Add `latitude` and `longitude`, with an optional suffix, from the two position texts."""
     names = (f"latitude{suffix}", f"longitude{suffix}")
-    degrees = {name: cleaning.parse_degrees(F.col(text)) for name, text in zip(names, POSITION_TEXTS)}
+    degrees = {
+        name: cleaning.parse_degrees(F.col(text)) for name, text in zip(names, POSITION_TEXTS)
+    }
     return evaluate_once(rows.drop(*names), **degrees)
 
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Count rows that were delivered several times under one `record_id` once."""
+    return first_per_key(records, ["record_id"])
+
+
+def query_explode_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product entry of every record as it was delivered, beside its station's tax id."""
+    products = explode_products(distinct_records(read_table(spark, data_dir, "station_records")))
+    return products.select("record_id", "position", "cnpj", *PRODUCT)
+
+
+def query_flatten_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver columns of every product entry, before competing copies are removed."""
+    return flatten(distinct_records(read_table(spark, data_dir, "station_records")), "record_id")
+
+
+def query_dedup_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of a silver load: the best copy of each station, fuel and snapshot date."""
+    return best_copies(flatten(read_table(spark, data_dir, "station_records"))).drop(*COPY_DETAILS)
+
+
+def query_geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored silver rows with their positions in decimal degrees, ready for a map."""
+    return with_degrees(read_table(spark, data_dir, "station_products"), "_mapa")
+
+
 def query_normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve descriptive texts of every product of every record, in one spelling."""
-    rows = flatten(read_table(spark, data_dir, "station_records"), "record_id")
     texts = [field.column for field in _fields_with("text")]
-    return rows.select("record_id", "position", *texts).distinct()
+    return query_flatten_rename(spark, data_dir).select("record_id", "position", *texts)
 
 
 def query_normalize_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates, accuracy and download time of every record, as typed values."""
     records = read_table(spark, data_dir, "station_records")
-    return records.select("record_id", *_cleaned(_fields_with("date", "integer", "instant"))).distinct()
+    return records.select(
+        "record_id", *_cleaned(_fields_with("date", "integer", "instant"))
+    ).distinct()
 
 
 def query_normalize_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,10 @@ _BRANDS_PER_SALT = 64
 
 
 def market_concentration(silver: DataFrame) -> DataFrame:
-    """Each city's largest share and Herfindahl-Hirschman index. Unbranded stations compete singly."""
+    """Each city's largest share and Herfindahl-Hirschman index.
+
+    Unbranded stations compete singly.
+    """
     brands = stations(silver, *CITY, "distribuidora").groupBy(*CITY, brand().alias("brand")).count()
     # All unbranded stations of a city stay one row: that many competitors of size 1.
     size = F.expr("if(brand IS NULL, 1, count)").cast("double")
@@ -35,7 +38,9 @@ def top_distributors_by_city(silver: DataFrame, places: int = 3) -> DataFrame:
     totals = latest_rows(silver).where(brand().isNotNull()).groupBy(*market, "distribuidora").agg(
         F.count("*").alias("stations"), total_capacity().alias("capacity")
     )
-    place = F.row_number().over(Window.partitionBy(*market).orderBy(F.desc("stations"), "distribuidora"))
+    place = F.row_number().over(
+        Window.partitionBy(*market).orderBy(F.desc("stations"), "distribuidora")
+    )
     ranked = totals.select(*market, place.alias("place"), "distribuidora", "stations", "capacity")
     return ranked.where(F.col("place") <= places)
 
@@ -47,7 +52,9 @@ def distributor_overlap(silver: DataFrame) -> DataFrame:
     number of brands and never exceeds the size of the result.
     """
     placed = stations(silver, *CITY, "distribuidora").select(*CITY, brand().alias("brand"))
-    presence = materialize(placed.where("uf <> '' AND municipio <> '' AND brand IS NOT NULL").distinct())
+    presence = materialize(
+        placed.where("uf <> '' AND municipio <> '' AND brand IS NOT NULL").distinct()
+    )
     salts = presence.groupBy(*CITY).agg(F.ceil(F.count("*") / _BRANDS_PER_SALT).alias("salts"))
     salted = join_on(presence, salts, CITY)
     first = salted.selectExpr(*CITY, "brand AS brand_a", "pmod(xxhash64(brand), salts) AS salt")
@@ -59,7 +66,10 @@ def distributor_overlap(silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("shared_cities"))
     )
     for side in "ab":
-        pairs = pairs.join(presence.groupBy("brand").count().toDF(f"brand_{side}", f"cities_{side}"), f"brand_{side}")
+        pairs = pairs.join(
+            presence.groupBy("brand").count().toDF(f"brand_{side}", f"cities_{side}"),
+            f"brand_{side}",
+        )
     return pairs.selectExpr(
         "brand_a",
         "brand_b",

@@ -5,14 +5,24 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.aggregates import ratio_or_zero, station_count, total_capacity, total_nozzles
+from forecourt.functions.aggregates import (
+    ratio_or_zero,
+    station_count,
+    total_capacity,
+    total_nozzles,
+)
 from forecourt.schemas import SNAPSHOT_DATE
 from forecourt.sources.tables import read_table
 
 
 def state_capacity(silver: DataFrame) -> DataFrame:
-    """Stations and capacity per state. Taken from silver, as distinct counts of cities do not add up."""
-    return silver.groupBy("uf").agg(station_count().alias("qtd_postos"), total_capacity().alias("capacidade_total"))
+    """Stations and capacity per state.
+
+    Taken from silver, as distinct counts of cities do not add up.
+    """
+    return silver.groupBy("uf").agg(
+        station_count().alias("qtd_postos"), total_capacity().alias("capacidade_total")
+    )
 
 
 def market_share(silver: DataFrame) -> DataFrame:
@@ -24,11 +34,13 @@ def market_share(silver: DataFrame) -> DataFrame:
     totals = silver.groupBy("uf", "distribuidora").agg(
         station_count().alias("qtd_postos"), total_capacity().alias("capacidade_total")
     )
-    return totals.withColumns({"share_postos": share("qtd_postos"), "share_capacidade": share("capacidade_total")})
+    return totals.withColumns(
+        {"share_postos": share("qtd_postos"), "share_capacidade": share("capacidade_total")}
+    )
 
 
 def dashboard_cube(silver: DataFrame) -> DataFrame:
-    """Stations, capacity and nozzles per date for every mix of the state, distributor and fuel filters.
+    """Totals per date for every mix of the dashboard's state, distributor and fuel filters.
 
     `rolled_up` adds 4 if the state is left out, 2 for the distributor and 1 for the fuel.
 
@@ -50,13 +62,21 @@ def dashboard_cube(silver: DataFrame) -> DataFrame:
             total_nozzles().alias("bicos_total"),
         )
 
-    per_fuel = silver.groupBy(SNAPSHOT_DATE, *filters, "produto_nome").agg(F.count("cnpj").alias("stations"), *amounts)
+    per_fuel = silver.groupBy(SNAPSHOT_DATE, *filters, "produto_nome").agg(
+        F.count("cnpj").alias("stations"), *amounts
+    )
     per_station = silver.groupBy(SNAPSHOT_DATE, *filters, "cnpj").agg(*amounts)
     cube = roll_up(per_fuel, F.sum("stations"), fuel_left_out=False).unionByName(
         roll_up(per_station, station_count(), fuel_left_out=True), allowMissingColumns=True
     )
     return cube.select(
-        SNAPSHOT_DATE, "rolled_up", *filters, "produto_nome", "qtd_postos", "capacidade_total", "bicos_total"
+        SNAPSHOT_DATE,
+        "rolled_up",
+        *filters,
+        "produto_nome",
+        "qtd_postos",
+        "capacidade_total",
+        "bicos_total",
     )
 
 

@@ -19,7 +19,9 @@ FAMILIES = (*LIQUID_FAMILIES, "gnv")
 
 def product_availability(silver: DataFrame) -> DataFrame:
     """Per city, how many stations sell each family of fuel, and how many sell all liquid ones."""
-    sells = {family: F.bool_or(F.col("produto_nome").contains(family.upper())) for family in FAMILIES}
+    sells = {
+        family: F.bool_or(F.col("produto_nome").contains(family.upper())) for family in FAMILIES
+    }
     return stations(silver, *CITY, **sells).groupBy(*CITY).agg(
         F.count("*").alias("stations"),
         *(F.count_if(family).alias(family) for family in FAMILIES),
@@ -28,15 +30,21 @@ def product_availability(silver: DataFrame) -> DataFrame:
 
 
 def product_bundles(silver: DataFrame, min_support: float = 0.02) -> DataFrame:
-    """The sets of two or more fuels that at least `min_support` of all stations sell, with their lift."""
+    """The sets of two or more fuels that at least `min_support` of all stations sell."""
     fuels = F.collect_set(F.nullif("produto_nome", F.lit("")))
     baskets = materialize(stations(silver, items=fuels).select("items"))
     basket_count = max(baskets.count(), 1)
     # The threshold is worked out exactly and handed over half a basket lower, safe from rounding.
     needed = max(math.ceil(Fraction(str(min_support)) * basket_count), 1)
     frequent = FPGrowth(minSupport=(needed - 0.5) / basket_count).fit(baskets).freqItemsets
-    sets = frequent.select(F.sort_array("items").alias("items"), "freq", (F.col("freq") / basket_count).alias("support"))
-    singles = sets.where("size(items) = 1").selectExpr("items[0] AS item", "support AS item_support")
+    sets = frequent.select(
+        F.sort_array("items").alias("items"),
+        "freq",
+        (F.col("freq") / basket_count).alias("support"),
+    )
+    singles = sets.where("size(items) = 1").selectExpr(
+        "items[0] AS item", "support AS item_support"
+    )
     return (
         sets.where("size(items) > 1")
         .withColumn("item", F.explode("items"))

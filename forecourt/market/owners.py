@@ -16,7 +16,9 @@ from forecourt.sources.tables import read_table
 
 def company_chains(silver: DataFrame) -> DataFrame:
     """The companies with two or more stations: their reach, capacity and rank by size."""
-    owned = stations(silver, *CITY, "distribuidora", capacity=total_capacity()).withColumn("company", company("cnpj"))
+    owned = stations(silver, *CITY, "distribuidora", capacity=total_capacity()).withColumn(
+        "company", company("cnpj")
+    )
     chains = owned.groupBy("company").agg(
         F.count("company").alias("stations"),
         F.count_distinct("uf").alias("states"),

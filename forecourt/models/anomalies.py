@@ -34,19 +34,34 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     values = (
         described.unpivot(["cnpj", "classe_posto"], list(_MEASURES), "measure", "value")
         .where("value IS NOT NULL")
-        .select("cnpj", "measure", F.when(is_equipment, F.col("classe_posto")).alias("peers"), F.round("value", 3).alias("value"))
+        .select(
+            "cnpj",
+            "measure",
+            F.when(is_equipment, F.col("classe_posto")).alias("peers"),
+            F.round("value", 3).alias("value"),
+        )
     )
     key = ["measure", "peers", "value"]
     ranked = with_running_total(values.groupBy(key).count(), key[:2], ["value"], "count")
     at_least, at_most = F.expr("total - before"), F.expr("before + count")
-    as_extreme = F.when(is_equipment, F.least(2 * at_least, 2 * at_most, "total")).otherwise(at_least)
+    as_extreme = F.when(
+        is_equipment, F.least(2 * at_least, 2 * at_most, "total")
+    ).otherwise(at_least)
     surprises = ranked.select(*key, F.log(F.col("total") / as_extreme).alias("surprise"))
-    scores = join_on(values, surprises, key).groupBy("cnpj").agg(
-        F.round(F.sqrt(F.sum(F.col("surprise") ** 2)), 6).alias("score"),
-        F.max_by("measure", F.when(F.col("surprise") > 0, F.struct("surprise", "measure"))).alias("main_reason"),
+    scores = (
+        join_on(values, surprises, key)
+        .groupBy("cnpj")
+        .agg(
+            F.round(F.sqrt(F.sum(F.col("surprise") ** 2)), 6).alias("score"),
+            F.max_by(
+                "measure", F.when(F.col("surprise") > 0, F.struct("surprise", "measure"))
+            ).alias("main_reason"),
+        )
     )
     queue = with_rank(described.join(scores, "cnpj"), "score", "review_rank")
-    return queue.select("cnpj", *CITY, "classe_posto", "score", "review_rank", "main_reason", *_MEASURES)
+    return queue.select(
+        "cnpj", *CITY, "classe_posto", "score", "review_rank", "main_reason", *_MEASURES
+    )
 
 
 def _measure(silver: DataFrame) -> DataFrame:
@@ -73,7 +88,13 @@ def _measure(silver: DataFrame) -> DataFrame:
     steps = with_position(seen).withColumns(known).withColumns(
         {f"last_{name}": F.last(name, ignorenulls=True).over(before) for name in known}
     )
-    moved = distance_km(*(F.col(f"{point}.{axis}") for point in ("last_point", "point") for axis in ("latitude", "longitude")))
+    moved = distance_km(
+        *(
+            F.col(f"{point}.{axis}")
+            for point in ("last_point", "point")
+            for axis in ("latitude", "longitude")
+        )
+    )
     lives = steps.groupBy("cnpj").agg(
         F.max_by(F.struct(*CITY, "classe_posto", "point", *_EQUIPMENT), SNAPSHOT_DATE).alias("now"),
         F.max(moved).alias("longest_move_km"),
@@ -82,7 +103,9 @@ def _measure(silver: DataFrame) -> DataFrame:
     )
     lives = materialize(lives.select("*", "now.*").drop("now"))
     centres = median_positions(lives.dropna(subset=[*CITY, "point"]).select(*CITY, "point.*"), CITY)
-    from_centre = distance_km(*map(F.col, ("point.latitude", "point.longitude", "latitude", "longitude")))
+    from_centre = distance_km(
+        *map(F.col, ("point.latitude", "point.longitude", "latitude", "longitude"))
+    )
     placed = join_on(lives, centres, CITY, "left").withColumn("km_from_city", from_centre)
     return placed.select("cnpj", *CITY, "classe_posto", *_MEASURES)
 

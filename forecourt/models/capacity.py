@@ -28,15 +28,28 @@ def capacity_estimate(silver: DataFrame, min_peers: int = 5) -> DataFrame:
     """Estimate each current tank in cubic metres by the median of its closest peers.
 
     The most specific peer group with `min_peers` training rows is used. A median has the least
-    absolute error and ignores litres filed as cubic metres. Without training rows the estimate is 0.
+    absolute error and ignores litres filed as cubic metres. Without training rows the estimate is
+    0.
     """
-    tanks = latest_rows(silver).where(F.isnotnull("produto_nome") & units.has_unit(units.CUBIC_METRES))
-    tanks = materialize(tanks.select("cnpj", *_PREDICTORS, "tancagem_volume", is_held_out().alias("held_out")))
-    training = tanks.where("NOT held_out AND tancagem_volume > 0").where(is_finite("tancagem_volume"))
-    medians = exact_quantiles(_with_peer_groups(training), ["level", "peers"], "tancagem_volume", {"median": 0.5})
-    trusted = medians.where((F.col("row_count") >= min_peers) | (F.col("level") == len(_PEER_GROUPS) - 1))
+    tanks = latest_rows(silver).where(
+        F.isnotnull("produto_nome") & units.has_unit(units.CUBIC_METRES)
+    )
+    tanks = materialize(
+        tanks.select("cnpj", *_PREDICTORS, "tancagem_volume", is_held_out().alias("held_out"))
+    )
+    training = tanks.where("NOT held_out AND tancagem_volume > 0").where(
+        is_finite("tancagem_volume")
+    )
+    medians = exact_quantiles(
+        _with_peer_groups(training), ["level", "peers"], "tancagem_volume", {"median": 0.5}
+    )
+    trusted = medians.where(
+        (F.col("row_count") >= min_peers) | (F.col("level") == len(_PEER_GROUPS) - 1)
+    )
     model = (
-        join_on(_with_peer_groups(tanks.select(*_PREDICTORS).distinct()), trusted, ["level", "peers"])
+        join_on(
+            _with_peer_groups(tanks.select(*_PREDICTORS).distinct()), trusted, ["level", "peers"]
+        )
         .groupBy(*_PREDICTORS)
         .agg(F.min_by("median", "level").alias("estimate"))
     )

@@ -17,7 +17,7 @@ from forecourt.sources.storage import materialize
 from forecourt.sources.tables import read_table
 
 # Two descriptions are one station if all clues of any one rule are known and equal. A valid tax id
-# stands alone. Every other clue is shared by chains or serves as a placeholder, so it needs a second.
+# stands alone. Any other clue may be shared by a chain or be a placeholder, so it needs a second.
 RULES = {
     "valid tax id": ("valid_id",),
     "broken tax id at one address": ("id_digits", "address"),
@@ -44,15 +44,23 @@ def resolve_stations(
     leave it alone unless they show two stations to be one.
     """
     described = materialize(_with_clues(_descriptions(records, silver)))
-    members = with_component(described, "id", star_edges(_match_keys(described, rules), "id", ["key"]))
-    earliest = F.min_by("id", F.expr("struct(first_seen IS NULL, first_seen, id)")).alias("station_id")
+    members = with_component(
+        described, "id", star_edges(_match_keys(described, rules), "id", ["key"])
+    )
+    earliest = F.min_by(
+        "id", F.expr("struct(first_seen IS NULL, first_seen, id)")
+    ).alias("station_id")
     named = join_on(members, members.groupBy("component").agg(earliest), ["component"])
-    return named.select("station_id", *_DESCRIPTION, "latitude", "longitude", "first_seen", "last_seen")
+    return named.select(
+        "station_id", *_DESCRIPTION, "latitude", "longitude", "first_seen", "last_seen"
+    )
 
 
 def _descriptions(records: DataFrame, silver: DataFrame) -> DataFrame:
     columns = (*_DESCRIPTION, *POSITION_TEXTS)
-    rows = silver.select(*columns, SNAPSHOT_DATE).union(clean_stations(records).select(*columns, SNAPSHOT_DATE))
+    rows = silver.select(*columns, SNAPSHOT_DATE).union(
+        clean_stations(records).select(*columns, SNAPSHOT_DATE)
+    )
     spellings = rows.groupBy(*columns).agg(
         F.min(SNAPSHOT_DATE).alias("first_seen"), F.max(SNAPSHOT_DATE).alias("last_seen")
     )
@@ -66,11 +74,14 @@ def _descriptions(records: DataFrame, silver: DataFrame) -> DataFrame:
 def _with_clues(descriptions: DataFrame) -> DataFrame:
     words = {
         clue: F.trim(F.regexp_replace(fold(column), r"[^\p{L}\p{N}]+", " "))
-        for clue, column in (("name", "razao_social"), ("address", "endereco"), ("city", "municipio"))
+        for clue,
+        column in (("name", "razao_social"), ("address", "endereco"), ("city", "municipio"))
     }
     digits = F.col("id_digits")
     is_valid = digits.rlike(r"^(?!(\d)\1+\z)\d{14}\z") & tax_id.check_digits_match(digits)
-    return descriptions.withColumns({**words, "id_digits": tax_id.digits("cnpj"), "site": F.trim("codigo_simp")}).withColumns(
+    return descriptions.withColumns(
+        {**words, "id_digits": tax_id.digits("cnpj"), "site": F.trim("codigo_simp")}
+    ).withColumns(
         {"name": F.regexp_replace("name", _LEGAL_FORMS, ""), "valid_id": F.when(is_valid, digits)}
     )
 
@@ -85,7 +96,10 @@ def _match_keys(described: DataFrame, rules: Mapping[str, Sequence[str]]) -> Dat
                 F.floor(F.col("latitude") * _SPOTS_PER_DEGREE + north),
                 F.floor(F.col("longitude") * _SPOTS_PER_DEGREE + east),
             )
-            values = [F.when(F.col("located"), spot) if clue == "spot" else F.nullif(clue, F.lit("")) for clue in clues]
+            values = [
+                F.when(F.col("located"), spot) if clue == "spot" else F.nullif(clue, F.lit(""))
+                for clue in clues
+            ]
             parts = (part for value in values for part in (F.lit("|"), value))
             keys.append(F.unhex(F.md5(F.concat(F.lit(f"{rule} {north} {east}"), *parts))))
     return described.select("id", F.explode(F.array(*keys)).alias("key")).where("key IS NOT NULL")
@@ -93,4 +107,7 @@ def _match_keys(described: DataFrame, rules: Mapping[str, Sequence[str]]) -> Dat
 
 def query_station_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting station ids for the descriptions in `station_records` and the stored silver table."""
-    return resolve_stations(read_table(spark, data_dir, "station_records"), read_table(spark, data_dir, "station_products"))
+    return resolve_stations(
+        read_table(spark, data_dir, "station_records"),
+        read_table(spark, data_dir, "station_products"),
+    )

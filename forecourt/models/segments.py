@@ -37,24 +37,39 @@ def station_segments(silver: DataFrame, segments: int = 6, starts: int = 6) -> D
 
     scaled = _standardised(described)
     # A fixed layout and order make the seeded starts repeatable.
-    ordered = profiles.repartition(1 + profile_count // _PROFILES_PER_TASK, *_FEATURES).sortWithinPartitions(*_FEATURES)
-    with cached(ordered.select(array_to_vector(F.array(*scaled)).alias("features"), "count")) as points:
+    ordered = profiles.repartition(
+        1 + profile_count // _PROFILES_PER_TASK, *_FEATURES
+    ).sortWithinPartitions(*_FEATURES)
+    with cached(
+        ordered.select(array_to_vector(F.array(*scaled)).alias("features"), "count")
+    ) as points:
 
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100).fit(points)
 
         with ThreadPoolExecutor(starts) as pool:
-            models = list(pool.map(inheritable_thread_target(silver.sparkSession)(fit), range(starts)))
+            models = list(
+                pool.map(inheritable_thread_target(silver.sparkSession)(fit), range(starts))
+            )
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
 
     centres = sorted(best.clusterCenters(), key=lambda centre: (centre[1], centre[0], centre[2]))
-    distances = F.array(*(sum((value - float(mean)) ** 2 for value, mean in zip(scaled, centre)) for centre in centres))
-    return described.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    distances = F.array(
+        *(
+            sum((value - float(mean)) ** 2 for value, mean in zip(scaled, centre))
+            for centre in centres
+        )
+    )
+    return described.withColumn(
+        "segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    )
 
 
 def _standardised(described: DataFrame) -> list[Column]:
     """The features scaled to mean 0 and variance 1; a constant one becomes 0."""
-    moments = described.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()
+    moments = described.agg(
+        *(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)
+    ).first()
     return [
         (F.col(name) - round(mean, 9)) / round(spread, 9) if spread > 1e-9 else F.lit(0.0)
         for name, (mean, spread) in zip(_FEATURES, moments)

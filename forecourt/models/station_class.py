@@ -23,7 +23,9 @@ def station_class_prediction(silver: DataFrame) -> DataFrame:
     Classes are weighted to equal size, so rare ones are found as readily as the common one. The
     weights are whole numbers, which makes the sums, and so the model, the same on every run.
     """
-    described = stations(silver, "classe_posto", evidence=_evidence()).withColumn("held_out", is_held_out())
+    described = stations(silver, "classe_posto", evidence=_evidence()).withColumn(
+        "held_out", is_held_out()
+    )
     hasher = HashingTF(inputCol="evidence", outputCol="features", numFeatures=_FEATURE_SLOTS)
     everyone = hasher.transform(materialize(described))
     training = everyone.where("classe_posto IS NOT NULL AND NOT held_out")

@@ -1,8 +1,8 @@
 """How likely each station is to change distributor.
 
-Switches are modelled as a Poisson process. Its rate is learned for brands of similar size, then
-for the brand, then for the station; each level starts from the one above and moves away from it as
-far as its own record warrants. The model is built from whole-number counts, so reruns agree exactly.
+Switches are modelled as a Poisson process. Its rate is learned for brands of similar size, then for
+the brand, then for the station; each level starts from the one above and moves away from it as far
+as its own record warrants. The model is built from whole-number counts, so reruns agree exactly.
 """
 
 from datetime import date
@@ -51,7 +51,8 @@ def _station_records(silver: DataFrame, cutoff: date) -> DataFrame:
     seen = sightings(silver, "distribuidora").withColumns(
         {
             "is_current": day == F.max(F.when(is_past, day)).over(whole),
-            "switched": (F.min(later_brand).over(whole) != brand) | (F.max(later_brand).over(whole) != brand),
+            "switched": (F.min(later_brand).over(whole) != brand)
+            | (F.max(later_brand).over(whole) != brand),
         }
     )
     steps = seen.where(is_past & is_filled(brand)).withColumns(
@@ -81,20 +82,30 @@ def _brand_rates(records: DataFrame) -> DataFrame:
         "tier", _updated(overall, _TIER_PRIOR, switches, days).alias("tier_rate")
     )
     return join_on(brands, tiers, ["tier"]).select(
-        "distribuidora", _updated(F.col("tier_rate"), _BRAND_PRIOR, switches, days).alias("brand_rate")
+        "distribuidora",
+        _updated(F.col("tier_rate"), _BRAND_PRIOR, switches, days).alias("brand_rate"),
     )
 
 
 def _return_chances(records: DataFrame) -> DataFrame:
-    """How often a station that had been away for so many months was seen again. Closed ones never switch."""
+    """How often a station that had been away for so many months was seen again.
+
+    Closed ones never switch.
+    """
     absences = records.groupBy("months_away", "returned").count()
     lasted = absences.withColumn("reached", F.explode(F.sequence(F.lit(0), "months_away")))
     # An absence that is still open says nothing yet about the month that it has just reached.
     decided = F.sum(F.expr("if(returned OR months_away > reached, count, 0)"))
     chance = (F.sum(F.expr("if(returned, count, 0)")) + 0.1) / (decided + 1)
-    return lasted.groupBy("reached").agg(chance.alias("return_chance")).withColumnRenamed("reached", "months_away")
+    return (
+        lasted.groupBy("reached")
+        .agg(chance.alias("return_chance"))
+        .withColumnRenamed("reached", "months_away")
+    )
 
 
-def query_brand_switch_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 6, 30)) -> DataFrame:
+def query_brand_switch_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 6, 30)
+) -> DataFrame:
     """Each station's risk as of the cutoff, beside what the stored silver table shows later."""
     return brand_switch_risk(read_table(spark, data_dir, "station_products"), cutoff)

@@ -58,13 +58,15 @@ def _length(component: str) -> Column:
 
 
 class CellTree:
-    """An index of rows with `latitude` and `longitude`, for searches up to `reach_km` around a query.
+    """An index of rows with `latitude` and `longitude`, for searches up to `reach_km` around.
 
     `points` holds the rows with their x, y, z and leaf `cell`. `summaries` are named aggregates of
     them that every cell carries.
     """
 
-    def __init__(self, rows: DataFrame, reach_km: float, leaf_size: int, **summaries: Column) -> None:
+    def __init__(
+        self, rows: DataFrame, reach_km: float, leaf_size: int, **summaries: Column
+    ) -> None:
         self._reach_km = reach_km
         points = with_unit_vector(rows)
         crowded = materialize(self._crowded_cells(points, leaf_size))
@@ -88,10 +90,14 @@ class CellTree:
 
         A visit has the struct `query`, the `cell` with `leaf` and its summaries, and `near` and
         `far`, the bounds of the straight distance to the cell's points. `decide` gets the visits of
-        one level and returns those worth keeping, with `settled` true where no closer look is needed.
-        A query's visits share a `lane`; a window that starts with it can reuse their partitioning.
+        one level and returns those worth keeping, with `settled` true where no closer look is
+        needed. A query's visits share a `lane`; a window that starts with it can reuse their
+        partitioning.
         """
-        frontier = spread(with_unit_vector(queries).selectExpr("struct(*) AS query", "xxhash64(*) AS lane"), "lane")
+        frontier = spread(
+            with_unit_vector(queries).selectExpr("struct(*) AS query", "xxhash64(*) AS lane"),
+            "lane",
+        )
         for axis in _AXES:
             lowest = F.floor(_in_cells(f"query.{axis}", self._reach_km) - 0.5)
             frontier = frontier.withColumn(axis, F.explode(F.array(lowest, lowest + 1)))
@@ -131,6 +137,14 @@ class CellTree:
         far = _length("greatest(query.{0} - min_{0}, max_{0} - query.{0})")
         return (
             join_on(frontier, cells, ["parent"])
-            .select("query", "lane", "cell", "leaf", *self._summaries, near.alias("near"), far.alias("far"))
+            .select(
+                "query",
+                "lane",
+                "cell",
+                "leaf",
+                *self._summaries,
+                near.alias("near"),
+                far.alias("far"),
+            )
             .where(F.col("near") <= sphere.chord(self._reach_km) + MARGIN)
         )

@@ -13,12 +13,14 @@ from forecourt.sources.storage import materialize
 
 
 def star_edges(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
-    """Edges (a, b) that join all nodes with equal `keys`: one per member, to the group's least node."""
+    """Edges (a, b) that join all nodes with equal `keys`: one from each to the group's least."""
     hubs = members.groupBy(*keys).agg(F.min(node).alias("b"), F.max(node).alias("_last"))
     return join_on(members, hubs.where("b <> _last"), keys).select(F.col(node).alias("a"), "b")
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame, batches_at_once: int = 100) -> DataFrame:
+def with_component(
+    rows: DataFrame, node: str, edges: DataFrame, batches_at_once: int = 100
+) -> DataFrame:
     """Add `component`, which is equal exactly for nodes that a chain of `edges` (a, b) joins.
 
     In each step every node merges into the node with the least hash that it is known to be joined

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equal `keys`, with null equal to null, and keep the key columns of `rows`.
 
     No strategy is forced. Spark broadcasts `other` only if its size is under the session's
@@ -37,6 +39,10 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters use their values instead of computing them again."""
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    """Add costly columns so that later filters use their values instead of computing them again.
+
+    Spark copies a column's expression into any filter on it, but not through a generator.
+    """
+    computed = {f"_once_{name}": column for name, column in columns.items()}
+    values = F.struct(*(F.col(held).alias(name) for held, name in zip(computed, columns)))
+    return rows.withColumns(computed).select("*", F.inline(F.array(values))).drop(*computed)

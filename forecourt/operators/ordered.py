@@ -14,7 +14,10 @@ from forecourt.sources.storage import materialize
 
 
 def _cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Number the rows' `_range`. The result is stored, since sampled boundaries are not repeatable."""
+    """Number the rows' `_range`.
+
+    The result is stored, since sampled boundaries are not repeatable.
+    """
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
@@ -24,7 +27,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
     handed_on = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_range"))
     ends = ranges.groupBy(*keys, "_range").agg(F.max(row).alias("_last"))
-    carried = ends.select(*keys, "_range", handed_on.alias("previous")).where("previous IS NOT NULL")
+    carried = ends.select(*keys, "_range", handed_on.alias("previous")).where(
+        "previous IS NOT NULL"
+    )
     within = F.lag(row).over(Window.partitionBy(*keys, "_range").orderBy(*order))
     linked = join_on(ranges, carried, [*keys, "_range"], "left")
     return linked.withColumn("previous", F.coalesce(within, "previous")).drop("_range")
@@ -59,7 +64,7 @@ def with_running_total(
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the column `name`: 1 plus the number of rows in the whole table with a greater `value`."""
+    """Add the column `name`: 1 plus the number of rows with a greater `value`."""
     rows = materialize(rows)
     counts = with_running_total(rows.groupBy(value).count(), [], [F.desc(value)], "count")
     return join_on(rows, counts.select(value, (F.col("before") + 1).alias(name)), [value])

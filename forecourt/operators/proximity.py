@@ -34,11 +34,17 @@ def nearest(
 
     def drop_beaten_cells(visits: DataFrame) -> DataFrame:
         # Each remaining cell has an eligible point at most `far` away, which bounds the answer.
-        bound = F.least(F.min("far").over(Window.partitionBy("lane", "query.id")), F.lit(sphere.chord(reach_km)))
+        bound = F.least(
+            F.min("far").over(Window.partitionBy("lane", "query.id")), F.lit(sphere.chord(reach_km))
+        )
         eligible = visits.where("NOT sole_team <=> query.team")
-        return eligible.withColumns({"bound": bound + MARGIN, "settled": F.lit(False)}).where("near <= bound")
+        return eligible.withColumns(
+            {"bound": bound + MARGIN, "settled": F.lit(False)}
+        ).where("near <= bound")
 
-    distance = sphere.distance_km(*(F.col(f"query.{name}") for name in POSITION), *map(F.col, POSITION))
+    distance = sphere.distance_km(
+        *(F.col(f"query.{name}") for name in POSITION), *map(F.col, POSITION)
+    )
     return (
         join_on(tree.search(queries, drop_beaten_cells), tree.points, ["cell"])
         .where((gap() <= F.col("bound")) & (F.col("team") != F.col("query.team")))
@@ -63,11 +69,17 @@ def amounts_within(
     tree = CellTree(targets, radius_km, leaf_size)
     inside = (F.col("near") > 0) & (F.col("far") <= radius)
     visits = tree.search(queries, lambda visits: visits.withColumn("settled", inside))
-    totals = tree.memberships().groupBy("cell", "team").agg(*(F.sum(name).alias(name) for name in amounts))
+    totals = (
+        tree.memberships()
+        .groupBy("cell", "team")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
     contents = tree.points.withColumn("settled", F.lit(False)).unionByName(
         totals.withColumn("settled", F.lit(True)), allowMissingColumns=True
     )
-    reached = join_on(visits, contents, ["cell", "settled"]).where(F.col("settled") | (gap() <= radius))
+    reached = join_on(visits, contents, ["cell", "settled"]).where(
+        F.col("settled") | (gap() <= radius)
+    )
     return reached.select("query", *targets.columns)
 
 
@@ -82,16 +94,26 @@ def with_cluster(rows: DataFrame, link_km: float, leaf_size: int = 128) -> DataF
         raise ValueError("link_km must be at least a millimetre.")
     patched = with_unit_vector(rows).withColumn("patch", cell_at(1, link_km).cast("string"))
     sole_patch = F.when(F.min("patch") == F.max("patch"), F.min("patch"))
-    tree = CellTree(patched.select(*POSITION, "patch").distinct(), link_km, leaf_size, sole_patch=sole_patch)
+    tree = CellTree(
+        patched.select(*POSITION, "patch").distinct(), link_km, leaf_size, sole_patch=sole_patch
+    )
 
     def settle_linked_patches(visits: DataFrame) -> DataFrame:
         pair = ["a", "sole_patch"]
         certain = F.isnotnull("sole_patch") & (F.col("far") <= link)
-        visits = visits.withColumns({"a": F.col("query.patch"), "settled": certain}).where("NOT a <=> sole_patch")
+        visits = visits.withColumns({"a": F.col("query.patch"), "settled": certain}).where(
+            "NOT a <=> sole_patch"
+        )
         linked = first_per_key(visits.where("settled"), pair)
-        return linked.unionByName(join_on(visits.where("NOT settled"), linked.select(pair), pair, "anti"))
+        return linked.unionByName(
+            join_on(visits.where("NOT settled"), linked.select(pair), pair, "anti")
+        )
 
     visits = tree.search(tree.points.drop("cell"), settle_linked_patches)
-    compared = join_on(visits, tree.points.withColumn("settled", F.lit(False)), ["cell", "settled"], "left")
-    edges = compared.where(F.col("settled") | (gap() <= link)).selectExpr("a", "coalesce(patch, sole_patch) AS b")
+    compared = join_on(
+        visits, tree.points.withColumn("settled", F.lit(False)), ["cell", "settled"], "left"
+    )
+    edges = compared.where(F.col("settled") | (gap() <= link)).selectExpr(
+        "a", "coalesce(patch, sole_patch) AS b"
+    )
     return with_component(patched, "patch", edges).select(*rows.columns, "component")

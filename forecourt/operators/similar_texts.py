@@ -28,10 +28,14 @@ def close_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int
         return F.col("count") <= F.pow(characters, max_edits) / math.factorial(max_edits)
 
     # The longer text of a pair decides the scheme, so the shorter one may have to offer both.
-    deletions = F.transform(_deletions(F.col("text"), max_edits), lambda variant: F.xxhash64(variant))
+    deletions = F.transform(
+        _deletions(F.col("text"), max_edits), lambda variant: F.xxhash64(variant)
+    )
     signatures = F.concat(
         F.when(goes_by_length(length), F.array()).otherwise(deletions),
-        F.when(goes_by_length(length + max_edits), F.sequence(length - max_edits, length)).otherwise(F.array()),
+        F.when(
+            goes_by_length(length + max_edits), F.sequence(length - max_edits, length)
+        ).otherwise(F.array()),
     )
     signed = texts.select(*block, "text", F.explode(signatures).alias("signature"))
     # The planner cannot see how much `explode` adds, so it must not be left to choose a broadcast.

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.layers.bronze import parse_lines
 from forecourt.layers.silver import to_silver
 from forecourt.plans.gold_loads import PROFILE, silver_to_gold
 from forecourt.plans.ingest import ingest_to_bronze
-from forecourt.plans.silver_loads import silver_table
-from forecourt.sources import bronze_files
+from forecourt.plans.silver_loads import read_records, silver_table
+from forecourt.sources.lake import Lake
 from forecourt.sources.service import PageSource, RecordedService
 from forecourt.sources.storage import Folder, scratch_path
 
@@ -19,17 +18,15 @@ def api_to_gold(source: PageSource, lake_root: str, run_name: str = "initial") -
     are recorded under `run_name`: use the same name to resume, and a new one, such as the day, to
     run again. Returns the stages that this call ran.
     """
-    spark = source.spark
-    bronze, silver, gold = (f"{lake_root}/{layer}" for layer in ("bronze", "silver", "gold"))
+    spark, lake = source.spark, Lake(lake_root)
 
     def rebuild_silver() -> None:
-        records = parse_lines(bronze_files.read_days(spark, bronze))
-        silver_table(spark, silver).overwrite(to_silver(records))
+        silver_table(spark, lake.silver).overwrite(to_silver(read_records(spark, lake.bronze)))
 
     stages = {
-        "bronze": lambda: ingest_to_bronze(source, bronze),
+        "bronze": lambda: ingest_to_bronze(source, lake.bronze),
         "silver": rebuild_silver,
-        "gold": lambda: silver_to_gold(spark, silver, gold),
+        "gold": lambda: silver_to_gold(spark, lake.silver, lake.gold),
     }
     progress = Folder(spark, f"{lake_root}/_runs/{run_name}")
     waiting = [name for name in stages if name not in progress.names()]
@@ -41,6 +38,6 @@ def api_to_gold(source: PageSource, lake_root: str, run_name: str = "initial") -
 
 def query_api_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the recorded service through a scratch lake, and return its station profiles."""
-    lake = scratch_path(spark, "lake")
-    api_to_gold(RecordedService.from_folder(spark, data_dir), lake)
-    return PROFILE.stored(spark, f"{lake}/gold").read()
+    lake = Lake(scratch_path(spark, "lake"))
+    api_to_gold(RecordedService.from_folder(spark, data_dir), lake.root)
+    return PROFILE.stored(spark, lake.gold).read()

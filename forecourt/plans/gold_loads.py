@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from forecourt.layers import gold
 from forecourt.operators.keyed import join_on
-from forecourt.plans.silver_loads import merge_into_silver, silver_changes, silver_table, working_copy
+from forecourt.plans.silver_loads import (
+    merge_into_silver,
+    silver_changes,
+    silver_table,
+    working_copy,
+)
 from forecourt.schemas import CITY, SILVER, SNAPSHOT_DATE
 from forecourt.sources.merge import replace_groups
 from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_partitions, no_rows
@@ -46,7 +51,11 @@ class GoldTable:
 # The table names that the dashboards read.
 PROFILE = GoldTable("tb_gold_posto", gold.station_profile, ("uf",), None, "tancagem_total_posto")
 CAPACITY = GoldTable(
-    "tb_gold_capacidade_produto", gold.product_capacity, ("uf",), "qtd_postos", "capacidade_estatica_total"
+    "tb_gold_capacidade_produto",
+    gold.product_capacity,
+    ("uf",),
+    "qtd_postos",
+    "capacidade_estatica_total",
 )
 FOOTPRINT = GoldTable(
     "tb_gold_distribuidora", gold.distributor_footprint, ("uf",), "qtd_postos", "capacidade_total"
@@ -87,6 +96,13 @@ def silver_to_market_gold(spark: SparkSession, silver_path: str, gold_root: str)
     return _rebuild([(GEOGRAPHY, silver), (MARKET, silver)], gold_root)
 
 
+def rebuild_table(
+    spark: SparkSession, table: GoldTable, silver_path: str, gold_root: str
+) -> StoredGold:
+    """Rebuild a single table, unless silver is empty."""
+    return _rebuild([(table, require_rows(read_silver(spark, silver_path)))], gold_root)
+
+
 def refresh_capacity(spark: SparkSession, silver_path: str, gold_root: str) -> ParquetTable:
     """Bring the capacity table up to date with the merges into silver since its last refresh.
 

@@ -26,6 +26,11 @@ _PAGE_REPORT = {
 }
 
 
+def fetch_planned_pages(source: PageSource) -> DataFrame:
+    """Plan each run's pages from its first answer, and ask once for every page."""
+    return source.fetch(plan_pages(plan_runs(source.probe())))
+
+
 def ingest_to_bronze(source: PageSource, bronze_root: str) -> DataFrame:
     """Ask once for every planned page and land its records. Returns the pages that gave none.
 
@@ -33,9 +38,11 @@ def ingest_to_bronze(source: PageSource, bronze_root: str) -> DataFrame:
     under `_reports/pages` in the bronze root.
     """
     # Stored at once, so that neither a second action nor a lost executor repeats the requests.
-    answers = materialize(source.fetch(plan_pages(plan_runs(source.probe()))))
+    answers = materialize(fetch_planned_pages(source))
     bronze_files.replace_days(with_lineage(page_records(answers)), bronze_root)
-    report = ParquetTable(source.spark, f"{bronze_root}/_reports/pages", _PAGE_REPORT, ("ingestion_date",))
+    report = ParquetTable(
+        source.spark, f"{bronze_root}/_reports/pages", _PAGE_REPORT, ("ingestion_date",)
+    )
     report.replace_partitions(answers)
     return _report_failures(answers)
 
@@ -60,7 +67,7 @@ class ResumableDownload:
         if done:
             answers = self._source.retry(self._last_answers().where("outcome <> 'ok'"))
         else:
-            answers = self._source.fetch(plan_pages(plan_runs(self._source.probe())))
+            answers = fetch_planned_pages(self._source)
         current = f"pass-{len(done) + 1}"
         answers.write.parquet(f"{self._progress.path}/{current}", mode="overwrite")
         self._progress.mark(f"{current}.fetched")
@@ -72,7 +79,9 @@ class ResumableDownload:
         return {name for name, _, marked in marks if marked == state}
 
     def _answers(self, *passes: str) -> DataFrame:
-        return self._source.spark.read.parquet(*(f"{self._progress.path}/{name}" for name in passes))
+        return self._source.spark.read.parquet(
+            *(f"{self._progress.path}/{name}" for name in passes)
+        )
 
     def _last_answers(self) -> DataFrame:
         answers = self._answers(*self._passes("fetched")).drop("records")
@@ -128,3 +137,28 @@ def query_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     download.run()
     download.run()
     return trace_lines(bronze_files.read_days(spark, root))
+
+
+def query_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the recorded service once for every planned page, and describe each answer."""
+    return fetch_planned_pages(RecordedService.from_folder(spark, data_dir)).select(
+        *PAGE_KEY,
+        "uf",
+        "response_id",
+        "fetched_at",
+        "http_status",
+        "outcome",
+        F.size("records").alias("record_count"),
+    )
+
+
+def query_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the fetched pages as JSON text, with all its fields, known or not."""
+    records = page_records(fetch_planned_pages(RecordedService.from_folder(spark, data_dir)))
+    return records.select(*PAGE_KEY, "position", "record")
+
+
+def query_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the download: each line that it would land, and the page that gave it."""
+    records = page_records(fetch_planned_pages(RecordedService.from_folder(spark, data_dir)))
+    return with_lineage(records).select(*PAGE_KEY, "position", "ingestion_date", "raw_line")

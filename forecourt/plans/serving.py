@@ -12,6 +12,7 @@ from forecourt.plans import gold_loads
 from forecourt.plans.gold_loads import GoldTable
 from forecourt.schemas import SILVER_PARTITIONS, SNAPSHOT_DATE, STATION_PRODUCTS
 from forecourt.sources import catalog
+from forecourt.sources.lake import Lake
 from forecourt.sources.parquet_table import ParquetTable
 from forecourt.sources.storage import scratch_path
 from forecourt.sources.tables import read_table, table_path
@@ -19,6 +20,9 @@ from forecourt.sources.tables import read_table, table_path
 log = logging.getLogger(__name__)
 
 DEFAULT_STATE = "AL"
+DEFAULT_DATABASE = "forecourt"
+# Seconds between a failed daily run and its one retry.
+RETRY_DELAY = 300.0
 
 # The view names that the dashboard reads; each gets the state as a suffix.
 VIEWS = {
@@ -36,32 +40,33 @@ def view_name(table: GoldTable, state: str) -> str:
 
 
 def publish(stored: gold_loads.StoredGold, database: str, state: str) -> None:
-    """Register the gold folders as tables and replace the views. A table without `uf` is shown whole."""
+    """Register the gold folders as tables of `database`, and replace the views of one state."""
     for table, files in stored.items():
         name = catalog.qualified(database, table.name)
-        catalog.register_table(files, name)
         view = catalog.qualified(database, view_name(table, state))
-        catalog.replace_view(files.spark, view, name, state if "uf" in files.columns else None)
+        catalog.register_table(files, name)
+        catalog.replace_view(files, name, view, state)
 
 
 def daily_refresh(
     spark: SparkSession,
     lake_root: str,
     state: str = DEFAULT_STATE,
-    database: str = "forecourt",
+    database: str = DEFAULT_DATABASE,
     silver_path: str | None = None,
-    retry_delay: float = 300.0,
+    retry_delay: float = RETRY_DELAY,
 ) -> None:
     """Rebuild the lake's gold tables and, once all are written, publish them for one state.
 
     A failure is retried once after `retry_delay` seconds; a second one is logged and raised.
     `silver_path` is for a silver table that does not lie in the lake's `silver` folder.
     """
+    lake = Lake(lake_root)
 
     def attempt() -> None:
-        source = silver_path or f"{lake_root}/silver"
-        stored = gold_loads.silver_to_gold(spark, source, f"{lake_root}/gold")
-        catalog.create_database(spark, database, f"{lake_root}/catalog")
+        source = silver_path or lake.silver
+        stored = gold_loads.silver_to_gold(spark, source, lake.gold)
+        catalog.create_database(spark, database, lake.catalog)
         publish(stored, database, state)
 
     try:
@@ -81,6 +86,15 @@ def _scratch_database() -> str:
     return f"forecourt_{uuid.uuid4().hex}"
 
 
+def _published_view(spark: SparkSession, data_dir: str, table: GoldTable, state: str) -> DataFrame:
+    """Build one gold table into a scratch lake, publish it, and read its view."""
+    lake, database = Lake(scratch_path(spark, "lake")), _scratch_database()
+    silver_path = table_path(data_dir, "station_products")
+    catalog.create_database(spark, database, lake.catalog)
+    publish(gold_loads.rebuild_table(spark, table, silver_path, lake.gold), database, state)
+    return spark.table(catalog.qualified(database, view_name(table, state)))
+
+
 def query_daily_gold_refresh(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
 ) -> DataFrame:
@@ -90,7 +104,9 @@ def query_daily_gold_refresh(
     figures = {}
     for table in VIEWS:
         name = view_name(table, state)
-        figures[name] = gold_loads.headline_figures(table, spark.table(catalog.qualified(database, name)))
+        figures[name] = gold_loads.headline_figures(
+            table, spark.table(catalog.qualified(database, name))
+        )
     return gold_loads.stack("view_name", figures)
 
 
@@ -100,10 +116,10 @@ def query_silver_external_table(
     """Register silver's history as a SQL table, add its latest date, and sum up one state."""
     rows = read_table(spark, data_dir, "station_products")
     is_latest = F.col(SNAPSHOT_DATE).eqNullSafe(rows.agg(F.max(SNAPSHOT_DATE)).first()[0])
-    lake, database = scratch_path(spark, "lake"), _scratch_database()
-    table = ParquetTable(spark, f"{lake}/silver", STATION_PRODUCTS, SILVER_PARTITIONS)
+    lake, database = Lake(scratch_path(spark, "lake")), _scratch_database()
+    table = ParquetTable(spark, lake.silver, STATION_PRODUCTS, SILVER_PARTITIONS)
     name = catalog.qualified(database, "silver")
-    catalog.create_database(spark, database, f"{lake}/catalog")
+    catalog.create_database(spark, database, lake.catalog)
 
     table.overwrite(rows.where(~is_latest))
     catalog.register_table(table, name)
@@ -116,3 +132,36 @@ def query_silver_external_table(
         station_count().alias("qtd_postos"),
         total_capacity().alias("capacidade_total"),
     )
+
+
+def query_view_stations(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """The dashboard's view of a state's stations, for its map."""
+    return _published_view(spark, data_dir, gold_loads.PROFILE, state)
+
+
+def query_view_capacity(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """The dashboard's view of a state's capacity per city and fuel."""
+    return _published_view(spark, data_dir, gold_loads.CAPACITY, state)
+
+
+def query_view_distributors(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """The dashboard's view of the distributors in a state's cities."""
+    return _published_view(spark, data_dir, gold_loads.FOOTPRINT, state)
+
+
+def query_view_geo_quality(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """The dashboard's view of how well a state's cities can be mapped."""
+    return _published_view(spark, data_dir, gold_loads.GEO_QUALITY, state)
+
+
+def query_view_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's view of the totals per snapshot date, which is the same for every state."""
+    return _published_view(spark, data_dir, gold_loads.TREND, DEFAULT_STATE)

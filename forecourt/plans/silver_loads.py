@@ -1,5 +1,6 @@
 """Jobs that write silver: a day's load, a backfill, a merge and the reload of one date."""
 
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from forecourt.layers.silver import COPY_DETAILS, copy_rank, staleness, to_silve
 from forecourt.operators.keyed import join_on
 from forecourt.schemas import CITY, SILVER, SILVER_KEY, SILVER_PARTITIONS, SNAPSHOT_DATE
 from forecourt.sources import bronze_files
+from forecourt.sources.lake import Lake
 from forecourt.sources.merge import ChangeLog, upsert
 from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_partitions
 from forecourt.sources.storage import Folder, cached, scratch_path
@@ -32,15 +34,24 @@ def silver_changes(spark: SparkSession, path: str) -> ChangeLog:
     return ChangeLog(silver_table(spark, path), (*SILVER_KEY, *CITY))
 
 
+def read_records(
+    spark: SparkSession, bronze_root: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """The lines of bronze `days`, by default all, read with the declared schema."""
+    return parse_lines(bronze_files.read_days(spark, bronze_root, days))
+
+
 def import_silver(rows: DataFrame, silver_path: str) -> None:
     """Lay flat silver rows out as a partitioned table, working out their decimal degrees."""
     silver_table(rows.sparkSession, silver_path).overwrite(with_degrees(rows))
 
 
-def bronze_to_silver(spark: SparkSession, bronze_root: str, day: date, silver_path: str) -> DataFrame:
+def bronze_to_silver(
+    spark: SparkSession, bronze_root: str, day: date, silver_path: str
+) -> DataFrame:
     """Replace all of silver by the records of one bronze day, and return it as stored."""
     table = silver_table(spark, silver_path)
-    table.overwrite(to_silver(parse_lines(bronze_files.read_day(spark, bronze_root, day))))
+    table.overwrite(to_silver(read_records(spark, bronze_root, [day])))
     return table.read()
 
 
@@ -58,8 +69,8 @@ def keep_best_copies(
 def backfill_silver(
     records: DataFrame,
     silver_path: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
     days_per_step: int = 7,
 ) -> list[date]:
     """Load the ingestion days in a range, by default all, that silver does not have yet.
@@ -68,24 +79,54 @@ def backfill_silver(
     step because each step rewrites the partitions that it touches. Returns the days loaded.
     """
     day = F.col("ingestion_date")
-    if first_day:
-        records = records.where(day >= first_day)
-    if last_day:
-        records = records.where(day <= last_day)
-    progress = Folder(records.sparkSession, f"{silver_path}/_loaded_days")
-    offered = {row[0] for row in records.select(day).distinct().collect()}
-    waiting = sorted(offered - {date.fromisoformat(name) for name in progress.names()})
+    offered = (row.ingestion_date for row in records.select(day).distinct().collect())
+    return _load_missing_days(
+        silver_table(records.sparkSession, silver_path),
+        (offer for offer in offered if first_day <= offer <= last_day),
+        lambda days: records.where(day.isin(days)),
+        days_per_step,
+    )
+
+
+def backfill_from_bronze(
+    spark: SparkSession,
+    bronze_root: str,
+    silver_path: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    days_per_step: int = 7,
+) -> list[date]:
+    """`backfill_silver` straight from bronze files. Days that are loaded are not even listed."""
+    return _load_missing_days(
+        silver_table(spark, silver_path),
+        (day for day in bronze_files.list_days(spark, bronze_root) if first_day <= day <= last_day),
+        lambda days: read_records(spark, bronze_root, days),
+        days_per_step,
+    )
+
+
+def _load_missing_days(
+    table: ParquetTable,
+    wanted: Iterable[date],
+    records_of: Callable[[list[date]], DataFrame],
+    days_per_step: int,
+) -> list[date]:
+    progress = Folder(table.spark, f"{table.path}/_loaded_days")
+    waiting = sorted(set(wanted) - {date.fromisoformat(name) for name in progress.names()})
     started = datetime.now(timezone.utc)
     for offset in range(0, len(waiting), days_per_step):
         step = waiting[offset : offset + days_per_step]
-        keep_best_copies(records.where(day.isin(step)), silver_path, started)
+        keep_best_copies(records_of(step), table.path, started)
         for loaded in step:
             progress.mark(loaded.isoformat())
     return waiting
 
 
 def merge_into_silver(records: DataFrame, silver_path: str) -> None:
-    """Insert new rows, replace stored ones only by later downloads, and log both. Deletes nothing."""
+    """Insert new rows, replace stored ones only by later downloads, and log both.
+
+    Deletes nothing.
+    """
     changes = silver_changes(records.sparkSession, silver_path)
     upsert(changes.table, to_silver(records), SILVER_KEY, staleness(), changes)
 
@@ -111,10 +152,10 @@ def query_bronze_to_silver(
     spark: SparkSession, data_dir: str, day: date = date(2025, 12, 31)
 ) -> DataFrame:
     """Export one day of `bronze_lines` as files, and load these into a scratch silver table."""
-    lake = scratch_path(spark, "lake")
+    lake = Lake(scratch_path(spark, "lake"))
     lines = read_table(spark, data_dir, "bronze_lines").where(F.col("ingestion_date") == day)
-    bronze_files.replace_day(lines, f"{lake}/bronze", day)
-    return bronze_to_silver(spark, f"{lake}/bronze", day, f"{lake}/silver")
+    bronze_files.replace_day(lines, lake.bronze, day)
+    return bronze_to_silver(spark, lake.bronze, day, lake.silver)
 
 
 def query_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

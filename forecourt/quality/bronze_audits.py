@@ -1,4 +1,4 @@
-"""Audits of bronze lines: quarantine, schema drift, and where each line went on its way to silver."""
+"""Audits of bronze lines: quarantine, schema drift, and what became of each line."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,12 +12,18 @@ from forecourt.sources.parquet_table import ParquetTable
 from forecourt.sources.storage import scratch_path
 from forecourt.sources.tables import read_table
 
-_DECLARED_FIELDS = (*RECORD_TEXT_FIELDS, "produtos", *(f"produtos.{name}" for name in PRODUCT_FIELDS))
+_DECLARED_FIELDS = (
+    *RECORD_TEXT_FIELDS,
+    "produtos",
+    *(f"produtos.{name}" for name in PRODUCT_FIELDS),
+)
 
 
 def quarantine_corrupt_lines(lines: DataFrame, quarantine_path: str) -> None:
     """Store, unchanged and by day, the lines that are neither a JSON object nor blank."""
-    quarantine = ParquetTable(lines.sparkSession, quarantine_path, dict(lines.dtypes), ("ingestion_date",))
+    quarantine = ParquetTable(
+        lines.sparkSession, quarantine_path, dict(lines.dtypes), ("ingestion_date",)
+    )
     quarantine.replace_partitions(with_line_status(lines).where("line_status = 'corrupt'"))
 
 
@@ -39,7 +45,9 @@ def describe_lines(lines: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Count per day the JSON types of every field of records and products, declared or not."""
     readable = with_line_status(lines).where("line_status = 'ok'")
-    records = readable.select("ingestion_date", json_text.outline(F.col("raw_line")).alias("record"))
+    records = readable.select(
+        "ingestion_date", json_text.outline(F.col("raw_line")).alias("record")
+    )
     products = F.coalesce(json_text.object_elements(F.col("record"), "produtos"), F.array())
     objects = records.select("ingestion_date", F.posexplode(F.concat(F.array("record"), products)))
     members = evaluate_once(objects, members=json_text.parse("col", "map<string, string>"))
@@ -63,9 +71,12 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 def _last_of_each_name(members: Column) -> Column:
     names, entries = F.map_keys(members), F.map_entries(members)
     not_repeated_later = F.filter(
-        entries, lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry.key)
+        entries,
+        lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry.key),
+    )
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
+        not_repeated_later
     )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(not_repeated_later)
 
 
 def layer_reconciliation(lines: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def page_fetch_report(probes: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def ingest_completeness(probes: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per run, the records that one request for each planned page lands, against those announced."""
+    """Per run, the records that one request per planned page lands, against those announced."""
     runs = plan_runs(probes)
     first_answers = read_answers(first_per_key(pages, PAGE_KEY, "response_id"))
     records = page_records(first_answers).select(
@@ -59,9 +59,13 @@ def ingest_completeness(probes: DataFrame, pages: DataFrame) -> DataFrame:
 
 def query_page_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every planned page of the recorded runs."""
-    return page_fetch_report(read_table(spark, data_dir, "api_probes"), read_table(spark, data_dir, "api_pages"))
+    return page_fetch_report(
+        read_table(spark, data_dir, "api_probes"), read_table(spark, data_dir, "api_pages")
+    )
 
 
 def query_ingest_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded run landed as many records as it announced."""
-    return ingest_completeness(read_table(spark, data_dir, "api_probes"), read_table(spark, data_dir, "api_pages"))
+    return ingest_completeness(
+        read_table(spark, data_dir, "api_probes"), read_table(spark, data_dir, "api_pages")
+    )

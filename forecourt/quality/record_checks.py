@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import tax_id
 from forecourt.functions.cleaning import clean_text, parse_date, parse_degrees
-from forecourt.layers.silver import flatten
-from forecourt.operators.keyed import first_per_key
+from forecourt.layers.silver import distinct_records, flatten
 from forecourt.schemas import SILVER_KEY
 from forecourt.sources.parquet_table import ParquetTable
 from forecourt.sources.storage import cached, scratch_path
@@ -15,7 +14,9 @@ from forecourt.sources.tables import read_table
 
 def with_broken_rules(records: DataFrame, states: DataFrame) -> DataFrame:
     """Add `broken_rules`, the names of the rules that a record breaks; empty if it is sound."""
-    readable = [parse_degrees(F.col(f"{axis}_anp4c")).isNotNull() for axis in ("latitude", "longitude")]
+    readable = [
+        parse_degrees(F.col(f"{axis}_anp4c")).isNotNull() for axis in ("latitude", "longitude")
+    ]
     passes = {
         "cnpj_malformed": F.col("cnpj").rlike(r"^\d{14}\z"),
         "cep_malformed": F.col("cep").rlike(r"^\d{8}\z"),
@@ -25,7 +26,9 @@ def with_broken_rules(records: DataFrame, states: DataFrame) -> DataFrame:
         "no_products": F.size("produtos") > 0,
         "capacity_not_positive": F.coalesce(F.array_min("produtos.tancagem") > 0, F.lit(True)),
     }
-    broken = F.array_compact(F.array(*(F.when(ok, None).otherwise(rule) for rule, ok in passes.items())))
+    broken = F.array_compact(
+        F.array(*(F.when(ok, None).otherwise(rule) for rule, ok in passes.items()))
+    )
     known = states.select(F.col("uf").alias("known_state"))
     matched = records.join(known, clean_text(F.col("uf")) == F.col("known_state"), "left")
     return matched.select(*records.columns, broken.alias("broken_rules"))
@@ -36,7 +39,7 @@ def validate_records(
 ) -> DataFrame:
     """Split records into an accepted and a quarantine table, and return the latter as stored."""
     spark, by_day = records.sparkSession, ("ingestion_date",)
-    with cached(with_broken_rules(first_per_key(records, ["record_id"]), states)) as checked:
+    with cached(with_broken_rules(distinct_records(records), states)) as checked:
         accepted = ParquetTable(spark, accepted_path, dict(records.dtypes), by_day)
         quarantine = ParquetTable(spark, quarantine_path, dict(checked.dtypes), by_day)
         quarantine.overwrite(checked.where("size(broken_rules) > 0"))
@@ -47,8 +50,10 @@ def validate_records(
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
     """The silver keys that several product entries compete for, and whether these disagree."""
     amounts = ("tancagem_volume", "quantidade_bicos")
-    entries = flatten(first_per_key(records, ["record_id"]), "record_id")
-    differs = (f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))" for name in amounts)
+    entries = flatten(distinct_records(records), "record_id")
+    differs = (
+        f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))" for name in amounts
+    )
     return (
         entries.groupBy(*SILVER_KEY)
         .agg(
@@ -65,7 +70,11 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
 
 def cnpj_validation(records: DataFrame) -> DataFrame:
     """Each spelling of a tax id with its records, its bare digits and a verdict on them."""
-    carriers = records.where("cnpj IS NOT NULL").groupBy("cnpj").agg(F.count_distinct("record_id").alias("records"))
+    carriers = (
+        records.where("cnpj IS NOT NULL")
+        .groupBy("cnpj")
+        .agg(F.count_distinct("record_id").alias("records"))
+    )
     digits = F.col("digits")
     verdict = (
         F.when(F.length(digits) != tax_id.LENGTH, "bad_length")
@@ -96,9 +105,13 @@ def snapshot_lateness(records: DataFrame, late_after_days: int = 7) -> DataFrame
 def query_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate `station_records` into scratch tables, and list each rule that a record broke."""
     root = scratch_path(spark, "validation")
-    records, states = (read_table(spark, data_dir, name) for name in ("station_records", "state_bounds"))
+    records, states = (
+        read_table(spark, data_dir, name) for name in ("station_records", "state_bounds")
+    )
     quarantined = validate_records(records, states, f"{root}/accepted", f"{root}/quarantine")
-    return quarantined.select("record_id", F.explode("broken_rules").alias("rule_name"), "ingestion_date")
+    return quarantined.select(
+        "record_id", F.explode("broken_rules").alias("rule_name"), "ingestion_date"
+    )
 
 
 def query_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

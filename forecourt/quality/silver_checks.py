@@ -30,9 +30,14 @@ def column_profile(silver: DataFrame) -> DataFrame:
 
     One scan counts every value of every column; all figures follow from those counts.
     """
-    cells = [f"'{name}', {_VALUE_SLOTS[kind].format(name)}" for name, kind in silver.dtypes if name != SNAPSHOT_DATE]
+    cells = [
+        f"'{name}', {_VALUE_SLOTS[kind].format(name)}"
+        for name, kind in silver.dtypes
+        if name != SNAPSHOT_DATE
+    ]
     values = silver.selectExpr(
-        SNAPSHOT_DATE, f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, whole, real)"
+        SNAPSHOT_DATE,
+        f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, whole, real)",
     )
     is_text = F.col("column_name").isin([name for name, kind in silver.dtypes if kind == "string"])
     is_null = F.expr("text IS NULL AND whole IS NULL AND real IS NULL")
@@ -47,7 +52,9 @@ def column_profile(silver: DataFrame) -> DataFrame:
 
 def city_name_variants(silver: DataFrame) -> DataFrame:
     """Map each spelling of a city to the one that most stations in its state use."""
-    spellings = silver.where("municipio IS NOT NULL").groupBy(*CITY).agg(station_count().alias("stations"))
+    spellings = (
+        silver.where("municipio IS NOT NULL").groupBy(*CITY).agg(station_count().alias("stations"))
+    )
     spellings = materialize(spellings.withColumn("folded", fold("municipio")))
     cities = spellings.groupBy("uf", "folded").agg(
         F.min_by("municipio", F.struct(-F.col("stations"), "municipio")).alias("canonical"),
@@ -57,7 +64,7 @@ def city_name_variants(silver: DataFrame) -> DataFrame:
 
 
 def capacity_in_cubic_metres(silver: DataFrame) -> DataFrame:
-    """Capacity per date, state and fuel in one unit, beside the unit-blind sum that gold reports."""
+    """Capacity per date, state and fuel in one unit, beside the unit-blind sum of gold."""
     has_volume = F.isnotnull("tancagem_volume")
     return silver.groupBy(SNAPSHOT_DATE, "uf", "produto_nome").agg(
         F.sum(units.cubic_metres()).alias("capacity_m3"),
@@ -68,13 +75,23 @@ def capacity_in_cubic_metres(silver: DataFrame) -> DataFrame:
 
 
 def capacity_outliers(silver: DataFrame, fence: float = 3.0) -> DataFrame:
-    """Capacities over `fence` interquartile ranges beyond the quartiles of their fuel, unit and class."""
-    peers, volume = ("produto_nome", "unidade_medida_tancagem", "classe_posto"), F.col("tancagem_volume")
+    """Capacities more than `fence` interquartile ranges beyond the quartiles of their peers.
+
+    Peers are the rows of all dates with the same fuel, unit and class of station.
+    """
+    peers, volume = (
+        ("produto_nome", "unidade_medida_tancagem", "classe_posto"),
+        F.col("tancagem_volume"),
+    )
     rows = silver.where(is_finite(volume))
-    quartiles = materialize(exact_quantiles(rows, peers, "tancagem_volume", {"q1": 0.25, "q3": 0.75}))
+    quartiles = materialize(
+        exact_quantiles(rows, peers, "tancagem_volume", {"q1": 0.25, "q3": 0.75})
+    )
     slack = fence * (F.col("q3") - F.col("q1"))
     side = F.when(volume < F.col("q1") - slack, "low").when(volume > F.col("q3") + slack, "high")
-    flagged = join_on(rows, quartiles, peers).select(*SILVER_KEY, volume, "q1", "q3", side.alias("side"))
+    flagged = join_on(rows, quartiles, peers).select(
+        *SILVER_KEY, volume, "q1", "q3", side.alias("side")
+    )
     return flagged.where("side IS NOT NULL")
 
 
@@ -92,16 +109,22 @@ def duplicate_station_candidates(silver: DataFrame, max_edits: int = 2) -> DataF
     )
 
     def tenants(side: str) -> DataFrame:
-        return addressed.selectExpr(*block, f"endereco AS {side}", f"cnpj AS id_{side}", f"codigo_simp AS site_{side}")
+        return addressed.selectExpr(
+            *block, f"endereco AS {side}", f"cnpj AS id_{side}", f"codigo_simp AS site_{side}"
+        )
 
     # Spreading by the first station shares out the pairs of an address that very many stations use.
     halves = spread(join_on(tenants("a"), pairs, [*block, "a"]), "id_a")
-    return join_on(halves, tenants("b"), [*block, "b"]).where("edits > 0 OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS cnpj_a",
-        "greatest(id_a, id_b) AS cnpj_b",
-        "cep",
-        "edits",
-        "(site_a = site_b) IS TRUE AS same_site_code",
+    return (
+        join_on(halves, tenants("b"), [*block, "b"])
+        .where("edits > 0 OR id_a < id_b")
+        .selectExpr(
+            "least(id_a, id_b) AS cnpj_a",
+            "greatest(id_a, id_b) AS cnpj_b",
+            "cep",
+            "edits",
+            "(site_a = site_b) IS TRUE AS same_site_code",
+        )
     )
 
 

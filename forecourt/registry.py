@@ -16,5 +16,9 @@ def find_queries() -> dict[str, Query]:
     found = {}
     for module in pkgutil.walk_packages(forecourt.__path__, "forecourt."):
         members = vars(importlib.import_module(module.name))
-        found |= {name.removeprefix("query_"): members[name] for name in members if name.startswith("query_")}
+        found |= {
+            name.removeprefix("query_"): members[name]
+            for name in members
+            if name.startswith("query_")
+        }
     return dict(sorted(found.items()))

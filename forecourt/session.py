@@ -20,4 +20,6 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
     Master, memory, shuffle width and `spark.checkpoint.dir` are left to the cluster.
     """
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    return (
+        SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    )

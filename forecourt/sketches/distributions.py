@@ -13,14 +13,16 @@ _MERGE_GROUPS = 256
 
 
 def capacity_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Quantiles of the finite capacities per state and fuel, each off by at most `rank_error` in rank."""
-    estimates = F.percentile_approx("tancagem_volume", list(_QUANTILES.values()), round(1 / rank_error))
+    """Quantiles of the finite capacities per state and fuel, within `rank_error` in rank."""
+    estimates = F.percentile_approx(
+        "tancagem_volume", list(_QUANTILES.values()), round(1 / rank_error)
+    )
     groups = silver.where(is_finite("tancagem_volume")).groupBy("uf", "produto_nome").agg(
         F.count("*").alias("row_count"), estimates.alias("estimates")
     )
-    return groups.withColumns({name: F.get("estimates", place) for place, name in enumerate(_QUANTILES)}).drop(
-        "estimates"
-    )
+    return groups.withColumns(
+        {name: F.get("estimates", place) for place, name in enumerate(_QUANTILES)}
+    ).drop("estimates")
 
 
 def placeholder_positions(silver: DataFrame) -> DataFrame:
@@ -31,16 +33,21 @@ def placeholder_positions(silver: DataFrame) -> DataFrame:
     halfway between the two shares is safe. The sketches are merged in two stages.
     """
     pairs = silver.dropna(subset=list(POSITION_TEXTS)).select(
-        F.to_json(F.array(*POSITION_TEXTS)).alias("pair"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part")
+        F.to_json(F.array(*POSITION_TEXTS)).alias("pair"),
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("part"),
     )
     sketches = pairs.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(pair, {_COUNTERS}) AS sketch"), F.count("*").alias("total")
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch", "sum(total) AS total")
+    merged = sketches.selectExpr(
+        f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch", "sum(total) AS total"
+    )
     frequent = merged.selectExpr("total", "inline(approx_top_k_estimate(sketch, 4000))")
     texts = F.from_json("item", "array<string>")
     return frequent.where("count * 8000 >= total * 3").select(
-        texts[0].alias("latitude_anp4c"), texts[1].alias("longitude_anp4c"), F.col("count").alias("approx_rows")
+        texts[0].alias("latitude_anp4c"),
+        texts[1].alias("longitude_anp4c"),
+        F.col("count").alias("approx_rows"),
     )
 
 

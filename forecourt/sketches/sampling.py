@@ -11,14 +11,23 @@ from forecourt.sources.tables import read_table
 def inspection_sample(silver: DataFrame, one_in: int = 20, seed: str = "audit:") -> DataFrame:
     """Take one station in `one_in`, and at least one, from every state and class.
 
-    The least SHA-256 digests of `seed` and tax id are taken, so anyone can check the draw, and a new
-    seed gives a new one. `weight` is the number of stations that a chosen one stands for.
+    The least SHA-256 digests of `seed` and tax id are taken, so anyone can check the draw, and a
+    new seed gives a new one. `weight` is the number of stations that a chosen one stands for.
     """
     stratum = ("uf", "classe_posto")
-    tickets = stations(silver, *stratum).withColumn("ticket", F.sha2(F.concat(F.lit(seed), "cnpj"), 256))
+    tickets = stations(silver, *stratum).withColumn(
+        "ticket", F.sha2(F.concat(F.lit(seed), "cnpj"), 256)
+    )
     quota = F.ceil(F.col("total") / one_in)
-    drawn = with_running_total(tickets, stratum, ["ticket"], F.lit(1)).where(F.col("before") < quota)
-    return drawn.select("cnpj", *stratum, F.col("total").alias("stratum_size"), (F.col("total") / quota).alias("weight"))
+    drawn = with_running_total(tickets, stratum, ["ticket"], F.lit(1)).where(
+        F.col("before") < quota
+    )
+    return drawn.select(
+        "cnpj",
+        *stratum,
+        F.col("total").alias("stratum_size"),
+        (F.col("total") / quota).alias("weight"),
+    )
 
 
 def query_inspection_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,13 @@ def store_station_summaries(silver: DataFrame, path: str) -> DataFrame:
 
     Dates that `silver` does not have are kept, and a date that is added twice is replaced.
     """
-    summaries = silver.where("cnpj IS NOT NULL").groupBy(SNAPSHOT_DATE, "uf", "distribuidora").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(_station_hash(), _SKETCH_BITS).alias("sketch")
+    summaries = (
+        silver.where("cnpj IS NOT NULL")
+        .groupBy(SNAPSHOT_DATE, "uf", "distribuidora")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(_station_hash(), _SKETCH_BITS).alias("sketch"),
+        )
     )
     table = ParquetTable(silver.sparkSession, path, _SUMMARY, (SNAPSHOT_DATE,))
     table.replace_partitions(summaries)
@@ -35,8 +40,12 @@ def store_station_summaries(silver: DataFrame, path: str) -> DataFrame:
 
 
 def station_counts(summaries: DataFrame) -> DataFrame:
-    """Estimate the stations per 'brand' in a state, per 'state' and in 'all' from summaries alone."""
-    grain = F.when(F.grouping("uf") == 1, "all").when(F.grouping("distribuidora") == 1, "state").otherwise("brand")
+    """Estimate from summaries the stations per 'brand' in a state, per 'state' and in 'all'."""
+    grain = (
+        F.when(F.grouping("uf") == 1, "all")
+        .when(F.grouping("distribuidora") == 1, "state")
+        .otherwise("brand")
+    )
     counts = summaries.rollup("uf", "distribuidora").agg(
         grain.alias("grain"),
         F.sum("row_count").alias("row_count"),
@@ -46,9 +55,14 @@ def station_counts(summaries: DataFrame) -> DataFrame:
 
 
 def station_turnover(silver: DataFrame) -> DataFrame:
-    """Estimate with theta sketches how many of a state's stations stay, appear and drop out monthly."""
-    sketches = dated_rows(silver).groupBy("uf", month_start(SNAPSHOT_DATE).alias("month_start")).agg(
-        F.theta_sketch_agg(_station_hash(), _SKETCH_BITS).alias("later")
+    """Estimate how many of a state's stations stay, appear and drop out from month to month.
+
+    Theta sketches are used because, unlike HyperLogLog, they can be intersected and subtracted.
+    """
+    sketches = (
+        dated_rows(silver)
+        .groupBy("uf", month_start(SNAPSHOT_DATE).alias("month_start"))
+        .agg(F.theta_sketch_agg(_station_hash(), _SKETCH_BITS).alias("later"))
     )
     months = Window.partitionBy("uf").orderBy("month_start")
     adjacent = F.add_months(F.lag("month_start").over(months), 1) == F.col("month_start")

@@ -1,5 +1,6 @@
 """Bronze on disk: one JSON record per line, in `ingestion_date=YYYY-MM-DD` folders."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,18 @@ def replace_day(lines: DataFrame, root: str, day: date) -> None:
 
 
 def add_load(lines: DataFrame, root: str, load: str) -> None:
-    """Add lines to their days under the name `load`. Repeating a load replaces it, doubling nothing."""
-    _write(lines.withColumn("load", F.lit(load)), root, ["ingestion_date", "load"])
-
+    """Add lines to their days under the name `load`.
 
-def read_day(spark: SparkSession, root: str, day: date) -> DataFrame:
-    """The (ingestion_date, raw_line) rows of one day. Other days are not even listed."""
-    return _dated(spark.read.options(**_READ_OPTIONS).text(f"{root}/ingestion_date={day}"))
+    Repeating a load replaces it, doubling nothing.
+    """
+    _write(lines.withColumn("load", F.lit(load)), root, ["ingestion_date", "load"])
 
 
-def read_days(spark: SparkSession, root: str) -> DataFrame:
-    """The (ingestion_date, raw_line) rows of all days."""
-    days = [f"{root}/ingestion_date={day}" for day in list_days(spark, root)]
-    return _dated(spark.read.options(**_READ_OPTIONS).text(days))
+def read_days(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
+    """The (ingestion_date, raw_line) rows of `days`, by default all. No other day is listed."""
+    chosen = list_days(spark, root) if days is None else days
+    folders = [f"{root}/ingestion_date={day}" for day in chosen]
+    return _dated(spark.read.options(**_READ_OPTIONS).text(folders))
 
 
 def stream_days(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

@@ -33,7 +33,9 @@ def register_table(table: ParquetTable, name: str) -> None:
     spark, location = table.spark, Folder(table.spark, table.path).qualified()
     if spark.catalog.tableExists(name):
         details = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
-        if details["type"] != "EXTERNAL" or Folder(spark, details["location"]).qualified() != location:
+        if details["type"] != "EXTERNAL" or Folder(
+            spark, details["location"]
+        ).qualified() != location:
             raise ValueError(f"{name} exists and is not an external table at {location}.")
         spark.catalog.refreshTable(name)
     else:
@@ -46,7 +48,13 @@ def register_table(table: ParquetTable, name: str) -> None:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
-def replace_view(spark: SparkSession, name: str, table: str, state: str | None) -> None:
-    """Create or replace a view of all columns of `table`, limited to one state if one is given."""
-    condition = "" if state is None else f" WHERE uf = {_literal(state)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}{condition}")
+def replace_view(table: ParquetTable, table_name: str, view_name: str, state: str) -> None:
+    """Create or replace a view of one state of a registered table; of all, if it has no `uf`.
+
+    The view has the table's columns in their declared order, wherever the folder keys belong.
+    """
+    columns = ", ".join(qualified(name) for name in table.columns)
+    condition = f"WHERE uf = {_literal(state)}" if "uf" in table.columns else ""
+    table.spark.sql(
+        f"CREATE OR REPLACE VIEW {view_name} AS SELECT {columns} FROM {table_name} {condition}"
+    )

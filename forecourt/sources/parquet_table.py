@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from forecourt.schemas import Columns, ddl
 from forecourt.sources.storage import Folder, OwnFolder
 
-_BACKUPS = "_backups"
-_IN_USE, _RESTORED = "in_use", "restored"
+_STAGING = "_staging"
+_READY, _APPLIED = "ready", "applied"
+
+
+class UnfinishedRewriteError(RuntimeError):
+    """Some of the table's partitions are being rewritten, or a job stopped while doing so."""
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table with the given columns."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items()))
+    return spark.range(0).selectExpr(
+        *(f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items())
+    )
 
 
 def partition_label(columns: Sequence[str]) -> Column:
@@ -27,7 +33,10 @@ def partition_label(columns: Sequence[str]) -> Column:
 
 def list_partitions(rows: DataFrame, columns: Sequence[str]) -> set[str]:
     """The labels of the folders that `rows` fall into: one per folder, however many rows."""
-    return {row[0] for row in rows.select(*columns).distinct().select(partition_label(columns)).collect()}
+    return {
+        row[0]
+        for row in rows.select(*columns).distinct().select(partition_label(columns)).collect()
+    }
 
 
 def in_partitions(columns: Sequence[str], labels: Collection[str]) -> Column:
@@ -50,7 +59,14 @@ class ParquetTable:
         return any(not name.startswith(("_", ".")) for name in names)
 
     def read(self) -> DataFrame:
-        """All rows, with typed partition columns in their declared place. Empty if never written."""
+        """All rows, with typed partition columns in their declared place; none if never written.
+
+        A table that is half rewritten is refused, since rows would silently be missing or doubled.
+        """
+        if self._unfinished_rewrites():
+            raise UnfinishedRewriteError(
+                f"Let the job that writes {self.path} finish, or rerun it."
+            )
         if not self.exists():
             return no_rows(self.spark, self.columns)
         return self._scan(self.path).select(*self.columns)
@@ -58,7 +74,9 @@ class ParquetTable:
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows` as they would come back: an empty folder key is null."""
         text_keys = [name for name in self.partition_by if self.columns[name] == "string"]
-        return rows.select(*self.columns).withColumns({name: F.nullif(name, F.lit("")) for name in text_keys})
+        return rows.select(*self.columns).withColumns(
+            {name: F.nullif(name, F.lit("")) for name in text_keys}
+        )
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -76,24 +94,26 @@ class ParquetTable:
         """Make `rows` the content of the labelled partitions, emptying those that get no row.
 
         `rows` may be derived from the partitions that they replace. Spark swaps folders one by
-        one, and a stop in between would lose stored rows, so these are backed up for `recover`.
+        one, and a stop in between would lose rows, so the new content is staged for `recover`.
         """
-        backup = OwnFolder(self.spark, f"{self.path}/{_BACKUPS}", "rewrite")
-        self.read().where(in_partitions(self.partition_by, labels)).write.parquet(f"{backup.path}/rows")
-        backup.write_text("partitions.json", json.dumps(sorted(labels)))
-        backup.mark(_IN_USE)
-        self._fill(rows, labels)
-        backup.unmark(_IN_USE)
-        backup.discard()
+        staged = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "rewrite")
+        self.as_stored(rows).write.parquet(f"{staged.path}/rows")
+        staged.write_text("partitions.json", json.dumps(sorted(labels)))
+        staged.mark(_READY)
+        self._apply(staged)
+        staged.unmark(_READY)
+        staged.discard()
 
     def recover(self) -> None:
-        """Undo a rewrite that an earlier run did not finish. Its backup is left for inspection."""
-        backups = Folder(self.spark, f"{self.path}/{_BACKUPS}")
-        for name in backups.names():
-            backup = Folder(self.spark, f"{backups.path}/{name}")
-            if backup.names() & {_IN_USE, _RESTORED} == {_IN_USE}:
-                self._fill(self._scan(f"{backup.path}/rows"), json.loads(backup.read_text("partitions.json")))
-                backup.mark(_RESTORED)
+        """Finish a rewrite in which an earlier run stopped. Its staged rows stay for inspection."""
+        for staged in self._unfinished_rewrites():
+            self._apply(staged)
+            staged.mark(_APPLIED)
+
+    def _unfinished_rewrites(self) -> list[Folder]:
+        staging = Folder(self.spark, f"{self.path}/{_STAGING}")
+        rewrites = (Folder(self.spark, f"{staging.path}/{name}") for name in staging.names())
+        return [staged for staged in rewrites if staged.names() & {_READY, _APPLIED} == {_READY}]
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(path)
@@ -107,16 +127,20 @@ class ParquetTable:
             self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy"
         )
 
-    def _fill(self, rows: DataFrame, labels: Collection[str]) -> None:
-        emptied = set(labels) - list_partitions(rows, self.partition_by)
+    def _apply(self, staged: Folder) -> None:
+        rows = self._scan(f"{staged.path}/rows")
         self._write(rows, "dynamic")
-        for label in emptied:
+        labels = set(json.loads(staged.read_text("partitions.json")))
+        for label in labels - list_partitions(rows, self.partition_by):
             self._empty_partition(json.loads(label))
 
     def _empty_partition(self, values: Sequence[str | None]) -> None:
+        """A dynamic overwrite skips a partition without rows, so it has to be named."""
         view = f"forecourt_{uuid.uuid4().hex}"
         spec = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
-        data = ", ".join(f"NULL AS `{name}`" for name in self.columns if name not in self.partition_by)
+        data = ", ".join(
+            f"NULL AS `{name}`" for name in self.columns if name not in self.partition_by
+        )
         self._scan(self.path).createTempView(view)
         try:
             self.spark.sql(

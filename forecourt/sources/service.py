@@ -31,7 +31,10 @@ Transport = Callable[[str, Mapping[str, object], float], tuple[int, str]]
 
 
 class PageSource(Protocol):
-    """What a download needs from the service. Answers have `REQUEST_COLUMNS` and `ANSWER_COLUMNS`."""
+    """What a download needs from the service.
+
+    Answers have `REQUEST_COLUMNS` and `ANSWER_COLUMNS`.
+    """
 
     spark: SparkSession
 
@@ -59,7 +62,11 @@ class RecordedService:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "RecordedService":
         """Replay the tables `api_probes` and `api_pages` of a data folder."""
-        return cls(spark, read_table(spark, data_dir, "api_probes"), read_table(spark, data_dir, "api_pages"))
+        return cls(
+            spark,
+            read_table(spark, data_dir, "api_probes"),
+            read_table(spark, data_dir, "api_pages"),
+        )
 
     def probe(self) -> DataFrame:
         """The recorded first answers."""
@@ -76,10 +83,14 @@ class RecordedService:
         """Each page's next answer with a record, or else its last, found by aggregation."""
         response = F.col("response_id")
         asked = failed.select(*REQUEST_COLUMNS, "attempt", response.alias("seen"))
-        unseen = join_on(self.pages.drop("uf"), asked, PAGE_KEY).where("seen IS NULL OR response_id > seen")
+        unseen = join_on(self.pages.drop("uf"), asked, PAGE_KEY).where(
+            "seen IS NULL OR response_id > seen"
+        )
         answers = materialize(read_answers(first_per_key(unseen, ["response_id"])))
         first_good = F.min(F.when(F.col("outcome") == "ok", response))
-        stops = answers.groupBy(*PAGE_KEY).agg(F.coalesce(first_good, F.max(response)).alias("stop"))
+        stops = answers.groupBy(*PAGE_KEY).agg(
+            F.coalesce(first_good, F.max(response)).alias("stop")
+        )
         tries = (
             join_on(answers, stops, PAGE_KEY)
             .where("response_id <= stop")
@@ -145,7 +156,9 @@ class HttpService:
     def _ask(self, requests: DataFrame) -> DataFrame:
         numbered = requests.select(*REQUEST_COLUMNS, F.expr("attempt + 1 AS attempt"))
         named = numbered.withColumn("response_id", F.xxhash64(*REQUEST_COLUMNS, "attempt"))
-        return read_answers(self._send(named, PAGE_TIMEOUT)).select(*REQUEST_COLUMNS, *ANSWER_COLUMNS)
+        return read_answers(self._send(named, PAGE_TIMEOUT)).select(
+            *REQUEST_COLUMNS, *ANSWER_COLUMNS
+        )
 
     def _send(self, requests: DataFrame, timeout: float) -> DataFrame:
         url, transport = self.url, self.transport
@@ -155,7 +168,9 @@ class HttpService:
             for request in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
                 page = request.to_pylist()[0]
                 try:
-                    status, body = transport(url, {"numeropagina": page["page_no"], "uf": page["uf"]}, timeout)
+                    status, body = transport(
+                        url, {"numeropagina": page["page_no"], "uf": page["uf"]}, timeout
+                    )
                 except (OSError, HTTPException):
                     status, body = None, None
                 yield (

@@ -75,7 +75,10 @@ def start_fetch_health(
         .groupBy(F.window("fetched_at", length, slide), "uf")
         .agg(
             F.count("*").alias("answers"),
-            *(F.count_if(fault == name).alias(name) for name in ("timeouts", "http_errors", "empty_answers")),
+            *(
+                F.count_if(fault == name).alias(name)
+                for name in ("timeouts", "http_errors", "empty_answers")
+            ),
             (F.count(fault) / F.count("*")).alias("failure_rate"),
         )
         .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
@@ -110,7 +113,10 @@ def start_run_progress(
     event_log = ParquetTable(spark, f"{root}/events", _EVENTS, ("day", "batch"))
     starts = probes.selectExpr("run_id", "uf", "started_at AS happened_at")
     replies = answers.selectExpr(
-        "run_id", "response_id", "if(http_status = 200, page_no, NULL) AS good_page", "fetched_at AS happened_at"
+        "run_id",
+        "response_id",
+        "if(http_status = 200, page_no, NULL) AS good_page",
+        "fetched_at AS happened_at",
     )
     moment = F.col("happened_at")
 
@@ -140,8 +146,12 @@ def _shifted(instant: Column, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + span // timedelta(microseconds=1))
 
 
-def _count_in_time(run_events: DataFrame, answer_events: DataFrame, deadline: timedelta) -> DataFrame:
-    runs = run_events.where("response_id IS NULL").selectExpr("run_id", "uf", "day", "happened_at AS started_at")
+def _count_in_time(
+    run_events: DataFrame, answer_events: DataFrame, deadline: timedelta
+) -> DataFrame:
+    runs = run_events.where("response_id IS NULL").selectExpr(
+        "run_id", "uf", "day", "happened_at AS started_at"
+    )
     answers = answer_events.where("response_id IS NOT NULL").drop("uf", "day", "batch").distinct()
     started = F.col("started_at")
     counts = (

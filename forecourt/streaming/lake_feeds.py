@@ -16,6 +16,7 @@ from forecourt.plans.ingest import trace_lines
 from forecourt.plans.silver_loads import SUMMARY_COLUMNS, keep_best_copies, silver_table
 from forecourt.schemas import SILVER, SNAPSHOT_DATE
 from forecourt.sources import bronze_files
+from forecourt.sources.lake import Lake
 from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_partitions
 from forecourt.sources.storage import scratch_path
 from forecourt.sources.tables import read_table, stream_table
@@ -38,8 +39,12 @@ def start_pages_to_bronze(
 
     Each batch is a load of its own in the folders of the days on which its answers were fetched.
     """
-    records = page_records(read_answers(answers)).withColumn("cnpj", json_text.member("record", "cnpj"))
-    fresh = records.select(*_RECORD_IDENTITY, "fetched_at", "record").dropDuplicates(list(_RECORD_IDENTITY))
+    records = page_records(read_answers(answers)).withColumn(
+        "cnpj", json_text.member("record", "cnpj")
+    )
+    fresh = records.select(*_RECORD_IDENTITY, "fetched_at", "record").dropDuplicates(
+        list(_RECORD_IDENTITY)
+    )
     lines = with_lineage(fresh, source_request=F.struct("run_id", "position"))
     # Batch numbers start at 0 for every checkpoint, so they alone would not keep streams apart.
     stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
@@ -56,11 +61,16 @@ def start_bronze_to_silver(
 ) -> StreamingQuery:
     """Upsert arriving bronze lines into silver. An older copy that comes late replaces nothing."""
     return batches.start(
-        lines, lambda batch, _: keep_best_copies(parse_lines(batch), silver_path), checkpoint, interval
+        lines,
+        lambda batch, _: keep_best_copies(parse_lines(batch), silver_path),
+        checkpoint,
+        interval,
     )
 
 
-def start_snapshot_trend(records: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def start_snapshot_trend(
+    records: DataFrame, root: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep `snapshot_totals` current while records and their corrections arrive.
 
     The best copy of every row is stored by date, and a batch recounts only its own dates.
@@ -84,19 +94,19 @@ def snapshot_totals(spark: SparkSession, root: str) -> ParquetTable:
 
 def query_stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `api_pages` into a scratch bronze, and identify every landed record."""
-    lake = scratch_path(spark, "lake")
+    lake = Lake(scratch_path(spark, "lake"))
     answers = stream_table(spark, data_dir, "api_pages")
-    start_pages_to_bronze(answers, f"{lake}/bronze", f"{lake}/checkpoint").awaitTermination()
-    return trace_lines(bronze_files.read_days(spark, f"{lake}/bronze")).select(*_RECORD_IDENTITY)
+    start_pages_to_bronze(answers, lake.bronze, f"{lake.root}/checkpoint").awaitTermination()
+    return trace_lines(bronze_files.read_days(spark, lake.bronze)).select(*_RECORD_IDENTITY)
 
 
 def query_stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export `bronze_lines` as files, and stream these into a scratch silver table."""
-    lake = scratch_path(spark, "lake")
-    bronze_files.replace_days(read_table(spark, data_dir, "bronze_lines"), f"{lake}/bronze")
-    lines = bronze_files.stream_days(spark, f"{lake}/bronze")
-    start_bronze_to_silver(lines, f"{lake}/silver", f"{lake}/checkpoint").awaitTermination()
-    return silver_table(spark, f"{lake}/silver").read().select(*SUMMARY_COLUMNS)
+    lake = Lake(scratch_path(spark, "lake"))
+    bronze_files.replace_days(read_table(spark, data_dir, "bronze_lines"), lake.bronze)
+    lines = bronze_files.stream_days(spark, lake.bronze)
+    start_bronze_to_silver(lines, lake.silver, f"{lake.root}/checkpoint").awaitTermination()
+    return silver_table(spark, lake.silver).read().select(*SUMMARY_COLUMNS)
 
 
 def query_stream_snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:

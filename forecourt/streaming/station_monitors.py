@@ -29,7 +29,9 @@ _CHANGES = {
 _LAST_SEEN = {"cnpj": "string", "uf": "string", "last_seen": "date", "record_id": "bigint"}
 
 
-def start_brand_changes(records: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def start_brand_changes(
+    records: DataFrame, root: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep `brand_changes` current. A late snapshot may add, alter or withdraw a change.
 
     Of several records of one station and date, the one with the highest id counts.
@@ -70,7 +72,9 @@ def _changes_in(histories: DataFrame) -> DataFrame:
     ).where("from_brand <> to_brand")
 
 
-def start_silent_stations(records: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def start_silent_stations(
+    records: DataFrame, root: str, interval: str | None = None
+) -> StreamingQuery:
     """Track each station's latest snapshot, and the latest download day, for `silent_stations`."""
     spark = records.sparkSession
     latest_first = F.struct(-F.unix_date("last_seen"), F.bitwise_not("record_id"))
@@ -84,7 +88,9 @@ def start_silent_stations(records: DataFrame, root: str, interval: str | None =
 
     def track(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            latest = first_per_key(batch.dropna(subset=["cnpj", "last_seen"]), ["cnpj"], latest_first)
+            latest = first_per_key(
+                batch.dropna(subset=["cnpj", "last_seen"]), ["cnpj"], latest_first
+            )
             upsert(_last_seen(spark, root), latest, ["cnpj"], latest_first)
             if today := batch.agg(F.max("ingestion_date")).first()[0]:
                 Folder(spark, f"{root}/clock").mark(today.isoformat())
@@ -111,7 +117,9 @@ def query_stream_brand_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return brand_changes(spark, root).read()
 
 
-def query_stream_silent_stations(spark: SparkSession, data_dir: str, min_days: int = 14) -> DataFrame:
+def query_stream_silent_stations(
+    spark: SparkSession, data_dir: str, min_days: int = 14
+) -> DataFrame:
     """Stream `station_records`, and return the stations that may have closed."""
     root = scratch_path(spark, "silence")
     start_silent_stations(stream_table(spark, data_dir, "station_records"), root).awaitTermination()

@@ -39,7 +39,11 @@ def ordered(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted by their exact values first, so that rounding errors do not reorder them."""
 
     def key(row: Sequence) -> tuple:
-        exact = [str(v.timestamp() if isinstance(v, datetime) else repr(v)) for v in row if not isinstance(v, float)]
+        exact = [
+            str(v.timestamp() if isinstance(v, datetime) else repr(v))
+            for v in row
+            if not isinstance(v, float)
+        ]
         return exact, [f"{v:.6g}" for v in row if isinstance(v, float)]
 
     return sorted(map(tuple, rows), key=key)
@@ -50,7 +54,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
 
     def same(a: object, b: object) -> bool:
         if isinstance(a, float) and isinstance(b, (int, float)):
-            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (
+                math.isnan(a) and math.isnan(b)
+            )
         return a == b
 
     got, wanted = tuples(actual), ordered(expected)
@@ -65,7 +71,9 @@ def run_sql(data_dir: Path, sql: str) -> pa.Table:
         for name in INPUT_TABLES:
             path = Path(table_path(str(data_dir), name))
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                database.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
