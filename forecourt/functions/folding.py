@@ -17,4 +17,4 @@ def fold(text: Column | str) -> Column:
         return texts.str.normalize("NFD")
 
     plain = F.upper(F.regexp_replace(decompose(text), r"\p{M}+", ""))
-    return F.trim(F.regexp_replace(plain, r"[ \t\n\r ]+", " "))
+    return F.trim(F.regexp_replace(plain, r"[ \t\n\r\u00a0]+", " "))

@@ -8,7 +8,7 @@ from forecourt.schemas import POSITION_TEXTS
 from forecourt.sources.tables import read_table
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-_COUNTERS = 20_000
+_COUNTERS_PER_ITEM = 12
 _MERGE_GROUPS = 256
 
 
@@ -25,26 +25,28 @@ def capacity_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFram
     ).drop("estimates")
 
 
-def placeholder_positions(silver: DataFrame) -> DataFrame:
-    """The position texts that so many rows share that they are placeholders and not real positions.
+def placeholder_positions(silver: DataFrame, one_row_in: int = 2000) -> DataFrame:
+    """The position texts that so many rows share that they must be placeholders.
 
-    Reports every pair of texts on one row in 2,000 and none on fewer than one in 4,000. Each task
-    keeps a frequent-items sketch whose counts are off by less than one row in 8,000, so cutting
-    halfway between the two shares is safe. The sketches are merged in two stages.
+    Reports every pair of texts that `one_row_in` so many rows has, and none that is under half as
+    frequent. Each task keeps a frequent-items sketch whose counts are off by less than a quarter
+    of that share, so cutting at three quarters is safe. The sketches are merged in two stages.
     """
+    counters = _COUNTERS_PER_ITEM * one_row_in
     pairs = silver.dropna(subset=list(POSITION_TEXTS)).select(
         F.to_json(F.array(*POSITION_TEXTS)).alias("pair"),
         (F.spark_partition_id() % _MERGE_GROUPS).alias("part"),
     )
     sketches = pairs.groupBy("part").agg(
-        F.expr(f"approx_top_k_accumulate(pair, {_COUNTERS}) AS sketch"), F.count("*").alias("total")
+        F.expr(f"approx_top_k_accumulate(pair, {counters}) AS sketch"), F.count("*").alias("total")
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch", "sum(total) AS total"
+    # A constant key gives no row for empty input, where combining no sketches at all would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total")
     )
-    frequent = merged.selectExpr("total", "inline(approx_top_k_estimate(sketch, 4000))")
+    counts = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_row_in}))")
     texts = F.from_json("item", "array<string>")
-    return frequent.where("count * 8000 >= total * 3").select(
+    return counts.where(F.col("count") * one_row_in >= 0.75 * F.col("total")).select(
         texts[0].alias("latitude_anp4c"),
         texts[1].alias("longitude_anp4c"),
         F.col("count").alias("approx_rows"),

@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folders of sample tables."""
+"""One Spark session for all tests, and the folders of input tables."""
 
 import os
 from collections.abc import Iterator
@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from forecourt.session import build_session
+from forecourt.sources.tables import INPUT_TABLES
+from tests import odd_tables
+from tests.support import write_table
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session whose time zone is not UTC, so that code which relies on it fails."""
     session = build_session(
         "forecourt-tests",
@@ -20,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -29,6 +33,37 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> Path:
+    """Sample tables with about 800 stations."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample() -> Path:
+    """Sample tables with about 8,000 stations, enough to judge estimates and models."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> Path:
+    """The tables of `odd_tables`, each in three files."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables.build().items():
+        for part in range(3):
+            write_table(folder, name, rows[part::3])
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    """Input tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        write_table(folder, name, [])
+    return folder
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request) -> Path:
+    """First the sample tables, then the odd ones."""
+    return request.getfixturevalue(request.param)

@@ -1,13 +1,16 @@
 """Building small tables and comparing results. All stations, ids and answers are made up."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import crosscheck, schemas
@@ -15,54 +18,95 @@ from forecourt.sources.tables import INPUT_TABLES, table_path
 
 JAN, FEB, MAR, APR = (date(2025, month, 6) for month in (1, 2, 3, 4))
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+_ARROW_TYPES[schemas.RECORD["produtos"]] = pa.list_(
+    pa.struct({name: _ARROW_TYPES[kind] for name, kind in schemas.PRODUCT.items()})
+)
+
+
+class Stop(Exception):
+    """Stands in for a job that is killed."""
+
 
 def utc(text: str) -> datetime:
     """The instant that ISO text without an offset names in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def frame(spark: SparkSession, columns: schemas.Columns, rows: Iterable[Mapping]) -> DataFrame:
-    """A table with the given columns; those that a row does not name are null."""
-    rows = list(rows)
-    assert all(row.keys() <= columns.keys() for row in rows)
-    values = [tuple(row.get(name) for name in columns) for row in rows]
-    return spark.createDataFrame(values, schemas.ddl(columns))
+def frame(
+    spark: SparkSession, columns: schemas.Columns, rows: Iterable[Mapping | Sequence]
+) -> DataFrame:
+    """A table of tuples, or of dicts whose unnamed columns are null."""
+    return spark.createDataFrame(_arrow_table(columns, rows))
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    """A table's rows in a fixed order, with timestamps as instants."""
-    arrow = table if isinstance(table, pa.Table) else table.toArrow()
-    return ordered(zip(*(column.to_pylist() for column in arrow.columns)))
+def silver_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    """Stored silver rows of one fuel in January, unless they say otherwise."""
+    usual = {"produto_nome": "GNV", "data_obtencao_anp": JAN}
+    return frame(spark, schemas.STATION_PRODUCTS, (usual | row for row in rows))
 
 
-def ordered(rows: Iterable[Sequence]) -> list[tuple]:
-    """Rows sorted by their exact values first, so that rounding errors do not reorder them."""
+def record(cnpj: str | None, capacity: float = 10.0, hour: int = 10, **fields) -> dict:
+    """A parsed record with one product, seen in January and downloaded at `hour`."""
+    return {
+        "cnpj": cnpj,
+        "uf": "AL",
+        "dataobtencao": "06/01/2025",
+        "ingestion_date": date(2025, 12, 1),
+        "ingestion_timestamp": f"2025-12-01T{hour:02}:00:00",
+        "produtos": [{"produto": "gnv", "tancagem": capacity}],
+    } | fields
 
-    def key(row: Sequence) -> tuple:
-        exact = [
-            str(v.timestamp() if isinstance(v, datetime) else repr(v))
-            for v in row
-            if not isinstance(v, float)
-        ]
-        return exact, [f"{v:.6g}" for v in row if isinstance(v, float)]
 
-    return sorted(map(tuple, rows), key=key)
+def write_table(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Add a file with `rows` to an input table of a data folder."""
+    folder = Path(table_path(str(data_dir), name))
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(_arrow_table(INPUT_TABLES[name], rows), folder / f"part-{number}.parquet")
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The data files below a folder. Spark gives each file that it writes a new name."""
+    inside = (path.relative_to(folder) for path in Path(folder).rglob("part-*"))
+    return {str(path) for path in inside if not any(part.startswith("_") for part in path.parts)}
+
+
+def dicts(table: DataFrame) -> list[dict]:
+    """A table's rows, with timestamps as instants."""
+    return table.toArrow().to_pylist()
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
+def tuples(table: DataFrame | pa.Table) -> list[tuple]:
+    """A table's rows in a fixed order, with timestamps as instants."""
+    arrow = table if isinstance(table, pa.Table) else table.toArrow()
+    return _ordered(zip(*(column.to_pylist() for column in arrow.columns)))
+
+
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]
+) -> None:
     """Assert equal rows in any order, allowing only for floating-point rounding."""
 
     def same(a: object, b: object) -> bool:
         if isinstance(a, float) and isinstance(b, (int, float)):
-            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (
-                math.isnan(a) and math.isnan(b)
-            )
+            both_nan = math.isnan(a) and math.isnan(b)
+            return both_nan or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
         return a == b
 
-    got, wanted = tuples(actual), ordered(expected)
+    is_table = isinstance(expected, (DataFrame, pa.Table))
+    got, wanted = tuples(actual), tuples(expected) if is_table else _ordered(expected)
     for row, other in zip(got, wanted):
         assert len(row) == len(other) and all(map(same, row, other)), f"{row} is not {other}"
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
@@ -71,9 +115,8 @@ def run_sql(data_dir: Path, sql: str) -> pa.Table:
         for name in INPUT_TABLES:
             path = Path(table_path(str(data_dir), name))
             if path.exists():
-                database.read_parquet(
-                    str(path / "*.parquet" if path.is_dir() else path)
-                ).create_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -82,6 +125,11 @@ def stated(data_dir: Path, name: str) -> pa.Table:
     return run_sql(data_dir, crosscheck.load_statement(name))
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text; after an action on `table`, the one that finally ran."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the block."""
@@ -96,3 +144,42 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Within the block, raise `Stop` before or `after` the numbered call of a function."""
+    original: Callable = getattr(owner, name)
+    calls = count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop(name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, interrupted)
+        yield
+
+
+def _arrow_table(columns: schemas.Columns, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows
+    ]
+    assert all(row.keys() <= columns.keys() for row in named)
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist(named, schema)
+
+
+def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows sorted by their exact values first, so that rounding errors do not reorder them."""
+
+    def key(row: Sequence) -> tuple:
+        exact = [
+            v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)
+        ]
+        return repr(exact), [f"{v + 0.0:.6g}" if isinstance(v, float) else "" for v in row]
+
+    return sorted(map(tuple, rows), key=key)

@@ -1,25 +1,66 @@
 """Every query that SQL can state gives the rows and types that DuckDB works out independently."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
 from forecourt import crosscheck
+from forecourt.plans.gold_loads import EmptySilverError
 from forecourt.registry import find_queries
-from tests.support import assert_rows, stated, tuples
+from tests.support import assert_rows, stated
 
 QUERIES = find_queries()
 STATED = sorted(QUERIES.keys() & crosscheck.statement_files().keys())
 
 
+def run_selected(request, spark, data_dir: Path) -> Iterator[dict[str, Future]]:
+    """Run the queries of the selected tests side by side, as one alone leaves most cores idle."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = sorted({item.callspec.params["name"] for item in users})
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, str(data_dir)).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def query_results(request, spark, tables):
+    yield from run_selected(request, spark, tables)
+
+
+@pytest.fixture(scope="module")
+def results_without_input(request, spark, empty):
+    yield from run_selected(request, spark, empty)
+
+
 def column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition(",")[0]) for field in table.schema]
+    """Names and types, without the zone in which an instant is shown."""
+    return [(field.name, str(field.type).partition("tz=")[0]) for field in table.schema]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    import os
-    data_dir = data_root / os.environ.get("SF", "sf0.01")
-    actual, expected = QUERIES[name](spark, str(data_dir)).toArrow(), stated(data_dir, name)
+def test_query_matches_its_statement(query_results, tables, name):
+    actual, expected = query_results[name].result(), stated(tables, name)
     assert expected.num_rows > 0
     assert column_types(actual) == column_types(expected)
-    assert_rows(actual, tuples(expected))
+    assert_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_empty_tables(results_without_input, name):
+    guards_gold = name in (
+        "silver_to_gold",
+        "daily_gold_refresh",
+        "api_to_gold",
+    ) or name.startswith("view_")
+    if guards_gold:
+        with pytest.raises(EmptySilverError):
+            results_without_input[name].result()
+    else:
+        assert results_without_input[name].result().num_rows == 0
