@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import total_capacity
 from forecourt.functions.brands import brand
+from forecourt.functions.cleaning import is_finite
 from forecourt.layers.sightings import located_stations
 from forecourt.operators.keyed import join_on
 from forecourt.operators.proximity import POSITION, amounts_within, nearest, with_cluster
@@ -25,30 +26,45 @@ def nearest_competitor(silver: DataFrame, reach_km: float = 25.0) -> DataFrame:
 
 
 def competitors_within_radius(silver: DataFrame, radius_km: float = 1.0) -> DataFrame:
-    """Each station's neighbours within `radius_km`, the rivals among them and their capacity."""
+    """Each station's neighbours within `radius_km`, the rivals among them and their capacity.
+
+    Stations of one brand at one position have the same surroundings, so they search as one site.
+    So do unbranded ones, which then add the site's other stations to their rivals.
+    """
+    capacity = F.col("capacity")
+    team = F.struct(brand().alias("brand"), _size_class(capacity).alias("size_class"))
     located = located_stations(silver, "distribuidora", capacity=F.zeroifnull(total_capacity()))
-    located = materialize(located.select("cnpj", brand().alias("team"), "capacity", *POSITION))
-    # Stations of one brand at one position have the same surroundings, so they search as one site.
+    located = materialize(located.select("cnpj", team.alias("team"), capacity, *POSITION))
     site = [*POSITION, "team"]
     sites = located.groupBy(site).agg(
-        F.count("*").alias("stations"), F.sum("capacity").alias("volume")
+        F.count("*").alias("stations"), F.sum(capacity).alias("volume")
     )
-    own_site = F.expr(" AND ".join(f"query.{name} <=> {name}" for name in site))
-    is_rival = F.expr("(team = query.team) IS NOT TRUE") & ~own_site
+
+    is_own_site = F.expr(" AND ".join(f"query.{name} <=> {name}" for name in site))
+    is_rival = F.expr("(team.brand = query.team.brand) IS NOT TRUE") & ~is_own_site
     around = amounts_within(sites, sites, radius_km).groupBy("query").agg(
         F.sum("stations").alias("all_stations"),
         F.sum(F.when(is_rival, F.col("stations")).otherwise(0)).alias("rivals"),
         F.sum(F.when(is_rival, F.col("volume")).otherwise(0)).alias("rival_capacity"),
     )
-    shares_with_rivals = "team IS NULL AND stations > 1"
-    return join_on(located, around.select("query.*", "*").drop("query"), site).selectExpr(
+
+    def on_own_site(amount: Column) -> Column:
+        return F.when(F.expr("team.brand IS NULL AND stations > 1"), amount).otherwise(0)
+
+    others_capacity = F.when(is_finite(capacity), F.col("volume") - capacity).otherwise(capacity)
+    return join_on(located, around.select("query.*", "*").drop("query"), site).select(
         "cnpj",
-        "all_stations - 1 AS neighbours",
-        f"rivals + if({shares_with_rivals}, stations - 1, 0) AS rivals",
-        f"rival_capacity + if({shares_with_rivals}, volume - capacity, 0) AS rival_capacity",
+        (F.col("all_stations") - 1).alias("neighbours"),
+        (F.col("rivals") + on_own_site(F.col("stations") - 1)).alias("rivals"),
+        (F.col("rival_capacity") + on_own_site(others_capacity)).alias("rival_capacity"),
     )
 
 
+def _size_class(amount: Column) -> Column:
+    """Equal for amounts so alike that one can be taken from their sum without losing the rest."""
+    return F.when(is_finite(amount), F.floor(F.log10(F.abs(amount) + 1) / 5)).otherwise(amount)
+
+
 def station_clusters(silver: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Local markets: stations joined by steps of at most `link_km`, named by their least tax id."""
     members = with_cluster(materialize(located_stations(silver).select("cnpj", *POSITION)), link_km)
