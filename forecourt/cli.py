@@ -12,6 +12,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from forecourt.plans import chain, gold_loads, ingest, serving, silver_loads
+from forecourt.quality.gold_checks import gold_reconciliation
 from forecourt.registry import find_queries
 from forecourt.session import build_session
 from forecourt.sources import bronze_files
@@ -89,6 +90,13 @@ def daily_refresh(spark: SparkSession, options: Options) -> None:
     )
 
 
+def check_gold(spark: SparkSession, options: Options) -> None:
+    """Fail if the capacity in any dashboard table does not add up to that in silver."""
+    report = gold_reconciliation(spark, options.lake.silver, options.lake.gold)
+    if stale := sorted(row.table_name for row in report.where("NOT agrees").collect()):
+        raise SystemExit(f"Out of step with silver: {', '.join(stale)}")
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = find_queries()[options.name](spark, options.data)
@@ -143,6 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument(
         "--retry-delay", type=float, default=serving.RETRY_DELAY, metavar="SECONDS"
     )
+    add(check_gold, lake)
     command = add(query)
     command.add_argument("name", choices=find_queries(), metavar="name", help="see `list`")
     command.add_argument("--data", required=True, help="holds the input tables as <name>.parquet")

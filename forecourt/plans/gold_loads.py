@@ -66,6 +66,7 @@ GEOGRAPHY = GoldTable("geografia_postos", gold.station_geography, (), None, "tan
 MARKET = GoldTable(
     "mercado_distribuidoras", gold.distributor_market, (), "qtd_postos", "capacidade_estatica_total"
 )
+DASHBOARD_TABLES = (PROFILE, CAPACITY, FOOTPRINT, GEO_QUALITY, TREND)
 
 StoredGold = dict[GoldTable, ParquetTable]
 

@@ -14,6 +14,13 @@ from tests.support import assert_rows, stated
 
 QUERIES = find_queries()
 STATED = sorted(QUERIES.keys() & crosscheck.statement_files().keys())
+GOLD_REBUILDS = ("silver_to_gold", "daily_gold_refresh", "api_to_gold", "gold_reconciliation")
+
+
+def input_of(name: str, data_dir: Path) -> Path:
+    """One-off capacity errors are so rare that only the larger sample has any to compare."""
+    needs_more_rows = name == "capacity_spikes" and data_dir.name == "sf0.01"
+    return data_dir.with_name("sf0.1") if needs_more_rows else data_dir
 
 
 def run_selected(request, spark, data_dir: Path) -> Iterator[dict[str, Future]]:
@@ -22,7 +29,7 @@ def run_selected(request, spark, data_dir: Path) -> Iterator[dict[str, Future]]:
     names = sorted({item.callspec.params["name"] for item in users})
 
     def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, str(data_dir)).toArrow()
+        return QUERIES[name](spark, str(input_of(name, data_dir))).toArrow()
 
     pool = ThreadPoolExecutor(5)
     yield {name: pool.submit(run, name) for name in names}
@@ -46,7 +53,7 @@ def column_types(table: pa.Table) -> list[tuple[str, str]]:
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(query_results, tables, name):
-    actual, expected = query_results[name].result(), stated(tables, name)
+    actual, expected = query_results[name].result(), stated(input_of(name, tables), name)
     assert expected.num_rows > 0
     assert column_types(actual) == column_types(expected)
     assert_rows(actual, expected)
@@ -54,12 +61,7 @@ def test_query_matches_its_statement(query_results, tables, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_empty_tables(results_without_input, name):
-    guards_gold = name in (
-        "silver_to_gold",
-        "daily_gold_refresh",
-        "api_to_gold",
-    ) or name.startswith("view_")
-    if guards_gold:
+    if name in GOLD_REBUILDS or name.startswith("view_"):
         with pytest.raises(EmptySilverError):
             results_without_input[name].result()
     else:
