@@ -79,7 +79,7 @@ def build_gold(spark: SparkSession, options: Options) -> None:
 
 
 def refresh_capacity(spark: SparkSession, options: Options) -> None:
-    """Bring the capacity table up to date with the merges into silver."""
+    """Bring the capacity table up to date, redoing only what merges into silver touched."""
     gold_loads.refresh_capacity(spark, options.lake.silver, options.lake.gold)
 
 

@@ -12,7 +12,8 @@ from forecourt.models.holdout import is_held_out
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import read_table
 
-# The model holds one number per class and feature slot, and is sent to every task.
+# The model holds one number per class and feature slot, and is sent to every task. Should the
+# column hold more values than this, the rarest are never predicted; every station still gets one.
 _MAX_CLASSES = 1000
 _FEATURE_SLOTS = 2**12
 
@@ -31,16 +32,17 @@ def station_class_prediction(silver: DataFrame) -> DataFrame:
     training = everyone.where("classe_posto IS NOT NULL AND NOT held_out")
     shown = ("cnpj", "classe_posto", "held_out")
 
-    sizes = dict(sorted(training.groupBy("classe_posto").count().take(_MAX_CLASSES + 1)))
-    if len(sizes) > _MAX_CLASSES:
-        raise ValueError(f"classe_posto has over {_MAX_CLASSES} values, too many to be classes.")
+    by_size = training.groupBy("classe_posto").count().orderBy(F.desc("count"), "classe_posto")
+    sizes = dict(by_size.take(_MAX_CLASSES))
     if not sizes:
         return everyone.select(*shown, F.lit(None).cast("string").alias("predicted_class"))
 
     names = F.lit(list(sizes))
     weights = F.lit([round(10 * max(sizes.values()) / size) for size in sizes.values()])
     label = (F.array_position(names, F.col("classe_posto")) - 1).cast("int")
-    examples = training.withColumns({"label": label, "weight": F.get(weights, label)})
+    examples = training.where(label >= 0).withColumns(
+        {"label": label, "weight": F.get(weights, label)}
+    )
     # The smoothing amounts to every clue having been seen on one in 200 stations of each class.
     model = NaiveBayes(weightCol="weight", smoothing=10 * max(sizes.values()) / 200).fit(examples)
     predicted = F.get(names, F.col("prediction").cast("int"))

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.layers.silver import to_silver
 from forecourt.plans.gold_loads import PROFILE, silver_to_gold
 from forecourt.plans.ingest import ingest_to_bronze
-from forecourt.plans.silver_loads import read_records, silver_table
+from forecourt.plans.silver_loads import read_records, replace_silver
 from forecourt.sources.lake import Lake
 from forecourt.sources.service import PageSource, RecordedService
 from forecourt.sources.storage import Folder, scratch_path
@@ -19,13 +18,9 @@ def api_to_gold(source: PageSource, lake_root: str, run_name: str = "initial") -
     run again. Returns the stages that this call ran.
     """
     spark, lake = source.spark, Lake(lake_root)
-
-    def rebuild_silver() -> None:
-        silver_table(spark, lake.silver).overwrite(to_silver(read_records(spark, lake.bronze)))
-
     stages = {
         "bronze": lambda: ingest_to_bronze(source, lake.bronze),
-        "silver": rebuild_silver,
+        "silver": lambda: replace_silver(read_records(spark, lake.bronze), lake.silver),
         "gold": lambda: silver_to_gold(spark, lake.silver, lake.gold),
     }
     progress = Folder(spark, f"{lake_root}/_runs/{run_name}")

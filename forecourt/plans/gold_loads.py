@@ -105,17 +105,18 @@ def rebuild_table(
 
 
 def refresh_capacity(spark: SparkSession, silver_path: str, gold_root: str) -> ParquetTable:
-    """Bring the capacity table up to date with the merges into silver since its last refresh.
+    """Bring the capacity table up to date with silver.
 
-    Only groups that gained, lost or changed a silver row are worked out again, from the folders
-    of their states. The first call builds the whole table.
+    After merges, only the groups that gained, lost or changed a silver row are worked out again,
+    from the folders of their states. The first time, and after any other kind of load, the whole
+    table is built.
     """
     changes = silver_changes(spark, silver_path)
-    changes.table.recover()
+    epoch, entries = changes.epoch(), changes.entries()
     silver = read_silver(spark, silver_path)
     table = CAPACITY.stored(spark, gold_root)
-    progress = Folder(spark, f"{table.path}/_refreshed")
-    waiting = changes.entries() - progress.names()
+    progress = Folder(spark, f"{table.path}/_refreshed/{epoch}")
+    waiting = entries - progress.names()
     if "built" not in progress.names():
         table.overwrite(CAPACITY.build(silver))
     elif waiting:

@@ -1,6 +1,7 @@
 """Jobs that write silver: a day's load, a backfill, a merge and the reload of one date."""
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,27 +44,34 @@ def read_records(
 
 def import_silver(rows: DataFrame, silver_path: str) -> None:
     """Lay flat silver rows out as a partitioned table, working out their decimal degrees."""
-    silver_table(rows.sparkSession, silver_path).overwrite(with_degrees(rows))
+    changes = silver_changes(rows.sparkSession, silver_path)
+    changes.table.overwrite(rows, derive=with_degrees)
+    changes.start_epoch()
+
+
+def replace_silver(records: DataFrame, silver_path: str) -> None:
+    """Make the best copies among `records` the whole content of silver."""
+    changes = silver_changes(records.sparkSession, silver_path)
+    changes.table.overwrite(to_silver(records))
+    changes.start_epoch()
 
 
 def bronze_to_silver(
     spark: SparkSession, bronze_root: str, day: date, silver_path: str
 ) -> DataFrame:
     """Replace all of silver by the records of one bronze day, and return it as stored."""
-    table = silver_table(spark, silver_path)
-    table.overwrite(to_silver(read_records(spark, bronze_root, [day])))
-    return table.read()
+    replace_silver(read_records(spark, bronze_root, [day]), silver_path)
+    return silver_table(spark, silver_path).read()
 
 
 def keep_best_copies(
-    records: DataFrame,
-    silver_path: str,
-    processed_at: datetime | None = None,
-    partition_by: tuple[str, ...] = SILVER_PARTITIONS,
+    records: DataFrame, silver_path: str, processed_at: datetime | None = None
 ) -> None:
     """Add records so that silver ends up the same in whatever portions and order they come."""
-    table = ParquetTable(records.sparkSession, silver_path, SILVER | COPY_DETAILS, partition_by)
-    upsert(table, to_silver(records, processed_at), SILVER_KEY, copy_rank())
+    changes = silver_changes(records.sparkSession, silver_path)
+    with_details = replace(changes.table, columns=SILVER | COPY_DETAILS)
+    upsert(with_details, to_silver(records, processed_at), SILVER_KEY, copy_rank())
+    changes.start_epoch()
 
 
 def backfill_silver(
@@ -136,8 +144,10 @@ def reload_snapshot(records: DataFrame, silver_path: str, snapshot: date) -> set
 
     Returns the labels of the replaced partitions.
     """
+    changes = silver_changes(records.sparkSession, silver_path)
     with cached(to_silver(records).where(F.col(SNAPSHOT_DATE) == snapshot)) as incoming:
-        silver_table(records.sparkSession, silver_path).replace_partitions(incoming)
+        changes.table.replace_partitions(incoming)
+        changes.start_epoch()
         return list_partitions(incoming, SILVER_PARTITIONS)
 
 

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from forecourt.schemas import Columns, ddl
 from forecourt.sources.storage import Folder, OwnFolder
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _STAGING = "_staging"
 _READY, _APPLIED = "ready", "applied"
 
@@ -73,14 +75,15 @@ class ParquetTable:
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows` as they would come back: an empty folder key is null."""
-        text_keys = [name for name in self.partition_by if self.columns[name] == "string"]
-        return rows.select(*self.columns).withColumns(
-            {name: F.nullif(name, F.lit("")) for name in text_keys}
-        )
+        return self._with_folder_keys(rows).select(*self.columns)
+
+    def overwrite(self, rows: DataFrame, derive: Transform | None = None) -> None:
+        """Replace the whole table.
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, "static")
+        `derive` adds columns that follow from the others. It is applied after the rows have been
+        dealt out to their folders, so those columns are not shuffled.
+        """
+        self._write(rows, "static", derive)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and touch no others.
@@ -118,14 +121,18 @@ class ParquetTable:
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(path)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = self.as_stored(rows)
+    def _with_folder_keys(self, rows: DataFrame) -> DataFrame:
+        text_keys = [name for name in self.partition_by if self.columns[name] == "string"]
+        return rows.withColumns({name: F.nullif(name, F.lit("")) for name in text_keys})
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, derive: Transform | None = None) -> None:
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
-            self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy"
-        )
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = self._with_folder_keys(rows).hint("rebalance", *self.partition_by)
+        complete = derive(rows) if derive else rows
+        writer = complete.select(*self.columns).write.partitionBy(*self.partition_by)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, compression="snappy")
 
     def _apply(self, staged: Folder) -> None:
         rows = self._scan(f"{staged.path}/rows")

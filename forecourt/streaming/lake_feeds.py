@@ -12,11 +12,13 @@ from forecourt.functions.dates import utc_date
 from forecourt.layers.bronze import parse_lines
 from forecourt.layers.gold import snapshot_trend
 from forecourt.layers.pages import PAGE_KEY, page_records, read_answers, with_lineage
+from forecourt.layers.silver import COPY_DETAILS, copy_rank, to_silver
 from forecourt.plans.ingest import trace_lines
 from forecourt.plans.silver_loads import SUMMARY_COLUMNS, keep_best_copies, silver_table
-from forecourt.schemas import SILVER, SNAPSHOT_DATE
+from forecourt.schemas import SILVER, SILVER_KEY, SNAPSHOT_DATE
 from forecourt.sources import bronze_files
 from forecourt.sources.lake import Lake
+from forecourt.sources.merge import upsert
 from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_partitions
 from forecourt.sources.storage import scratch_path
 from forecourt.sources.tables import read_table, stream_table
@@ -76,10 +78,10 @@ def start_snapshot_trend(
     The best copy of every row is stored by date, and a batch recounts only its own dates.
     """
     spark = records.sparkSession
-    kept = ParquetTable(spark, f"{root}/rows", SILVER, _BY_DATE)
+    kept = ParquetTable(spark, f"{root}/rows", SILVER | COPY_DETAILS, _BY_DATE)
 
     def recount(batch: DataFrame, _: int) -> None:
-        keep_best_copies(batch, kept.path, partition_by=_BY_DATE)
+        upsert(kept, to_silver(batch), SILVER_KEY, copy_rank())
         dates = batch.select(parse_date(F.col("dataobtencao")).alias(SNAPSHOT_DATE))
         touched = kept.read().where(in_partitions(_BY_DATE, list_partitions(dates, _BY_DATE)))
         snapshot_totals(spark, root).replace_partitions(snapshot_trend(touched))

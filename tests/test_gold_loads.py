@@ -1,13 +1,20 @@
 """The jobs that write and publish gold: guards, retries, pruning and incremental refreshes."""
 
 import uuid
+from functools import partial
 
 import pytest
 
 from forecourt import schemas
 from forecourt.layers import gold
 from forecourt.plans import chain, gold_loads, serving
-from forecourt.plans.silver_loads import merge_into_silver, silver_table
+from forecourt.plans.silver_loads import (
+    keep_best_copies,
+    merge_into_silver,
+    reload_snapshot,
+    replace_silver,
+    silver_table,
+)
 from forecourt.sources import catalog
 from forecourt.sources.lake import Lake
 from forecourt.sources.parquet_table import ParquetTable
@@ -121,9 +128,21 @@ def test_capacity_refresh_rewrites_only_the_states_that_merges_touched(spark, la
     assert data_files(table.path) == after
 
 
+@pytest.mark.parametrize(
+    "load",
+    [replace_silver, keep_best_copies, partial(reload_snapshot, snapshot=JAN)],
+    ids=["replace", "backfill", "reload"],
+)
+def test_capacity_refresh_notices_loads_that_are_not_merges(spark, lake, load):
+    gold_loads.refresh_capacity(spark, lake.silver, lake.gold)
+    load(frame(spark, schemas.STATION_RECORDS, [record("e", 30.0)]), lake.silver)
+    table = gold_loads.refresh_capacity(spark, lake.silver, lake.gold)
+    assert_rows(table.read(), gold.product_capacity(silver_table(spark, lake.silver).read()))
+
+
 def test_the_chain_resumes_at_its_unfinished_stage(spark, odd, tmp_path):
     source, lake = RecordedService.from_folder(spark, str(odd)), Lake(str(tmp_path))
-    with stopping(chain, "to_silver"), pytest.raises(Stop):
+    with stopping(chain, "replace_silver"), pytest.raises(Stop):
         chain.api_to_gold(source, lake.root)
     bronze = data_files(lake.bronze)
     assert bronze and not data_files(lake.gold)
