@@ -14,9 +14,11 @@ from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_pa
 from forecourt.sources.storage import cached, scratch_path
 from forecourt.sources.tables import stream_table
 from forecourt.streaming import batches
+from forecourt.streaming.repeats import drop_repeats
 
 DEFAULT_DEADLINE = timedelta(minutes=5)
 
+_FAULTS = ("timeouts", "http_errors", "empty_answers")
 _HEALTH = {
     "window_start": "timestamp",
     "uf": "string",
@@ -52,34 +54,29 @@ def start_fetch_health(
     interval: str | None = None,
     length: str = "15 minutes",
     slide: str = "5 minutes",
+    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Count timeouts, errors and silently empty answers per state in sliding windows.
 
-    There is no watermark, so an answer counts however late it is logged. Bodies are judged before
-    the shuffle; only ids and counters are kept as state.
+    An answer counts however late it is logged, unless `max_delay` is set to bound the state.
+    Bodies are judged before the shuffle; only ids and counters are kept.
     """
-    body, status, fault = F.col("body"), F.col("http_status"), F.col("fault")
-    has_data = F.size(json_text.object_elements(body, "data")) > 0
-    judged = answers.select(
-        "response_id",
-        "uf",
-        "fetched_at",
+    status = F.col("http_status")
+    has_data = F.size(json_text.object_elements(F.col("body"), "data")) > 0
+    fault = (
         F.when(status.isNull(), "timeouts")
         .when(status != 200, "http_errors")
         .when(has_data, None)
         .otherwise("empty_answers")
-        .alias("fault"),
     )
+    judged = answers.select("response_id", "uf", "fetched_at", fault.alias("fault"))
     windows = (
-        judged.dropDuplicates(["response_id"])
+        drop_repeats(judged, ["response_id"], "fetched_at", max_delay)
         .groupBy(F.window("fetched_at", length, slide), "uf")
         .agg(
             F.count("*").alias("answers"),
-            *(
-                F.count_if(fault == name).alias(name)
-                for name in ("timeouts", "http_errors", "empty_answers")
-            ),
-            (F.count(fault) / F.count("*")).alias("failure_rate"),
+            *(F.count_if(F.col("fault") == name).alias(name) for name in _FAULTS),
+            (F.count("fault") / F.count("*")).alias("failure_rate"),
         )
         .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
     )

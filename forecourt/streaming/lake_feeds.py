@@ -23,6 +23,7 @@ from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_pa
 from forecourt.sources.storage import scratch_path
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming import batches
+from forecourt.streaming.repeats import drop_repeats
 
 _RECORD_IDENTITY = (*PAGE_KEY, "position", "cnpj")
 _BY_DATE = (SNAPSHOT_DATE,)
@@ -35,18 +36,25 @@ _TOTALS = {
 
 
 def start_pages_to_bronze(
-    answers: DataFrame, bronze_root: str, checkpoint: str, interval: str | None = None
+    answers: DataFrame,
+    bronze_root: str,
+    checkpoint: str,
+    interval: str | None = None,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Land the records of arriving answers, except those that a retry or replay delivers again.
 
     Each batch is a load of its own in the folders of the days on which its answers were fetched.
+    A repeat is recognised however late it comes, unless `max_delay` is set to bound the state.
     """
-    records = page_records(read_answers(answers)).withColumn(
-        "cnpj", json_text.member("record", "cnpj")
-    )
-    fresh = records.select(*_RECORD_IDENTITY, "fetched_at", "record").dropDuplicates(
-        list(_RECORD_IDENTITY)
+    records = page_records(read_answers(answers)).select(
+        *PAGE_KEY,
+        "position",
+        json_text.member("record", "cnpj").alias("cnpj"),
+        "fetched_at",
+        "record",
     )
+    fresh = drop_repeats(records, _RECORD_IDENTITY, "fetched_at", max_delay)
     lines = with_lineage(fresh, source_request=F.struct("run_id", "position"))
     # Batch numbers start at 0 for every checkpoint, so they alone would not keep streams apart.
     stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]

@@ -13,8 +13,20 @@ from forecourt.plans.silver_loads import SUMMARY_COLUMNS, silver_table
 from forecourt.sources import bronze_files
 from forecourt.sources.tables import stream_table
 from forecourt.streaming import batches, download_monitors, lake_feeds, station_monitors
+from forecourt.streaming.repeats import thin_out_copies
 from tests import odd_tables
-from tests.support import FEB, JAN, MAR, Stop, assert_rows, record, stated, write_table
+from tests.support import (
+    FEB,
+    JAN,
+    MAR,
+    Stop,
+    assert_rows,
+    plan_of,
+    record,
+    stated,
+    utc,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -131,3 +143,36 @@ def test_a_station_that_reappears_is_no_longer_silent(spark, deliver, root):
     )
     deliver(station_monitors.start_silent_stations, record("a", record_id=3))
     assert_rows(station_monitors.silent_stations(spark, root), [])
+
+
+def test_a_watermark_ignores_only_answers_beyond_it(spark, tmp_path, root):
+    def deliver(*answers: tuple[int, str]) -> None:
+        rows = (
+            {"response_id": n, "uf": "AL", "fetched_at": utc(f"2026-01-05T{at}")}
+            for n, at in answers
+        )
+        write_table(tmp_path, "api_pages", rows)
+        stream = stream_table(spark, str(tmp_path), "api_pages")
+        download_monitors.start_fetch_health(stream, root, max_delay="1 hour").awaitTermination()
+
+    deliver((1, "12:00"))
+    deliver((1, "12:00"), (2, "11:30"), (3, "09:00"))
+    windows = download_monitors.fetch_health(spark, root).read().select("window_start", "answers")
+    starts = ("11:20", "11:25", "11:30", "11:50", "11:55", "12:00")
+    assert_rows(windows, [(utc(f"2026-01-05T{start}"), 1) for start in starts])
+
+
+def test_copies_are_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(900, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    thinned = thin_out_copies(rows, ["key"])
+    assert_rows(thinned, [(None,)] * 3 + [(key,) for key in range(900) if key % 3])
+
+
+def test_steps_of_stateless_streams_run_with_adaptive_execution(spark, odd, root):
+    plans = []
+
+    def step(batch: DataFrame, _: int) -> None:
+        plans.append(plan_of(batch.distinct()))
+
+    batches.start(stream_table(spark, str(odd), "state_bounds"), step, root).awaitTermination()
+    assert plans[0].startswith("AdaptiveSparkPlan")
