@@ -14,10 +14,10 @@ def is_located(latitude: Column, longitude: Column) -> Column:
     return F.coalesce(in_range & ((latitude != 0) | (longitude != 0)), F.lit(False))
 
 
-def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The great-circle distance between two positions, by the haversine formula."""
-    north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The great-circle distance between the positions in four columns, by the haversine formula."""
+    north = F.pow(F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2), 2)
+    east = F.pow(F.sin(F.radians(F.col(lon_b) - F.col(lon_a)) / 2), 2)
     haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 

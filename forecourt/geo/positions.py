@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import total_capacity
 from forecourt.layers.sightings import located_stations, stations, with_position
-from forecourt.operators.keyed import join_on
+from forecourt.operators.keyed import first_per_key, join_on
 from forecourt.operators.ordered import exact_quantiles
 from forecourt.operators.proximity import POSITION
 from forecourt.schemas import CITY, POSITION_TEXTS
@@ -33,26 +33,29 @@ def median_positions(located: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def coordinate_plausibility(silver: DataFrame, states: DataFrame) -> DataFrame:
     """Check each station against its state's box, mending swapped degrees and lost signs."""
-    boxed = with_position(stations(silver, "uf", *POSITION_TEXTS)).join(states, "uf", "left")
-    a, b = map(F.col, POSITION)
-    readings = [("inside", a, b), ("swapped", b, a)]
-    readings += [("sign_flipped", *point) for point in ((-a, b), (a, -b), (-a, -b))]
-    fits = (
-        F.when(
-            in_state_box(lat, lon),
-            F.struct(F.lit(name).alias("verdict"), lat.alias("latitude"), lon.alias("longitude")),
+
+    def if_fitting(verdict: str, latitude: Column, longitude: Column) -> Column:
+        point = latitude.alias("latitude"), longitude.alias("longitude")
+        return F.when(
+            in_state_box(latitude, longitude), F.struct(F.lit(verdict).alias("verdict"), *point)
         )
-        for name, lat, lon in readings
+
+    a, b = F.col("latitude"), F.col("longitude")
+    first_fit = F.coalesce(
+        if_fitting("inside", a, b),
+        if_fitting("swapped", b, a),
+        *(if_fitting("sign_flipped", *point) for point in ((-a, b), (a, -b), (-a, -b))),
     )
-    misfit = F.when(a.isNull() | b.isNull(), "unreadable").when(
-        F.isnull("lat_min"), "unknown_state"
+    verdict = (
+        F.when(a.isNull() | b.isNull(), "unreadable")
+        .when(F.isnull("lat_min"), "unknown_state")
+        .otherwise(F.coalesce("fit.verdict", F.lit("outside")))
     )
-    return boxed.withColumn("fit", F.coalesce(*fits)).select(
-        "cnpj",
-        "uf",
-        F.coalesce("fit.verdict", misfit.otherwise("outside")).alias("verdict"),
-        "fit.latitude",
-        "fit.longitude",
+    return (
+        with_position(stations(silver, "uf", *POSITION_TEXTS))
+        .join(states, "uf", "left")
+        .withColumn("fit", first_fit)
+        .select("cnpj", "uf", verdict.alias("verdict"), "fit.latitude", "fit.longitude")
     )
 
 
@@ -60,24 +63,21 @@ def coordinate_imputation(silver: DataFrame) -> DataFrame:
     """Give each unlocated station the median position of its district, or else of its city."""
     everyone = materialize(with_position(stations(silver, *CITY, "bairro", *POSITION_TEXTS)))
     # Each station belongs to two areas: its district, and its whole city, marked by empty text.
-    areas = everyone.withColumn(
-        "bairro", F.explode(F.expr("array_distinct(array(coalesce(bairro, ''), ''))"))
-    )
     area = [*CITY, "bairro"]
+    districts = F.expr("array_distinct(array(coalesce(bairro, ''), ''))")
+    areas = everyone.withColumn("bairro", F.explode(districts))
     medians = median_positions(areas.where("located AND uf <> '' AND municipio <> ''"), area)
-    offers = join_on(areas.where("NOT located").select("cnpj", *area), medians, area, "left")
-    offer = F.expr(
-        "struct(if(bairro = '', 'municipio', 'bairro') AS basis, stations, latitude, longitude)"
-    )
-    smallest_area = F.max_by(offer, F.when(F.isnotnull("stations"), F.col("bairro")))
-    return offers.groupBy("cnpj").agg(smallest_area.alias("best")).selectExpr(
-        "cnpj",
-        "coalesce(best.basis, 'none') AS basis",
-        "coalesce(best.stations, 0) AS donors",
-        "best.latitude",
-        "best.longitude",
+    basis = (
+        F.when(F.isnull("stations"), "none")
+        .when(F.col("bairro") == "", "municipio")
+        .otherwise("bairro")
     )
 
+    offers = join_on(areas.where("NOT located").select("cnpj", *area), medians, area, "left")
+    best = first_per_key(offers, ["cnpj"], F.isnull("stations"), F.desc("bairro"))
+    donors = F.zeroifnull("stations").alias("donors")
+    return best.select("cnpj", basis.alias("basis"), donors, *POSITION)
+
 
 def map_grid_density(silver: DataFrame, zoom_levels: Sequence[int] = (1, 8, 64)) -> DataFrame:
     """Stations, brands and capacity per occupied map cell, for each number of cells per degree."""

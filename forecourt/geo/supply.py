@@ -9,7 +9,7 @@ from forecourt.functions import sphere
 from forecourt.functions.brands import brand
 from forecourt.geo.positions import in_state_box, median_positions
 from forecourt.layers.sightings import located_stations, stations, with_position
-from forecourt.operators.cell_tree import with_unit_vector
+from forecourt.operators.cell_tree import AXES, with_unit_vector
 from forecourt.operators.keyed import join_on, spread
 from forecourt.operators.proximity import POSITION, nearest
 from forecourt.schemas import CITY, POSITION_TEXTS
@@ -19,6 +19,7 @@ from forecourt.sources.tables import read_table
 _NETWORK = ("uf", "distribuidora")
 _CELLS_PER_OCTAVE = 256
 _INNER_RING_KM = 0.25
+_MAX_STEPS = 20_000
 
 
 def nearest_supply(silver: DataFrame, fuel: str = "GNV") -> DataFrame:
@@ -49,7 +50,7 @@ def depot_locations(silver: DataFrame, states: DataFrame) -> DataFrame:
     served = placed.where(brand().isNotNull() & in_state_box(*map(F.col, POSITION)))
     served = materialize(served.select(*_NETWORK, *POSITION))
     depots = materialize(_geometric_medians(_condense(with_unit_vector(served))))
-    distance = sphere.distance_km(*map(F.col, ("station_lat", "station_lon", *POSITION)))
+    distance = sphere.distance_km("station_lat", "station_lon", *POSITION)
     return (
         join_on(served.toDF(*_NETWORK, "station_lat", "station_lon"), depots, _NETWORK)
         .groupBy(*_NETWORK, *POSITION)
@@ -65,18 +66,18 @@ def _condense(points: DataFrame) -> DataFrame:
     fraction of that distance, and the number of cells does not depend on the number of points.
     """
     middles = points.groupBy(*_NETWORK).agg(
-        *(F.percentile_approx(axis, 0.5).alias(f"mid_{axis}") for axis in "xyz")
+        *(F.percentile_approx(axis, 0.5).alias(f"mid_{axis}") for axis in AXES)
     )
     offset = F.greatest(
-        *(F.expr(f"abs({axis} - mid_{axis})") for axis in "xyz"),
+        *(F.expr(f"abs({axis} - mid_{axis})") for axis in AXES),
         F.lit(sphere.chord(_INNER_RING_KM)),
     )
     return (
         join_on(points, middles, _NETWORK)
         .withColumn("side", F.pow(F.lit(2), F.floor(F.log2(offset))) / _CELLS_PER_OCTAVE)
-        .groupBy(*_NETWORK, "side", *(F.expr(f"floor({axis} / side)") for axis in "xyz"))
-        .agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in "xyz"))
-        .select(*_NETWORK, "weight", "x", "y", "z")
+        .groupBy(*_NETWORK, "side", *(F.expr(f"floor({axis} / side)") for axis in AXES))
+        .agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES))
+        .select(*_NETWORK, "weight", *AXES)
     )
 
 
@@ -84,12 +85,12 @@ def _geometric_medians(cells: DataFrame) -> DataFrame:
     """Run Weiszfeld's iteration on the sphere for each network's weighted cells."""
 
     def solve(network: pd.DataFrame) -> pd.DataFrame:
-        network = network.sort_values(["x", "y", "z"])
-        points = network[["x", "y", "z"]].to_numpy()
+        network = network.sort_values(list(AXES))
+        points = network[list(AXES)].to_numpy()
         points = points / np.linalg.norm(points, axis=1, keepdims=True)
         weights = network["weight"].to_numpy() / network["weight"].sum()
         depot = weights @ points
-        for _ in range(20_000):
+        for _ in range(_MAX_STEPS):
             depot /= np.linalg.norm(depot)
             sideways = points - np.outer(points @ depot, depot)
             # About 60 cm of slack keeps the pull finite when the depot sits on a station.

@@ -10,6 +10,7 @@ from forecourt.functions.tax_id import company_prefix
 from forecourt.layers.sightings import (
     SIGHTING_KEY,
     dated_rows,
+    lifetime,
     sightings,
     timeline,
     with_adjacent_dates,
@@ -71,23 +72,22 @@ def interdiction_spells(silver: DataFrame) -> DataFrame:
 def _unbroken_runs(seen: DataFrame, state: Column) -> DataFrame:
     """The first sighting of each run with one non-null `state`, and the run's extent.
 
-    Adds its number of `sightings`, its `last_date` and the `next_start` of the following run.
+    Adds its number of `sightings`, its `last_date` and the `next_start` of the following run. A
+    run ends where the next one starts, or else with the station's last sighting.
     """
-    whole = timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = seen.withColumns(
         {
             "starts": ~state.eqNullSafe(F.lag(state).over(timeline())),
             "earlier": F.row_number().over(timeline()) - 1,
             "date_before": F.lag(SNAPSHOT_DATE).over(timeline()),
-            "in_all": F.count("*").over(whole),
-            "final_date": F.max(SNAPSHOT_DATE).over(whole),
+            "in_all": F.count("*").over(lifetime()),
+            "final_date": F.max(SNAPSHOT_DATE).over(lifetime()),
         }
     )
+    up_to_end = F.coalesce(F.lead("earlier").over(timeline()), "in_all")
     return marked.where("starts").select(
         *seen.columns,
-        (
-            F.coalesce(F.lead("earlier").over(timeline()), "in_all") - F.col("earlier")
-        ).alias("sightings"),
+        (up_to_end - F.col("earlier")).alias("sightings"),
         F.coalesce(F.lead("date_before").over(timeline()), "final_date").alias("last_date"),
         F.lead(SNAPSHOT_DATE).over(timeline()).alias("next_start"),
     )
@@ -166,9 +166,7 @@ def station_relocations(silver: DataFrame, min_km: float = 0.5) -> DataFrame:
     """The located sightings that lie more than `min_km` from the station's previous one."""
     located = with_position(sightings(silver, *POSITION_TEXTS, *CITY)).where("located")
     before = F.lag(F.struct(SNAPSHOT_DATE, "latitude", "longitude", *CITY)).over(timeline())
-    moved = distance_km(
-        *map(F.col, ("before.latitude", "before.longitude", "latitude", "longitude"))
-    )
+    moved = distance_km("before.latitude", "before.longitude", "latitude", "longitude")
     steps = located.withColumn("before", before).select(
         *SIGHTING_KEY,
         F.col(f"before.{SNAPSHOT_DATE}").alias("previous_date"),

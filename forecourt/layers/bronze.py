@@ -19,25 +19,20 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_TEXT_FIELDS) ->
     A value of the wrong type becomes null without spoiling anything else.
     """
     line, texts = F.col("raw_line"), dict.fromkeys(fields, "string")
-    read = evaluate_once(
-        lines, typed=json_text.parse_object(line, {**texts, "produtos": _PRODUCTS})
-    )
+    typed = json_text.parse_object(line, {**texts, "produtos": _PRODUCTS})
     # After a mistyped value a single pass loses its place, so such a line is read piece by piece.
     mistyped = F.isnull("typed") & json_text.is_object(line)
+    products = F.transform(json_text.object_elements(line, "produtos"), _read_product)
     read = evaluate_once(
-        read,
+        evaluate_once(lines, typed=typed),
         texts=F.when(mistyped, json_text.parse(line, ddl(texts))),
-        products=F.when(
-            mistyped, F.transform(json_text.object_elements(line, "produtos"), _read_product)
-        ),
+        products=F.when(mistyped, products),
     )
-    return read.withColumn(
-        "line_status", _status(F.isnotnull("typed") | F.isnotnull("texts"))
-    ).selectExpr(
-        *(f"`{name}`" for name in lines.columns),
-        "line_status",
-        *(f"coalesce(typed.{name}, texts.{name}) AS {name.lower()}" for name in fields),
-        f"CAST(coalesce(typed.produtos, products) AS {RECORD['produtos']}) AS produtos",
+    return read.select(
+        *lines.columns,
+        _status(F.isnotnull("typed") | F.isnotnull("texts")).alias("line_status"),
+        *(F.expr(f"coalesce(typed.{name}, texts.{name}) AS {name.lower()}") for name in fields),
+        F.coalesce("typed.produtos", "products").cast(RECORD["produtos"]).alias("produtos"),
     )
 
 

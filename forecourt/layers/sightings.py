@@ -73,6 +73,11 @@ def timeline() -> WindowSpec:
     return Window.partitionBy("cnpj").orderBy(SNAPSHOT_DATE)
 
 
+def lifetime() -> WindowSpec:
+    """All sightings of a tax id, in the order of `timeline` so that one sort serves both."""
+    return timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_adjacent_dates(rows: DataFrame) -> DataFrame:
     """Add to dated rows the `previous_date` and `next_date` on which their tax id has rows."""
     calendar = rows.select(*SIGHTING_KEY).distinct()

@@ -133,10 +133,8 @@ def query_normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_normalize_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates, accuracy and download time of every record, as typed values."""
-    records = read_table(spark, data_dir, "station_records")
-    return records.select(
-        "record_id", *_cleaned(_fields_with("date", "integer", "instant"))
-    ).distinct()
+    typed = _cleaned(_fields_with("date", "integer", "instant"))
+    return read_table(spark, data_dir, "station_records").select("record_id", *typed).distinct()
 
 
 def query_normalize_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A review queue of the stations whose registry entries are the most unusual."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import units
@@ -29,43 +29,38 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     is the Euclidean length of a station's surprises, so one glaring value outweighs several mild
     ones. Unknown measures add nothing.
     """
-    described = materialize(_measure(silver))
+    described = materialize(_with_distance_from_city(materialize(_lives(silver))))
+    surprise = F.col("surprise")
+    greatest = F.max_by("measure", F.when(surprise > 0, F.struct(surprise, "measure")))
+    scores = _surprises(described).groupBy("cnpj").agg(
+        F.round(F.sqrt(F.sum(surprise**2)), 6).alias("score"), greatest.alias("main_reason")
+    )
+    queue = with_rank(described.join(scores, "cnpj"), "score", "review_rank")
+    return queue.select(
+        "cnpj", *CITY, "classe_posto", "score", "review_rank", "main_reason", *_MEASURES
+    )
+
+
+def _surprises(described: DataFrame) -> DataFrame:
+    """(cnpj, measure, surprise) for every measure that is known for a station."""
     is_equipment = F.col("measure").isin(*_EQUIPMENT)
     values = (
         described.unpivot(["cnpj", "classe_posto"], list(_MEASURES), "measure", "value")
         .where("value IS NOT NULL")
-        .select(
-            "cnpj",
-            "measure",
-            F.when(is_equipment, F.col("classe_posto")).alias("peers"),
-            F.round("value", 3).alias("value"),
-        )
+        .withColumn("peers", F.when(is_equipment, F.col("classe_posto")))
+        .withColumn("value", F.round("value", 3))
     )
-    key = ["measure", "peers", "value"]
-    ranked = with_running_total(values.groupBy(key).count(), key[:2], ["value"], "count")
+    group = ["measure", "peers"]
+    ranked = with_running_total(values.groupBy(*group, "value").count(), group, ["value"], "count")
     at_least, at_most = F.expr("total - before"), F.expr("before + count")
-    as_extreme = F.when(
-        is_equipment, F.least(2 * at_least, 2 * at_most, "total")
-    ).otherwise(at_least)
-    surprises = ranked.select(*key, F.log(F.col("total") / as_extreme).alias("surprise"))
-    scores = (
-        join_on(values, surprises, key)
-        .groupBy("cnpj")
-        .agg(
-            F.round(F.sqrt(F.sum(F.col("surprise") ** 2)), 6).alias("score"),
-            F.max_by(
-                "measure", F.when(F.col("surprise") > 0, F.struct("surprise", "measure"))
-            ).alias("main_reason"),
-        )
-    )
-    queue = with_rank(described.join(scores, "cnpj"), "score", "review_rank")
-    return queue.select(
-        "cnpj", *CITY, "classe_posto", "score", "review_rank", "main_reason", *_MEASURES
-    )
+    at_either_end = F.least(2 * at_least, 2 * at_most, "total")
+    as_extreme = F.when(is_equipment, at_either_end).otherwise(at_least)
+    by_value = ranked.select(*group, "value", F.log(F.col("total") / as_extreme).alias("surprise"))
+    return join_on(values, by_value, [*group, "value"]).select("cnpj", "measure", "surprise")
 
 
-def _measure(silver: DataFrame) -> DataFrame:
-    """One row per station with its place, class and `_MEASURES`."""
+def _lives(silver: DataFrame) -> DataFrame:
+    """Each station's latest place, class, `point` and equipment, and its greatest changes."""
     volume = units.cubic_metres()
     seen = sightings(
         silver,
@@ -79,33 +74,32 @@ def _measure(silver: DataFrame) -> DataFrame:
         nozzles=total_nozzles(),
         capacity=F.sum(volume),
     )
-    known = {
-        "point": F.expr("if(located, struct(latitude, longitude), NULL)"),
-        "brand": F.expr("nullif(distribuidora, '')"),
-        "size": F.log("capacity"),
+    # A change is measured from the last sighting at which the value was known.
+    tracked = {
+        "point": F.when(F.col("located"), F.struct("latitude", "longitude")),
+        "brand": F.nullif("distribuidora", F.lit("")),
+        "log_size": F.log("capacity"),
     }
-    before = timeline().rowsBetween(float("-inf"), -1)
-    steps = with_position(seen).withColumns(known).withColumns(
-        {f"last_{name}": F.last(name, ignorenulls=True).over(before) for name in known}
-    )
+    earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
+    last_known = {f"last_{name}": F.last(name, ignorenulls=True).over(earlier) for name in tracked}
+    steps = with_position(seen).withColumns(tracked).withColumns(last_known)
     moved = distance_km(
-        *(
-            F.col(f"{point}.{axis}")
-            for point in ("last_point", "point")
-            for axis in ("latitude", "longitude")
-        )
+        "last_point.latitude", "last_point.longitude", "point.latitude", "point.longitude"
     )
+    latest = F.max_by(F.struct(*CITY, "classe_posto", "point", *_EQUIPMENT), SNAPSHOT_DATE)
     lives = steps.groupBy("cnpj").agg(
-        F.max_by(F.struct(*CITY, "classe_posto", "point", *_EQUIPMENT), SNAPSHOT_DATE).alias("now"),
+        latest.alias("latest"),
         F.max(moved).alias("longest_move_km"),
-        F.exp(F.max(F.expr("abs(size - last_size)"))).alias("largest_capacity_change"),
+        F.exp(F.max(F.expr("abs(log_size - last_log_size)"))).alias("largest_capacity_change"),
         F.count_if(F.expr("brand <> last_brand")).alias("brand_changes"),
     )
-    lives = materialize(lives.select("*", "now.*").drop("now"))
+    return lives.select("*", "latest.*").drop("latest")
+
+
+def _with_distance_from_city(lives: DataFrame) -> DataFrame:
+    """Replace `point` by `km_from_city`, its distance from the median of the city's stations."""
     centres = median_positions(lives.dropna(subset=[*CITY, "point"]).select(*CITY, "point.*"), CITY)
-    from_centre = distance_km(
-        *map(F.col, ("point.latitude", "point.longitude", "latitude", "longitude"))
-    )
+    from_centre = distance_km("point.latitude", "point.longitude", "latitude", "longitude")
     placed = join_on(lives, centres, CITY, "left").withColumn("km_from_city", from_centre)
     return placed.select("cnpj", *CITY, "classe_posto", *_MEASURES)
 

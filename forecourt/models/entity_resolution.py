@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import tax_id
@@ -12,6 +12,7 @@ from forecourt.layers.sightings import with_position
 from forecourt.layers.silver import clean_stations
 from forecourt.operators.components import star_edges, with_component
 from forecourt.operators.keyed import join_on
+from forecourt.operators.proximity import POSITION
 from forecourt.schemas import CITY, POSITION_TEXTS, SNAPSHOT_DATE
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import read_table
@@ -44,19 +45,16 @@ def resolve_stations(
     leave it alone unless they show two stations to be one.
     """
     described = materialize(_with_clues(_descriptions(records, silver)))
-    members = with_component(
-        described, "id", star_edges(_match_keys(described, rules), "id", ["key"])
-    )
-    earliest = F.min_by(
-        "id", F.expr("struct(first_seen IS NULL, first_seen, id)")
-    ).alias("station_id")
-    named = join_on(members, members.groupBy("component").agg(earliest), ["component"])
-    return named.select(
-        "station_id", *_DESCRIPTION, "latitude", "longitude", "first_seen", "last_seen"
-    )
+    links = star_edges(_match_keys(described, rules), "id", ["key"])
+    members = with_component(described, "id", links)
+    earliest = F.min_by("id", F.struct(F.isnull("first_seen"), "first_seen", "id"))
+    names = members.groupBy("component").agg(earliest.alias("station_id"))
+    named = join_on(members, names, ["component"])
+    return named.select("station_id", *_DESCRIPTION, *POSITION, "first_seen", "last_seen")
 
 
 def _descriptions(records: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each distinct way in which a station was described, with an `id` and when it was seen."""
     columns = (*_DESCRIPTION, *POSITION_TEXTS)
     rows = silver.select(*columns, SNAPSHOT_DATE).union(
         clean_stations(records).select(*columns, SNAPSHOT_DATE)
@@ -64,7 +62,7 @@ def _descriptions(records: DataFrame, silver: DataFrame) -> DataFrame:
     spellings = rows.groupBy(*columns).agg(
         F.min(SNAPSHOT_DATE).alias("first_seen"), F.max(SNAPSHOT_DATE).alias("last_seen")
     )
-    identity = (*_DESCRIPTION, "latitude", "longitude")
+    identity = (*_DESCRIPTION, *POSITION)
     distinct = with_position(spellings).groupBy(*identity, "located").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
@@ -72,39 +70,49 @@ def _descriptions(records: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _with_clues(descriptions: DataFrame) -> DataFrame:
-    words = {
-        clue: F.trim(F.regexp_replace(fold(column), r"[^\p{L}\p{N}]+", " "))
-        for clue,
-        column in (("name", "razao_social"), ("address", "endereco"), ("city", "municipio"))
-    }
+    """Add the clues that `RULES` name, except for the spot, in a form that is blind to spelling."""
+
+    def words(column: str) -> Column:
+        return F.trim(F.regexp_replace(fold(column), r"[^\p{L}\p{N}]+", " "))
+
     digits = F.col("id_digits")
+    # Fourteen equal digits may pass the check, but they are a placeholder.
     is_valid = digits.rlike(r"^(?!(\d)\1+\z)\d{14}\z") & tax_id.check_digits_match(digits)
-    return descriptions.withColumns(
-        {**words, "id_digits": tax_id.digits("cnpj"), "site": F.trim("codigo_simp")}
-    ).withColumns(
-        {"name": F.regexp_replace("name", _LEGAL_FORMS, ""), "valid_id": F.when(is_valid, digits)}
+    return descriptions.withColumn("id_digits", tax_id.digits("cnpj")).withColumns(
+        {
+            "valid_id": F.when(is_valid, digits),
+            "name": F.regexp_replace(words("razao_social"), _LEGAL_FORMS, ""),
+            "address": words("endereco"),
+            "city": words("municipio"),
+            "site": F.trim("codigo_simp"),
+        }
     )
 
 
 def _match_keys(described: DataFrame, rules: Mapping[str, Sequence[str]]) -> DataFrame:
-    """(id, key) for every rule whose clues a description has."""
-    keys = []
-    for rule, clues in rules.items():
-        for north, east in product((0, 0.5), repeat=2) if "spot" in clues else [(0, 0)]:
-            spot = F.concat_ws(
-                " ",
-                F.floor(F.col("latitude") * _SPOTS_PER_DEGREE + north),
-                F.floor(F.col("longitude") * _SPOTS_PER_DEGREE + east),
-            )
-            values = [
-                F.when(F.col("located"), spot) if clue == "spot" else F.nullif(clue, F.lit(""))
-                for clue in clues
-            ]
-            parts = (part for value in values for part in (F.lit("|"), value))
-            keys.append(F.unhex(F.md5(F.concat(F.lit(f"{rule} {north} {east}"), *parts))))
+    """(id, key) for every rule whose clues a description has. An unknown clue makes a key null."""
+
+    def forms(clue: str) -> list[Column]:
+        return _spots() if clue == "spot" else [F.nullif(clue, F.lit(""))]
+
+    keys = [
+        F.unhex(F.md5(F.concat(F.lit(rule), *(F.concat(F.lit("|"), value) for value in values))))
+        for rule, clues in rules.items()
+        for values in product(*map(forms, clues))
+    ]
     return described.select("id", F.explode(F.array(*keys)).alias("key")).where("key IS NOT NULL")
 
 
+def _spots() -> list[Column]:
+    """A located description's square on each of the four staggered grids."""
+    spots = []
+    for grid, (north, east) in enumerate(product((0, 0.5), repeat=2)):
+        row = F.floor(F.col("latitude") * _SPOTS_PER_DEGREE + north)
+        column = F.floor(F.col("longitude") * _SPOTS_PER_DEGREE + east)
+        spots.append(F.when(F.col("located"), F.concat_ws(" ", F.lit(grid), row, column)))
+    return spots
+
+
 def query_station_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting station ids for the descriptions in `station_records` and the stored silver table."""
     return resolve_stations(

@@ -1,5 +1,6 @@
 """Segments of stations by size and fuel mix."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -35,34 +36,36 @@ def station_segments(silver: DataFrame, segments: int = 6, starts: int = 6) -> D
     if profile_count < 2:
         return described.withColumn("segment", F.lit(0))
 
-    scaled = _standardised(described)
     # A fixed layout and order make the seeded starts repeatable.
-    ordered = profiles.repartition(
-        1 + profile_count // _PROFILES_PER_TASK, *_FEATURES
-    ).sortWithinPartitions(*_FEATURES)
-    with cached(
-        ordered.select(array_to_vector(F.array(*scaled)).alias("features"), "count")
-    ) as points:
-
-        def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100).fit(points)
-
-        with ThreadPoolExecutor(starts) as pool:
-            models = list(
-                pool.map(inheritable_thread_target(silver.sparkSession)(fit), range(starts))
-            )
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-
-    centres = sorted(best.clusterCenters(), key=lambda centre: (centre[1], centre[0], centre[2]))
-    distances = F.array(
-        *(
-            sum((value - float(mean)) ** 2 for value, mean in zip(scaled, centre))
-            for centre in centres
-        )
-    )
-    return described.withColumn(
-        "segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-    )
+    tasks = 1 + profile_count // _PROFILES_PER_TASK
+    ordered = profiles.repartition(tasks, *_FEATURES).sortWithinPartitions(*_FEATURES)
+    scaled = _standardised(described)
+    points = ordered.select(array_to_vector(F.array(*scaled)).alias("features"), "count")
+    centres = _best_fit(points, segments, starts).clusterCenters()
+    centres.sort(key=lambda centre: (centre[_FEATURES.index("nozzles")], *centre))
+    return described.withColumn("segment", _nearest_centre(scaled, centres))
+
+
+def _best_fit(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+    """Fit from all starts side by side. Costs are rounded, so that noise does not break a tie."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100).fit(points)
+
+    with cached(points), ThreadPoolExecutor(starts) as pool:
+        models = list(pool.map(fit, range(starts)))
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+
+
+def _nearest_centre(features: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+    """The number, from 0, of the centre that is nearest to a row's features."""
+
+    def squared_distance(centre: Sequence[float]) -> Column:
+        return sum((value - float(mean)) ** 2 for value, mean in zip(features, centre))
+
+    distances = F.array(*map(squared_distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _standardised(described: DataFrame) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.cleaning import is_filled
-from forecourt.layers.sightings import sightings, timeline
+from forecourt.layers.sightings import lifetime, sightings, timeline
 from forecourt.operators.keyed import join_on
 from forecourt.schemas import SNAPSHOT_DATE
 from forecourt.sources.storage import materialize
@@ -43,36 +43,37 @@ def _updated(prior_rate: Column, prior_switches: float, switches: Column, days:
 
 
 def _station_records(silver: DataFrame, cutoff: date) -> DataFrame:
-    """The attributed sightings up to the cutoff, each with what followed it before the cutoff."""
+    """The attributed sightings up to the cutoff, each with what followed it before the cutoff.
+
+    `switched` is the only column that looks beyond the cutoff, and nothing is learned from it.
+    """
     day, brand = F.col(SNAPSHOT_DATE), F.col("distribuidora")
     is_past = day <= cutoff
-    whole = timeline().rowsBetween(float("-inf"), float("inf"))
     later_brand = F.when(~is_past & is_filled(brand), brand)
+    least, greatest = F.min(later_brand).over(lifetime()), F.max(later_brand).over(lifetime())
     seen = sightings(silver, "distribuidora").withColumns(
         {
-            "is_current": day == F.max(F.when(is_past, day)).over(whole),
-            "switched": (F.min(later_brand).over(whole) != brand)
-            | (F.max(later_brand).over(whole) != brand),
+            "is_current": day == F.max(F.when(is_past, day)).over(lifetime()),
+            "switched": F.coalesce((least != brand) | (greatest != brand), F.lit(False)),
         }
     )
+    next_day, next_brand = F.lead(day).over(timeline()), F.lead(brand).over(timeline())
+    days_away = F.datediff(F.coalesce(next_day, F.lit(cutoff)), day)
     steps = seen.where(is_past & is_filled(brand)).withColumns(
         {
-            "days": F.datediff(F.lead(day).over(timeline()), day),
-            "switches": (F.lead(brand).over(timeline()) != brand).cast("int"),
+            "days": F.zeroifnull(F.datediff(next_day, day)),
+            "switches": F.when(next_brand != brand, 1).otherwise(0),
+            "returned": next_day.isNotNull(),
+            "months_away": F.floor(days_away / _MONTH_DAYS),
         }
     )
-    away = F.coalesce("days", F.datediff(F.lit(cutoff), day))
     return steps.withColumns(
-        {
-            "months_away": F.floor(away / _MONTH_DAYS),
-            "returned": F.isnotnull("days"),
-            "own_days": F.sum("days").over(whole),
-            "own_switches": F.sum("switches").over(whole),
-        }
-    ).fillna({"switched": False, "days": 0, "switches": 0, "own_days": 0, "own_switches": 0})
+        {f"own_{name}": F.sum(name).over(lifetime()) for name in ("days", "switches")}
+    )
 
 
 def _brand_rates(records: DataFrame) -> DataFrame:
+    """Each distributor's daily `brand_rate` of losing a station, starting from that of its tier."""
     evidence = (F.sum("switches").alias("switches"), F.sum("days").alias("days"))
     tier = F.floor(F.log(_TIER_RATIO, F.count("*"))).alias("tier")
     brands = records.groupBy("distribuidora").agg(tier, *evidence)

@@ -1,13 +1,15 @@
-"""A distributed spatial index: nested cubic cells that get smaller where points lie closer.
+"""A grid for distance joins whose cubic cells get smaller where points lie closer.
 
 With a fixed grid, a crowded city would put a large part of all points into one cell and pair each
-with each. Here a cell with too many positions is split, and a search descends level by level. It
-drops cells that are out of reach and may settle others from their summaries, so points are
-compared one by one only within small leaves.
+with each. Here a cell with too many positions is split, and a search descends with one equi-join
+per level. It drops cells that are out of reach and may settle others from their summaries, so
+points are compared one by one only within small leaves.
+
+Positions are points on the unit sphere, and distances the straight lines between them.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,11 @@ from forecourt.functions import sphere
 from forecourt.operators.keyed import join_on, spread
 from forecourt.sources.storage import materialize
 
+AXES = ("x", "y", "z")
 # Rounding errors of distances between unit vectors are far below this margin.
 MARGIN = 1e-12
 
-_AXES = ("x", "y", "z")
+# The parts into which a crowded cell is cut along each axis.
 _SPLIT = 4
 # Position texts resolve about 3 cm, so cells are not split below this size.
 _SMALLEST_CELL_KM = 5e-5
@@ -28,57 +31,39 @@ _SMALLEST_CELL_KM = 5e-5
 
 def with_unit_vector(rows: DataFrame) -> DataFrame:
     """Add x, y and z for the rows' `latitude` and `longitude`."""
-    return rows.withColumns(dict(zip(_AXES, sphere.unit_vector("latitude", "longitude"))))
+    return rows.withColumns(dict(zip(AXES, sphere.unit_vector("latitude", "longitude"))))
 
 
 def cell_at(level: Column | int, reach_km: float) -> Column:
     """The cell of a row's x, y and z. A cell of level 0 is twice the reach wide."""
     scale = F.pow(F.lit(_SPLIT), F.lit(level))
-    indices = (F.floor(_in_cells(axis, reach_km) * scale).alias(axis) for axis in _AXES)
+    indices = (F.floor(_in_top_cells(axis, reach_km) * scale).alias(axis) for axis in AXES)
     return F.struct(F.lit(level).alias("level"), *indices)
 
 
 def gap() -> Column:
-    """The straight distance from a visit's `query` to the point that was joined to it."""
-    return _length("query.{0} - {0}")
-
-
-def _parent() -> Column:
-    above = ", ".join(f"cell.{axis} DIV {_SPLIT} AS {axis}" for axis in _AXES)
-    return F.expr(f"struct(cell.level - 1 AS level, {above})")
-
-
-def _in_cells(coordinate: str, reach_km: float) -> Column:
-    return (F.col(coordinate) + 1) / (2 * (sphere.chord(reach_km) + MARGIN))
-
-
-def _length(component: str) -> Column:
-    squares = (f"({component}) * ({component})".format(axis) for axis in _AXES)
-    return F.expr(f"sqrt({' + '.join(squares)})")
+    """The distance from a visit's `query` to the point that was joined to it."""
+    return _length(f"query.{axis} - {axis}" for axis in AXES)
 
 
 class CellTree:
-    """An index of rows with `latitude` and `longitude`, for searches up to `reach_km` around.
+    """The cells of rows with `latitude` and `longitude`, for searches up to `reach_km` around.
 
-    `points` holds the rows with their x, y, z and leaf `cell`. `summaries` are named aggregates of
-    them that every cell carries.
+    A leaf has at most `leaf_size` distinct positions. `points` holds the rows with their x, y, z
+    and leaf `cell`. `summaries` are named aggregates of them that every cell carries.
     """
 
     def __init__(
         self, rows: DataFrame, reach_km: float, leaf_size: int, **summaries: Column
     ) -> None:
         self._reach_km = reach_km
+        self._summaries = summaries
         points = with_unit_vector(rows)
         crowded = materialize(self._crowded_cells(points, leaf_size))
         self._depth = crowded.agg(F.max("cell.level") + 1).first()[0] or 0
         self.points = materialize(self._in_leaves(points, crowded))
-        cells = self.memberships().groupBy("cell").agg(
-            F.bool_or("leaf").alias("leaf"),
-            *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
-            *(summary.alias(name) for name, summary in summaries.items()),
-        )
-        self._cells = materialize(cells) if self._depth else cells
-        self._summaries = list(summaries)
+        # Every level of a search reads the cells, so they are stored if there is more than one.
+        self._cells = materialize(self._describe_cells()) if self._depth else self._describe_cells()
 
     def memberships(self) -> DataFrame:
         """`points`, repeated for every `cell` that holds them, from level 0 down to the `leaf`."""
@@ -88,28 +73,22 @@ class CellTree:
     def search(self, queries: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Descend for each query, and return the visits that ended at a leaf or were settled.
 
-        A visit has the struct `query`, the `cell` with `leaf` and its summaries, and `near` and
-        `far`, the bounds of the straight distance to the cell's points. `decide` gets the visits of
-        one level and returns those worth keeping, with `settled` true where no closer look is
-        needed. A query's visits share a `lane`; a window that starts with it can reuse their
-        partitioning.
-        """
-        frontier = spread(
-            with_unit_vector(queries).selectExpr("struct(*) AS query", "xxhash64(*) AS lane"),
-            "lane",
-        )
-        for axis in _AXES:
-            lowest = F.floor(_in_cells(f"query.{axis}", self._reach_km) - 0.5)
-            frontier = frontier.withColumn(axis, F.explode(F.array(lowest, lowest + 1)))
-        frontier = frontier.selectExpr("query", "lane", "struct(0 AS level, x, y, z) AS parent")
+        `decide` gets the visits of one level and returns those worth keeping, with `settled` true
+        where no closer look is needed. A visit has these columns:
 
-        finished = []
+        * `query`, a struct of the query's row
+        * `cell`, `leaf` and the cell's summaries
+        * `near` and `far`, the bounds of the distance from the query to the cell's points
+        * `lane`, which a query's visits share; a window that starts with it may save a shuffle
+        """
+        frontier, finished = self._top_cells_around(queries), []
         for level in range(self._depth):
             visits = materialize(decide(self._visit(frontier, level)))
             finished.append(visits.where("leaf OR settled"))
             unfinished = visits.where("NOT (leaf OR settled)")
-            frontier = spread(unfinished.selectExpr("query", "lane", "cell AS parent"), "lane")
-        return reduce(DataFrame.unionByName, finished, decide(self._visit(frontier, self._depth)))
+            frontier = spread(unfinished.selectExpr("query", "lane", "cell AS within"), "lane")
+        deepest = decide(self._visit(frontier, self._depth))
+        return reduce(DataFrame.unionByName, finished, deepest)
 
     def _nested(self, points: DataFrame, last_level: Column | int) -> DataFrame:
         """Repeat each point with its `cell` of every level up to `last_level`."""
@@ -118,33 +97,66 @@ class CellTree:
 
     def _crowded_cells(self, points: DataFrame, leaf_size: int) -> DataFrame:
         """The cells that are split because they hold more than `leaf_size` distinct positions."""
-        widest = 2 * sphere.chord(self._reach_km) / sphere.chord(_SMALLEST_CELL_KM)
-        positions = spread(points.select(*_AXES).distinct())
-        nested = self._nested(positions, math.floor(math.log(max(widest, 1), _SPLIT)))
-        return nested.groupBy("cell").count().where(F.col("count") > leaf_size).select("cell")
+        top_to_smallest = 2 * sphere.chord(self._reach_km) / sphere.chord(_SMALLEST_CELL_KM)
+        last_level = math.floor(math.log(max(top_to_smallest, 1), _SPLIT))
+        positions = spread(points.select(*AXES).distinct())
+        counts = self._nested(positions, last_level).groupBy("cell").count()
+        return counts.where(F.col("count") > leaf_size).select("cell")
 
     def _in_leaves(self, points: DataFrame, crowded: DataFrame) -> DataFrame:
         """Give each point its largest `cell` that is not crowded."""
-        uncrowded = self._nested(points, self._depth).join(crowded, "cell", "anti")
-        split_parents = crowded.toDF("parent")
-        below_split = uncrowded.join(split_parents, _parent() == F.col("parent"), "left")
-        return below_split.where("cell.level = 0 OR parent IS NOT NULL").drop("parent")
+        return (
+            self._nested(points, self._depth)
+            .join(crowded, "cell", "anti")
+            .join(crowded.toDF("crowded_parent"), _parent() == F.col("crowded_parent"), "left")
+            .where("cell.level = 0 OR crowded_parent IS NOT NULL")
+            .drop("crowded_parent")
+        )
+
+    def _describe_cells(self) -> DataFrame:
+        """Every occupied cell with its summaries and the box around its points."""
+        return self.memberships().groupBy("cell", "leaf").agg(
+            *(F.min(axis).alias(f"min_{axis}") for axis in AXES),
+            *(F.max(axis).alias(f"max_{axis}") for axis in AXES),
+            *(summary.alias(name) for name, summary in self._summaries.items()),
+        )
+
+    def _top_cells_around(self, queries: DataFrame) -> DataFrame:
+        """Each query with the eight cells of level 0 that its reach can touch: two per axis."""
+        packed = with_unit_vector(queries).selectExpr("struct(*) AS query", "xxhash64(*) AS lane")
+        frontier = spread(packed, "lane")
+        for axis in AXES:
+            lower = F.floor(_in_top_cells(f"query.{axis}", self._reach_km) - 0.5)
+            frontier = frontier.withColumn(axis, F.explode(F.array(lower, lower + 1)))
+        return frontier.selectExpr("query", "lane", "struct(0 AS level, x, y, z) AS within")
 
     def _visit(self, frontier: DataFrame, level: int) -> DataFrame:
-        parent = _parent() if level else F.col("cell")
-        cells = self._cells.where(F.col("cell.level") == level).withColumn("parent", parent)
-        near = _length("greatest(min_{0} - query.{0}, query.{0} - max_{0}, 0)")
-        far = _length("greatest(query.{0} - min_{0}, max_{0} - query.{0})")
+        """Pair each query with the cells of a level that lie `within` its cell and in reach."""
+        cells = self._cells.where(F.col("cell.level") == level)
+        cells = cells.withColumn("within", _parent() if level else F.col("cell"))
+        bounds = {
+            "near": _length(f"greatest(min_{a} - query.{a}, query.{a} - max_{a}, 0)" for a in AXES),
+            "far": _length(f"greatest(query.{a} - min_{a}, max_{a} - query.{a})" for a in AXES),
+        }
         return (
-            join_on(frontier, cells, ["parent"])
-            .select(
-                "query",
-                "lane",
-                "cell",
-                "leaf",
-                *self._summaries,
-                near.alias("near"),
-                far.alias("far"),
-            )
+            join_on(frontier, cells, ["within"])
+            .withColumns(bounds)
             .where(F.col("near") <= sphere.chord(self._reach_km) + MARGIN)
+            .select("query", "lane", "cell", "leaf", *self._summaries, *bounds)
         )
+
+
+def _parent() -> Column:
+    """The cell one level above a row's `cell`."""
+    above = ", ".join(f"cell.{axis} DIV {_SPLIT} AS {axis}" for axis in AXES)
+    return F.expr(f"struct(cell.level - 1 AS level, {above})")
+
+
+def _in_top_cells(coordinate: str, reach_km: float) -> Column:
+    """A coordinate in widths of a cell of level 0, shifted so that it is never negative."""
+    return (F.col(coordinate) + 1) / (2 * (sphere.chord(reach_km) + MARGIN))
+
+
+def _length(components: Iterable[str]) -> Column:
+    """The length of a vector whose components are SQL expressions."""
+    return F.sqrt(F.expr(" + ".join(f"({part}) * ({part})" for part in components)))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.keyed import join_on
+from forecourt.operators.keyed import first_per_key, join_on
 from forecourt.sources.storage import materialize
 
 
@@ -49,7 +49,21 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
-    """(member, leader) for every node: the best of the offers that the portions of edges make."""
+    """(member, leader) for every node: the best of the offers that the portions of edges make.
+
+    Every node draws a hash. A portion offers each of its nodes the node with the least draw that it
+    can reach by the portion's own edges.
+    """
+
+    def least_reachable(pairs: np.ndarray, node_count: int) -> np.ndarray:
+        """For nodes numbered from 0, hook roots onto lower ones until no pair joins two roots."""
+        roots = np.arange(node_count)
+        while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+            np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+            pairs = roots[pairs]
+        return roots
 
     def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while held := list(islice(batches, batches_at_once)):
@@ -57,21 +71,16 @@ def _choose_leaders(edges: DataFrame, seed: int, batches_at_once: int) -> DataFr
             ends, nodes = pd.factorize(portion[["a", "b"]].to_numpy().ravel())
             draws = np.empty(len(nodes), np.int64)
             draws[ends] = portion[["draw_a", "draw_b"]].to_numpy().ravel()
-            # Number the nodes by their draw, then hook roots onto lower ones until no edge crosses.
-            order = np.argsort(draws)
-            nodes, draws, pairs = nodes[order], draws[order], np.argsort(order)[ends].reshape(-1, 2)
-            roots = np.arange(len(nodes))
-            while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
-                np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
-                while not np.array_equal(roots, roots[roots]):
-                    roots = roots[roots]
-                pairs = roots[pairs]
+            # Number the nodes by their draws, so that the least number is the least draw.
+            by_draw = np.argsort(draws)
+            nodes, draws, numbers = nodes[by_draw], draws[by_draw], np.argsort(by_draw)
+            roots = least_reachable(numbers[ends].reshape(-1, 2), len(nodes))
             yield pd.DataFrame({"member": nodes, "leader": nodes[roots], "draw": draws[roots]})
 
     kind = dict(edges.dtypes)["a"]
-    drawn = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS draw_{end}" for end in "ab"))
+    drawn = edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     offers = drawn.mapInPandas(offer_leaders, f"member {kind}, leader {kind}, draw bigint")
-    return offers.groupBy("member").agg(F.min_by("leader", "draw").alias("leader"))
+    return first_per_key(offers, ["member"], "draw").drop("draw")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ the rest is done with a `CellTree`, so no search pairs up all the points of a cr
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import sphere
@@ -25,26 +25,19 @@ def nearest(
     Both inputs have an `id` and a non-null `team`. Equal distances go to the least `target_id`. A
     query with no such target within `reach_km` has no row.
     """
-    # At one position only the least id can win, or the least of another team if that one is barred.
-    place = F.row_number().over(Window.partitionBy(*POSITION).orderBy("target_id"))
-    contenders = targets.groupBy(*POSITION, "team").agg(F.min("id").alias("target_id"))
-    contenders = contenders.withColumn("_place", place).where("_place <= 2").drop("_place")
-    sole_team = F.when(F.min("team") == F.max("team"), F.min("team"))
-    tree = CellTree(contenders, reach_km, leaf_size, sole_team=sole_team)
+    tree = CellTree(_contenders(targets), reach_km, leaf_size, sole_team=_sole("team"))
 
     def drop_beaten_cells(visits: DataFrame) -> DataFrame:
         # Each remaining cell has an eligible point at most `far` away, which bounds the answer.
-        bound = F.least(
-            F.min("far").over(Window.partitionBy("lane", "query.id")), F.lit(sphere.chord(reach_km))
+        assured = F.min("far").over(Window.partitionBy("lane", "query.id"))
+        return (
+            visits.where("NOT sole_team <=> query.team")
+            .withColumn("bound", F.least(assured, F.lit(sphere.chord(reach_km))) + MARGIN)
+            .where("near <= bound")
+            .withColumn("settled", F.lit(False))
         )
-        eligible = visits.where("NOT sole_team <=> query.team")
-        return eligible.withColumns(
-            {"bound": bound + MARGIN, "settled": F.lit(False)}
-        ).where("near <= bound")
 
-    distance = sphere.distance_km(
-        *(F.col(f"query.{name}") for name in POSITION), *map(F.col, POSITION)
-    )
+    distance = sphere.distance_km("query.latitude", "query.longitude", *POSITION)
     return (
         join_on(tree.search(queries, drop_beaten_cells), tree.points, ["cell"])
         .where((gap() <= F.col("bound")) & (F.col("team") != F.col("query.team")))
@@ -90,30 +83,41 @@ def with_cluster(rows: DataFrame, link_km: float, leaf_size: int = 128) -> DataF
     a node per patch, and one link between two patches ends the search for more.
     """
     link = sphere.chord(link_km)
-    if link < 10 * MARGIN:
+    if link_km < 1e-6:
         raise ValueError("link_km must be at least a millimetre.")
     patched = with_unit_vector(rows).withColumn("patch", cell_at(1, link_km).cast("string"))
-    sole_patch = F.when(F.min("patch") == F.max("patch"), F.min("patch"))
-    tree = CellTree(
-        patched.select(*POSITION, "patch").distinct(), link_km, leaf_size, sole_patch=sole_patch
-    )
+    positions = patched.select(*POSITION, "patch").distinct()
+    tree = CellTree(positions, link_km, leaf_size, sole_patch=_sole("patch"))
 
     def settle_linked_patches(visits: DataFrame) -> DataFrame:
-        pair = ["a", "sole_patch"]
-        certain = F.isnotnull("sole_patch") & (F.col("far") <= link)
-        visits = visits.withColumns({"a": F.col("query.patch"), "settled": certain}).where(
-            "NOT a <=> sole_patch"
-        )
-        linked = first_per_key(visits.where("settled"), pair)
-        return linked.unionByName(
-            join_on(visits.where("NOT settled"), linked.select(pair), pair, "anti")
+        pair = ["own_patch", "sole_patch"]
+        abroad = (
+            visits.withColumn("own_patch", F.col("query.patch"))
+            .where("NOT own_patch <=> sole_patch")
+            .withColumn("settled", F.isnotnull("sole_patch") & (F.col("far") <= link))
         )
+        linked = first_per_key(abroad.where("settled"), pair)
+        undecided = join_on(abroad.where("NOT settled"), linked.select(pair), pair, "anti")
+        return linked.unionByName(undecided)
 
     visits = tree.search(tree.points.drop("cell"), settle_linked_patches)
-    compared = join_on(
-        visits, tree.points.withColumn("settled", F.lit(False)), ["cell", "settled"], "left"
-    )
-    edges = compared.where(F.col("settled") | (gap() <= link)).selectExpr(
-        "a", "coalesce(patch, sole_patch) AS b"
+    # Only the visits that were not settled meet the points of their cell.
+    points = tree.points.withColumn("settled", F.lit(False))
+    edges = (
+        join_on(visits, points, ["cell", "settled"], "left")
+        .where(F.col("settled") | (gap() <= link))
+        .selectExpr("own_patch AS a", "coalesce(patch, sole_patch) AS b")
     )
     return with_component(patched, "patch", edges).select(*rows.columns, "component")
+
+
+def _contenders(targets: DataFrame) -> DataFrame:
+    """At one position only the least id can win, or if its team is barred, the least of another."""
+    least_ids = targets.groupBy(*POSITION, "team").agg(F.min("id").alias("target_id"))
+    place = F.row_number().over(Window.partitionBy(*POSITION).orderBy("target_id"))
+    return least_ids.withColumn("_place", place).where("_place <= 2").drop("_place")
+
+
+def _sole(column: str) -> Column:
+    """The one value that all rows of a group have, or null if they differ."""
+    return F.when(F.min(column) == F.max(column), F.min(column))

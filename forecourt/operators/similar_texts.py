@@ -11,7 +11,7 @@ from forecourt.sources.storage import materialize
 
 
 def close_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
-    """All pairs of different texts of a block at most `max_edits` apart: (*block, a, b, edits).
+    """The pairs of different texts of a block at most `max_edits` apart: (*block, a, b, edits).
 
     Each pair appears once. Texts meet on shared signatures, which each takes from the cheaper of
     two schemes; neither misses a pair:
@@ -21,27 +21,15 @@ def close_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int
     * A text that has more such deletions than its block has texts meets those of similar length.
     """
     texts = rows.select(*block, F.col(text).alias("text")).distinct()
-    texts = spread(materialize(join_on(texts, texts.groupBy(*block).count(), block)))
-    length = F.length("text")
-
-    def goes_by_length(characters: Column) -> Column:
-        return F.col("count") <= F.pow(characters, max_edits) / math.factorial(max_edits)
-
-    # The longer text of a pair decides the scheme, so the shorter one may have to offer both.
-    deletions = F.transform(
-        _deletions(F.col("text"), max_edits), lambda variant: F.xxhash64(variant)
-    )
-    signatures = F.concat(
-        F.when(goes_by_length(length), F.array()).otherwise(deletions),
-        F.when(
-            goes_by_length(length + max_edits), F.sequence(length - max_edits, length)
-        ).otherwise(F.array()),
-    )
+    sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size")).where("block_size > 1")
+    texts = spread(materialize(join_on(texts, sizes, block)))
+    signatures = _signatures(F.col("text"), F.col("block_size"), max_edits)
     signed = texts.select(*block, "text", F.explode(signatures).alias("signature"))
+    first, second = (signed.withColumnRenamed("text", side) for side in "ab")
     # The planner cannot see how much `explode` adds, so it must not be left to choose a broadcast.
-    met = signed.toDF(*block, "a", "signature").join(
-        signed.toDF(*block, "b", "signature").hint("merge"), ["signature", *block]
-    )
+    met = first.join(second.hint("merge"), ["signature", *block])
+
+    # Of the lengths that two texts share as signatures, only the greatest is needed.
     shorter = F.least(F.length("a"), F.length("b"))
     meets_again = F.col("signature").between(shorter - max_edits, shorter - 1)
     return (
@@ -52,6 +40,21 @@ def close_pairs(rows: DataFrame, block: Sequence[str], text: str, max_edits: int
     )
 
 
+def _signatures(text: Column, block_size: Column, max_edits: int) -> Column:
+    """The longer text of a pair decides the scheme, so the shorter one may have to offer both."""
+
+    def goes_by_length(characters: Column) -> Column:
+        return block_size <= F.pow(characters, max_edits) / math.factorial(max_edits)
+
+    length = F.length(text)
+    deletions = F.transform(_deletions(text, max_edits), lambda variant: F.xxhash64(variant))
+    lengths = F.sequence(length - max_edits, length)
+    return F.concat(
+        F.when(goes_by_length(length), F.array()).otherwise(deletions),
+        F.when(goes_by_length(length + max_edits), lengths).otherwise(F.array()),
+    )
+
+
 def _deletions(text: Column, count: int) -> Column:
     """Every text that deleting at most `count` characters leaves."""
 

@@ -14,15 +14,15 @@ _MERGE_GROUPS = 256
 
 def capacity_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of the finite capacities per state and fuel, within `rank_error` in rank."""
-    estimates = F.percentile_approx(
-        "tancagem_volume", list(_QUANTILES.values()), round(1 / rank_error)
+    accuracy = round(1 / rank_error)
+    estimates = F.percentile_approx("tancagem_volume", list(_QUANTILES.values()), accuracy)
+    return (
+        silver.where(is_finite("tancagem_volume"))
+        .groupBy("uf", "produto_nome")
+        .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
+        .withColumns({name: F.get("estimates", place) for place, name in enumerate(_QUANTILES)})
+        .drop("estimates")
     )
-    groups = silver.where(is_finite("tancagem_volume")).groupBy("uf", "produto_nome").agg(
-        F.count("*").alias("row_count"), estimates.alias("estimates")
-    )
-    return groups.withColumns(
-        {name: F.get("estimates", place) for place, name in enumerate(_QUANTILES)}
-    ).drop("estimates")
 
 
 def placeholder_positions(silver: DataFrame, one_row_in: int = 2000) -> DataFrame:

@@ -33,9 +33,8 @@ def register_table(table: ParquetTable, name: str) -> None:
     spark, location = table.spark, Folder(table.spark, table.path).qualified()
     if spark.catalog.tableExists(name):
         details = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
-        if details["type"] != "EXTERNAL" or Folder(
-            spark, details["location"]
-        ).qualified() != location:
+        is_external = details["type"] == "EXTERNAL"
+        if not is_external or Folder(spark, details["location"]).qualified() != location:
             raise ValueError(f"{name} exists and is not an external table at {location}.")
         spark.catalog.refreshTable(name)
     else:

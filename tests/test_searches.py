@@ -10,7 +10,7 @@ import pytest
 from forecourt import schemas
 from forecourt.geo import local_markets, supply
 from forecourt.market.owners import query_operator_groups
-from forecourt.quality.silver_checks import query_duplicate_station_candidates
+from forecourt.quality.identity_checks import query_duplicate_station_candidates
 from tests import brute_force
 from tests.brute_force import distances_km, grouped, position
 from tests.support import assert_rows, dicts, frame, run_sql, silver_frame, stated
