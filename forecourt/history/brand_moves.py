@@ -1,19 +1,16 @@
 """How stations move between distributors, and what that does to market shares."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import station_count, total_capacity
 from forecourt.functions.dates import month_start
 from forecourt.layers.sightings import dated_rows, latest, sightings, timeline
+from forecourt.operators.markov import project_shares
 from forecourt.schemas import SNAPSHOT_DATE
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import read_table
 
-_STEPS_PER_TABLE = 6
-
 
 def attributed_sightings(silver: DataFrame, **measures: Column) -> DataFrame:
     """The sightings that name a distributor."""
@@ -86,21 +83,13 @@ def brand_retention(silver: DataFrame, gone_after_days: int = 90) -> DataFrame:
 
 
 def brand_share_projection(silver: DataFrame, months_ahead: int = 24) -> DataFrame:
-    """Project national shares month by month, if stations keep switching at the observed rates.
-
-    This is a Markov chain. Each month is one join of the shares with the sparse table of rates.
-    """
+    """Project national shares month by month, if stations keep switching at the observed rates."""
     moves = materialize(_monthly_moves(silver))
-    rates = materialize(_switching_rates(moves))
-    shares = moves.groupBy("brand").agg(F.sum(F.expr("if(is_last, count, 0)")).alias("stations"))
-    everyone = shares.agg(F.sum("stations")).scalar()
-    paths = shares.select("brand", F.array(100 * F.col("stations") / everyone).alias("shares"))
-    for done in range(0, months_ahead, _STEPS_PER_TABLE):
-        steps = min(_STEPS_PER_TABLE, months_ahead - done)
-        paths = materialize(reduce(_one_month_on, [rates] * steps, paths))
-    return paths.select(F.posexplode("shares").alias("months_ahead", "share"), "brand").selectExpr(
-        "months_ahead", "brand AS distribuidora", "share"
-    )
+    brands = moves.groupBy("brand").agg(F.sum(F.expr("if(is_last, count, 0)")).alias("stations"))
+    share = 100 * F.col("stations") / brands.agg(F.sum("stations")).scalar()
+    start = brands.select(F.col("brand").alias("state"), share.alias("share"))
+    projection = project_shares(start, _switching_rates(moves), months_ahead)
+    return projection.toDF("months_ahead", "distribuidora", "share")
 
 
 def _monthly_moves(silver: DataFrame) -> DataFrame:
@@ -121,25 +110,16 @@ def _monthly_moves(silver: DataFrame) -> DataFrame:
 
 
 def _switching_rates(moves: DataFrame) -> DataFrame:
-    """(brand, successor, rate).
-
-    Every brand has a row for staying, of rate 1 if no move was seen.
-    """
+    """The rates between brands. Each has one for staying, which is 1 if no move was seen."""
     observed = moves.where("successor IS NOT NULL").select("brand", "successor", "count")
     staying = moves.selectExpr("brand", "brand AS successor", "0 AS count")
     counts = (
-        observed.union(staying).groupBy("brand", "successor").agg(F.sum("count").alias("count"))
+        observed.union(staying).groupBy("brand", "successor").agg(F.sum("count").alias("moves"))
+    )
+    rate = F.try_divide("moves", F.sum("moves").over(Window.partitionBy("brand")))
+    return counts.select(
+        F.col("brand").alias("state"), "successor", F.coalesce(rate, F.lit(1.0)).alias("rate")
     )
-    rate = F.try_divide("count", F.sum("count").over(Window.partitionBy("brand")))
-    return counts.select("brand", "successor", F.coalesce(rate, F.lit(1.0)).alias("rate"))
-
-
-def _one_month_on(paths: DataFrame, rates: DataFrame) -> DataFrame:
-    """Append a month to each brand's `shares`. Its row for staying carries the earlier ones."""
-    earlier = F.max(F.when(F.col("brand") == F.col("successor"), F.col("shares")))
-    inflow = F.sum(F.element_at("shares", -1) * F.col("rate"))
-    flows = paths.join(rates, "brand").groupBy("successor")
-    return flows.agg(F.array_append(earlier, inflow)).toDF("brand", "shares")
 
 
 def query_brand_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:

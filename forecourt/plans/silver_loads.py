@@ -26,8 +26,11 @@ SUMMARY_COLUMNS = (
 
 
 def silver_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Silver on disk: Snappy Parquet in folders by state and snapshot date."""
-    return ParquetTable(spark, path, SILVER, SILVER_PARTITIONS)
+    """Silver on disk: Snappy Parquet in folders by state and snapshot date.
+
+    A station's rows repeat most of their columns, so they compress better next to each other.
+    """
+    return ParquetTable(spark, path, SILVER, SILVER_PARTITIONS, sort_by=("cnpj",))
 
 
 def silver_changes(spark: SparkSession, path: str) -> ChangeLog:

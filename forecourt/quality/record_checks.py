@@ -1,5 +1,7 @@
 """Checks of parsed records before they reach silver. Rows with one `record_id` count once."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,17 @@ from forecourt.functions.cleaning import clean_text, parse_date, parse_degrees
 from forecourt.layers.silver import distinct_records, flatten
 from forecourt.schemas import SILVER_KEY
 from forecourt.sources.parquet_table import ParquetTable
-from forecourt.sources.storage import cached, scratch_path
+from forecourt.sources.storage import scratch_path
 from forecourt.sources.tables import read_table
 
 
+class ValidatedRecords(NamedTuple):
+    """The sound records, and the others with their `broken_rules`. Neither are changed."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
 def with_broken_rules(records: DataFrame, states: DataFrame) -> DataFrame:
     """Add `broken_rules`, the names of the rules that a record breaks; empty if it is sound."""
     readable = [
@@ -34,17 +43,22 @@ def with_broken_rules(records: DataFrame, states: DataFrame) -> DataFrame:
     return matched.select(*records.columns, broken.alias("broken_rules"))
 
 
-def validate_records(
-    records: DataFrame, states: DataFrame, accepted_path: str, quarantine_path: str
-) -> DataFrame:
-    """Split records into an accepted and a quarantine table, and return the latter as stored."""
-    spark, by_day = records.sparkSession, ("ingestion_date",)
-    with cached(with_broken_rules(distinct_records(records), states)) as checked:
-        accepted = ParquetTable(spark, accepted_path, dict(records.dtypes), by_day)
-        quarantine = ParquetTable(spark, quarantine_path, dict(checked.dtypes), by_day)
-        quarantine.overwrite(checked.where("size(broken_rules) > 0"))
-        accepted.overwrite(checked.where("size(broken_rules) = 0"))
-    return quarantine.read()
+def validate_records(records: DataFrame, states: DataFrame, root: str) -> ValidatedRecords:
+    """Split records into the tables `verdict=accepted` and `verdict=quarantined` under `root`.
+
+    One write fills both, so the records are checked once and none can end up in both or neither.
+    """
+    verdict = F.when(F.size("broken_rules") > 0, "quarantined").otherwise("accepted")
+    checked = with_broken_rules(distinct_records(records), states).withColumn("verdict", verdict)
+    tables = ParquetTable(
+        records.sparkSession, root, dict(checked.dtypes), ("verdict", "ingestion_date")
+    )
+    tables.overwrite(checked)
+    stored = tables.read()
+    return ValidatedRecords(
+        accepted=stored.where("verdict = 'accepted'").drop("verdict", "broken_rules"),
+        quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),
+    )
 
 
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
@@ -104,14 +118,11 @@ def snapshot_lateness(records: DataFrame, late_after_days: int = 7) -> DataFrame
 
 def query_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate `station_records` into scratch tables, and list each rule that a record broke."""
-    root = scratch_path(spark, "validation")
-    records, states = (
-        read_table(spark, data_dir, name) for name in ("station_records", "state_bounds")
-    )
-    quarantined = validate_records(records, states, f"{root}/accepted", f"{root}/quarantine")
-    return quarantined.select(
-        "record_id", F.explode("broken_rules").alias("rule_name"), "ingestion_date"
-    )
+    records = read_table(spark, data_dir, "station_records")
+    states = read_table(spark, data_dir, "state_bounds")
+    failing = validate_records(records, states, scratch_path(spark, "validation")).quarantined
+    rule = F.explode("broken_rules").alias("rule_name")
+    return failing.select("record_id", rule, "ingestion_date")
 
 
 def query_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

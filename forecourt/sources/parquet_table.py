@@ -48,12 +48,16 @@ def in_partitions(columns: Sequence[str], labels: Collection[str]) -> Column:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A table with declared columns and one writer at a time."""
+    """A table with declared columns and one writer at a time.
+
+    Within a file, rows are ordered by `sort_by`.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether any data file or partition has been written."""
@@ -129,10 +133,11 @@ class ParquetTable:
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = self._with_folder_keys(rows).hint("rebalance", *self.partition_by)
-        complete = derive(rows) if derive else rows
-        writer = complete.select(*self.columns).write.partitionBy(*self.partition_by)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, compression="snappy")
+        rows = (derive(rows) if derive else rows).select(*self.columns)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self.partition_by).parquet(self.path, compression="snappy")
 
     def _apply(self, staged: Folder) -> None:
         rows = self._scan(f"{staged.path}/rows")

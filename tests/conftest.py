@@ -18,11 +18,14 @@ JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session whose time zone is not UTC, so that code which relies on it fails."""
+    """A local session that, like a cluster, tries a failed task again.
+
+    Its time zone is not UTC, so that code which relies on the time zone fails.
+    """
     session = build_session(
         "forecourt-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.codegen.cache.maxEntries": "2000",

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import timezone
 
 import pytest
+from pyspark import TaskContext
 
 from forecourt import schemas
 from forecourt.plans import ingest
@@ -134,6 +135,18 @@ def test_a_stop_before_progress_is_stored_doubles_no_page(spark, odd, tmp_path,
     )
 
 
+def test_a_task_that_is_lost_midway_lands_its_pages_once(spark, tmp_path):
+    def transport(url, parameters, timeout):
+        page = parameters["numeropagina"]
+        if page == 7 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+        return 200, json.dumps({"data": [{"cnpj": page}], "searchPageFilter": {"totalPagina": 20}})
+
+    service = HttpService(spark, "https://registry.invalid", ["AL"], transport, connections=2)
+    assert ingest.ingest_to_bronze(service, str(tmp_path)).isEmpty()
+    assert landed_ids(spark, str(tmp_path)) == Counter(range(1, 21))
+
+
 def test_the_default_transport_returns_error_answers(monkeypatch):
     def refuse(request, timeout):
         body = io.BytesIO(f"{request.full_url} {timeout} ç".encode())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import ordered, proximity
 from forecourt.operators.components import with_component
+from forecourt.operators.markov import project_shares
 from forecourt.operators.similar_texts import close_pairs
 from tests import brute_force
 from tests.brute_force import distances_km, grouped, position
@@ -171,3 +172,18 @@ def test_close_pairs_in_large_and_small_blocks(spark, max_edits):
     ]
     table = frame(spark, {"block": "string", "address": "string"}, rows)
     assert_rows(close_pairs(table, ["block"], "address", max_edits), expected)
+
+
+@pytest.mark.parametrize("max_rates_in_one_task", [0, 100])
+def test_markov_projection_equals_matrix_powers(spark, max_rates_in_one_task):
+    matrix = np.array([[0.0, 0.25, 0.75, 0], [0.1, 0.9, 0, 0], [0, 0, 1, 0], [0.5, 0, 0, 0.5]])
+    shares = np.array([70.0, 30.0, 0.0, 0.0])
+    cells = [(a, b, rate) for (a, b), rate in np.ndenumerate(matrix) if rate or a == b]
+    rates = frame(spark, {"state": "int", "successor": "int", "rate": "double"}, cells)
+    start = frame(spark, {"state": "int", "share": "double"}, enumerate(shares))
+    expected = [
+        (step, state, share)
+        for step in range(9)
+        for state, share in enumerate(shares @ np.linalg.matrix_power(matrix, step))
+    ]
+    assert_rows(project_shares(start, rates, 8, max_rates_in_one_task), expected)

@@ -62,15 +62,16 @@ def test_the_most_used_spelling_is_canonical(spark):
 
 
 def test_each_record_lands_unchanged_in_exactly_one_table(spark, odd, tmp_path):
-    records, states = (
-        read_table(spark, str(odd), name) for name in ("station_records", "state_bounds")
+    records = read_table(spark, str(odd), "station_records")
+    result = validate_records(records, read_table(spark, str(odd), "state_bounds"), str(tmp_path))
+    accepted, quarantined = (
+        spark.read.parquet(f"{tmp_path}/verdict={name}") for name in result._fields
     )
-    quarantined = validate_records(
-        records, states, f"{tmp_path}/accepted", f"{tmp_path}/quarantine"
-    )
-    accepted = spark.read.parquet(f"{tmp_path}/accepted")
-    assert not accepted.isEmpty() and not quarantined.isEmpty()
-    assert_rows(quarantined.drop("broken_rules").unionByName(accepted), records.distinct())
+    assert accepted.count() == result.accepted.count() > 0
+    assert quarantined.count() == result.quarantined.count() > 0
+    assert accepted.where("size(broken_rules) > 0").isEmpty()
+    assert quarantined.where("size(broken_rules) = 0").isEmpty()
+    assert_rows(quarantined.unionByName(accepted).select(records.columns), records.distinct())
 
 
 def test_gold_tables_that_missed_a_merge_are_named(spark, tmp_path):
