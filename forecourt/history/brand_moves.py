@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import station_count, total_capacity
 from forecourt.functions.dates import month_start
-from forecourt.layers.sightings import dated_rows, latest, sightings, timeline
+from forecourt.layers.sightings import dated_rows, monthly_sightings, sightings, timeline
 from forecourt.operators.markov import project_shares
 from forecourt.schemas import SNAPSHOT_DATE
 from forecourt.sources.storage import materialize
@@ -39,17 +39,14 @@ def brand_switch_flows(silver: DataFrame) -> DataFrame:
 
 def market_share_trend(silver: DataFrame) -> DataFrame:
     """Each distributor's share and rank per state and month, by the month's last sightings."""
-    seen = sightings(silver, "uf", "distribuidora").withColumn(
-        "month_start", month_start(SNAPSHOT_DATE)
-    )
-    counts = latest(seen, "month_start").groupBy("month_start", "uf", "distribuidora").agg(
-        F.count("*").alias("stations")
-    )
     market = Window.partitionBy("month_start", "uf")
     months = Window.partitionBy("uf", "distribuidora").orderBy("month_start")
     adjacent = F.add_months(F.lag("month_start").over(months), 1) == F.col("month_start")
     return (
-        counts.withColumn("share", 100 * F.col("stations") / F.sum("stations").over(market))
+        monthly_sightings(silver, "uf", "distribuidora")
+        .groupBy("month_start", "uf", "distribuidora")
+        .agg(F.count("*").alias("stations"))
+        .withColumn("share", 100 * F.col("stations") / F.sum("stations").over(market))
         .withColumn("share_rank", F.rank().over(market.orderBy(F.desc("stations"))))
         .withColumn("previous_share", F.when(adjacent, F.lag("share").over(months)))
     )

@@ -3,13 +3,14 @@
 A sighting is what one snapshot says about one tax id. Its rows may disagree, so its traits are
 taken from the row with the least fuel name. A station is the latest sighting of a tax id.
 
-Both are reduced within each task before they are shuffled. A tax id has at most one sighting a
-day, so a window over its sightings is bounded by the calendar, however many rows it has.
+Neither brings all rows of a tax id into one task. A tax id has at most one sighting a day, so a
+window over its sightings is bounded by the calendar, however many rows it has.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import month_start
 from forecourt.functions.sphere import is_located
 from forecourt.layers.silver import with_degrees
 from forecourt.operators.keyed import first_per_key, join_on
@@ -35,20 +36,23 @@ def sightings(silver: DataFrame, *traits: str, **measures: Column) -> DataFrame:
     return summary.select(*SIGHTING_KEY, "lead.*", *measures)
 
 
-def latest(seen: DataFrame, *keys: str) -> DataFrame:
-    """Keep the latest sighting of each tax id, or of each tax id and combination of `keys`."""
-    return first_per_key(seen, ["cnpj", *keys], F.desc(SNAPSHOT_DATE))
-
-
 def stations(silver: DataFrame, *traits: str, **measures: Column) -> DataFrame:
     """One row per station, with the columns of `sightings`."""
     if measures:
-        return latest(sightings(silver, *traits, **measures))
+        # Most rows are history. A narrow pass to drop them costs less than aggregating them.
+        return sightings(latest_rows(silver), *traits, **measures)
     # Without measures only one row per tax id matters, and one shuffle finds it.
     lead = first_per_key(dated_rows(silver), ["cnpj"], F.desc(SNAPSHOT_DATE), *_fuel_order())
     return lead.select(*SIGHTING_KEY, *traits)
 
 
+def monthly_sightings(silver: DataFrame, *traits: str) -> DataFrame:
+    """Each tax id's latest sighting in each calendar month, with the `month_start`."""
+    rows = dated_rows(silver).withColumn("month_start", month_start(SNAPSHOT_DATE))
+    lead = first_per_key(rows, ["cnpj", "month_start"], F.desc(SNAPSHOT_DATE), *_fuel_order())
+    return lead.select(*SIGHTING_KEY, "month_start", *traits)
+
+
 def with_position(seen: DataFrame) -> DataFrame:
     """Replace the position texts by `latitude`, `longitude` and whether the row is `located`."""
     degrees = with_degrees(seen).drop(*POSITION_TEXTS)
@@ -65,7 +69,7 @@ def latest_rows(silver: DataFrame) -> DataFrame:
     """The silver rows of each tax id's latest sighting."""
     rows = dated_rows(silver)
     last_dates = rows.groupBy("cnpj").agg(F.max(SNAPSHOT_DATE).alias(SNAPSHOT_DATE))
-    return rows.join(last_dates, list(SIGHTING_KEY), "semi")
+    return join_on(rows, last_dates, SIGHTING_KEY, "semi")
 
 
 def timeline() -> WindowSpec:
