@@ -26,12 +26,17 @@ Job = Callable[[SparkSession, Options], None]
 
 def download(spark: SparkSession, options: Options) -> None:
     """Download the registry into bronze, replacing the days that get records."""
-    ingest.ingest_to_bronze(_page_source(spark, options), options.lake.bronze)
+    ingest.require_records(
+        ingest.ingest_to_bronze(_page_source(spark, options), options.lake.bronze)
+    )
 
 
 def resume_download(spark: SparkSession, options: Options) -> None:
     """Start or go on with a named download, asking only for its unfinished pages."""
-    ingest.ResumableDownload(_page_source(spark, options), options.lake.bronze, options.name).run()
+    source = _page_source(spark, options)
+    ingest.require_records(
+        ingest.ResumableDownload(source, options.lake.bronze, options.name).run()
+    )
 
 
 def run_all(spark: SparkSession, options: Options) -> None:

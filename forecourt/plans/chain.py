@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.gold_loads import PROFILE, silver_to_gold
-from forecourt.plans.ingest import ingest_to_bronze
+from forecourt.plans.ingest import ingest_to_bronze, require_records
 from forecourt.plans.silver_loads import read_records, replace_silver
 from forecourt.sources.lake import Lake
 from forecourt.sources.service import PageSource, RecordedService
@@ -19,7 +19,7 @@ def api_to_gold(source: PageSource, lake_root: str, run_name: str = "initial") -
     """
     spark, lake = source.spark, Lake(lake_root)
     stages = {
-        "bronze": lambda: ingest_to_bronze(source, lake.bronze),
+        "bronze": lambda: require_records(ingest_to_bronze(source, lake.bronze)),
         "silver": lambda: replace_silver(read_records(spark, lake.bronze), lake.silver),
         "gold": lambda: silver_to_gold(spark, lake.silver, lake.gold),
     }

@@ -26,25 +26,34 @@ _PAGE_REPORT = {
 }
 
 
+class EmptyDownloadError(RuntimeError):
+    """Pages were asked for, but not one of them gave a record."""
+
+
 def fetch_planned_pages(source: PageSource) -> DataFrame:
     """Plan each run's pages from its first answer, and ask once for every page."""
     return source.fetch(plan_pages(plan_runs(source.probe())))
 
 
 def ingest_to_bronze(source: PageSource, bronze_root: str) -> DataFrame:
-    """Ask once for every planned page and land its records. Returns the pages that gave none.
+    """Ask once for every planned page and land its records. Returns each page's `outcome`.
 
-    The days that get records are replaced; all others stay. The outcome of every page is kept
-    under `_reports/pages` in the bronze root.
+    A failed page does not stop the others. The days that get records are replaced; all others
+    stay. The outcomes are also kept under `_reports/pages` in the bronze root.
     """
     # Stored at once, so that neither a second action nor a lost executor repeats the requests.
     answers = materialize(fetch_planned_pages(source))
     bronze_files.replace_days(with_lineage(page_records(answers)), bronze_root)
-    report = ParquetTable(
-        source.spark, f"{bronze_root}/_reports/pages", _PAGE_REPORT, ("ingestion_date",)
-    )
+    report_path = f"{bronze_root}/_reports/pages"
+    report = ParquetTable(source.spark, report_path, _PAGE_REPORT, ("ingestion_date",))
     report.replace_partitions(answers)
-    return _report_failures(answers)
+    return _report(answers)
+
+
+def require_records(outcomes: DataFrame) -> None:
+    """Raise `EmptyDownloadError` if every page failed, lest an outage pass for a success."""
+    if outcomes.where("outcome = 'ok'").isEmpty() and not outcomes.isEmpty():
+        raise EmptyDownloadError("No page gave a record; bronze has the records that it had.")
 
 
 class ResumableDownload:
@@ -61,7 +70,10 @@ class ResumableDownload:
         self._progress = Folder(source.spark, f"{bronze_root}/_downloads/{name}")
 
     def run(self) -> DataFrame:
-        """Ask for all pages the first time, later only for unfinished ones. Returns those left."""
+        """Ask for all pages the first time, later only for unfinished ones.
+
+        Returns each page's latest `outcome`, which is 'ok' once it is finished.
+        """
         self._land_fetched_passes()
         done = self._passes("fetched")
         if done:
@@ -72,7 +84,7 @@ class ResumableDownload:
         answers.write.parquet(f"{self._progress.path}/{current}", mode="overwrite")
         self._progress.mark(f"{current}.fetched")
         self._land_fetched_passes()
-        return _report_failures(self._last_answers())
+        return _report(self._last_answers())
 
     def _passes(self, state: str) -> set[str]:
         marks = (name.partition(".") for name in self._progress.names())
@@ -106,12 +118,12 @@ def trace_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _report_failures(answers: DataFrame) -> DataFrame:
-    failed = answers.where("outcome <> 'ok'").select(*_PAGE_REPORT)
-    counts = dict(failed.groupBy("outcome").count().collect())
-    if counts:
-        log.warning("Pages without records, by outcome: %s", counts)
-    return failed
+def _report(answers: DataFrame) -> DataFrame:
+    """Log how many pages gave no records and why, and return the outcome of every page."""
+    failures = dict(answers.where("outcome <> 'ok'").groupBy("outcome").count().collect())
+    if failures:
+        log.warning("Pages without records, by outcome: %s", failures)
+    return answers.select(*_PAGE_REPORT)
 
 
 def query_ingest_api_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs that write and publish gold: guards, retries, pruning and incremental refreshes."""
 
 import uuid
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from forecourt import schemas
 from forecourt.layers import gold
 from forecourt.plans import chain, gold_loads, serving
+from forecourt.plans.ingest import EmptyDownloadError
 from forecourt.plans.silver_loads import (
     keep_best_copies,
     merge_into_silver,
@@ -153,3 +155,11 @@ def test_the_chain_resumes_at_its_unfinished_stage(spark, odd, tmp_path):
     assert chain.api_to_gold(source, lake.root) == []
     assert data_files(lake.bronze) == bronze
     assert_rows(gold_loads.PROFILE.stored(spark, lake.gold).read(), stated(odd, "api_to_gold"))
+
+
+def test_an_outage_of_the_service_stops_the_chain_at_its_first_stage(spark, odd, tmp_path):
+    source = RecordedService.from_folder(spark, str(odd))
+    down = replace(source, pages=source.pages.where("http_status = 503"))
+    with pytest.raises(EmptyDownloadError):
+        chain.api_to_gold(down, str(tmp_path))
+    assert chain.api_to_gold(source, str(tmp_path)) == ["bronze", "silver", "gold"]

@@ -17,6 +17,8 @@ from forecourt.sources.service import HttpService, RecordedService, http_get
 from forecourt.sources.storage import Folder
 from tests.support import JAN, Stop, assert_rows, dicts, frame, stated, stopping
 
+FAILED = "outcome <> 'ok'"
+
 
 def first_answer_records(tables) -> list[dict]:
     """The records of each planned page's first answer, with the `fields` that they should land."""
@@ -96,7 +98,7 @@ def test_failed_pages_are_reported_and_a_rerun_replaces_only_its_day(spark, tmp_
         frame(spark, schemas.BRONZE_LINES, [(1, JAN, '{"cnpj":\n"old"}')]), root
     )
 
-    failed = ingest.ingest_to_bronze(service, root).where("uf = 'AL'")
+    failed = ingest.ingest_to_bronze(service, root).where(FAILED).where("uf = 'AL'")
     assert_rows(
         failed.select("page_no", "outcome", "http_status"),
         [(2, "timeout", None), (3, "http_error", 503), (4, "http_error", 503)],
@@ -112,8 +114,8 @@ def test_failed_pages_are_reported_and_a_rerun_replaces_only_its_day(spark, tmp_
 def test_a_restart_asks_only_for_unfinished_pages(spark, tmp_path):
     root = str(tmp_path / "bronze")
     download = ingest.ResumableDownload(flaky_service(spark, str(tmp_path)), root, "today")
-    assert download.run().count() == 6
-    assert_rows(download.run().select("uf", "page_no"), [("AL", 4), ("SP", 4)])
+    assert download.run().where(FAILED).count() == 6
+    assert_rows(download.run().where(FAILED).select("uf", "page_no"), [("AL", 4), ("SP", 4)])
     # Page 1 is asked for twice: once to plan the run, and once for its records.
     assert [len((tmp_path / f"AL-{page}").read_text()) for page in (1, 2, 3, 4)] == [2, 2, 3, 3]
     assert landed_ids(spark, root) == Counter(
@@ -143,7 +145,7 @@ def test_a_task_that_is_lost_midway_lands_its_pages_once(spark, tmp_path):
         return 200, json.dumps({"data": [{"cnpj": page}], "searchPageFilter": {"totalPagina": 20}})
 
     service = HttpService(spark, "https://registry.invalid", ["AL"], transport, connections=2)
-    assert ingest.ingest_to_bronze(service, str(tmp_path)).isEmpty()
+    assert ingest.ingest_to_bronze(service, str(tmp_path)).where(FAILED).isEmpty()
     assert landed_ids(spark, str(tmp_path)) == Counter(range(1, 21))
 
 
