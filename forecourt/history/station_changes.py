@@ -16,6 +16,7 @@ from forecourt.layers.sightings import (
     with_adjacent_dates,
     with_position,
 )
+from forecourt.operators.keyed import join_on
 from forecourt.operators.ordered import with_previous
 from forecourt.schemas import CITY, POSITION_TEXTS, SNAPSHOT_DATE
 from forecourt.sources.tables import read_table
@@ -56,8 +57,12 @@ def station_history(silver: DataFrame) -> DataFrame:
 
 def interdiction_spells(silver: DataFrame) -> DataFrame:
     """The periods in which a station was under an enforcement order, and the capacity it idled."""
-    seen = sightings(silver, "status_sigaf", capacity=total_capacity())
     interdicted = is_filled(F.trim("status_sigaf"))
+    # Few stations are ever interdicted, and only their histories need to be put in order.
+    affected = join_on(
+        silver, silver.where(interdicted).select("cnpj").distinct(), ["cnpj"], "semi"
+    )
+    seen = sightings(affected, "status_sigaf", capacity=total_capacity())
     return _unbroken_runs(seen, interdicted).where(interdicted).selectExpr(
         "cnpj",
         f"{SNAPSHOT_DATE} AS start_date",

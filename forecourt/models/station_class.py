@@ -1,7 +1,5 @@
 """Predicting a station's class from its equipment, to fill in and question classes."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,47 +7,62 @@ from forecourt.functions import units
 from forecourt.functions.aggregates import total_nozzles
 from forecourt.layers.sightings import stations
 from forecourt.models.holdout import is_held_out
+from forecourt.operators.keyed import first_per_key, join_on
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import read_table
 
-# The model holds one number per class and feature slot, and is sent to every task. Should the
-# column hold more values than this, the rarest are never predicted; every station still gets one.
-_MAX_CLASSES = 1000
-_FEATURE_SLOTS = 2**12
+# The chance that a station shows a clue that its class never showed, or lacks one it always did.
+_NOISE = 0.005
 
 
 def station_class_prediction(silver: DataFrame) -> DataFrame:
-    """Predict every station's class with naive Bayes on its fuels, tanks and nozzles.
+    """Predict every station's class with Bernoulli naive Bayes on its fuels, tanks and nozzles.
 
-    Classes are weighted to equal size, so rare ones are found as readily as the common one. The
-    weights are whole numbers, which makes the sums, and so the model, the same on every run.
+    Classes and fuels are free text, so the model is a sparse table that is joined, and not a
+    matrix that has to fit in memory. All classes are equally likely beforehand, so rare ones are
+    found as readily as the common one. A station with no known clue gets the commonest class.
     """
-    described = stations(silver, "classe_posto", evidence=_evidence()).withColumn(
-        "held_out", is_held_out()
-    )
-    hasher = HashingTF(inputCol="evidence", outputCol="features", numFeatures=_FEATURE_SLOTS)
-    everyone = hasher.transform(materialize(described))
-    training = everyone.where("classe_posto IS NOT NULL AND NOT held_out")
+    described = stations(silver, "classe_posto", clues=_clues())
+    described = materialize(described.withColumn("held_out", is_held_out()))
+    training = described.where("classe_posto IS NOT NULL AND NOT held_out")
+    sizes = training.groupBy("classe_posto").agg(F.count("*").alias("size"))
+    weights = materialize(_clue_weights(training, sizes))
+
     shown = ("cnpj", "classe_posto", "held_out")
+    scores = (
+        join_on(described.withColumn("clue", F.explode("clues")), weights, ["clue"], "left")
+        .groupBy(*shown, "candidate")
+        .agg((F.max("baseline") + F.sum("weight")).alias("score"))
+    )
+    best = first_per_key(scores, ["cnpj"], F.desc_nulls_last("score"), "candidate")
+    commonest = sizes.agg(F.max_by("classe_posto", F.struct("size", "classe_posto"))).scalar()
+    return best.select(*shown, F.coalesce("candidate", commonest).alias("predicted_class"))
+
+
+def _clue_weights(training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(candidate, clue, weight, baseline) for each clue that a station of the class showed.
+
+    `baseline` is the class's log-likelihood for a station without any clue, and `weight` what the
+    clue adds to it. Both are whole numbers, so their sums are the same in any order.
+    """
 
-    by_size = training.groupBy("classe_posto").count().orderBy(F.desc("count"), "classe_posto")
-    sizes = dict(by_size.take(_MAX_CLASSES))
-    if not sizes:
-        return everyone.select(*shown, F.lit(None).cast("string").alias("predicted_class"))
+    def log_ratio(chance: Column, if_never_seen: float) -> Column:
+        return F.round(1e6 * F.log(chance / if_never_seen)).cast("bigint")
 
-    names = F.lit(list(sizes))
-    weights = F.lit([round(10 * max(sizes.values()) / size) for size in sizes.values()])
-    label = (F.array_position(names, F.col("classe_posto")) - 1).cast("int")
-    examples = training.where(label >= 0).withColumns(
-        {"label": label, "weight": F.get(weights, label)}
+    counts = training.withColumn("clue", F.explode("clues")).groupBy("classe_posto", "clue").count()
+    chance = _NOISE + (1 - 2 * _NOISE) * F.col("count") / F.col("size")
+    evidence = join_on(counts, sizes, ["classe_posto"]).select(
+        F.col("classe_posto").alias("candidate"),
+        "clue",
+        log_ratio(chance, _NOISE).alias("if_present"),
+        log_ratio(1 - chance, 1 - _NOISE).alias("if_absent"),
     )
-    # The smoothing amounts to every clue having been seen on one in 200 stations of each class.
-    model = NaiveBayes(weightCol="weight", smoothing=10 * max(sizes.values()) / 200).fit(examples)
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return model.transform(everyone).select(*shown, predicted.alias("predicted_class"))
+    baselines = evidence.groupBy("candidate").agg(F.sum("if_absent").alias("baseline"))
+    weights = join_on(evidence, baselines, ["candidate"])
+    return weights.selectExpr("candidate", "clue", "if_present - if_absent AS weight", "baseline")
 
 
-def _evidence() -> Column:
+def _clues() -> Column:
     """A sighting's clues as words: each fuel, and its size in several coarse measures."""
 
     def size(name: str, amount: Column) -> Column:

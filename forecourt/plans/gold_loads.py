@@ -73,6 +73,8 @@ StoredGold = dict[GoldTable, ParquetTable]
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Read silver for a gold job, from partition folders or flat files. An empty `uf` is null."""
+    if not Folder(spark, silver_path).exists():
+        raise EmptySilverError(f"There is no silver table at {silver_path}.")
     return silver_table(spark, silver_path).read().withColumn("uf", F.nullif("uf", F.lit("")))
 
 
@@ -118,7 +120,7 @@ def refresh_capacity(spark: SparkSession, silver_path: str, gold_root: str) -> P
     progress = Folder(spark, f"{table.path}/_refreshed/{epoch}")
     waiting = entries - progress.names()
     if "built" not in progress.names():
-        table.overwrite(CAPACITY.build(silver))
+        table.overwrite(CAPACITY.build(require_rows(silver) if table.exists() else silver))
     elif waiting:
         keys = [*CITY, "produto_nome"]
         written = changes.read(waiting)

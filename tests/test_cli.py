@@ -9,7 +9,7 @@ from forecourt.cli import main
 from forecourt.plans import gold_loads
 from forecourt.registry import find_queries
 from forecourt.sources.lake import Lake
-from tests.support import assert_rows, stated
+from tests.support import assert_rows, data_files, stated
 
 WAYS_TO_FILL_SILVER = [
     [["backfill-silver", "--last-day", "2026-01-05"], ["backfill-silver"]],
@@ -38,6 +38,14 @@ def test_maintenance_commands_work_on_a_full_lake(spark, odd, tmp_path):
     assert_rows(spark.table(f"{database}.vw_looker_postos_sp"), expected)
 
 
+def test_reloading_a_snapshot_writes_only_that_date(spark, odd, tmp_path):
+    lake = ["--lake", str(tmp_path)]
+    main(["download", "--replay", str(odd), *lake])
+    main(["reload-snapshot", "--day", "2026-01-05", "--snapshot", "2025-12-01", *lake])
+    folders = {name.split("/")[1] for name in data_files(tmp_path / "silver")}
+    assert folders == {"data_obtencao_anp=2025-12-01"}
+
+
 def test_a_query_is_written_only_to_a_new_folder(spark, odd, tmp_path):
     command = ["query", "state_capacity", "--data", str(odd), "--output", f"{tmp_path}/result"]
     main(command)

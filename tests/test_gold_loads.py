@@ -17,6 +17,7 @@ from forecourt.plans.silver_loads import (
     replace_silver,
     silver_table,
 )
+from forecourt.quality.gold_checks import gold_reconciliation
 from forecourt.sources import catalog
 from forecourt.sources.lake import Lake
 from forecourt.sources.parquet_table import ParquetTable
@@ -86,12 +87,29 @@ def test_empty_silver_leaves_gold_and_views_as_they_were(spark, lake, database,
 
     with pytest.raises(gold_loads.EmptySilverError):
         serving.daily_refresh(spark, lake.root, database=database, retry_delay=0)
+    with pytest.raises(gold_loads.EmptySilverError):
+        gold_loads.refresh_capacity(spark, lake.silver, lake.gold)
 
     assert "failed twice" in caplog.text
     assert data_files(lake.gold) == before
     assert_rows(spark.table(f"{database}.vw_looker_postos_al").select("cnpj"), [("a",)])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        gold_loads.silver_to_gold,
+        gold_loads.silver_to_market_gold,
+        gold_loads.refresh_capacity,
+        gold_reconciliation,
+    ],
+)
+def test_a_mistyped_silver_path_is_not_taken_for_an_empty_table(spark, tmp_path, job):
+    with pytest.raises(gold_loads.EmptySilverError, match="no silver table"):
+        job(spark, f"{tmp_path}/sliver", f"{tmp_path}/gold")
+    assert not list(tmp_path.iterdir())
+
+
 def test_no_view_is_published_unless_all_tables_are_written(spark, lake, database):
     first_try, second_try = (stopping(ParquetTable, "overwrite", call) for call in (2, 8))
     with first_try, second_try, pytest.raises(Stop):

@@ -81,6 +81,23 @@ def test_class_predictions_ignore_held_out_classes(odd_silver, odd_stations):
     )
 
 
+def test_a_class_is_predicted_unless_there_is_none_to_learn(spark):
+    # The tax id 'b' is held out, and it shares no clue with the training station 'a'.
+    stranger = {
+        "cnpj": "b",
+        "quantidade_bicos": 4,
+        "tancagem_volume": 9.0,
+        "unidade_medida_tancagem": "M3",
+    }
+    rows = [stranger | {"produto_nome": fuel} for fuel in ("ETANOL", "DIESEL")]
+    alone = station_class_prediction(silver_frame(spark, rows))
+    assert_rows(alone, [("b", None, True, None)])
+    taught = station_class_prediction(
+        silver_frame(spark, [*rows, {"cnpj": "a", "classe_posto": "X"}])
+    )
+    assert_rows(taught, [("a", "X", False, "X"), ("b", None, True, "X")])
+
+
 def test_stations_that_switch_later_have_a_higher_risk(silver):
     outcomes = grouped(dicts(brand_switch_risk(silver, CUTOFF)), "switched")
     switched, stayed = (
