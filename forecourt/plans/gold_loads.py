@@ -49,22 +49,33 @@ class GoldTable:
 
 
 # The table names that the dashboards read.
-PROFILE = GoldTable("tb_gold_posto", gold.station_profile, ("uf",), None, "tancagem_total_posto")
+PROFILE = GoldTable(
+    "tb_gold_posto", gold.station_profile, partition_by=("uf",), capacity="tancagem_total_posto"
+)
 CAPACITY = GoldTable(
     "tb_gold_capacidade_produto",
     gold.product_capacity,
-    ("uf",),
-    "qtd_postos",
-    "capacidade_estatica_total",
+    partition_by=("uf",),
+    stations="qtd_postos",
+    capacity="capacidade_estatica_total",
 )
 FOOTPRINT = GoldTable(
-    "tb_gold_distribuidora", gold.distributor_footprint, ("uf",), "qtd_postos", "capacidade_total"
+    "tb_gold_distribuidora",
+    gold.distributor_footprint,
+    partition_by=("uf",),
+    stations="qtd_postos",
+    capacity="capacidade_total",
+)
+GEO_QUALITY = GoldTable("tb_gold_geo_qualidade", gold.geo_quality, stations="total_postos")
+TREND = GoldTable(
+    "tb_gold_temporal", gold.snapshot_trend, stations="qtd_postos", capacity="capacidade_total"
 )
-GEO_QUALITY = GoldTable("tb_gold_geo_qualidade", gold.geo_quality, (), "total_postos")
-TREND = GoldTable("tb_gold_temporal", gold.snapshot_trend, (), "qtd_postos", "capacidade_total")
-GEOGRAPHY = GoldTable("geografia_postos", gold.station_geography, (), None, "tancagem_total_posto")
+GEOGRAPHY = GoldTable("geografia_postos", gold.station_geography, capacity="tancagem_total_posto")
 MARKET = GoldTable(
-    "mercado_distribuidoras", gold.distributor_market, (), "qtd_postos", "capacidade_estatica_total"
+    "mercado_distribuidoras",
+    gold.distributor_market,
+    stations="qtd_postos",
+    capacity="capacidade_estatica_total",
 )
 DASHBOARD_TABLES = (PROFILE, CAPACITY, FOOTPRINT, GEO_QUALITY, TREND)
 

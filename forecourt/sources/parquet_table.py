@@ -13,6 +13,8 @@ from forecourt.sources.storage import Folder, OwnFolder
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# What Spark writes into a folder name in place of null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STAGING = "_staging"
 _READY, _APPLIED = "ready", "applied"
 
@@ -35,10 +37,8 @@ def partition_label(columns: Sequence[str]) -> Column:
 
 def list_partitions(rows: DataFrame, columns: Sequence[str]) -> set[str]:
     """The labels of the folders that `rows` fall into: one per folder, however many rows."""
-    return {
-        row[0]
-        for row in rows.select(*columns).distinct().select(partition_label(columns)).collect()
-    }
+    labels = rows.select(*columns).distinct().select(partition_label(columns))
+    return {label for (label,) in labels.collect()}
 
 
 def in_partitions(columns: Sequence[str], labels: Collection[str]) -> Column:
@@ -69,13 +69,22 @@ class ParquetTable:
 
         A table that is half rewritten is refused, since rows would silently be missing or doubled.
         """
-        if self._unfinished_rewrites():
-            raise UnfinishedRewriteError(
-                f"Let the job that writes {self.path} finish, or rerun it."
-            )
-        if not self.exists():
-            return no_rows(self.spark, self.columns)
-        return self._scan(self.path).select(*self.columns)
+        self._require_whole()
+        return self._scan(self.path).select(*self.columns) if self.exists() else self._no_rows()
+
+    def read_partitions(self, wanted: DataFrame) -> DataFrame:
+        """`read` only the partitions that `wanted`, a table of some of the folder keys, names.
+
+        The files of other dates are not even listed, so the cost does not grow with the history.
+        """
+        self._require_whole()
+        labels = list_partitions(wanted, wanted.columns)
+        pattern = self._folder_pattern(wanted.columns, labels)
+        if not labels or not Folder(self.spark, self.path).has_match(pattern):
+            return self._no_rows()
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
+        rows = reader.parquet(f"{self.path}/{pattern}").select(*self.columns)
+        return rows.where(in_partitions(wanted.columns, labels))
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows` as they would come back: an empty folder key is null."""
@@ -122,6 +131,22 @@ class ParquetTable:
         rewrites = (Folder(self.spark, f"{staging.path}/{name}") for name in staging.names())
         return [staged for staged in rewrites if staged.names() & {_READY, _APPLIED} == {_READY}]
 
+    def _require_whole(self) -> None:
+        if self._unfinished_rewrites():
+            raise UnfinishedRewriteError(f"Let the job that writes {self.path} finish or rerun it.")
+
+    def _folder_pattern(self, keys: Sequence[str], labels: Collection[str]) -> str:
+        """A glob for the labelled folders. Texts are escaped in folder names, so any will do."""
+        choices = dict.fromkeys(self.partition_by, "*")
+        for place, name in enumerate(keys):
+            if self.columns[name] == "date":
+                days = {json.loads(label)[place] or _NULL_FOLDER for label in labels}
+                choices[name] = "{" + ",".join(sorted(days)) + "}"
+        return "/".join(f"{name}={choice}" for name, choice in choices.items())
+
+    def _no_rows(self) -> DataFrame:
+        return no_rows(self.spark, self.columns)
+
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(path)
 

@@ -31,6 +31,10 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._files.exists(self._location)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything inside matches a glob pattern."""
+        return bool(self._files.globStatus(self._new_path(f"{self.path}/{pattern}")))
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._files.isFile(self._location)

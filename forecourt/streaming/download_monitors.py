@@ -10,7 +10,7 @@ from forecourt.functions import json_text
 from forecourt.functions.dates import utc_date
 from forecourt.operators.keyed import join_on
 from forecourt.sources.merge import upsert
-from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_partitions
+from forecourt.sources.parquet_table import ParquetTable
 from forecourt.sources.storage import cached, scratch_path
 from forecourt.sources.tables import stream_table
 from forecourt.streaming import batches
@@ -119,7 +119,7 @@ def start_run_progress(
 
     def logged_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
         days = rows.select(F.explode(F.sequence(first, last)).alias("day"))
-        return event_log.read().where(in_partitions(["day"], list_partitions(days, ["day"])))
+        return event_log.read_partitions(days)
 
     def recount(batch: DataFrame, number: int) -> None:
         with cached(batch.withColumns({"day": utc_date(moment), "batch": F.lit(number)})) as events:

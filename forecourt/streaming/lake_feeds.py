@@ -19,7 +19,7 @@ from forecourt.schemas import SILVER, SILVER_KEY, SNAPSHOT_DATE
 from forecourt.sources import bronze_files
 from forecourt.sources.lake import Lake
 from forecourt.sources.merge import upsert
-from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_partitions
+from forecourt.sources.parquet_table import ParquetTable
 from forecourt.sources.storage import scratch_path
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming import batches
@@ -91,7 +91,7 @@ def start_snapshot_trend(
     def recount(batch: DataFrame, _: int) -> None:
         upsert(kept, to_silver(batch), SILVER_KEY, copy_rank())
         dates = batch.select(parse_date(F.col("dataobtencao")).alias(SNAPSHOT_DATE))
-        touched = kept.read().where(in_partitions(_BY_DATE, list_partitions(dates, _BY_DATE)))
+        touched = kept.read_partitions(dates)
         snapshot_totals(spark, root).replace_partitions(snapshot_trend(touched))
 
     return batches.start(records, recount, f"{root}/checkpoint", interval)

@@ -80,6 +80,12 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(path) for path in inside if not any(part.startswith("_") for part in path.parts)}
 
 
+def plant_unreadable_file(folder: Path | str) -> None:
+    """Put a file that is corrupted on purpose into a partition, so that reading it fails."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    Path(folder, "part-unreadable.parquet").write_text("not Parquet")
+
+
 def dicts(table: DataFrame) -> list[dict]:
     """A table's rows, with timestamps as instants."""
     return table.toArrow().to_pylist()

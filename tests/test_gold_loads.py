@@ -29,6 +29,7 @@ from tests.support import (
     assert_rows,
     data_files,
     frame,
+    plant_unreadable_file,
     record,
     stated,
     stopping,
@@ -160,6 +161,14 @@ def test_capacity_refresh_notices_loads_that_are_not_merges(spark, lake, load):
     assert_rows(table.read(), gold.product_capacity(silver_table(spark, lake.silver).read()))
 
 
+def test_capacity_refresh_reads_only_the_states_that_merges_touched(spark, lake):
+    gold_loads.refresh_capacity(spark, lake.silver, lake.gold)
+    add(spark, lake, record("e", 30.0))
+    plant_unreadable_file(f"{lake.silver}/uf=SP/data_obtencao_anp={JAN}")
+    table = gold_loads.refresh_capacity(spark, lake.silver, lake.gold)
+    assert_rows(table.read().where("uf = 'AL'"), [("AL", None, "GNV", 2, 40.0, 20.0)])
+
+
 def test_the_chain_resumes_at_its_unfinished_stage(spark, odd, tmp_path):
     source, lake = RecordedService.from_folder(spark, str(odd)), Lake(str(tmp_path))
     with stopping(chain, "replace_silver"), pytest.raises(Stop):

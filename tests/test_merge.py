@@ -6,7 +6,18 @@ from pyspark.sql import functions as F
 from forecourt.sources.merge import ChangeLog, replace_groups, upsert
 from forecourt.sources.parquet_table import ParquetTable, UnfinishedRewriteError
 from forecourt.sources.storage import Folder, materialize
-from tests.support import FEB, JAN, Stop, assert_rows, data_files, frame, stopping
+from tests.support import (
+    APR,
+    FEB,
+    JAN,
+    MAR,
+    Stop,
+    assert_rows,
+    data_files,
+    frame,
+    plant_unreadable_file,
+    stopping,
+)
 
 COLUMNS = {"id": "string", "state": "string", "day": "date", "version": "int"}
 KEY = ["id", "day"]
@@ -98,6 +109,15 @@ def test_a_recovered_rewrite_is_not_applied_again(spark, table):
     assert_rows(table.read().where("id = 'corrected'"), [("corrected", "AL", JAN, 3)])
 
 
+def test_other_dates_are_neither_listed_nor_read(spark, table):
+    plant_unreadable_file(f"{table.path}/state=AL/day={MAR}")
+    merge(table)
+    rows = table.read_partitions(frame(spark, {"day": "date"}, [(JAN,), (FEB,), (None,)]))
+    assert not any(str(MAR) in name for name in rows.inputFiles())
+    assert_rows(rows, MERGED)
+    assert_rows(table.read_partitions(frame(spark, {"day": "date"}, [(APR,)])), [])
+
+
 def test_a_group_without_fresh_rows_disappears(spark, table):
     groups = frame(spark, {"id": "string"}, [("moves",), ("corrected",), (None,)])
     fresh = [("corrected", "AL", FEB, 5), (None, None, None, 1)]
