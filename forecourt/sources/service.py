@@ -80,21 +80,21 @@ class RecordedService:
         return counted.select(*REQUEST_COLUMNS, *ANSWER_COLUMNS)
 
     def retry(self, failed: DataFrame) -> DataFrame:
-        """Each page's next answer with a record, or else its last, found by aggregation."""
+        """Each page's next answer with a record, or else its last.
+
+        A page may have any number of answers, so they are judged all at once, not one per pass.
+        """
         response = F.col("response_id")
         asked = failed.select(*REQUEST_COLUMNS, "attempt", response.alias("seen"))
-        unseen = join_on(self.pages.drop("uf"), asked, PAGE_KEY).where(
-            "seen IS NULL OR response_id > seen"
-        )
+        recorded = join_on(self.pages.drop("uf"), asked, PAGE_KEY)
+        unseen = recorded.where("seen IS NULL OR response_id > seen")
         answers = materialize(read_answers(first_per_key(unseen, ["response_id"])))
-        first_good = F.min(F.when(F.col("outcome") == "ok", response))
-        stops = answers.groupBy(*PAGE_KEY).agg(
-            F.coalesce(first_good, F.max(response)).alias("stop")
-        )
+
+        final = F.coalesce(F.min(F.when(F.col("outcome") == "ok", response)), F.max(response))
         tries = (
-            join_on(answers, stops, PAGE_KEY)
-            .where("response_id <= stop")
-            .groupBy(F.col("stop").alias("response_id"))
+            join_on(answers, answers.groupBy(*PAGE_KEY).agg(final.alias("final_id")), PAGE_KEY)
+            .where("response_id <= final_id")
+            .groupBy(F.col("final_id").alias("response_id"))
             .agg(F.count("*").cast("int").alias("tries"))
         )
         last = answers.join(tries, "response_id").withColumn("attempt", F.expr("attempt + tries"))
@@ -161,18 +161,19 @@ class HttpService:
         )
 
     def _send(self, requests: DataFrame, timeout: float) -> DataFrame:
+        """Add `fetched_at`, `http_status` and `body`; the last two are null without an answer."""
         url, transport = self.url, self.transport
 
+        def ask(state: str, page_no: int) -> tuple[int | None, str | None]:
+            try:
+                return transport(url, {"numeropagina": page_no, "uf": state}, timeout)
+            except (OSError, HTTPException):
+                return None, None
+
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Each answer is handed on by itself, so a task never holds more than one body.
             for request in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-                page = request.to_pylist()[0]
-                try:
-                    status, body = transport(
-                        url, {"numeropagina": page["page_no"], "uf": page["uf"]}, timeout
-                    )
-                except (OSError, HTTPException):
-                    status, body = None, None
+                status, body = ask(request["uf"][0].as_py(), request["page_no"][0].as_py())
                 yield (
                     request.append_column("fetched_at", pa.array([datetime.now(timezone.utc)]))
                     .append_column("http_status", pa.array([status], pa.int32()))

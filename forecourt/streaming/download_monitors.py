@@ -124,6 +124,8 @@ def start_run_progress(
     def recount(batch: DataFrame, number: int) -> None:
         with cached(batch.withColumns({"day": utc_date(moment), "batch": F.lit(number)})) as events:
             event_log.replace_partitions(events)
+            # An event affects runs that started up to a deadline before it. Their days are
+            # recounted whole, which takes the answers of up to a deadline after those days.
             first_day = utc_date(_shifted(moment, -deadline))
             runs = logged_between(events, first_day, F.col("day"))
             logged = logged_between(events, first_day, F.date_add("day", deadline.days + 1))
@@ -146,6 +148,7 @@ def _shifted(instant: Column, span: timedelta) -> Column:
 def _count_in_time(
     run_events: DataFrame, answer_events: DataFrame, deadline: timedelta
 ) -> DataFrame:
+    """Each run with the figures of its timely answers. A run's own event has no `response_id`."""
     runs = run_events.where("response_id IS NULL").selectExpr(
         "run_id", "uf", "day", "happened_at AS started_at"
     )
