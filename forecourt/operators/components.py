@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.keyed import first_per_key, join_on
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import materialize, release
+
+# The rows of an Arrow batch, unless the session says otherwise.
+_BATCH_ROWS = 10_000
 
 
 def star_edges(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -30,18 +34,25 @@ def with_component(
     """
     edges = materialize(_simplified(edges))
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merges.append(materialize(_choose_leaders(edges, len(merges), batches_at_once)))
-        edges = materialize(_simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
+    while edge_count := edges.count():
+        portions = edges.coalesce(math.ceil(edge_count / (batches_at_once * _BATCH_ROWS)))
+        merges.append(materialize(_choose_leaders(portions, len(merges), batches_at_once)))
+        merged = materialize(_simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
+        release(edges)
+        edges = merged
+    release(edges)
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
         return labelled
     # Resolving from the last, smallest step backwards joins each step's table only once.
-    leaders = merges.pop()
-    for earlier in reversed(merges):
+    leaders = merges[-1]
+    for earlier in reversed(merges[:-1]):
         leaders = _follow(earlier, "leader", leaders)
-    return _follow(labelled, "component", materialize(leaders) if merges else leaders)
+    if len(merges) > 1:
+        leaders = materialize(leaders)
+        release(*merges)
+    return _follow(labelled, "component", leaders)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

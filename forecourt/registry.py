@@ -1,4 +1,4 @@
-"""Every ready-made query of the library by name, for the command line."""
+"""Every ready-made query on the station registry by name, for the command line."""
 
 import importlib
 import pkgutil
@@ -6,19 +6,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import forecourt
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "geo",
+    "history",
+    "layers",
+    "market",
+    "models",
+    "plans",
+    "quality",
+    "sketches",
+    "streaming",
+)
+
 
 def find_queries() -> dict[str, Query]:
     """The functions called `query_<name>`. Each takes a session and a folder of input tables."""
     found = {}
-    for module in pkgutil.walk_packages(forecourt.__path__, "forecourt."):
-        members = vars(importlib.import_module(module.name))
-        found |= {
-            name.removeprefix("query_"): members[name]
-            for name in members
-            if name.startswith("query_")
-        }
+    for area in PACKAGES:
+        package = importlib.import_module(f"forecourt.{area}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(module.name))
+            found |= {
+                name.removeprefix("query_"): members[name]
+                for name in members
+                if name.startswith("query_")
+            }
     return dict(sorted(found.items()))

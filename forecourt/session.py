@@ -1,9 +1,15 @@
 """The Spark session that the command line uses. Library functions accept any session."""
 
+import io
+import threading
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from forecourt.sources.storage import scratch_folder
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +20,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ARCHIVE = "forecourt-library.zip"
+_SHIPPING = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with `SETTINGS` and then `settings` applied.
@@ -23,3 +32,17 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return (
         SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
     )
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library even if the executors do not have it installed."""
+    with _SHIPPING:
+        if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = scratch_folder(spark, "library")
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.qualified()}/{_ARCHIVE}")

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +41,15 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._files.isFile(self._location)
 
-    def write_text(self, name: str, text: str) -> None:
-        """Store a small text file."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small file."""
         stream = self._files.create(self._new_path(self._location, name), True)
         with closing(stream):
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Store a small text file."""
+        self.write_bytes(name, text.encode())
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -75,22 +81,38 @@ class OwnFolder(Folder):
         self._files.deleteOnExit(self._location)
 
 
-def _shared_root(spark: SparkSession) -> str:
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share: `spark.checkpoint.dir`.
+
+    Only a local master, which has just one machine, may leave it unset.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = OwnFolder(spark, _shared_root(spark), f"forecourt-{label}")
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="forecourt-")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    folder = OwnFolder(spark, shared_root(spark), f"forecourt-{label}")
     folder.discard_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """The path of a new `scratch_folder`."""
+    return scratch_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -100,9 +122,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     the table's true size, so that it is broadcast only if it is really small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _TABLE_FOLDERS.pop(table).discard()
 
 
 @contextmanager

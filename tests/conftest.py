@@ -40,16 +40,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _data_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """Sample tables with about 800 stations."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> Path:
     """Sample tables with about 8,000 stations, enough to judge estimates and models."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

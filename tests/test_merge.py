@@ -1,11 +1,13 @@
 """Upserts touch only what they must, and can be stopped at any step."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.sources.merge import ChangeLog, replace_groups, upsert
 from forecourt.sources.parquet_table import ParquetTable, UnfinishedRewriteError
-from forecourt.sources.storage import Folder, materialize
+from forecourt.sources.storage import Folder, materialize, release, shared_root
 from tests.support import (
     APR,
     FEB,
@@ -127,6 +129,14 @@ def test_a_group_without_fresh_rows_disappears(spark, table):
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in name for name in stored.inputFiles())
+    assert all(shared_root(spark).removeprefix("file:") in name for name in stored.inputFiles())
     assert_rows(stored, [(0,), (1,), (2,)])
+
+
+def test_only_intermediate_tables_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    release(stored)
+    assert not folder.exists()
