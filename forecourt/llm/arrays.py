@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -47,10 +48,10 @@ class Ragged:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    @property
+    @cached_property
     def counts(self) -> np.ndarray:
         """The length of each row."""
-        return np.diff(self.offsets)
+        return self.offsets[1:] - self.offsets[:-1]
 
     def row(self, number: int) -> np.ndarray:
         """The values of one row."""
@@ -115,8 +116,7 @@ class Ragged:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
-    mixed = values.astype(np.uint64)
-    mixed += GOLDEN
+    mixed = values.astype(np.uint64, copy=False) + GOLDEN
     mixed ^= mixed >> 30
     mixed *= _MIX_1
     mixed ^= mixed >> 27

@@ -15,8 +15,13 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(text: Column | str = "text") -> Column:
-    """The text as the operators read it: empty for null, with invalid UTF-8 replaced."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+    """The text as the operators read it: empty for null."""
+    return F.coalesce(text, F.lit(""))
+
+
+def valid_text(text: Column | str = "text") -> Column:
+    """The `whole_text` with broken UTF-8 replaced, for the operators that rely on its encoding."""
+    return F.make_valid_utf8(whole_text(text)).alias("text")
 
 
 def digest(text: Column | str = "text") -> Column:

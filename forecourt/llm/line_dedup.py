@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import IDENTITY, digest, join_verdicts, store, whole_text, with_identity
+from forecourt.llm.corpus import IDENTITY, digest, join_verdicts, store, with_identity
 from forecourt.llm.linking import near_duplicate_groups, with_group
 from forecourt.llm.minhash import Resemblance, characters
 from forecourt.llm.texts import WHITE_SPACE
@@ -27,11 +27,10 @@ def dedup_lines(
     lines and stays null. Rows that repeat both `doc_id` and text are one document.
     """
     judged = _with_kept_lines(docs, resemblance, tile_seats)
-    n_lines = F.when(F.length("row.text") > 0, F.size("lines")).otherwise(0)
     return judged.select(
         F.col("row.doc_id").cast("bigint").alias("doc_id"),
-        n_lines.cast("bigint").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).cast("bigint").alias("n_removed"),
+        F.when(F.col("row.text") != "", F.col("n_lines")).otherwise(0).alias("n_lines"),
+        F.expr("n_lines - size(kept)").alias("n_removed"),
         _remaining_text().alias("text"),
     )
 
@@ -44,15 +43,15 @@ def drop_duplicate_lines(
     A document goes if it loses lines and only blank ones remain.
     """
     judged = _with_kept_lines(docs, resemblance, tile_seats)
-    staying = judged.where("has_content OR size(kept) = size(lines)")
+    staying = judged.where("has_content OR size(kept) = n_lines")
     edited = F.col("row").withField("text", _remaining_text())
     return staying.select(edited.alias("row")).select("row.*")
 
 
 def _with_kept_lines(docs: DataFrame, resemblance: Resemblance, tile_seats: int) -> DataFrame:
-    """Each document's `row`, its `lines`, the places of those `kept`, and `has_content`."""
+    """Each document's `row` and `n_lines`, the places of those `kept`, and `has_content`."""
     numbered = with_identity(docs).select(
-        *IDENTITY, F.posexplode(F.split("text", "\n")).alias("place", "line")
+        *IDENTITY, F.posexplode_outer(F.split("text", "\n")).alias("place", "line")
     )
     lines = numbered.select(*IDENTITY, "place", _trimmed(F.col("line")).alias("text"))
     places = store(lines.withColumn("digest", F.when(F.col("text") != "", digest())).drop("text"))
@@ -60,19 +59,22 @@ def _with_kept_lines(docs: DataFrame, resemblance: Resemblance, tile_seats: int)
 
     members = with_group(places.where("digest IS NOT NULL"), groups)
     firsts = first_per_key(members.drop("digest"), ["component"], *IDENTITY, "place")
-    blanks = places.where("digest IS NULL").withColumnRenamed("digest", "component")
+    blanks = places.where("digest IS NULL").drop("digest")
+    sizes = places.groupBy(*IDENTITY).agg((F.max("place").cast("bigint") + 1).alias("n_lines"))
+    facts = firsts.drop("component").withColumn("content", F.lit(True))
+    for more in (blanks, sizes):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    # A document's lines come from all over, so gathering them before the shuffle would be in vain.
+    by_document = facts.repartition(*IDENTITY).groupBy(*IDENTITY)
     verdicts = store(
-        firsts.unionByName(blanks)
-        .groupBy(*IDENTITY)
-        .agg(
+        by_document.agg(
+            F.max("n_lines").alias("n_lines"),
             F.sort_array(F.collect_set("place")).alias("kept"),
-            (F.count("component") > 0).alias("has_content"),
+            (F.count("content") > 0).alias("has_content"),
         )
     )
     release(places, groups)
-    return join_verdicts(docs, verdicts, "left").withColumns(
-        {"lines": F.split(whole_text("row.text"), "\n"), "kept": F.coalesce("kept", F.array())}
-    )
+    return join_verdicts(docs, verdicts, "inner")
 
 
 def _trimmed(line: Column) -> Column:
@@ -82,6 +84,13 @@ def _trimmed(line: Column) -> Column:
 
 
 def _remaining_text() -> Column:
-    kept = F.transform("kept", lambda place: F.get("lines", place))
-    unchanged = F.when(F.size("kept") == F.size("lines"), F.col("row.text"))
-    return unchanged.otherwise(F.array_join(kept, "\n"))
+    """Only texts that lose some of their lines, but not all, are split again."""
+
+    def join_kept(lines: Column) -> Column:
+        return F.array_join(F.transform("kept", lambda place: F.get(lines, place)), "\n")
+
+    return (
+        F.when(F.size("kept") == F.col("n_lines"), F.col("row.text"))
+        .when(F.size("kept") == 0, "")
+        .otherwise(F.transform(F.array(F.split("row.text", "\n")), join_kept)[0])
+    )

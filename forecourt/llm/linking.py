@@ -165,7 +165,7 @@ def _plausible(tiles: pa.Table, resemblance: Resemblance) -> np.ndarray:
 
 def _roots(linked: np.ndarray) -> np.ndarray:
     """Union-find on an adjacency matrix: the least row that each row is connected to."""
-    roots = np.arange(len(linked), dtype=np.int32)
+    roots = np.arange(len(linked), dtype=np.min_scalar_type(len(linked)))
     while True:
         offers = np.where(linked, roots, len(roots)).min(axis=1)
         if (offers >= roots).all():

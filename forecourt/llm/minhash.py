@@ -86,7 +86,10 @@ class Resemblance:
         overhang = np.minimum(units.counts, self.width - 1)
         inside = np.ones(len(hashes), bool)
         inside[ranges(units.offsets[1:] - overhang, overhang)] = False
-        return Ragged.from_counts(mix(hashes[inside]), units.counts - overhang)
+        hashes = hashes[inside]
+        hashes *= GOLDEN
+        hashes ^= hashes >> 32
+        return Ragged.from_counts(hashes, units.counts - overhang)
 
     def sets(self, texts: Ragged) -> Ragged:
         """Each text's distinct shingles."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Ragged, mix, opens_run, ranges, whole_groups
 from forecourt.llm.bwt import sorted_suffixes
-from forecourt.llm.corpus import IDENTITY, digest, join_verdicts, store, whole_text, with_identity
+from forecourt.llm.corpus import IDENTITY, digest, join_verdicts, store, valid_text, with_identity
 from forecourt.llm.shared_keys import shared_keys
 from forecourt.llm.texts import find_runs, text_blocks
 from forecourt.operators.keyed import first_per_key, spread
@@ -27,7 +27,7 @@ from forecourt.sources.storage import release, scratch_folder
 _PASSAGES = "key bigint, crowded boolean, id bigint, tag bigint, bytes binary, starts array<int>"
 _RUNS = "id bigint, tag bigint, starts array<int>, skip int, size int, undecided binary"
 _COLLECTION_PASSAGES = 1 << 14
-_BLOCK_BYTES = 1 << 17
+_BLOCK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ def remove_repeats(
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    anchors, texts = _Anchors(length), with_identity(docs)
+    anchors, texts = _Anchors(length), with_identity(docs).withColumn("text", valid_text())
     sized = texts.select(*IDENTITY, digest().alias("digest"), F.octet_length("text").alias("size"))
     originals = store(first_per_key(sized, ["digest"], "id").drop("digest"))
     total_bytes = originals.agg(F.sum("size")).first()[0] or 0
@@ -235,7 +235,7 @@ def _cut_out(judged: DataFrame, length: int) -> DataFrame:
     everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("stop")))
     marked = judged.select(
         F.col("row.doc_id").cast("bigint").alias("doc_id"),
-        whole_text("row.text").cast("binary").alias("bytes"),
+        valid_text("row.text").cast("binary").alias("bytes"),
         "spans",
     ).withColumn("spans", F.coalesce("spans", F.when(size >= length, everything), F.array()))
 

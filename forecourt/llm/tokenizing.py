@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from forecourt.llm.arrays import Ragged, portions, ranges
-from forecourt.llm.corpus import with_identity
+from forecourt.llm.corpus import valid_text, with_identity
 from forecourt.llm.texts import WHITE_SPACE, text_blocks
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -51,7 +51,7 @@ def cut_into_pieces(
                 }
             )
 
-    return with_identity(docs).select("doc_id", "text").mapInArrow(cut, _PIECES)
+    return with_identity(docs).select("doc_id", valid_text()).mapInArrow(cut, _PIECES)
 
 
 class _Encoder:
