@@ -41,11 +41,12 @@ def near_duplicate_groups(
     """
     tagged = texts.select(F.xxhash64("text").alias("tag"), "text")
     buckets = store(shared_keys(tagged, resemblance.band_keys, text_count * resemblance.bands))
-    pivots = buckets.groupBy("key").agg(F.min("tag").alias("pivot"))
+    # Spark can split a crowded bucket's join only if the aggregate is not part of the same step.
+    pivots = store(buckets.groupBy("key").agg(F.min("tag").alias("pivot")))
     stars = store(buckets.join(pivots, "key").select("pivot", "tag").distinct())
-    release(buckets)
+    release(buckets, pivots)
 
-    involved = tagged.join(stars.select("tag").distinct().hint("merge"), "tag", "left_semi")
+    involved = tagged.join(stars.select("tag").hint("merge"), "tag", "left_semi")
     candidates = store(_sketch(involved, resemblance))
     members = stars.join(candidates.drop("text").hint("merge"), "tag")
     blocks = F.ceil(F.sum("seats") / tile_seats).alias("blocks")
@@ -116,7 +117,7 @@ def _seat_strays(members: DataFrame, tile_seats: int) -> DataFrame:
     partners = _all_blocks(strays + F.when(is_stray, F.col("settled")).otherwise(0))
     tile = F.xxhash64("pivot", F.least("own", "partner"), F.greatest("own", "partner"))
     return (
-        spread(members.join(layouts.where("strays > 0"), "pivot"), "digest")
+        spread(members.join(store(layouts.where("strays > 0")), "pivot"), "digest")
         .withColumn("own", own)
         .withColumn("partner", F.explode(partners))
         .where("own <> partner")

@@ -10,6 +10,7 @@ from forecourt.llm.corpus import IDENTITY, digest, join_verdicts, store, with_id
 from forecourt.llm.linking import near_duplicate_groups, with_group
 from forecourt.llm.minhash import Resemblance
 from forecourt.llm.texts import text_blocks, word_hashes
+from forecourt.sources.storage import release
 
 
 def word_resemblance(words: int = 5, percent: int = 80) -> Resemblance:
@@ -56,7 +57,8 @@ def _grouped(docs: DataFrame, resemblance: Resemblance, tile_seats: int) -> Data
     groups = near_duplicate_groups(texts, sized.count(), resemblance, tile_seats)
 
     itself = F.struct(*IDENTITY, "doc_id")
-    members = with_group(sized.where("n_shingles > 0"), groups)
-    firsts = members.groupBy("component").agg(F.min(itself).alias("first"))
+    members = store(with_group(sized.where("n_shingles > 0"), groups))
+    firsts = store(members.groupBy("component").agg(F.min(itself).alias("first")))
+    release(groups)
     wordless = sized.where("n_shingles = 0").withColumn("first", itself)
     return members.join(firsts, "component").drop("component").unionByName(wordless)
