@@ -46,7 +46,9 @@ def near_duplicate_groups(
     stars = store(buckets.join(pivots, "key").select("pivot", "tag").distinct())
     release(buckets, pivots)
 
-    involved = tagged.join(stars.select("tag").hint("merge"), "tag", "left_semi")
+    # Two texts with one 64-bit tag would cost the second its links, but never make a false one.
+    distinct = first_per_key(tagged, ["tag"], "text")
+    involved = distinct.join(stars.select("tag").distinct().hint("merge"), "tag", "left_semi")
     candidates = store(_sketch(involved, resemblance))
     members = stars.join(candidates.drop("text").hint("merge"), "tag")
     blocks = F.ceil(F.sum("seats") / tile_seats).alias("blocks")
@@ -73,7 +75,7 @@ def with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Each distinct text once, with its odd `sketch` and the `seats` that it takes."""
+    """Each text that has shingles, with its odd `sketch` and the `seats` that it takes."""
 
     def add_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches, 1 << 18):
@@ -84,9 +86,8 @@ def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
             sketched = rows.filter(filled).append_column("sketch", packed.to_binary())
             yield sketched.append_column("seats", pa.array(seats))
 
-    distinct = first_per_key(texts.withColumn("digest", digest()), ["digest"])
     schema = "tag bigint, text string, digest binary, sketch binary, seats double"
-    return distinct.mapInArrow(add_sketches, schema)
+    return texts.withColumn("digest", digest()).mapInArrow(add_sketches, schema)
 
 
 def _block(count: Column | str) -> Column:

@@ -14,7 +14,6 @@ from forecourt.llm.texts import text_blocks
 
 _ENTRY = np.dtype([("key", "<u8"), ("tag", "<u8")])
 _ENTRIES_PER_BUCKET = 1 << 20
-_BUCKETS_PER_PARTITION = 8
 _BLOCK_BYTES = 1 << 17
 _BLOCKS_AT_ONCE = 64
 
@@ -28,10 +27,8 @@ def shared_keys(
     `expected_keys` sets the number of buckets so that one holds about a million. A key that is
     frequent sends only one entry per 8 MB of text to its own bucket.
     """
-    buckets = max(
-        _BUCKETS_PER_PARTITION * shuffle_width(texts),
-        math.ceil(expected_keys / _ENTRIES_PER_BUCKET),
-    )
+    tasks = shuffle_width(texts)
+    buckets = tasks * max(1, math.ceil(expected_keys / _ENTRIES_PER_BUCKET / tasks))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = text_blocks(batches, _BLOCK_BYTES)
@@ -43,8 +40,9 @@ def shared_keys(
         _, shared = _sift(Ragged.from_binary(cells["entries"]).values.view(_ENTRY))
         return pa.table({name: shared[name].astype(np.int64) for name in _ENTRY.names})
 
-    cells = texts.select("tag", "text").mapInArrow(emit, "bucket bigint, entries binary")
-    return cells.groupBy("bucket").applyInArrow(match, "key bigint, tag bigint")
+    cells = texts.select("tag", "text").mapInArrow(emit, "bucket int, entries binary")
+    dealt = cells.repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(match, "key bigint, tag bigint")
 
 
 def _entries(keys: Ragged, tags: np.ndarray) -> np.ndarray:
@@ -78,5 +76,5 @@ def _deal(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
     starts = np.flatnonzero(opens_run(routes[order]))
     cells = Ragged(np.concatenate((witnesses, shared)).take(order), np.append(starts, len(order)))
     return pa.record_batch(
-        {"bucket": routes[order[starts]].astype(np.int64), "entries": cells.to_binary()}
+        {"bucket": routes[order[starts]].astype(np.int32), "entries": cells.to_binary()}
     )
