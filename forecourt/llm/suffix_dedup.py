@@ -26,7 +26,7 @@ from forecourt.sources.storage import release, scratch_folder
 
 _PASSAGES = "key bigint, crowded boolean, id bigint, tag bigint, bytes binary, starts array<int>"
 _RUNS = "id bigint, tag bigint, starts array<int>, skip int, size int, undecided binary"
-_COLLECTION_PASSAGES = 1 << 14
+_COLLECTION_PASSAGES = 1 << 15
 _BLOCK_BYTES = 1 << 18
 
 
@@ -133,13 +133,15 @@ def remove_repeats(
 
     splits = F.ceil(F.count("*") / documents_per_anchor).alias("splits")
     crowded = store(shared.groupBy("key").agg(splits).where("splits > 1"))
-    wanted = (
+    wanted = store(
         shared.join(crowded, "key", "left")
         .fillna({"splits": 1})
+        .repartition("tag")
         .groupBy("tag")
         .agg(F.collect_set(F.struct("key", "splits")).alias("anchors"))
         .join(originals.select(*IDENTITY), "tag")
     )
+    release(shared)
     holders = first_per_key(texts.select(*IDENTITY, "text"), IDENTITY)
     passages = holders.join(wanted.hint("merge"), IDENTITY).mapInArrow(anchors.passages, _PASSAGES)
 
@@ -151,7 +153,7 @@ def remove_repeats(
         repeats = repeats.unionByName(_find_repeats(windows, length, folder.qualified()))
     spans = originals.join(_merge_spans(repeats), IDENTITY, "left")
     verdicts = store(spans.select(*IDENTITY, F.coalesce("spans", F.array()).alias("spans")))
-    release(originals, shared, crowded, runs)
+    release(originals, wanted, crowded, runs)
     folder.discard()
     return _cut_out(join_verdicts(docs, verdicts, "left"), length)
 
@@ -162,8 +164,7 @@ def _find_repeats(passages: DataFrame, length: int, folder_uri: str) -> DataFram
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "key", _COLLECTION_PASSAGES):
             strings = Ragged.from_binary(collection["bytes"])
-            ids = collection["id"].to_numpy()
-            windows, repeated = _judge_windows(strings, ids, length, folder_uri)
+            windows, repeated = _judge_windows(collection, length, folder_uri)
             crowded = np.repeat(collection["crowded"].to_numpy(), strings.counts)
             for flags, is_open in ((repeated, False), (windows & ~repeated & crowded, True)):
                 firsts, counts = find_runs(strings, flags)
@@ -180,23 +181,33 @@ def _find_repeats(passages: DataFrame, length: int, folder_uri: str) -> DataFram
     return spread(passages, "key").sortWithinPartitions("key").mapInArrow(sort_collections, _RUNS)
 
 
-def _judge_windows(
-    strings: Ragged, ids: np.ndarray, length: int, folder_uri: str
-) -> tuple[np.ndarray, np.ndarray]:
+def _judge_windows(passages: pa.Table, length: int, folder_uri: str) -> np.ndarray:
     """Flag the bytes at which a window starts, and those whose window has a smaller id as well.
 
-    Equal windows are neighbours among the sorted suffixes, joined by common prefixes of `length`.
+    Equal passages are one string of the collection, which goes by their least id. Equal windows are
+    neighbours among its sorted suffixes, joined by common prefixes of at least `length`.
     """
+    coded, ids = passages["bytes"].combine_chunks().dictionary_encode(), passages["id"].to_numpy()
+    strings, string_of = Ragged.from_binary(coded.dictionary), coded.indices.to_numpy()
+    least_ids = np.full(len(strings), ids.max())
+    np.minimum.at(least_ids, string_of, ids)
+
     parts = []
     for page in sorted_suffixes(strings, length, folder_uri):
         long_enough = np.flatnonzero(page["origin"] >= 0)
         parts.append((page["origin"][long_enough], page["lcp"][long_enough] < length))
     origins, opens = map(np.concatenate, zip(*parts))
-    holders = np.repeat(ids, strings.counts).take(origins)
-    earliest = np.minimum.reduceat(holders, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-    windows, repeated = np.zeros((2, len(strings.values)), bool)
-    windows[origins], repeated[origins] = True, holders > earliest
-    return windows, repeated
+    holders = np.repeat(least_ids, strings.counts).take(origins)
+    earliest = np.empty(len(strings.values), np.int64)
+    earliest[origins] = np.minimum.reduceat(holders, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+
+    sizes = strings.counts[string_of]
+    windows = sizes - length + 1
+    places = ranges(np.cumsum(sizes) - sizes, windows)
+    flags = np.zeros((2, sizes.sum()), bool)
+    flags[0, places] = True
+    flags[1, places] = ids.repeat(windows) > earliest[ranges(strings.offsets[string_of], windows)]
+    return flags
 
 
 def _single_windows(runs: DataFrame, length: int) -> DataFrame:
