@@ -19,7 +19,6 @@ from forecourt.sources.tables import read_table
 _NETWORK = ("uf", "distribuidora")
 _CELLS_PER_OCTAVE = 256
 _INNER_RING_KM = 0.25
-_MAX_STEPS = 20_000
 
 
 def nearest_supply(silver: DataFrame, fuel: str = "GNV") -> DataFrame:
@@ -40,16 +39,17 @@ def nearest_supply(silver: DataFrame, fuel: str = "GNV") -> DataFrame:
     )
 
 
-def depot_locations(silver: DataFrame, states: DataFrame) -> DataFrame:
+def depot_locations(silver: DataFrame, states: DataFrame, max_steps: int = 20_000) -> DataFrame:
     """Per state and brand, the point with the least mean distance to the brand's stations there.
 
     The mean is within 1 percent or 10 metres of the least possible. The stations are passed over
     three times, however slowly the search converges, since it runs on a summary of bounded size.
+    If `max_steps` do not prove that bound for some network, the job fails and names it.
     """
     placed = with_position(stations(silver, *_NETWORK, *POSITION_TEXTS)).join(states, "uf")
     served = placed.where(brand().isNotNull() & in_state_box(*map(F.col, POSITION)))
     served = materialize(served.select(*_NETWORK, *POSITION))
-    depots = materialize(_geometric_medians(_condense(with_unit_vector(served))))
+    depots = materialize(_geometric_medians(_condense(with_unit_vector(served)), max_steps))
     distance = sphere.distance_km("station_lat", "station_lon", *POSITION)
     return (
         join_on(served.toDF(*_NETWORK, "station_lat", "station_lon"), depots, _NETWORK)
@@ -81,7 +81,7 @@ def _condense(points: DataFrame) -> DataFrame:
     )
 
 
-def _geometric_medians(cells: DataFrame) -> DataFrame:
+def _geometric_medians(cells: DataFrame, max_steps: int) -> DataFrame:
     """Run Weiszfeld's iteration on the sphere for each network's weighted cells."""
 
     def solve(network: pd.DataFrame) -> pd.DataFrame:
@@ -90,7 +90,7 @@ def _geometric_medians(cells: DataFrame) -> DataFrame:
         points = points / np.linalg.norm(points, axis=1, keepdims=True)
         weights = network["weight"].to_numpy() / network["weight"].sum()
         depot = weights @ points
-        for _ in range(_MAX_STEPS):
+        for _ in range(max_steps):
             depot /= np.linalg.norm(depot)
             sideways = points - np.outer(points @ depot, depot)
             # About 60 cm of slack keeps the pull finite when the depot sits on a station.
@@ -100,6 +100,9 @@ def _geometric_medians(cells: DataFrame) -> DataFrame:
             if np.linalg.norm(slope) < 5e-4:
                 break
             depot = depot + slope / pulls.sum()
+        else:
+            name = " in ".join(network.iloc[0, 1::-1])
+            raise ArithmeticError(f"The depot of {name} did not converge in {max_steps} steps.")
         x, y, z = depot
         position = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
         return pd.DataFrame([(*network.iloc[0, :2], *position)])

@@ -15,7 +15,8 @@ from forecourt.sources.storage import cached, materialize
 from forecourt.sources.tables import read_table
 
 _FEATURES = ("products", "nozzles", "diesel_share")
-_PROFILES_PER_TASK = 100_000
+# Distinct feature values are far fewer than stations, and hardly grow with them.
+_FIT_PARTITIONS = 8
 
 
 def station_segments(silver: DataFrame, segments: int = 6, starts: int = 6) -> DataFrame:
@@ -32,13 +33,11 @@ def station_segments(silver: DataFrame, segments: int = 6, starts: int = 6) -> D
     )
     described = materialize(described.select("cnpj", *_FEATURES))
     profiles = described.groupBy(*_FEATURES).count()
-    profile_count = profiles.count()
-    if profile_count < 2:
+    if profiles.count() < 2:
         return described.withColumn("segment", F.lit(0))
 
     # A fixed layout and order make the seeded starts repeatable.
-    tasks = 1 + profile_count // _PROFILES_PER_TASK
-    ordered = profiles.repartition(tasks, *_FEATURES).sortWithinPartitions(*_FEATURES)
+    ordered = profiles.repartition(_FIT_PARTITIONS, *_FEATURES).sortWithinPartitions(*_FEATURES)
     scaled = _standardised(described)
     points = ordered.select(array_to_vector(F.array(*scaled)).alias("features"), "count")
     centres = _best_fit(points, segments, starts).clusterCenters()

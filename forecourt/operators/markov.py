@@ -2,53 +2,26 @@
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import materialize, release
 
 _STEPS_PER_TABLE = 6
 
 
-def project_shares(
-    start: DataFrame, rates: DataFrame, steps: int, max_rates_in_one_task: int = 100_000
-) -> DataFrame:
+def project_shares(start: DataFrame, rates: DataFrame, steps: int) -> DataFrame:
     """(step, state, share) for step 0, which is `start` (state, share), and `steps` more.
 
     `rates` (state, successor, rate) must have a row for staying in each state, if only of rate 0.
-    Each step is a join, unless the rates are so few that one task can do all steps at once.
+    Each step is a join, and the lineage is cut every few steps.
     """
-    chain = materialize(rates.join(start, "state"))
-    if chain.count() <= max_rates_in_one_task:
-        return _in_one_task(chain, steps)
-    return _by_joins(chain, steps)
-
-
-def _in_one_task(chain: DataFrame, steps: int) -> DataFrame:
-    def project(rates: pd.DataFrame) -> pd.DataFrame:
-        start = rates[rates["state"] == rates["successor"]]
-        states, shares = pd.Index(start["state"]), start["share"].to_numpy()
-        sources, targets = (
-            states.get_indexer(rates["state"]),
-            states.get_indexer(rates["successor"]),
-        )
-        tables = []
-        for step in range(steps + 1):
-            tables.append(pd.DataFrame({"step": step, "state": states, "share": shares}))
-            shares = np.bincount(targets, weights=shares[sources] * rates["rate"])
-        return pd.concat(tables)
-
-    schema = f"step int, state {dict(chain.dtypes)['state']}, share double"
-    return chain.groupBy().applyInPandas(project, schema)
-
-
-def _by_joins(chain: DataFrame, steps: int) -> DataFrame:
-    paths = chain.where("state = successor").select("state", F.array("share").alias("shares"))
+    rates, paths = materialize(rates), materialize(start.selectExpr("state", "array(share) shares"))
     for done in range(0, steps, _STEPS_PER_TABLE):
-        rates = [chain.drop("share")] * min(_STEPS_PER_TABLE, steps - done)
-        paths = materialize(reduce(_one_step_on, rates, paths))
+        earlier, repeats = paths, min(_STEPS_PER_TABLE, steps - done)
+        paths = materialize(reduce(_one_step_on, [rates] * repeats, earlier))
+        release(earlier)
+    release(rates)
     unnested = paths.select("state", F.posexplode("shares").alias("step", "share"))
     return unnested.select("step", "state", "share")
 

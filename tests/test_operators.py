@@ -174,8 +174,7 @@ def test_close_pairs_in_large_and_small_blocks(spark, max_edits):
     assert_rows(close_pairs(table, ["block"], "address", max_edits), expected)
 
 
-@pytest.mark.parametrize("max_rates_in_one_task", [0, 100])
-def test_markov_projection_equals_matrix_powers(spark, max_rates_in_one_task):
+def test_markov_projection_equals_matrix_powers(spark):
     matrix = np.array([[0.0, 0.25, 0.75, 0], [0.1, 0.9, 0, 0], [0, 0, 1, 0], [0.5, 0, 0, 0.5]])
     shares = np.array([70.0, 30.0, 0.0, 0.0])
     cells = [(a, b, rate) for (a, b), rate in np.ndenumerate(matrix) if rate or a == b]
@@ -186,4 +185,4 @@ def test_markov_projection_equals_matrix_powers(spark, max_rates_in_one_task):
         for step in range(9)
         for state, share in enumerate(shares @ np.linalg.matrix_power(matrix, step))
     ]
-    assert_rows(project_shares(start, rates, 8, max_rates_in_one_task), expected)
+    assert_rows(project_shares(start, rates, 8), expected)

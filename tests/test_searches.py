@@ -6,11 +6,13 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from forecourt import schemas
 from forecourt.geo import local_markets, supply
 from forecourt.market.owners import query_operator_groups
 from forecourt.quality.identity_checks import query_duplicate_station_candidates
+from forecourt.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import distances_km, grouped, position
 from tests.support import assert_rows, dicts, frame, run_sql, silver_frame, stated
@@ -129,6 +131,12 @@ def test_depot_locations(spark, tables, stations):
         assert_good_depot(depot, list(map(position, networks[network])))
 
 
+def test_a_depot_search_that_does_not_converge_fails(spark, odd):
+    silver, states = (read_table(spark, str(odd), n) for n in ("station_products", "state_bounds"))
+    with pytest.raises(PythonException, match="did not converge in 1 steps"):
+        supply.depot_locations(silver, states, max_steps=1)
+
+
 def test_depots_of_awkward_networks(spark):
     networks = {
         "single": [(-9, -35)],
