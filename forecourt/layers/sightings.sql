@@ -15,4 +15,4 @@ SELECT * RENAME (latitude_mapa AS latitude, longitude_mapa AS longitude),
 FROM geo_enrich
 WHERE cnpj IS NOT NULL AND data_obtencao_anp IS NOT NULL
 WINDOW sighting AS (PARTITION BY cnpj, data_obtencao_anp)
-QUALIFY row_number() OVER (sighting ORDER BY produto_nome NULLS LAST) = 1
+QUALIFY row_number() OVER (sighting ORDER BY produto_nome IS NULL, coalesce(produto_nome, '')) = 1
