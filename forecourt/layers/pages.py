@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import json_text
 from forecourt.functions.dates import utc_date, utc_iso_text
-from forecourt.operators.keyed import evaluate_once
+from forecourt.operators.keyed import evaluate_once, spread
 from forecourt.sources.tables import read_table
 
 PAGE_KEY = ("run_id", "page_no")
@@ -77,11 +77,8 @@ def plan_pages(runs: DataFrame) -> DataFrame:
     Pages are dealt out in blocks, so one very long run does not stay in one task.
     """
     first, last = F.col("first_page"), F.least("pages", F.lit(_MAX_PAGE_NO))
-    blocks = (
-        runs.where("pages >= 1")
-        .withColumn("first_page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGES_PER_BLOCK))))
-        .repartition("run_id", "first_page")
-    )
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(_PAGES_PER_BLOCK)))
+    blocks = spread(runs.where("pages >= 1").withColumn("first_page", starts), "run_id", first)
     numbers = F.sequence(first, F.least(first + _PAGES_PER_BLOCK - 1, last)).cast("array<int>")
     return blocks.select(
         "run_id", F.explode(numbers).alias("page_no"), "uf", "ingestion_date", "basis"

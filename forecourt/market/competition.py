@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.aggregates import total_capacity
 from forecourt.functions.brands import brand
 from forecourt.layers.sightings import latest_rows, stations
-from forecourt.operators.keyed import join_on
+from forecourt.operators.keyed import join_in_blocks
 from forecourt.schemas import CITY
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import read_table
 
-_BRANDS_PER_SALT = 64
-
 
 def market_concentration(silver: DataFrame) -> DataFrame:
     """Each city's largest share and Herfindahl-Hirschman index.
@@ -55,12 +53,9 @@ def distributor_overlap(silver: DataFrame) -> DataFrame:
     presence = materialize(
         placed.where("uf <> '' AND municipio <> '' AND brand IS NOT NULL").distinct()
     )
-    salts = presence.groupBy(*CITY).agg(F.ceil(F.count("*") / _BRANDS_PER_SALT).alias("salts"))
-    salted = join_on(presence, salts, CITY)
-    first = salted.selectExpr(*CITY, "brand AS brand_a", "pmod(xxhash64(brand), salts) AS salt")
-    second = salted.selectExpr(*CITY, "brand AS brand_b", "explode(sequence(0, salts - 1)) AS salt")
+    first, second = (presence.withColumnRenamed("brand", f"brand_{side}") for side in "ab")
     pairs = (
-        join_on(first, second.hint("merge"), [*CITY, "salt"])
+        join_in_blocks(first, second, CITY)
         .where("brand_a < brand_b")
         .groupBy("brand_a", "brand_b")
         .agg(F.count("*").alias("shared_cities"))

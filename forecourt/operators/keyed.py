@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.sources.storage import materialize
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -38,6 +40,24 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def join_in_blocks(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], block_rows: int = 32
+) -> DataFrame:
+    """An inner join on non-null `keys` for which one key may give far more rows than it has.
+
+    Adaptive execution sees no skew in the small input of such a join. So each key's `rows` are cut
+    into blocks by their count, `other` is copied to each block, and both are dealt out by block.
+    """
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    counts, on = materialize(counts), [*keys, "_block"]
+    own_block = F.pmod(F.xxhash64(*rows.columns), "_blocks").alias("_block")
+    cut = rows.join(counts, list(keys)).select(*rows.columns, own_block)
+    copied = spread(other.join(counts, list(keys)), *other.columns).select(
+        *other.columns, F.expr("explode(sequence(0, _blocks - 1)) AS _block")
+    )
+    return spread(cut, *on).join(spread(copied, *on).hint("merge"), on).drop("_block")
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values instead of computing them again.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.aggregates import station_count
 from forecourt.functions.folding import fold
 from forecourt.layers.sightings import stations
-from forecourt.operators.keyed import join_on, spread
+from forecourt.operators.keyed import join_in_blocks, join_on
 from forecourt.operators.similar_texts import close_pairs
 from forecourt.schemas import CITY
 from forecourt.sources.storage import materialize
@@ -37,9 +37,13 @@ def state_suggestions(silver: DataFrame, states: DataFrame, min_agreeing: int =
     sector, the first five digits of a postcode, speaks for the known state that over half of its
     stations with a known state name, if those are at least `min_agreeing`.
     """
+    return suggest_states(materialize(stations(silver, "uf", "cep")), states, min_agreeing)
+
+
+def suggest_states(latest: DataFrame, states: DataFrame, min_agreeing: int = 3) -> DataFrame:
+    """`state_suggestions` for a table that already has one row per station."""
     sector = F.regexp_extract("cep", r"^(\d{5})-?\d{3}\z", 1)
-    placed = stations(silver, "uf", "cep").withColumn("sector", sector).where("sector <> ''")
-    placed = materialize(placed)
+    placed = latest.withColumn("sector", sector).where("sector <> ''")
     votes = placed.groupBy("sector", "uf").count().join(states, "uf", "semi")
     winners = votes.groupBy("sector").agg(
         F.max_by("uf", "count").alias("suggested_uf"),
@@ -69,10 +73,9 @@ def duplicate_station_candidates(silver: DataFrame, max_edits: int = 2) -> DataF
             *block, f"endereco AS {side}", f"cnpj AS id_{side}", f"codigo_simp AS site_{side}"
         )
 
-    # Spreading by the first station shares out the pairs of an address that very many stations use.
-    halves = spread(join_on(tenants("a"), pairs, [*block, "a"]), "id_a")
+    halves = materialize(tenants("a").join(pairs, [*block, "a"]))
     return (
-        join_on(halves, tenants("b"), [*block, "b"])
+        join_in_blocks(halves, tenants("b"), [*block, "b"])
         .where("edits > 0 OR id_a < id_b")
         .selectExpr(
             "least(id_a, id_b) AS cnpj_a",

@@ -1,13 +1,17 @@
 """The plans have the properties on which large inputs depend."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators.keyed import first_per_key, join_on
+from forecourt.layers.pages import plan_pages
+from forecourt.market import competition
+from forecourt.operators.keyed import first_per_key, join_in_blocks, join_on
+from forecourt.quality.identity_checks import duplicate_station_candidates
 from forecourt.registry import find_queries
-from tests.support import plan_of, settings
+from tests.support import JAN, frame, plan_of, settings, silver_frame
 
 QUERIES = find_queries()
 SHUFFLES = {
@@ -62,3 +66,39 @@ def test_a_hot_key_is_split_when_rows_join_their_own_totals(spark, how):
         joined = join_on(rows, rows.groupBy("key").count(), ["key"], how)
         assert len(joined.collect()) == 90_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def assert_evenly_made(rows, total: int) -> None:
+    """No task makes more than twice its share of the rows."""
+    made = Counter(dict(rows.groupBy(F.spark_partition_id()).count().collect()))
+    assert made.total() == total
+    assert max(made.values()) <= 2 * total / 8
+
+
+def test_the_pairs_of_one_address_come_from_all_tasks(spark, no_broadcast):
+    address = {"uf": "AL", "municipio": "MACEIÓ", "cep": "57000000", "endereco": "RUA DO SOL, 1"}
+    silver = silver_frame(spark, (address | {"cnpj": str(n)} for n in range(3000)))
+    assert_evenly_made(duplicate_station_candidates(silver), 3000 * 2999 // 2)
+
+
+def test_the_brand_pairs_of_one_city_come_from_all_tasks(spark, no_broadcast, monkeypatch):
+    joins = []
+    monkeypatch.setattr(
+        competition, "join_in_blocks", lambda *sides: joins.append(join_in_blocks(*sides)) or joins[0]
+    )
+    city = {"uf": "AL", "municipio": "MACEIÓ"}
+    rows = (city | {"cnpj": str(n), "distribuidora": str(n)} for n in range(2000))
+    competition.distributor_overlap(silver_frame(spark, rows))
+    assert_evenly_made(joins[0], 2000 * 2000)
+
+
+def test_the_pages_of_one_long_run_come_from_all_tasks(spark):
+    columns = {"run_id": "bigint", "uf": "string", "ingestion_date": "date", "basis": "string"}
+    run = frame(spark, columns | {"pages": "bigint"}, [(1, "AL", JAN, "pages", 5_000_000)])
+    assert_evenly_made(plan_pages(run), 5_000_000)
