@@ -74,14 +74,19 @@ def copy_rank() -> Column:
     return F.struct(*_copy_order())
 
 
+def with_copy_details(rows: DataFrame) -> DataFrame:
+    """Add the `COPY_DETAILS`. A row that no longer knows its position counts as a record's first."""
+    position = F.col("position") if "position" in rows.columns else F.lit(0)
+    return rows.withColumns({"position": position, "uf_is_empty": F.expr("uf <=> ''")})
+
+
 def best_copies(rows: DataFrame) -> DataFrame:
     """Keep one flattened row per silver key, with the `COPY_DETAILS` that justify the choice.
 
     The newest download wins, then the earliest entry of a record, then the least row. As that is
     a total order, the result does not depend on how the rows arrive.
     """
-    marked = rows.withColumn("uf_is_empty", F.expr("uf <=> ''"))
-    return first_per_key(marked, SILVER_KEY, *_copy_order())
+    return first_per_key(with_copy_details(rows), SILVER_KEY, *_copy_order())
 
 
 def to_silver(records: DataFrame, processed_at: datetime | None = None) -> DataFrame:

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import station_count, total_capacity
 from forecourt.layers.bronze import parse_lines
-from forecourt.layers.silver import COPY_DETAILS, copy_rank, staleness, to_silver, with_degrees
+from forecourt.layers.silver import (
+    COPY_DETAILS,
+    copy_rank,
+    staleness,
+    to_silver,
+    with_copy_details,
+    with_degrees,
+)
 from forecourt.operators.keyed import join_on
 from forecourt.schemas import CITY, SILVER, SILVER_KEY, SILVER_PARTITIONS, SNAPSHOT_DATE
 from forecourt.sources import bronze_files
 from forecourt.sources.lake import Lake
 from forecourt.sources.merge import ChangeLog, upsert
 from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_partitions
-from forecourt.sources.storage import Folder, cached, scratch_path
+from forecourt.sources.storage import cached, scratch_path
 from forecourt.sources.tables import read_table
 
 SUMMARY_COLUMNS = (
@@ -34,8 +41,12 @@ def silver_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def silver_changes(spark: SparkSession, path: str) -> ChangeLog:
-    """What each call of `merge_into_silver` inserted and updated."""
-    return ChangeLog(silver_table(spark, path), (*SILVER_KEY, *CITY))
+    """What each call of `merge_into_silver` inserted and updated.
+
+    Its `table` is silver as every load stores it: with the `COPY_DETAILS` that break later ties.
+    """
+    with_details = replace(silver_table(spark, path), columns=SILVER | COPY_DETAILS)
+    return ChangeLog(with_details, (*SILVER_KEY, *CITY))
 
 
 def read_records(
@@ -48,7 +59,7 @@ def read_records(
 def import_silver(rows: DataFrame, silver_path: str) -> None:
     """Lay flat silver rows out as a partitioned table, working out their decimal degrees."""
     changes = silver_changes(rows.sparkSession, silver_path)
-    changes.table.overwrite(rows, derive=with_degrees)
+    changes.table.overwrite(with_copy_details(rows), derive=with_degrees)
     changes.start_epoch()
 
 
@@ -72,8 +83,7 @@ def keep_best_copies(
 ) -> None:
     """Add records so that silver ends up the same in whatever portions and order they come."""
     changes = silver_changes(records.sparkSession, silver_path)
-    with_details = replace(changes.table, columns=SILVER | COPY_DETAILS)
-    upsert(with_details, to_silver(records, processed_at), SILVER_KEY, copy_rank())
+    upsert(changes.table, to_silver(records, processed_at), SILVER_KEY, copy_rank())
     changes.start_epoch()
 
 
@@ -122,7 +132,7 @@ def _load_missing_days(
     records_of: Callable[[list[date]], DataFrame],
     days_per_step: int,
 ) -> list[date]:
-    progress = Folder(table.spark, f"{table.path}/_loaded_days")
+    progress = table.notes("loaded_days")
     waiting = sorted(set(wanted) - {date.fromisoformat(name) for name in progress.names()})
     started = datetime.now(timezone.utc)
     for offset in range(0, len(waiting), days_per_step):

@@ -40,7 +40,7 @@ def register_table(table: ParquetTable, name: str) -> None:
     else:
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         spark.sql(
-            f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet {layout} "
+            f"CREATE TABLE {name} ({ddl(table.stored_columns())}) USING parquet {layout} "
             f"LOCATION {_literal(location)}"
         )
     if table.partition_by:

@@ -1,23 +1,32 @@
 """A Parquet table in key=value folders, with partition rewrites that survive a stop."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.schemas import Columns, ddl
-from forecourt.sources.storage import Folder, OwnFolder
+from forecourt.sources.storage import Folder, OwnFolder, materialize, release
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # What Spark writes into a folder name in place of null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_STAGING = "_staging"
+# A text that no folder name can hold is filed under this prefix and its hash.
+_OVERFLOW_PREFIX = "__OVERFLOW__"
+# File systems allow names of 255 bytes, and escaping can triple a text.
+_MAX_KEY_BYTES = 64
+_STAGING, _GENERATION, _ROW_LIMIT = "_staging", "_generation", "rows_per_file"
 _READY, _APPLIED = "ready", "applied"
 
+# Numbers a partition's files in the rows that `rewrite_partitions` gets with a row limit.
+FILE_NUMBER = "_file_number"
+
 
 class UnfinishedRewriteError(RuntimeError):
     """Some of the table's partitions are being rewritten, or a job stopped while doing so."""
@@ -32,7 +41,18 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 
 def partition_label(columns: Sequence[str]) -> Column:
     """One text per combination of partition values. As in folder names, empty text is null."""
-    return F.to_json(F.array(*(F.nullif(F.col(c).cast("string"), F.lit("")) for c in columns)))
+    return F.to_json(F.array(*(_folder_key(F.col(name).cast("string")) for name in columns)))
+
+
+def _overflows(text: Column) -> Column:
+    """Whether a folder of this name could not be made, or would not be read back as this text."""
+    is_reserved = (text == _NULL_FOLDER) | text.endswith("._COPYING_") | text.contains("\0")
+    return (F.octet_length(text) > _MAX_KEY_BYTES) | is_reserved
+
+
+def _folder_key(text: Column) -> Column:
+    hashed = F.concat(F.lit(_OVERFLOW_PREFIX), F.md5(text))
+    return F.when(_overflows(text), hashed).when(text != "", text)
 
 
 def list_partitions(rows: DataFrame, columns: Sequence[str]) -> set[str]:
@@ -50,7 +70,8 @@ def in_partitions(columns: Sequence[str], labels: Collection[str]) -> Column:
 class ParquetTable:
     """A table with declared columns and one writer at a time.
 
-    Within a file, rows are ordered by `sort_by`.
+    Within a file, rows are ordered by `sort_by`. A partition value that cannot be a folder name,
+    such as a very long one, is stored in the data column `<name>_overflow` and read back unchanged.
     """
 
     spark: SparkSession
@@ -70,33 +91,64 @@ class ParquetTable:
         A table that is half rewritten is refused, since rows would silently be missing or doubled.
         """
         self._require_whole()
-        return self._scan(self.path).select(*self.columns) if self.exists() else self._no_rows()
+        return self._restored(self._scan(self.path)) if self.exists() else self._no_rows()
+
+    def read_with_origin(self) -> DataFrame:
+        """`read`, and add each row's `file` and its `row_index` there."""
+        self._require_whole()
+        if not self.exists():
+            return no_rows(self.spark, {**self.columns, "file": "string", "row_index": "bigint"})
+        origin = F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index")
+        return self._restored(self._scan(self.path), *origin)
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """`read` only the partitions that `wanted`, a table of some of the folder keys, names.
 
-        The files of other dates are not even listed, so the cost does not grow with the history.
+        The files of other partitions are not even listed, so the cost does not grow with history.
         """
         self._require_whole()
         labels = list_partitions(wanted, wanted.columns)
         pattern = self._folder_pattern(wanted.columns, labels)
         if not labels or not Folder(self.spark, self.path).has_match(pattern):
             return self._no_rows()
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        rows = reader.parquet(f"{self.path}/{pattern}").select(*self.columns)
-        return rows.where(in_partitions(wanted.columns, labels))
+        rows = self._scan(f"{self.path}/{pattern}")
+        return self._restored(rows.where(in_partitions(wanted.columns, labels)))
 
-    def as_stored(self, rows: DataFrame) -> DataFrame:
+    def as_stored(self, rows: DataFrame, *carried: str) -> DataFrame:
         """The table's columns of `rows` as they would come back: an empty folder key is null."""
-        return self._with_folder_keys(rows).select(*self.columns)
+        keys = {name: F.nullif(name, F.lit("")) for name in self._text_keys()}
+        return rows.withColumns(keys).select(*self.columns, *carried)
+
+    def stored_columns(self) -> Columns:
+        """The columns as files and folder names hold them."""
+        return {**self.columns, **{f"{name}_overflow": "string" for name in self._text_keys()}}
+
+    def notes(self, name: str) -> Folder:
+        """A folder for facts about the table's content. Each `overwrite` starts an empty one."""
+        root = Folder(self.spark, self.path)
+        generation = root.read_text(_GENERATION) if _GENERATION in root.names() else ""
+        return Folder(self.spark, f"{self.path}/_{name}{generation}")
 
     def overwrite(self, rows: DataFrame, derive: Transform | None = None) -> None:
-        """Replace the whole table.
+        """Replace the whole table. The old rows stay until all new ones have been written.
 
         `derive` adds columns that follow from the others. It is applied after the rows have been
         dealt out to their folders, so those columns are not shuffled.
         """
-        self._write(rows, "static", derive)
+        if not self.exists():
+            self._write(rows, "static", derive)
+        elif not self.partition_by:
+            written = materialize(derive(rows) if derive else rows)
+            self._write(written, "static")
+            release(written)
+        else:
+            self.recover()
+            old_files = set(self._scan(self.path).inputFiles())
+            self._write(rows, "dynamic", derive)
+            Folder(self.spark, self.path).write_text(_GENERATION, f"-{uuid.uuid4().hex}")
+            if left_over := old_files.intersection(self._scan(self.path).inputFiles()):
+                stale = self._scan(*map(unquote, left_over))
+                self.rewrite_partitions(self._no_rows(), list_partitions(stale, self.partition_by))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and touch no others.
@@ -106,15 +158,28 @@ class ParquetTable:
         self.recover()
         self._write(rows, "dynamic")
 
-    def rewrite_partitions(self, rows: DataFrame, labels: Collection[str]) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` without a shuffle: each task writes a file to each partition that it meets."""
+        self.recover()
+        self._writer(self._with_folder_keys(rows)).mode("append").parquet(self.path)
+
+    def rewrite_partitions(
+        self, rows: DataFrame, labels: Collection[str], rows_per_file: int | None = None
+    ) -> None:
         """Make `rows` the content of the labelled partitions, emptying those that get no row.
 
         `rows` may be derived from the partitions that they replace. Spark swaps folders one by
         one, and a stop in between would lose rows, so the new content is staged for `recover`.
+
+        With `rows_per_file`, the column `FILE_NUMBER` says which rows share a file. All files of a
+        partition but one must then be full.
         """
         staged = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "rewrite")
-        self.as_stored(rows).write.parquet(f"{staged.path}/rows")
+        carried = [FILE_NUMBER] if rows_per_file else []
+        self.as_stored(rows, *carried).write.parquet(f"{staged.path}/rows")
         staged.write_text("partitions.json", json.dumps(sorted(labels)))
+        if rows_per_file:
+            staged.write_text(_ROW_LIMIT, str(rows_per_file))
         staged.mark(_READY)
         self._apply(staged)
         staged.unmark(_READY)
@@ -136,37 +201,69 @@ class ParquetTable:
             raise UnfinishedRewriteError(f"Let the job that writes {self.path} finish or rerun it.")
 
     def _folder_pattern(self, keys: Sequence[str], labels: Collection[str]) -> str:
-        """A glob for the labelled folders. Texts are escaped in folder names, so any will do."""
+        """A glob for the labelled folders, with a wildcard for whatever a folder name may escape."""
         choices = dict.fromkeys(self.partition_by, "*")
-        for place, name in enumerate(keys):
-            if self.columns[name] == "date":
-                days = {json.loads(label)[place] or _NULL_FOLDER for label in labels}
-                choices[name] = "{" + ",".join(sorted(days)) + "}"
+        for name, values in zip(keys, zip(*map(json.loads, labels))):
+            patterns = {re.sub(r"[^A-Za-z0-9_-]+", "*", value or _NULL_FOLDER) for value in values}
+            choices[name] = "{" + ",".join(sorted(patterns)) + "}"
         return "/".join(f"{name}={choice}" for name, choice in choices.items())
 
     def _no_rows(self) -> DataFrame:
         return no_rows(self.spark, self.columns)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(path)
+    def _text_keys(self) -> list[str]:
+        return [name for name in self.partition_by if self.columns[name] == "string"]
+
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.stored_columns()))
+        if paths != (self.path,):
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths)
+
+    def _restored(self, rows: DataFrame, *added: Column) -> DataFrame:
+        """Put overflowed keys back. A table without any keeps plain keys, which filters can prune."""
+        for name in self._text_keys():
+            pattern = "*/" * self.partition_by.index(name) + f"{name}={_OVERFLOW_PREFIX}*"
+            if Folder(self.spark, self.path).has_match(pattern):
+                rows = rows.withColumn(name, F.coalesce(f"{name}_overflow", name))
+        return rows.select(*self.columns, *added)
 
     def _with_folder_keys(self, rows: DataFrame) -> DataFrame:
-        text_keys = [name for name in self.partition_by if self.columns[name] == "string"]
-        return rows.withColumns({name: F.nullif(name, F.lit("")) for name in text_keys})
+        for name in self._text_keys():
+            text = F.col(name)
+            rows = rows.withColumns(
+                {name: _folder_key(text), f"{name}_overflow": F.when(_overflows(text), text)}
+            )
+        return rows
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, derive: Transform | None = None) -> None:
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = self._with_folder_keys(rows).hint("rebalance", *self.partition_by)
-        rows = (derive(rows) if derive else rows).select(*self.columns)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(*self.stored_columns())
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.path, compression="snappy")
+        return rows.write.partitionBy(*self.partition_by).option("compression", "snappy")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        overwrite_mode: str,
+        derive: Transform | None = None,
+        rows_per_file: int | None = None,
+    ) -> None:
+        rows, options = self._with_folder_keys(rows), {"partitionOverwriteMode": overwrite_mode}
+        if rows_per_file:
+            rows = rows.repartition(*self.partition_by, FILE_NUMBER)
+            options["maxRecordsPerFile"] = rows_per_file
+        elif self.partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = self._writer(derive(rows) if derive else rows)
+        writer.mode("overwrite").options(**options).parquet(self.path)
 
     def _apply(self, staged: Folder) -> None:
-        rows = self._scan(f"{staged.path}/rows")
-        self._write(rows, "dynamic")
+        schema = ddl({**self.columns, FILE_NUMBER: "bigint"})
+        rows = self.spark.read.schema(schema).parquet(f"{staged.path}/rows")
+        limit = int(staged.read_text(_ROW_LIMIT)) if _ROW_LIMIT in staged.names() else None
+        self._write(rows, "dynamic", rows_per_file=limit)
         labels = set(json.loads(staged.read_text("partitions.json")))
         for label in labels - list_partitions(rows, self.partition_by):
             self._empty_partition(json.loads(label))
@@ -175,9 +272,8 @@ class ParquetTable:
         """A dynamic overwrite skips a partition without rows, so it has to be named."""
         view = f"forecourt_{uuid.uuid4().hex}"
         spec = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
-        data = ", ".join(
-            f"NULL AS `{name}`" for name in self.columns if name not in self.partition_by
-        )
+        stored = (name for name in self.stored_columns() if name not in self.partition_by)
+        data = ", ".join(f"NULL AS `{name}`" for name in stored)
         self._scan(self.path).createTempView(view)
         try:
             self.spark.sql(

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forecourt.sources.merge import ChangeLog, replace_groups, upsert
@@ -127,6 +128,31 @@ def test_a_group_without_fresh_rows_disappears(spark, table):
     assert_rows(table.read(), [STORED[0], STORED[3], *fresh])
 
 
+@pytest.mark.parametrize("partition_by", [(), ("state", "day")])
+def test_a_failed_overwrite_leaves_the_old_rows(spark, tmp_path, partition_by):
+    table = ParquetTable(spark, str(tmp_path), COLUMNS, partition_by)
+    table.overwrite(frame(spark, COLUMNS, STORED))
+    table.notes("loaded").mark("yesterday")
+    failing = F.expr("if(id = 'new', raise_error('fails on purpose'), version)")
+    incoming = frame(spark, COLUMNS, INCOMING).repartition(2)
+    with pytest.raises(SparkRuntimeException, match="fails on purpose"):
+        table.overwrite(incoming, derive=lambda rows: rows.withColumn("version", failing))
+    assert_rows(table.read(), STORED)
+    assert table.notes("loaded").names() == {"yesterday"}
+
+    table.overwrite(incoming)
+    assert_rows(table.read(), table.as_stored(incoming))
+    assert not table.notes("loaded").names()
+
+
+def test_rows_move_into_and_out_of_overlong_partitions(spark, table):
+    for state in ("x" * 300, "y" * 300, "SP"):
+        upsert(table, frame(spark, COLUMNS, [("stays", state, JAN, 3)]), KEY)
+        assert_rows(table.read(), [("stays", state, JAN, 3), *STORED[1:]])
+        wanted = table.read_partitions(frame(spark, {"state": "string"}, [(state,), (ODD_STATE,)]))
+        assert_rows(wanted.where("id <> 'untouched'"), [("stays", state, JAN, 3), STORED[2]])
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_root(spark).removeprefix("file:") in name for name in stored.inputFiles())

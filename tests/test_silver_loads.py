@@ -57,6 +57,14 @@ def test_ties_between_loads_are_broken_as_within_one(spark, tmp_path, order):
     )
 
 
+def test_a_merge_keeps_what_later_backfills_break_ties_by(spark, tmp_path):
+    path, second_entry = str(tmp_path), [None, {"produto": "gnv", "tancagem": 1.0}]
+    silver_loads.keep_best_copies(records(spark, record("a", produtos=second_entry)), path)
+    silver_loads.merge_into_silver(records(spark, record("unrelated")), path)
+    silver_loads.keep_best_copies(records(spark, record("a", 9.0)), path)
+    assert_rows(stored(spark, path).where("cnpj = 'a'").dropna(), [("a", "AL", JAN, 9.0)])
+
+
 def test_merge_replaces_a_row_only_by_a_later_download(spark, tmp_path):
     path, untimed = str(tmp_path), {"ingestion_timestamp": None}
     history = [record(name) for name in ("later", "equal", "earlier", "untimed", "absent")]
