@@ -31,7 +31,7 @@ def collapse_dates(silver: DataFrame) -> DataFrame:
     """Add up the rows of a station and fuel that differ only in their date and amounts.
 
     Stations rarely change, so the result is many times smaller than silver. It can stand in for
-    silver in `station_profile`, `product_capacity` and `distributor_footprint`.
+    silver in `station_profile`, `product_capacity`, `distributor_footprint` and `geo_quality`.
     """
     return _summarize(
         silver,
@@ -39,9 +39,15 @@ def collapse_dates(silver: DataFrame) -> DataFrame:
         tancagem_volume=total_capacity(),
         quantidade_bicos=total_nozzles(),
         data_obtencao_anp=F.max(SNAPSHOT_DATE),
+        **_accuracy_totals(),
     )
 
 
+def _accuracy_totals() -> dict[str, Column]:
+    accuracy = "estimativa_acuracia_metros"
+    return {"metres": F.sum(accuracy), "measured": F.count(accuracy)}
+
+
 def station_profile(silver: DataFrame) -> DataFrame:
     """One row per tax id. Each trait is its greatest value, so a row may mix snapshots."""
     traits = ("razao_social", *CITY, "bairro", *_MAP_POINT, "classe_posto")
@@ -82,12 +88,9 @@ def distributor_footprint(silver: DataFrame) -> DataFrame:
 
 def geo_quality(silver: DataFrame) -> DataFrame:
     """Per city, the stations with a readable position and the mean accuracy over its rows."""
-    positions = _summarize(
-        silver,
-        (*CITY, "cnpj", *POSITION_TEXTS),
-        metres=F.sum("estimativa_acuracia_metros"),
-        measured=F.count("estimativa_acuracia_metros"),
-    )
+    positions = silver
+    if "measured" not in silver.columns:
+        positions = _summarize(silver, (*CITY, "cnpj", *POSITION_TEXTS), **_accuracy_totals())
     per_station = _summarize(
         with_degrees(positions),
         (*CITY, "cnpj"),

@@ -19,8 +19,8 @@ from forecourt.plans.silver_loads import (
 )
 from forecourt.schemas import CITY, SILVER, SNAPSHOT_DATE
 from forecourt.sources.merge import replace_groups
-from forecourt.sources.parquet_table import ParquetTable, in_partitions, list_partitions, no_rows
-from forecourt.sources.storage import Folder, cached, materialize, scratch_path
+from forecourt.sources.parquet_table import ParquetTable, no_rows
+from forecourt.sources.storage import Folder, cached, materialize, release, scratch_path
 from forecourt.sources.tables import read_table, table_path
 
 
@@ -30,10 +30,11 @@ class EmptySilverError(RuntimeError):
 
 @dataclass(frozen=True)
 class GoldTable:
-    """How a gold table is built and stored, and which columns hold its two headline figures."""
+    """How a gold table is built and stored, its `keys`, and the columns of its headline figures."""
 
     name: str
     build: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     stations: str | None = None
     capacity: str | None = None
@@ -50,11 +51,16 @@ class GoldTable:
 
 # The table names that the dashboards read.
 PROFILE = GoldTable(
-    "tb_gold_posto", gold.station_profile, partition_by=("uf",), capacity="tancagem_total_posto"
+    "tb_gold_posto",
+    gold.station_profile,
+    keys=("cnpj", *CITY, "distribuidora_principal"),
+    partition_by=("uf",),
+    capacity="tancagem_total_posto",
 )
 CAPACITY = GoldTable(
     "tb_gold_capacidade_produto",
     gold.product_capacity,
+    keys=(*CITY, "produto_nome"),
     partition_by=("uf",),
     stations="qtd_postos",
     capacity="capacidade_estatica_total",
@@ -62,31 +68,47 @@ CAPACITY = GoldTable(
 FOOTPRINT = GoldTable(
     "tb_gold_distribuidora",
     gold.distributor_footprint,
+    keys=(*CITY, "distribuidora"),
     partition_by=("uf",),
     stations="qtd_postos",
     capacity="capacidade_total",
 )
-GEO_QUALITY = GoldTable("tb_gold_geo_qualidade", gold.geo_quality, stations="total_postos")
+GEO_QUALITY = GoldTable("tb_gold_geo_qualidade", gold.geo_quality, CITY, stations="total_postos")
 TREND = GoldTable(
-    "tb_gold_temporal", gold.snapshot_trend, stations="qtd_postos", capacity="capacidade_total"
+    "tb_gold_temporal",
+    gold.snapshot_trend,
+    keys=(SNAPSHOT_DATE,),
+    stations="qtd_postos",
+    capacity="capacidade_total",
+)
+GEOGRAPHY = GoldTable(
+    "geografia_postos",
+    gold.station_geography,
+    keys=("cnpj", "razao_social", *CITY, "distribuidora", "latitude_anp4c", "longitude_anp4c"),
+    capacity="tancagem_total_posto",
 )
-GEOGRAPHY = GoldTable("geografia_postos", gold.station_geography, capacity="tancagem_total_posto")
 MARKET = GoldTable(
     "mercado_distribuidoras",
     gold.distributor_market,
+    keys=(*CITY, "distribuidora", "produto_nome"),
     stations="qtd_postos",
     capacity="capacidade_estatica_total",
 )
 DASHBOARD_TABLES = (PROFILE, CAPACITY, FOOTPRINT, GEO_QUALITY, TREND)
+ALL_TABLES = (*DASHBOARD_TABLES, GEOGRAPHY, MARKET)
 
 StoredGold = dict[GoldTable, ParquetTable]
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Read silver for a gold job, from partition folders or flat files. An empty `uf` is null."""
+    return _existing_silver(spark, silver_path).read().withColumn("uf", F.nullif("uf", F.lit("")))
+
+
+def _existing_silver(spark: SparkSession, silver_path: str) -> ParquetTable:
     if not Folder(spark, silver_path).exists():
         raise EmptySilverError(f"There is no silver table at {silver_path}.")
-    return silver_table(spark, silver_path).read().withColumn("uf", F.nullif("uf", F.lit("")))
+    return silver_table(spark, silver_path)
 
 
 def require_rows(silver: DataFrame) -> DataFrame:
@@ -100,8 +122,8 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_root: str) -> Sto
     """Rebuild the five tables behind the dashboard, unless silver is empty."""
     silver = require_rows(read_silver(spark, silver_path))
     with cached(gold.collapse_dates(silver)) as collapsed:
-        inputs = [(table, collapsed) for table in (PROFILE, CAPACITY, FOOTPRINT)]
-        return _rebuild([*inputs, (GEO_QUALITY, silver), (TREND, silver)], gold_root)
+        inputs = [(table, collapsed) for table in (PROFILE, CAPACITY, FOOTPRINT, GEO_QUALITY)]
+        return _rebuild([*inputs, (TREND, silver)], gold_root)
 
 
 def silver_to_market_gold(spark: SparkSession, silver_path: str, gold_root: str) -> StoredGold:
@@ -126,19 +148,20 @@ def refresh_capacity(spark: SparkSession, silver_path: str, gold_root: str) -> P
     """
     changes = silver_changes(spark, silver_path)
     epoch, entries = changes.epoch(), changes.entries()
-    silver = read_silver(spark, silver_path)
-    table = CAPACITY.stored(spark, gold_root)
-    progress = Folder(spark, f"{table.path}/_refreshed/{epoch}")
-    waiting = entries - progress.names()
-    if "built" not in progress.names():
+    folders, table = _existing_silver(spark, silver_path), CAPACITY.stored(spark, gold_root)
+    done = table.notes(f"refreshed-{epoch}").names()
+    waiting = entries - done
+    if "built" not in done:
+        silver = read_silver(spark, silver_path)
         table.overwrite(CAPACITY.build(require_rows(silver) if table.exists() else silver))
     elif waiting:
-        keys = [*CITY, "produto_nome"]
-        written = changes.read(waiting)
+        keys, written = list(CAPACITY.keys), changes.read(waiting)
         replaced = written.where("action = 'updated'").select("previous.*")
         groups = materialize(written.select(keys).union(replaced.select(keys)).distinct())
-        of_states = silver.where(in_partitions(["uf"], list_partitions(groups, ["uf"])))
+        of_states = folders.read_partitions(groups.select("uf"))
         replace_groups(table, groups, CAPACITY.build(join_on(of_states, groups, keys, "semi")))
+        release(groups)
+    progress = table.notes(f"refreshed-{epoch}")
     for name in ("built", *waiting):
         progress.mark(name)
     return table

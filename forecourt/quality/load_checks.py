@@ -1,13 +1,11 @@
 """Checks of each snapshot in silver, to spot a load that is partial or damaged."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import station_count
 from forecourt.layers.sightings import SIGHTING_KEY, dated_rows
-from forecourt.operators.keyed import join_on
 from forecourt.schemas import CITY, POSITION_TEXTS, SNAPSHOT_DATE
-from forecourt.sources.storage import materialize
 from forecourt.sources.tables import read_table
 
 # Which of the three slots (text, whole number, real number) holds a value of each column type.
@@ -20,6 +18,10 @@ _VALUE_SLOTS = {
 }
 # The traits of a station that the gold tables group by or show.
 _GOLD_TRAITS = ("razao_social", *CITY, "bairro", "classe_posto", "distribuidora", *POSITION_TEXTS)
+# A round is compared with so many of its kind before and after it.
+_NEARBY_ROUNDS = 5
+# A download that brought nothing may still show this share of stations, misfiled from other states.
+_STRAYS = 0.05
 
 
 def column_profile(silver: DataFrame) -> DataFrame:
@@ -50,39 +52,36 @@ def column_profile(silver: DataFrame) -> DataFrame:
     )
 
 
-def load_volumes(silver: DataFrame, tolerance: float = 0.2) -> DataFrame:
-    """Each state's stations on each snapshot date, against the number `expected`.
+def load_volumes(
+    silver: DataFrame, rounds: DataFrame, states: DataFrame, tolerance: float = 0.02
+) -> DataFrame:
+    """Each state's `stations` in each planned round, the number `expected`, and a `verdict`.
 
-    A download that loses pages ends without an error, and leaves a state 'short' or 'missing'.
-    Snapshots differ in size, so a state is expected to have its usual share of the date's total.
-    It is 'usual' within `tolerance` of that, plus three standard deviations of chance.
+    A download that loses pages ends without an error. So each state is held against its own nearby
+    rounds of the same `round_kind`; their upper quartile is expected, which holds even if most of
+    them are damaged too. No state's loss can then hide itself or cast blame on another.
+
+    A shortfall beyond `tolerance` and the square root of the expected number is 'partial', or
+    'lost' if next to nothing came. In a round that brought nothing at all, any shortfall is 'lost'.
     """
     counts = dated_rows(silver).groupBy(SNAPSHOT_DATE, "uf").agg(station_count().alias("stations"))
-    counts = materialize(counts)
-    dates = counts.groupBy(SNAPSHOT_DATE).agg(F.sum("stations").alias("of_date"))
-    states = counts.groupBy("uf").agg(F.sum("stations").alias("of_state"))
-    # A state must be checked on the dates that it lacks, too. The calendar bounds their number.
-    calendar = dates.agg(F.collect_list(F.struct(*dates.columns))).scalar()
-    share = F.col("of_state") / counts.agg(F.sum("stations")).scalar()
-    due = states.withColumns({"share": share, "calendar": calendar}).select(
-        "uf", "share", F.inline("calendar")
-    )
-
-    stations, expected = F.zeroifnull("stations"), F.col("share") * F.col("of_date")
+    # A state must be checked in the rounds that it lacks, too. The calendar bounds their number.
+    calendar = rounds.agg(F.collect_set(F.struct(SNAPSHOT_DATE, "round_kind"))).scalar()
+    planned = states.withColumn("calendar", calendar).select("uf", F.inline("calendar"))
+    arrived = planned.join(counts, [SNAPSHOT_DATE, "uf"], "left").fillna({"stations": 0})
+
+    alike = Window.partitionBy("uf", "round_kind").orderBy(SNAPSHOT_DATE)
+    usual = F.percentile("stations", 0.75).over(alike.rowsBetween(-_NEARBY_ROUNDS, _NEARBY_ROUNDS))
+    of_round = F.sum("stations").over(Window.partitionBy(SNAPSHOT_DATE))
+    stations, expected = F.col("stations"), F.col("expected")
     verdict = (
-        F.when(
-            F.abs(stations - expected) <= tolerance * expected + 3 * F.sqrt(expected + 1), "usual"
-        )
-        .when(stations == 0, "missing")
-        .when(stations < expected, "short")
-        .otherwise("surplus")
+        F.when(F.expr("of_round = 0 AND expected > 0"), "lost")
+        .when(expected - stations <= tolerance * expected + F.sqrt(expected), "usual")
+        .when(stations <= _STRAYS * expected, "lost")
+        .otherwise("partial")
     )
-    return join_on(due, counts, [SNAPSHOT_DATE, "uf"], "left").select(
-        SNAPSHOT_DATE,
-        "uf",
-        stations.alias("stations"),
-        expected.alias("expected"),
-        verdict.alias("verdict"),
+    return arrived.withColumns({"expected": usual, "of_round": of_round}).select(
+        SNAPSHOT_DATE, "uf", "round_kind", "stations", "expected", verdict.alias("verdict")
     )
 
 
@@ -115,8 +114,9 @@ def query_silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def query_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each state has its usual share of each snapshot in the stored silver table."""
-    return load_volumes(read_table(spark, data_dir, "station_products"))
+    """Which downloads of the weekly collection were partly or wholly lost."""
+    names = ("weekly_products", "weekly_rounds", "state_bounds")
+    return load_volumes(*(read_table(spark, data_dir, name) for name in names))
 
 
 def query_sighting_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

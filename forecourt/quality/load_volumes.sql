@@ -1,25 +1,18 @@
--- Each state's stations on each date, against its usual share of that date's total.
-WITH seen AS (
-    SELECT DISTINCT data_obtencao_anp, uf, cnpj
-    FROM station_products
-    WHERE cnpj IS NOT NULL AND data_obtencao_anp IS NOT NULL
-), counts AS (
-    SELECT data_obtencao_anp, uf, count(cnpj) AS stations
-    FROM (
-        SELECT * FROM seen
-        UNION ALL
-        SELECT unnest((SELECT list(DISTINCT data_obtencao_anp) FROM seen)), uf, NULL
-        FROM (SELECT DISTINCT uf FROM seen)
-    )
+-- Each state's stations in each planned round, against its nearby rounds of the same kind.
+WITH counts AS (
+    SELECT data_obtencao_anp, uf, round_kind, count(DISTINCT cnpj) AS stations
+    FROM (SELECT *, unnest((SELECT list(uf) FROM state_bounds)) AS uf FROM weekly_rounds)
+    LEFT JOIN weekly_products USING (data_obtencao_anp, uf)
     GROUP BY ALL
 )
 SELECT *,
-    sum(stations) OVER (PARTITION BY uf) / sum(stations) OVER ()
-        * sum(stations) OVER (PARTITION BY data_obtencao_anp) AS expected,
+    quantile_cont(stations, 0.75) OVER (
+        PARTITION BY uf, round_kind ORDER BY data_obtencao_anp ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING
+    ) AS expected,
     CASE
-        WHEN abs(stations - expected) <= 0.2 * expected + 3 * sqrt(expected + 1) THEN 'usual'
-        WHEN stations = 0 THEN 'missing'
-        WHEN stations < expected THEN 'short'
-        ELSE 'surplus'
+        WHEN sum(stations) OVER (PARTITION BY data_obtencao_anp) = 0 AND expected > 0 THEN 'lost'
+        WHEN expected - stations <= 0.02 * expected + sqrt(expected) THEN 'usual'
+        WHEN stations <= 0.05 * expected THEN 'lost'
+        ELSE 'partial'
     END AS verdict
 FROM counts

@@ -110,6 +110,16 @@ STATION_RECORDS = {"record_id": "bigint", "ingestion_date": "date", **RECORD, "s
 STATION_PRODUCTS = {
     name: kind for name, kind in SILVER.items() if name not in ("latitude", "longitude")
 }
+# A second, weekly collection keeps fewer columns, and has a calendar of its planned rounds.
+WEEKLY_PRODUCTS = {
+    name: SILVER[name]
+    for name in (
+        "codigo_simp cnpj uf municipio distribuidora data_vinculacao classe_posto produto_nome "
+        "tancagem_volume unidade_medida_tancagem quantidade_bicos data_obtencao_anp ingestion_at "
+        "processed_at"
+    ).split()
+}
+WEEKLY_ROUNDS = {SNAPSHOT_DATE: "date", "round_kind": "string"}
 STATE_BOUNDS = {
     "uf": "string",
     "regiao": "string",

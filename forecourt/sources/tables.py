@@ -12,6 +12,8 @@ INPUT_TABLES = {
     "station_records": schemas.STATION_RECORDS,
     "station_products": schemas.STATION_PRODUCTS,
     "state_bounds": schemas.STATE_BOUNDS,
+    "weekly_products": schemas.WEEKLY_PRODUCTS,
+    "weekly_rounds": schemas.WEEKLY_ROUNDS,
 }
 
 

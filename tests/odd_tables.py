@@ -7,7 +7,7 @@ import json
 import random
 from datetime import date, datetime, timedelta, timezone
 
-from forecourt.schemas import RECORD_TEXT_FIELDS, SILVER_KEY
+from forecourt.schemas import RECORD_TEXT_FIELDS, SILVER_KEY, SNAPSHOT_DATE, WEEKLY_PRODUCTS
 
 SNAPSHOTS = [
     date(2025, 1, 6),
@@ -58,16 +58,31 @@ _TAX_IDS = [
 def build(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table by name."""
     draw = _Draws(seed)
+    silver = draw.silver_rows()
     return {
-        "station_products": draw.silver_rows(),
+        "station_products": silver,
         "station_records": draw.parsed_records(),
         "bronze_lines": draw.lines(),
         "api_probes": draw.probes(),
         "api_pages": draw.pages(),
         "state_bounds": STATES,
+        "weekly_products": _with_lost_downloads(silver),
+        "weekly_rounds": [
+            {SNAPSHOT_DATE: day, "round_kind": "highway" if day.month == 7 else "full"}
+            for day in SNAPSHOTS
+        ],
     }
 
 
+def _with_lost_downloads(silver: list[dict]) -> list[dict]:
+    """The silver rows without the second round, and without one state in the fourth."""
+    return [
+        {name: row.get(name) for name in WEEKLY_PRODUCTS}
+        for row in silver
+        if row[SNAPSHOT_DATE] != SNAPSHOTS[1] and (row["uf"], row[SNAPSHOT_DATE]) != ("AL", SNAPSHOTS[3])
+    ]
+
+
 class _Draws(random.Random):
     def mostly(self, usual, *odd):
         return self.choice([*odd, None]) if self.random() < 0.15 else usual

@@ -13,20 +13,31 @@ from forecourt.sources.tables import read_table
 from tests.support import APR, FEB, JAN, MAR, assert_rows, frame, record, silver_frame
 
 
-def test_a_lost_state_is_told_from_a_small_snapshot(spark):
-    sizes = {
-        "SP": {JAN: 900, FEB: 900, MAR: 900, APR: 90},
-        "AL": {JAN: 100, FEB: 10, MAR: 100, APR: 10},
-        "PE": {JAN: 50, FEB: 50, APR: 5},
-    }
+@pytest.mark.parametrize(
+    ("sizes", "findings"),
+    [
+        ({"AL": [1000, 100, 1000, 90]}, [(FEB, "AL", "partial")]),
+        ({"SP": [900, 450, 900, 90], "AL": [100, 99, 101, 10]}, [(FEB, "SP", "partial")]),
+        (
+            {"SP": [900, 600, 900, 90], "AL": [100, 70, 2, 10], "PE": [50, 50, 0, 5]},
+            [(FEB, "SP", "partial"), (FEB, "AL", "partial"), (MAR, "AL", "lost"), (MAR, "PE", "lost")],
+        ),
+        ({"SP": [0, 900, 900, 90], "AL": [0, 1, 1, 0]}, [(JAN, "SP", "lost"), (JAN, "AL", "lost")]),
+    ],
+    ids=["lone state", "dominant state", "most states", "whole round"],
+)
+def test_lost_downloads_are_told_from_small_rounds(spark, sizes, findings):
+    calendar = {JAN: "full", FEB: "full", MAR: "full", APR: "highway"}
     rows = (
         {"cnpj": f"{uf}{number}", "uf": uf, "data_obtencao_anp": day}
-        for uf, by_day in sizes.items()
-        for day, size in by_day.items()
+        for uf, by_round in sizes.items()
+        for day, size in zip(calendar, by_round)
         for number in range(size)
     )
-    unusual = load_volumes(silver_frame(spark, rows)).where("verdict <> 'usual'")
-    assert_rows(unusual.drop("expected"), [(FEB, "AL", 10, "short"), (MAR, "PE", 0, "missing")])
+    rounds = frame(spark, schemas.WEEKLY_ROUNDS, calendar.items())
+    states = frame(spark, {"uf": "string"}, zip([*sizes, "never any"]))
+    unusual = load_volumes(silver_frame(spark, rows), rounds, states).where("verdict <> 'usual'")
+    assert_rows(unusual.select("data_obtencao_anp", "uf", "verdict"), findings)
 
 
 def test_a_rebuilt_tank_or_another_unit_is_no_spike(spark):
@@ -74,21 +85,27 @@ def test_each_record_lands_unchanged_in_exactly_one_table(spark, odd, tmp_path):
     assert_rows(quarantined.unionByName(accepted).select(records.columns), records.distinct())
 
 
-def test_gold_tables_that_missed_a_merge_are_named(spark, tmp_path):
-    def merge(cnpj: str) -> None:
-        merge_into_silver(
-            frame(spark, schemas.STATION_RECORDS, [record(cnpj)]), f"{tmp_path}/silver"
-        )
+@pytest.mark.parametrize(
+    ("change", "stale"),
+    [
+        ({"cnpj": "b"}, "distribuidora, tb_gold_geo_qualidade, tb_gold_posto, tb_gold_temporal"),
+        ({"uf": "SP"}, "distribuidora, tb_gold_geo_qualidade, tb_gold_posto"),
+        ({"distribuidora": "BETA"}, "distribuidora, tb_gold_posto"),
+    ],
+    ids=["new station", "other state", "other brand"],
+)
+def test_gold_tables_that_missed_a_merge_are_named(spark, tmp_path, change, stale):
+    def merge(row: dict) -> None:
+        merge_into_silver(frame(spark, schemas.STATION_RECORDS, [row]), f"{tmp_path}/silver")
 
     def run(command: str) -> None:
         main([command, "--lake", str(tmp_path)])
 
-    merge("a")
+    merge(record("a"))
     run("build-gold")
     run("check-gold")
-    merge("b")
+    merge(record("a", hour=11) | change)
     run("refresh-capacity")
-    with pytest.raises(
-        SystemExit, match=": tb_gold_distribuidora, tb_gold_posto, tb_gold_temporal$"
-    ):
+    with pytest.raises(SystemExit) as failure:
         run("check-gold")
+    assert failure.value.code.endswith(f": geografia_postos, mercado_distribuidoras, tb_gold_{stale}")
