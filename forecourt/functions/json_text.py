@@ -19,6 +19,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": _MISMATCH,
 }
 _END_MARK = "forecourt_end_of_text"
+_NUMBER_MARK = "forecourt_number_as_written:"
+# The JSON numbers that a parser would write back differently: all but plain integers.
+_RESPELT_NUMBER = r"(?:-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?+\d++)?+|-0)(?=\s*+[,}\]])"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -50,6 +53,24 @@ def parse_object(text: Column, fields: Columns) -> Column:
     return _bind(parse(framed, schema), unframe)
 
 
+def protect_numbers(text: Column, except_member: str) -> Column:
+    """Turn numbers into marked strings, so that parsing keeps `12.70` and `1e2` as written.
+
+    The values of `except_member` stay numbers. `restore_numbers` takes the marks off again.
+    """
+    suspect = rf'[:,\[](?<!"{except_member}":)\s*+{_RESPELT_NUMBER}'
+    exempt = rf'"{except_member}"\s*+:\s*+[-+.\deE]*+'
+    skipped = rf'{exempt}|"{_STRING_BODY}"|[^"\d-]++|(?!{_RESPELT_NUMBER})[-+.\deE]++'
+    marked = F.regexp_replace(text, rf"\G((?:{skipped})*+)({_RESPELT_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(suspect), marked).otherwise(text)
+
+
+def restore_numbers(value: Column) -> Column:
+    """A text that was read from protected JSON, with its numbers as they were written."""
+    restored = F.regexp_replace(value, rf'"?{_NUMBER_MARK}([-+.\deE]++)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+
 def member(text: Column | str, name: str) -> Column:
     """A member of an object: the content of a string, or the JSON text of any other value."""
     return parse(text, f"`{name}` string")[name]

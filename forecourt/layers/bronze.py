@@ -16,23 +16,27 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_TEXT_FIELDS) ->
     """Add `line_status` ('ok', 'blank' or 'corrupt'), the text `fields` and `produtos` to lines.
 
     Unknown fields are ignored, missing ones are null, and all are null unless the line is 'ok'.
-    A value of the wrong type becomes null without spoiling anything else.
+    A value of the wrong type becomes null without spoiling anything else. A number in a text field
+    gives its text as it was written.
     """
-    line, texts = F.col("raw_line"), dict.fromkeys(fields, "string")
+    line, texts = F.col("protected"), dict.fromkeys(fields, "string")
     typed = json_text.parse_object(line, {**texts, "produtos": _PRODUCTS})
     # After a mistyped value a single pass loses its place, so such a line is read piece by piece.
     mistyped = F.isnull("typed") & json_text.is_object(line)
     products = F.transform(json_text.object_elements(line, "produtos"), _read_product)
+    read = evaluate_once(lines, protected=json_text.protect_numbers(F.col("raw_line"), "tancagem"))
     read = evaluate_once(
-        evaluate_once(lines, typed=typed),
+        evaluate_once(read, typed=typed),
         texts=F.when(mistyped, json_text.parse(line, ddl(texts))),
         products=F.when(mistyped, products),
     )
+    values = {name.lower(): F.coalesce(f"typed.{name}", f"texts.{name}") for name in fields}
+    produtos = F.transform(F.coalesce("typed.produtos", "products"), _restore_product)
     return read.select(
         *lines.columns,
         _status(F.isnotnull("typed") | F.isnotnull("texts")).alias("line_status"),
-        *(F.expr(f"coalesce(typed.{name}, texts.{name}) AS {name.lower()}") for name in fields),
-        F.coalesce("typed.produtos", "products").cast(RECORD["produtos"]).alias("produtos"),
+        *(json_text.restore_numbers(value).alias(name) for name, value in values.items()),
+        produtos.cast(RECORD["produtos"]).alias("produtos"),
     )
 
 
@@ -46,8 +50,16 @@ def _status(readable: Column) -> Column:
     return F.when(readable, "ok").when(is_blank, "blank").otherwise("corrupt")
 
 
+def _restore_product(product: Column) -> Column:
+    texts = [name for name, kind in PRODUCT_FIELDS.items() if kind == "string"]
+    restored = product
+    for name in texts:
+        restored = restored.withField(name, json_text.restore_numbers(product[name]))
+    return restored
+
+
 def _read_product(text: Column) -> Column:
-    shape = json_text.outline(text)
+    shape = json_text.outline(json_text.restore_numbers(text))
     product = F.struct(
         json_text.member(text, "produto").alias("produto"),
         json_text.member(shape, "tancagem").try_cast("double").alias("tancagem"),

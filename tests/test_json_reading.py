@@ -45,6 +45,7 @@ NOT_OBJECTS = [
     *("", " \t\r", "null", "7", '"{}"', "[]", '[{"cnpj": "1"}]', "<html>", "\u00a0"),
     *('{"cnpj":', '{"cnpj": "1"', '{"cnpj": "1",}', "{'cnpj': '1'}", '{cnpj: "1"}'),
     *('{"cnpj": NaN}', '{"cnpj": 01}', '{"cnpj": "a\tb"}', r'{"other": "\x"}', "{/* note */}"),
+    *('{"cnpj": 01.5}', '{"cnpj": 1.}', '{"cnpj": 1.5.5}', '{"cnpj": +1.5}', '{"cnpj": .5}'),
     *("{} x", "{}{}", "{},{}", "{}]", "{}]}", "\ufeff{}"),
 ]
 
@@ -103,6 +104,22 @@ def test_a_bad_value_spoils_nothing_else_in_its_line(lines):
         assert row == row | expected | {"line_status": status}, line
 
 
+@pytest.mark.parametrize("nozzles", ["2", '"mistyped"'])
+def test_numbers_in_text_fields_stay_as_written(spark, nozzles):
+    values = ["12.70", "1e2", "12345678.5", "0.0005", "-0", "11222333000181.0", '[1.50,{"a":2E+1}]']
+    remark = r'a \": 1.50, [2.0]'
+    texts = (
+        f'{{"observacao": "{remark}", "cep" : {value} , "produtos": '
+        f'[{{"produto": {value}, "tancagem": 1.50, "qtdeBicos": {nozzles}}}]}}'
+        for value in values
+    )
+    parsed = parse_lines(frame(spark, schemas.BRONZE_LINES, ((0, JAN, text) for text in texts)))
+    assert_rows(
+        parsed.selectExpr("cep", "produtos[0].produto", "produtos[0].tancagem", "observacao"),
+        [(value, value, 1.5, 'a ": 1.50, [2.0]') for value in values],
+    )
+
+
 def test_corrupt_lines_are_quarantined_unchanged(spark, lines, tmp_path):
     for _ in range(2):
         bronze_audits.quarantine_corrupt_lines(lines, str(tmp_path))
