@@ -22,6 +22,11 @@ def company(text: Column | str) -> Column:
     return F.when(F.length(digits(text)) == LENGTH, company_prefix(text))
 
 
+def is_valid(number: Column) -> Column:
+    """Whether bare digits are a whole tax id with the right check digits."""
+    return (F.length(number) == LENGTH) & check_digits_match(number)
+
+
 def check_digits_match(number: Column) -> Column:
     """Whether the last two of 14 digits are the modulo-11 check digits of those before them."""
     values = [F.ascii(F.substring(number, place + 1, 1)) - ord("0") for place in range(LENGTH)]

@@ -14,20 +14,22 @@ from forecourt.operators.components import star_edges, with_component
 from forecourt.operators.keyed import join_on
 from forecourt.operators.proximity import POSITION
 from forecourt.schemas import CITY, POSITION_TEXTS, SNAPSHOT_DATE
-from forecourt.sources.storage import materialize
+from forecourt.sources.parquet_table import ParquetTable
+from forecourt.sources.storage import materialize, release, scratch_path
 from forecourt.sources.tables import read_table
 
 # Two descriptions are one station if all clues of any one rule are known and equal. A valid tax id
 # stands alone. Any other clue may be shared by a chain or be a placeholder, so it needs a second.
 RULES = {
     "valid tax id": ("valid_id",),
-    "broken tax id at one address": ("id_digits", "address"),
+    "broken tax id at one address": ("id_digits", "address", "city"),
     "name at one address": ("name", "address", "city"),
     "address at one position": ("address", "spot"),
-    "site code at one address": ("site", "address"),
+    "site code at one address": ("site", "address", "city"),
     "site code and name": ("site", "name", "city"),
 }
 
+_ISSUED_IDS = {"id": "string", "station_id": "string", "issue": "int"}
 _DESCRIPTION = ("cnpj", "codigo_simp", "razao_social", "endereco", *CITY)
 # Legal forms, which registrations add and drop at will.
 _LEGAL_FORMS = r"( (CIA|LTDA|ME|EPP|EIRELI|S A|SA))+$"
@@ -36,20 +38,31 @@ _SPOTS_PER_DEGREE = 500
 
 
 def resolve_stations(
-    records: DataFrame, silver: DataFrame, rules: Mapping[str, Sequence[str]] = RULES
+    records: DataFrame,
+    silver: DataFrame,
+    ids_path: str,
+    rules: Mapping[str, Sequence[str]] = RULES,
 ) -> DataFrame:
     """Give a `station_id` to every distinct description of a station in raw records and silver.
 
     Descriptions that match are linked to one of their group, never pair by pair, and chains of
-    links are followed. The id is derived from a station's earliest description, so later snapshots
-    leave it alone unless they show two stations to be one.
+    links are followed. The ids that were given out are kept in the table at `ids_path` and reused,
+    so no later or late snapshot changes one. If two stations turn out to be one, the older id wins.
     """
-    described = materialize(_with_clues(_descriptions(records, silver)))
-    links = star_edges(_match_keys(described, rules), "id", ["key"])
-    members = with_component(described, "id", links)
+    issued = ParquetTable(records.sparkSession, ids_path, _ISSUED_IDS, ("issue",))
+    known = issued.read()
+    described = materialize(_with_clues(_descriptions(records, silver)).join(known, "id", "left"))
+    keys = _match_keys(described, {**rules, "same id before": ("station_id",)})
+    members = with_component(described, "id", star_edges(keys, "id", ["key"]))
+
+    oldest = F.min_by("station_id", F.when(F.isnotnull("issue"), F.struct("issue", "station_id")))
     earliest = F.min_by("id", F.struct(F.isnull("first_seen"), "first_seen", "id"))
-    names = members.groupBy("component").agg(earliest.alias("station_id"))
-    named = join_on(members, names, ["component"])
+    names = members.groupBy("component").agg(F.coalesce(oldest, earliest).alias("station_id"))
+    named = materialize(join_on(members.drop("station_id"), names, ["component"]))
+    release(described)
+
+    issue = F.lit((known.agg(F.max("issue")).first()[0] or 0) + 1)
+    issued.replace_partitions(named.where("issue IS NULL").withColumn("issue", issue))
     return named.select("station_id", *_DESCRIPTION, *POSITION, "first_seen", "last_seen")
 
 
@@ -75,12 +88,12 @@ def _with_clues(descriptions: DataFrame) -> DataFrame:
     def words(column: str) -> Column:
         return F.trim(F.regexp_replace(fold(column), r"[^\p{L}\p{N}]+", " "))
 
+    # One digit over and over may pass the check, but it is a placeholder.
+    telling = F.regexp_replace(tax_id.digits("cnpj"), r"^(\d)\1*+\z", "")
     digits = F.col("id_digits")
-    # Fourteen equal digits may pass the check, but they are a placeholder.
-    is_valid = digits.rlike(r"^(?!(\d)\1+\z)\d{14}\z") & tax_id.check_digits_match(digits)
-    return descriptions.withColumn("id_digits", tax_id.digits("cnpj")).withColumns(
+    return descriptions.withColumn("id_digits", telling).withColumns(
         {
-            "valid_id": F.when(is_valid, digits),
+            "valid_id": F.when(tax_id.is_valid(digits), digits),
             "name": F.regexp_replace(words("razao_social"), _LEGAL_FORMS, ""),
             "address": words("endereco"),
             "city": words("municipio"),
@@ -118,4 +131,5 @@ def query_station_entity_resolution(spark: SparkSession, data_dir: str) -> DataF
     return resolve_stations(
         read_table(spark, data_dir, "station_records"),
         read_table(spark, data_dir, "station_products"),
+        scratch_path(spark, "station-ids"),
     )

@@ -179,7 +179,12 @@ def test_every_odd_station_gets_a_finite_score_and_its_rank(odd_silver, odd_stat
         assert row["review_rank"] == 1 + sum(other["score"] > row["score"] for other in rows)
 
 
-def test_a_station_keeps_its_id_across_spellings_owners_and_new_snapshots(spark):
+@pytest.fixture
+def ids_path(tmp_path) -> str:
+    return str(tmp_path / "ids")
+
+
+def test_a_station_keeps_its_id_across_spellings_owners_and_new_snapshots(spark, ids_path):
     # The names, addresses and tax ids are made up for the test.
     original = {
         "cnpj": "11222333000181",
@@ -205,18 +210,20 @@ def test_a_station_keeps_its_id_across_spellings_owners_and_new_snapshots(spark)
     ]
     no_records = frame(spark, schemas.STATION_RECORDS, [])
 
-    (first,) = dicts(resolve_stations(no_records, silver_frame(spark, [original])))
-    rows = dicts(resolve_stations(no_records, silver_frame(spark, [original, *later])))
+    (first,) = dicts(resolve_stations(no_records, silver_frame(spark, [original]), ids_path))
+    rows = dicts(resolve_stations(no_records, silver_frame(spark, [original, *later]), ids_path))
     ids = {row["cnpj"]: row["station_id"] for row in rows}
     assert {ids[row["cnpj"]] for row in [original, *same_station]} == {first["station_id"]}
     assert len(set(ids.values())) == 3
 
 
-def test_stations_are_recognised_when_their_site_codes_are_hidden(spark, large_sample, silver):
+def test_stations_are_recognised_when_their_site_codes_are_hidden(
+    spark, large_sample, silver, ids_path
+):
     records = read_table(spark, str(large_sample), "station_records").withColumn(
         "codigosimp", F.lit("")
     )
-    resolved = resolve_stations(records, silver.withColumn("codigo_simp", F.lit("")))
+    resolved = resolve_stations(records, silver.withColumn("codigo_simp", F.lit("")), ids_path)
     description = ["cnpj", "razao_social", "endereco"]
     sites = silver.where("codigo_simp <> '' AND cnpj <> ''").select(*description, "codigo_simp")
     links = dicts(
@@ -229,10 +236,31 @@ def test_stations_are_recognised_when_their_site_codes_are_hidden(spark, large_s
         assert one_to_one >= 0.95
 
 
-def test_every_odd_tax_id_is_resolved(spark, odd, odd_silver):
+def test_every_odd_tax_id_is_resolved(spark, odd, odd_silver, ids_path):
     records = read_table(spark, str(odd), "station_records")
-    resolved = resolve_stations(records, odd_silver).where("station_id IS NOT NULL")
+    resolved = resolve_stations(records, odd_silver, ids_path).where("station_id IS NOT NULL")
     assert_rows(
         resolved.select("cnpj").distinct(),
         odd_silver.select("cnpj").union(records.select("cnpj")).distinct(),
     )
+
+
+def station_ids(spark, ids_path: str, *rows: dict) -> dict[tuple, str]:
+    no_records = frame(spark, schemas.STATION_RECORDS, [])
+    resolved = dicts(resolve_stations(no_records, silver_frame(spark, rows), ids_path))
+    return {(row["razao_social"], row["municipio"]): row["station_id"] for row in resolved}
+
+
+def test_a_late_older_snapshot_leaves_the_id_alone(spark, ids_path):
+    known = {"cnpj": "11222333000181", "razao_social": "POSTO SOL", "data_obtencao_anp": MAR}
+    late = known | {"razao_social": "POSTO DO SOL", "data_obtencao_anp": JAN}
+    (issued,) = station_ids(spark, ids_path, known).values()
+    assert list(station_ids(spark, ids_path, known, late).values()) == [issued, issued]
+    assert list(station_ids(spark, ids_path, late).values()) == [issued]
+
+
+def test_a_placeholder_tax_id_and_a_generic_address_join_nothing(spark, ids_path):
+    generic = {"cnpj": "00000000000000", "endereco": "RODOVIA BR 101, S/N"}
+    places = [("A", "MACEIÓ"), ("B", "OSÓRIO"), ("C", "OSÓRIO")]
+    rows = (generic | {"razao_social": name, "municipio": city} for name, city in places)
+    assert len(set(station_ids(spark, ids_path, *rows).values())) == 3
