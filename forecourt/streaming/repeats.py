@@ -21,8 +21,8 @@ def drop_repeats(
     return thinned.withWatermark(event_time, max_delay).dropDuplicatesWithinWatermark(list(keys))
 
 
-def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch, without a shuffle.
+def thin_out_copies(rows: DataFrame, keys: Sequence[str], highest: str | None = None) -> DataFrame:
+    """Keep one row per key within each Arrow batch: any, or the `highest` in a named column.
 
     On a stream, Spark removes duplicates only after the shuffle and allows no window before it,
     so all copies of an answer that is replayed again and again would meet in one task.
@@ -30,6 +30,8 @@ def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if highest:
+                batch = batch.sort_by([(highest, "descending")])
             numbered = pa.table(
                 {**{key: batch[key] for key in keys}, "_row": np.arange(len(batch))}
             )

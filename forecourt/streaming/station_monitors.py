@@ -1,24 +1,33 @@
 """Streams that watch stations: who changes brand, and who has stopped appearing.
 
-Their memory is a table partitioned by snapshot date, so it can be queried, and a batch is reduced
-to one row per key before it is merged.
+A batch touches only its own stations: it looks them up in keyed state or not at all, and adds its
+results to a table of deltas. So its cost does not grow with the history.
 """
 
+from collections.abc import Iterator
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from forecourt.functions.cleaning import clean_text, parse_date
 from forecourt.operators.keyed import first_per_key
-from forecourt.sources.merge import replace_groups, upsert
-from forecourt.sources.parquet_table import ParquetTable
+from forecourt.session import ship_library
 from forecourt.sources.storage import Folder, cached, scratch_path
 from forecourt.sources.tables import stream_table
 from forecourt.streaming import batches
+from forecourt.streaming.deltas import KeyedDeltas
+from forecourt.streaming.repeats import thin_out_copies
 
-_BRANDS = {"cnpj": "string", "seen_on": "date", "record_id": "bigint", "brand": "string"}
+# A station's record id and brand on each day, counted from 1970. The calendar bounds its size.
+History = dict[int, tuple[int, str]]
+
+_HISTORY = "days array<int>, record_ids array<bigint>, brands array<string>"
+_REVISIONS = "cnpj string, change_date int, previous_date int, from_brand string, to_brand string"
 _CHANGES = {
     "cnpj": "string",
     "change_date": "date",
@@ -36,40 +45,51 @@ def start_brand_changes(
 
     Of several records of one station and date, the one with the highest id counts.
     """
-    spark, key = records.sparkSession, ["cnpj", "seen_on"]
-    brands = ParquetTable(spark, f"{root}/brands", _BRANDS, ("seen_on",))
-    highest_id_first = F.bitwise_not("record_id")
+    ship_library(records.sparkSession)
     reports = records.select(
         "cnpj",
-        parse_date(F.col("dataobtencao")).alias("seen_on"),
+        F.unix_date(parse_date(F.col("dataobtencao"))).alias("day"),
         "record_id",
         clean_text(F.col("distribuidora")).alias("brand"),
-    ).where("cnpj IS NOT NULL AND seen_on IS NOT NULL AND brand <> ''")
+    ).where("cnpj IS NOT NULL AND day IS NOT NULL AND brand <> ''")
+    revisions = (
+        thin_out_copies(reports, ["cnpj", "day"], highest="record_id")
+        .groupBy("cnpj")
+        .applyInPandasWithState(_revise, _REVISIONS, _HISTORY, "update", GroupStateTimeout.NoTimeout)
+        .withColumns({day: F.date_from_unix_date(day) for day in ("change_date", "previous_date")})
+    )
+    store = _stored_changes(records.sparkSession, root).add
+    return batches.start(revisions, store, f"{root}/checkpoint", interval)
 
-    def revise(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            upsert(brands, first_per_key(batch, key, highest_id_first), key, highest_id_first)
-            stations = batch.select("cnpj").distinct()
-            histories = brands.read().join(stations, "cnpj", "semi")
-            replace_groups(brand_changes(spark, root), stations, _changes_in(histories))
 
-    return batches.start(reports, revise, f"{root}/checkpoint", interval)
+def brand_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The changes of distributor that hold after all records streamed so far."""
+    return _stored_changes(spark, root).read().where("change_date IS NOT NULL")
 
 
-def brand_changes(spark: SparkSession, root: str) -> ParquetTable:
-    """The changes of distributor that hold after all records streamed so far."""
-    return ParquetTable(spark, f"{root}/changes", _CHANGES, ("change_date",))
+def _stored_changes(spark: SparkSession, root: str) -> KeyedDeltas:
+    return KeyedDeltas(spark, f"{root}/changes", _CHANGES, "cnpj")
 
 
-def _changes_in(histories: DataFrame) -> DataFrame:
-    by_date = Window.partitionBy("cnpj").orderBy("seen_on")
-    return histories.select(
-        "cnpj",
-        F.col("seen_on").alias("change_date"),
-        F.lag("seen_on").over(by_date).alias("previous_date"),
-        F.lag("brand").over(by_date).alias("from_brand"),
-        F.col("brand").alias("to_brand"),
-    ).where("from_brand <> to_brand")
+def _revise(
+    key: tuple[str], reports: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """All of a station's changes if its reports alter them; a row of nulls withdraws the last."""
+    days, *entries = state.get if state.exists else ([], [], [])
+    history: History = dict(zip(days, zip(*entries)))
+    before = _changes_in(history)
+    for part in reports:
+        for _, day, record_id, brand in part.to_numpy().tolist():
+            history[day] = max(history.get(day, ()), (record_id, brand))
+    state.update((list(history), *map(list, zip(*history.values()))))
+    if (changes := _changes_in(history)) != before:
+        rows = [(*key, *change) for change in changes or [(None,) * 4]]
+        yield pd.DataFrame(rows, columns=list(_CHANGES), dtype=object)
+
+
+def _changes_in(history: History) -> list[tuple[int, int, str, str]]:
+    steps = pairwise(sorted(history.items()))
+    return [(day, last, old, new) for (last, (_, old)), (day, (_, new)) in steps if old != new]
 
 
 def start_silent_stations(
@@ -77,7 +97,6 @@ def start_silent_stations(
 ) -> StreamingQuery:
     """Track each station's latest snapshot, and the latest download day, for `silent_stations`."""
     spark = records.sparkSession
-    latest_first = F.struct(-F.unix_date("last_seen"), F.bitwise_not("record_id"))
     reports = records.select(
         "cnpj",
         clean_text(F.col("uf")).alias("uf"),
@@ -86,12 +105,10 @@ def start_silent_stations(
         "ingestion_date",
     )
 
-    def track(batch: DataFrame, _: int) -> None:
+    def track(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            latest = first_per_key(
-                batch.dropna(subset=["cnpj", "last_seen"]), ["cnpj"], latest_first
-            )
-            upsert(_last_seen(spark, root), latest, ["cnpj"], latest_first)
+            dated = batch.dropna(subset=["cnpj", "last_seen"])
+            _last_seen(spark, root).add(first_per_key(dated, ["cnpj"], *_latest_first()), number)
             if today := batch.agg(F.max("ingestion_date")).first()[0]:
                 Folder(spark, f"{root}/clock").mark(today.isoformat())
 
@@ -106,15 +123,19 @@ def silent_stations(spark: SparkSession, root: str, min_days: int = 14) -> DataF
     return stations.where(F.col("days_silent") >= min_days)
 
 
-def _last_seen(spark: SparkSession, root: str) -> ParquetTable:
-    return ParquetTable(spark, f"{root}/stations", _LAST_SEEN, ("last_seen",))
+def _last_seen(spark: SparkSession, root: str) -> KeyedDeltas:
+    return KeyedDeltas(spark, f"{root}/stations", _LAST_SEEN, "cnpj", _latest_first())
+
+
+def _latest_first() -> list[Column]:
+    return [F.desc("last_seen"), F.desc("record_id")]
 
 
 def query_stream_brand_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `station_records`, and return the changes of distributor."""
     root = scratch_path(spark, "brands")
     start_brand_changes(stream_table(spark, data_dir, "station_records"), root).awaitTermination()
-    return brand_changes(spark, root).read()
+    return brand_changes(spark, root)
 
 
 def query_stream_silent_stations(

@@ -1,18 +1,23 @@
 """Streams end with the stated rows whatever the batches and their order, and despite a stop."""
 
+import json
 import random
 from collections.abc import Callable
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt import schemas
 from forecourt.plans.ingest import trace_lines
-from forecourt.plans.silver_loads import SUMMARY_COLUMNS, silver_table
+from forecourt.plans.silver_loads import SUMMARY_COLUMNS, bronze_to_silver, silver_table
 from forecourt.sources import bronze_files
 from forecourt.sources.tables import stream_table
 from forecourt.streaming import batches, download_monitors, lake_feeds, station_monitors
+from forecourt.streaming.deltas import KeyedDeltas
 from forecourt.streaming.repeats import thin_out_copies
 from tests import odd_tables
 from tests.support import (
@@ -21,6 +26,8 @@ from tests.support import (
     MAR,
     Stop,
     assert_rows,
+    data_files,
+    frame,
     plan_of,
     record,
     stated,
@@ -112,7 +119,7 @@ def test_run_progress(spark, odd, replay, root):
 
 def test_brand_changes(spark, odd, replay, root):
     replay(station_monitors.start_brand_changes, ["station_records"], root)
-    changes = station_monitors.brand_changes(spark, root).read()
+    changes = station_monitors.brand_changes(spark, root)
     assert_rows(changes, stated(odd, "stream_brand_changes"))
 
 
@@ -126,13 +133,13 @@ def test_a_late_record_alters_and_then_withdraws_a_brand_change(spark, deliver,
     def seen(number: int, month: int, brand: str) -> dict:
         return record("a", record_id=number, dataobtencao=f"06/0{month}/2025", distribuidora=brand)
 
-    changes = station_monitors.brand_changes(spark, root)
+    changes = partial(station_monitors.brand_changes, spark, root)
     deliver(station_monitors.start_brand_changes, seen(1, 1, "alfa"), seen(2, 3, "beta"))
-    assert_rows(changes.read(), [("a", MAR, JAN, "ALFA", "BETA")])
+    assert_rows(changes(), [("a", MAR, JAN, "ALFA", "BETA")])
     deliver(station_monitors.start_brand_changes, seen(3, 2, "beta"))
-    assert_rows(changes.read(), [("a", FEB, JAN, "ALFA", "BETA")])
+    assert_rows(changes(), [("a", FEB, JAN, "ALFA", "BETA")])
     deliver(station_monitors.start_brand_changes, seen(4, 1, "beta"))
-    assert_rows(changes.read(), [])
+    assert_rows(changes(), [])
 
 
 def test_a_station_that_reappears_is_no_longer_silent(spark, deliver, root):
@@ -145,6 +152,53 @@ def test_a_station_that_reappears_is_no_longer_silent(spark, deliver, root):
     assert_rows(station_monitors.silent_stations(spark, root), [])
 
 
+@pytest.mark.parametrize(
+    ("start", "result", "expected"),
+    [
+        ("start_brand_changes", "brand_changes", ("0", FEB, JAN, "ALFA", "BETA")),
+        ("start_silent_stations", "silent_stations", ("0", "AL", FEB, 298)),
+    ],
+)
+def test_a_batch_reads_none_of_the_stored_history(spark, deliver, root, start, result, expected):
+    def seen(cnpj: int, month: int, brand: str) -> dict:
+        day = f"06/0{month}/2025"
+        return record(str(cnpj), record_id=10 * cnpj + month, dataobtencao=day, distribuidora=brand)
+
+    history = [seen(cnpj, 1, "alfa") for cnpj in range(50)] + [seen(1, 2, "beta")]
+    deliver(getattr(station_monitors, start), *history)
+    stored = {Path(root, name): Path(root, name).read_bytes() for name in data_files(root)}
+    for path in stored:
+        path.write_text("corrupted on purpose, so that reading it fails")
+    deliver(getattr(station_monitors, start), seen(0, 2, "beta"))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and len(data_files(root)) == len(stored) + 1
+    assert_rows(getattr(station_monitors, result)(spark, root).where("cnpj = '0'"), [expected])
+
+
+def test_deltas_are_folded_and_a_repeated_batch_changes_nothing(spark, root):
+    columns = {"key": "int", "value": "int"}
+    deltas = KeyedDeltas(spark, root, columns, "key", fan_in=2)
+    for number in (0, 1, 2, 2, 3, 4, 4):
+        deltas.add(frame(spark, columns, [(number, 0), (number % 2, number)]), number)
+    assert_rows(deltas.read(), [(0, 4), (1, 3), (2, 0), (3, 0), (4, 0)])
+    assert {name.split("/")[0] for name in data_files(root)} == {"batch=3", "batch=4"}
+
+
+def test_an_overlong_state_passes_through_batch_and_stream(spark, root):
+    states = ["AL", "X" * 300, "Ç/" * 40, "A\0B", "__HIVE_DEFAULT_PARTITION__"]
+    records = ({"cnpj": str(n), "uf": uf, "produtos": [{}]} for n, uf in enumerate(states))
+    lines = frame(spark, schemas.BRONZE_LINES, ((0, JAN, json.dumps(each)) for each in records))
+    bronze_files.replace_days(lines, f"{root}/bronze")
+    bronze_to_silver(spark, f"{root}/bronze", JAN, f"{root}/batch")
+    for run in ("first", "again"):
+        stream = bronze_files.stream_days(spark, f"{root}/bronze")
+        lake_feeds.start_bronze_to_silver(stream, f"{root}/stream", f"{root}/{run}").awaitTermination()
+    for name in ("batch", "stream"):
+        silver = silver_table(spark, f"{root}/{name}").read()
+        assert_rows(silver.selectExpr("int(cnpj)", "uf"), enumerate(states))
+
+
 def test_a_watermark_ignores_only_answers_beyond_it(spark, tmp_path, root):
     def deliver(*answers: tuple[int, str]) -> None:
         rows = (
