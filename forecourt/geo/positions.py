@@ -31,8 +31,11 @@ def median_positions(located: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def coordinate_plausibility(silver: DataFrame, states: DataFrame) -> DataFrame:
-    """Check each station against its state's box, mending swapped degrees and lost signs."""
+def with_fitting_point(placed: DataFrame, states: DataFrame) -> DataFrame:
+    """Join each row's state box, and add `fit`: the first reading of its degrees that lies in it.
+
+    That is a struct of `verdict`, `latitude` and `longitude`, or null if no reading fits.
+    """
 
     def if_fitting(verdict: str, latitude: Column, longitude: Column) -> Column:
         point = latitude.alias("latitude"), longitude.alias("longitude")
@@ -46,22 +49,28 @@ def coordinate_plausibility(silver: DataFrame, states: DataFrame) -> DataFrame:
         if_fitting("swapped", b, a),
         *(if_fitting("sign_flipped", *point) for point in ((-a, b), (a, -b), (-a, -b))),
     )
+    return placed.join(states, "uf", "left").withColumn("fit", first_fit)
+
+
+def coordinate_plausibility(silver: DataFrame, states: DataFrame) -> DataFrame:
+    """Check each station against its state's box, mending swapped degrees and lost signs."""
     verdict = (
-        F.when(a.isNull() | b.isNull(), "unreadable")
+        F.when(F.isnull("latitude") | F.isnull("longitude"), "unreadable")
         .when(F.isnull("lat_min"), "unknown_state")
         .otherwise(F.coalesce("fit.verdict", F.lit("outside")))
     )
-    return (
-        with_position(stations(silver, "uf", *POSITION_TEXTS))
-        .join(states, "uf", "left")
-        .withColumn("fit", first_fit)
-        .select("cnpj", "uf", verdict.alias("verdict"), "fit.latitude", "fit.longitude")
-    )
+    tried = with_fitting_point(with_position(stations(silver, "uf", *POSITION_TEXTS)), states)
+    return tried.select("cnpj", "uf", verdict.alias("verdict"), "fit.latitude", "fit.longitude")
 
 
 def coordinate_imputation(silver: DataFrame) -> DataFrame:
     """Give each unlocated station the median position of its district, or else of its city."""
-    everyone = materialize(with_position(stations(silver, *CITY, "bairro", *POSITION_TEXTS)))
+    everyone = with_position(stations(silver, *CITY, "bairro", *POSITION_TEXTS))
+    return stand_in_positions(materialize(everyone))
+
+
+def stand_in_positions(everyone: DataFrame) -> DataFrame:
+    """For each station that is not `located`, the `basis` and median position of those that are."""
     # Each station belongs to two areas: its district, and its whole city, marked by empty text.
     area = [*CITY, "bairro"]
     districts = F.expr("array_distinct(array(coalesce(bairro, ''), ''))")
