@@ -8,16 +8,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from forecourt.plans import chain, gold_loads, ingest, serving, silver_loads
+from forecourt.plans import chain, compaction, gold_loads, ingest, serving, silver_loads
 from forecourt.quality.gold_checks import gold_reconciliation
 from forecourt.registry import find_queries
 from forecourt.session import build_session
 from forecourt.sources import bronze_files
 from forecourt.sources.lake import Lake
-from forecourt.sources.service import HttpService, PageSource, RecordedService
+from forecourt.sources.service import HttpService, PageSource, RecordedService, http_get
 from forecourt.streaming import lake_feeds
 
 Options = argparse.Namespace
@@ -26,9 +27,8 @@ Job = Callable[[SparkSession, Options], None]
 
 def download(spark: SparkSession, options: Options) -> None:
     """Download the registry into bronze, replacing the days that get records."""
-    ingest.require_records(
-        ingest.ingest_to_bronze(_page_source(spark, options), options.lake.bronze)
-    )
+    source, protect = _page_source(spark, options), not options.replace
+    ingest.require_records(ingest.ingest_to_bronze(source, options.lake.bronze, protect))
 
 
 def resume_download(spark: SparkSession, options: Options) -> None:
@@ -41,7 +41,8 @@ def resume_download(spark: SparkSession, options: Options) -> None:
 
 def run_all(spark: SparkSession, options: Options) -> None:
     """Download, then rebuild silver and gold, skipping the stages that this run has finished."""
-    chain.api_to_gold(_page_source(spark, options), options.lake.root, options.name)
+    source, protect = _page_source(spark, options), not options.replace
+    chain.api_to_gold(source, options.lake.root, options.name, protect)
 
 
 def load_silver(spark: SparkSession, options: Options) -> None:
@@ -77,6 +78,11 @@ def stream_silver(spark: SparkSession, options: Options) -> None:
     stream.awaitTermination()
 
 
+def compact_silver(spark: SparkSession, options: Options) -> None:
+    """Merge the small files of silver's partitions, without changing a row."""
+    compaction.compact_silver(spark, options.lake.silver, options.rows_per_file)
+
+
 def build_gold(spark: SparkSession, options: Options) -> None:
     """Rebuild all seven gold tables from silver."""
     gold_loads.silver_to_gold(spark, options.lake.silver, options.lake.gold)
@@ -96,7 +102,7 @@ def daily_refresh(spark: SparkSession, options: Options) -> None:
 
 
 def check_gold(spark: SparkSession, options: Options) -> None:
-    """Fail if the capacity in any dashboard table does not add up to that in silver."""
+    """Fail if any gold table's groups, stations or capacities differ from those of silver."""
     report = gold_reconciliation(spark, options.lake.silver, options.lake.gold)
     if stale := sorted(row.table_name for row in report.where("NOT agrees").collect()):
         raise SystemExit(f"Out of step with silver: {', '.join(stale)}")
@@ -125,19 +131,23 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     today = datetime.now(timezone.utc).date()
-    lake, service, named, day = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, service, named, day, anew = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", type=Lake, required=True, help="holds bronze, silver and gold")
     origin = service.add_mutually_exclusive_group(required=True)
     origin.add_argument("--url", help="address of the paged service")
     origin.add_argument("--replay", metavar="FOLDER", help="use recorded answers instead")
     service.add_argument("--states", nargs="+", default=[serving.DEFAULT_STATE])
     service.add_argument("--connections", type=int, default=8, help="requests open at once")
+    service.add_argument(
+        "--header", type=_header, action="append", default=[], metavar="NAME=VALUE", help="repeatable"
+    )
+    anew.add_argument("--replace", action="store_true", help="also if the day holds other states")
     named.add_argument("--name", default=str(today), help="names the run; default: today (UTC)")
     day.add_argument("--day", type=date.fromisoformat, default=today, help="default: today (UTC)")
 
-    add(download, lake, service)
+    add(download, lake, service, anew)
     add(resume_download, lake, service, named)
-    add(run_all, lake, service, named)
+    add(run_all, lake, service, named, anew)
     add(load_silver, lake, day)
     add(merge_silver, lake, day)
     command = add(reload_snapshot, lake, day)
@@ -148,6 +158,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(stream_silver, lake)
     command.add_argument("--interval", help="such as '1 minute', to keep running")
     command.add_argument("--files-per-batch", type=int)
+    command = add(compact_silver, lake)
+    command.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
     add(build_gold, lake)
     add(refresh_capacity, lake)
     command = add(daily_refresh, lake)
@@ -177,7 +189,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.job(spark, options)
 
 
+def _header(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not name or not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _page_source(spark: SparkSession, options: Options) -> PageSource:
     if options.replay:
         return RecordedService.from_folder(spark, options.replay)
-    return HttpService(spark, options.url, options.states, connections=options.connections)
+    transport = partial(http_get, headers=dict(options.header))
+    return HttpService(spark, options.url, options.states, transport, options.connections)

@@ -10,7 +10,12 @@ from forecourt.sources.service import PageSource, RecordedService
 from forecourt.sources.storage import Folder, scratch_path
 
 
-def api_to_gold(source: PageSource, lake_root: str, run_name: str = "initial") -> list[str]:
+def api_to_gold(
+    source: PageSource,
+    lake_root: str,
+    run_name: str = "initial",
+    protect_other_states: bool = False,
+) -> list[str]:
     """Download into bronze, rebuild silver from all bronze days, then rebuild gold.
 
     Each stage reads the files of the one before, and a failure stops the rest. Finished stages
@@ -19,7 +24,9 @@ def api_to_gold(source: PageSource, lake_root: str, run_name: str = "initial") -
     """
     spark, lake = source.spark, Lake(lake_root)
     stages = {
-        "bronze": lambda: require_records(ingest_to_bronze(source, lake.bronze)),
+        "bronze": lambda: require_records(
+            ingest_to_bronze(source, lake.bronze, protect_other_states)
+        ),
         "silver": lambda: replace_silver(read_records(spark, lake.bronze), lake.silver),
         "gold": lambda: silver_to_gold(spark, lake.silver, lake.gold),
     }

@@ -9,6 +9,7 @@ from forecourt.functions import json_text
 from forecourt.functions.cleaning import parse_instant
 from forecourt.layers.pages import PAGE_KEY, page_records, plan_pages, plan_runs, with_lineage
 from forecourt.operators.keyed import first_per_key
+from forecourt.schemas import ddl
 from forecourt.sources import bronze_files
 from forecourt.sources.parquet_table import ParquetTable
 from forecourt.sources.service import PageSource, RecordedService
@@ -30,19 +31,29 @@ class EmptyDownloadError(RuntimeError):
     """Pages were asked for, but not one of them gave a record."""
 
 
+class OtherStatesError(RuntimeError):
+    """A download would replace a bronze day that holds states which it did not ask for."""
+
+
 def fetch_planned_pages(source: PageSource) -> DataFrame:
     """Plan each run's pages from its first answer, and ask once for every page."""
     return source.fetch(plan_pages(plan_runs(source.probe())))
 
 
-def ingest_to_bronze(source: PageSource, bronze_root: str) -> DataFrame:
+def ingest_to_bronze(
+    source: PageSource, bronze_root: str, protect_other_states: bool = False
+) -> DataFrame:
     """Ask once for every planned page and land its records. Returns each page's `outcome`.
 
     A failed page does not stop the others. The days that get records are replaced; all others
-    stay. The outcomes are also kept under `_reports/pages` in the bronze root.
+    stay. The outcomes are also kept under `_reports/pages` in the bronze root. With
+    `protect_other_states`, `OtherStatesError` is raised instead of replacing another state's lines.
     """
+    runs = plan_runs(source.probe())
+    if protect_other_states:
+        _require_same_states(runs, bronze_root)
     # Stored at once, so that neither a second action nor a lost executor repeats the requests.
-    answers = materialize(fetch_planned_pages(source))
+    answers = materialize(source.fetch(plan_pages(runs)))
     bronze_files.replace_days(with_lineage(page_records(answers)), bronze_root)
     report_path = f"{bronze_root}/_reports/pages"
     report = ParquetTable(source.spark, report_path, _PAGE_REPORT, ("ingestion_date",))
@@ -50,6 +61,19 @@ def ingest_to_bronze(source: PageSource, bronze_root: str) -> DataFrame:
     return _report(answers)
 
 
+def _require_same_states(runs: DataFrame, bronze_root: str) -> None:
+    """Compare the planned runs with the page outcomes of earlier plain and resumable downloads."""
+    root, day = Folder(runs.sparkSession, bronze_root), "ingestion_date"
+    for pattern in ("_reports/pages", "_downloads/*/pass-*/*.parquet"):
+        if not root.has_match(pattern):
+            continue
+        pages = runs.sparkSession.read.schema(ddl(_PAGE_REPORT)).parquet(f"{bronze_root}/{pattern}")
+        landed = pages.where("outcome = 'ok'").join(runs, day, "semi")
+        if others := landed.join(runs, [day, "uf"], "anti").select(day, "uf").distinct().take(30):
+            names = ", ".join(sorted(f"{state} on {when}" for when, state in others))
+            raise OtherStatesError(f"This download would remove {names} from bronze.")
+
+
 def require_records(outcomes: DataFrame) -> None:
     """Raise `EmptyDownloadError` if every page failed, lest an outage pass for a success."""
     if outcomes.where("outcome = 'ok'").isEmpty() and not outcomes.isEmpty():

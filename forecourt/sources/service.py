@@ -1,5 +1,6 @@
 """The registry's paged service, live over HTTP or replayed from recorded answers."""
 
+import logging
 import time
 import urllib.error
 import urllib.parse
@@ -7,7 +8,6 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from http.client import HTTPException
 from typing import Protocol
 
 import pyarrow as pa
@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from forecourt.layers.pages import PAGE_KEY, read_answers
 from forecourt.operators.keyed import first_per_key, join_on
 from forecourt.schemas import API_PROBES, ddl
+from forecourt.session import ship_library
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 REQUEST_COLUMNS = (*PAGE_KEY, "uf", "ingestion_date")
 ANSWER_COLUMNS = ("attempt", "response_id", "fetched_at", "http_status", "outcome", "records")
 
@@ -101,10 +104,16 @@ class RecordedService:
         return last.select(*REQUEST_COLUMNS, *ANSWER_COLUMNS)
 
 
-def http_get(url: str, parameters: Mapping[str, object], timeout: float) -> tuple[int, str]:
+def http_get(
+    url: str,
+    parameters: Mapping[str, object],
+    timeout: float,
+    headers: Mapping[str, str] | None = None,
+) -> tuple[int, str]:
     """The default transport: one GET request, giving its status and body."""
     address = f"{url}?{urllib.parse.urlencode(parameters)}"
-    request = urllib.request.Request(address, headers={"Accept": "application/json"})
+    sent = {"Accept": "application/json", **(headers or {})}
+    request = urllib.request.Request(address, headers=sent)
     try:
         response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
@@ -118,7 +127,7 @@ class HttpService:
     """The live service, with one run per state. Executors send the requests.
 
     At most `connections` requests are open at once. Pass a `transport` to add authentication,
-    headers or a proxy.
+    headers or a proxy. Whatever error it raises fails only the page that was asked for.
     """
 
     spark: SparkSession
@@ -163,11 +172,13 @@ class HttpService:
     def _send(self, requests: DataFrame, timeout: float) -> DataFrame:
         """Add `fetched_at`, `http_status` and `body`; the last two are null without an answer."""
         url, transport = self.url, self.transport
+        ship_library(self.spark)
 
         def ask(state: str, page_no: int) -> tuple[int | None, str | None]:
             try:
                 return transport(url, {"numeropagina": page_no, "uf": state}, timeout)
-            except (OSError, HTTPException):
+            except Exception as error:
+                log.warning("No answer for page %d of %s: %r", page_no, state, error)
                 return None, None
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

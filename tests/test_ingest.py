@@ -10,7 +10,7 @@ from datetime import timezone
 import pytest
 from pyspark import TaskContext
 
-from forecourt import schemas
+from forecourt import cli, schemas
 from forecourt.plans import ingest
 from forecourt.sources import bronze_files
 from forecourt.sources.service import HttpService, RecordedService, http_get
@@ -141,7 +141,7 @@ def test_a_task_that_is_lost_midway_lands_its_pages_once(spark, tmp_path):
     def transport(url, parameters, timeout):
         page = parameters["numeropagina"]
         if page == 7 and TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("lost on purpose")
+            raise SystemExit("the worker is lost on purpose")
         return 200, json.dumps({"data": [{"cnpj": page}], "searchPageFilter": {"totalPagina": 20}})
 
     service = HttpService(spark, "https://registry.invalid", ["AL"], transport, connections=2)
@@ -149,11 +149,42 @@ def test_a_task_that_is_lost_midway_lands_its_pages_once(spark, tmp_path):
     assert landed_ids(spark, str(tmp_path)) == Counter(range(1, 21))
 
 
+def test_any_error_of_the_transport_fails_only_its_page(spark, tmp_path):
+    def transport(url, parameters, timeout):
+        if (page := parameters["numeropagina"]) == 2:
+            raise ValueError("fails on purpose")
+        return 200, json.dumps({"data": [{"cnpj": page}], "searchPageFilter": {"totalPagina": 3}})
+
+    service = HttpService(spark, "https://registry.invalid", ["AL"], transport)
+    failed = ingest.ingest_to_bronze(service, str(tmp_path)).where(FAILED)
+    assert_rows(failed.select("page_no"), [(2,)])
+    assert landed_ids(spark, str(tmp_path)) == Counter([1, 3])
+
+
+@pytest.mark.parametrize("first", ["download", "resume-download"])
+def test_commands_send_headers_and_do_not_silently_remove_a_state(spark, tmp_path, monkeypatch, first):
+    def transport(url, parameters, timeout, headers):
+        echo = {"cnpj": f"{parameters['uf']} {headers['X-One']} {headers['X-Two']}"}
+        return 200, json.dumps({"data": [echo], "searchPageFilter": {"totalPagina": 1}})
+
+    def run(command: str, *more: str) -> Counter:
+        headers = ["--header", "X-One=1", "--header", "X-Two=a=b"]
+        cli.main([command, "--lake", str(tmp_path), "--url", "https://x.invalid", *headers, *more])
+        return landed_ids(spark, f"{tmp_path}/bronze")
+
+    monkeypatch.setattr(cli, "http_get", transport)
+    assert run(first, "--states", "AL") == Counter(["AL 1 a=b"])
+    with pytest.raises(ingest.OtherStatesError, match="would remove AL"):
+        run("download", "--states", "SP")
+    assert run("download", "--states", "AL", "SP") == Counter(["AL 1 a=b", "SP 1 a=b"])
+    assert run("download", "--states", "SP", "--replace") == Counter(["SP 1 a=b"])
+
+
 def test_the_default_transport_returns_error_answers(monkeypatch):
     def refuse(request, timeout):
-        body = io.BytesIO(f"{request.full_url} {timeout} ç".encode())
+        body = io.BytesIO(f"{request.full_url} {timeout} {request.get_header('Referer')} ç".encode())
         raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, body)
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    answer = http_get("https://registry.invalid", {"numeropagina": 2, "uf": "AL"}, 60)
-    assert answer == (503, "https://registry.invalid?numeropagina=2&uf=AL 60 ç")
+    answer = http_get("https://registry.invalid", {"numeropagina": 2, "uf": "AL"}, 60, {"Referer": "r"})
+    assert answer == (503, "https://registry.invalid?numeropagina=2&uf=AL 60 r ç")
