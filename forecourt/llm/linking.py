@@ -5,15 +5,21 @@
 2. Stars are cut into tiles of bounded size, each with the pivot. In a tile, odd sketches rule out
    most pairs. Only texts with a plausible partner are fetched, and their links are confirmed on
    the full sets. A tile reports a spanning forest, and a distributed union-find joins the forests.
-3. A star of several tiles is now usually one component. Members outside its largest component are
-   compared with all others in a second set of tiles, so that no candidate pair stays unexamined.
+3. A star of several tiles is now usually one component. Its strays, the members outside its largest
+   component, are compared with all others in further tiles, so no candidate pair stays unexamined.
+4. A star with very many strays is mostly held together by boilerplate. Its members are put into new
+   buckets by their rarest shingles, which loses no link, and go through steps 2 and 3 again.
+
+So work grows faster than the input only among texts that are nearly all common shingles and still
+fall short of each other. Even then, a task holds no more than one tile at a time.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Ragged, whole_groups
@@ -29,6 +35,8 @@ from forecourt.sources.storage import release
 _SHINGLES_PER_SEAT = 1024
 # Small tiles are worked on together, so many rows at a time.
 _ROWS_TO_SCREEN, _ROWS_TO_CONFIRM = 96, 32
+# Up to so many tiles of strays, pairing them with all others is cheaper than new buckets.
+_STRAY_BLOCKS = 3
 
 
 def near_duplicate_groups(
@@ -40,31 +48,17 @@ def near_duplicate_groups(
     `tile_seats` bounds a task's memory and does not affect which candidates are examined.
     """
     tagged = texts.select(F.xxhash64("text").alias("tag"), "text")
-    buckets = store(shared_keys(tagged, resemblance.band_keys, text_count * resemblance.bands))
-    # Spark can split a crowded bucket's join only if the aggregate is not part of the same step.
-    pivots = store(buckets.groupBy("key").agg(F.min("tag").alias("pivot")))
-    stars = store(buckets.join(pivots, "key").select("pivot", "tag").distinct())
-    release(buckets, pivots)
-
+    stars = _stars(shared_keys(tagged, resemblance.band_keys, text_count * resemblance.bands))
     # Two texts with one 64-bit tag would cost the second its links, but never make a false one.
     distinct = first_per_key(tagged, ["tag"], "text")
     involved = distinct.join(stars.select("tag").distinct().hint("merge"), "tag", "left_semi")
     candidates = store(_sketch(involved, resemblance))
-    members = stars.join(candidates.drop("text").hint("merge"), "tag")
-    blocks = F.ceil(F.sum("seats") / tile_seats).alias("blocks")
-    large = store(members.groupBy("pivot").agg(blocks).where("blocks > 1"))
-
-    seated = _seat_with_pivot(members.join(large, "pivot", "left").fillna({"blocks": 1}))
-    links = _compare(seated.withColumn("node", F.col("digest")), candidates, resemblance)
-    groups = with_component(candidates.select("digest"), "digest", links)
-    if not large.isEmpty():
-        nodes = groups.withColumnRenamed("component", "node")
-        crowd = store(members.join(large, "pivot", "left_semi").join(nodes, "digest"))
-        links = _compare(_seat_strays(crowd, tile_seats), candidates, resemblance)
-        groups = with_component(nodes, "node", links).drop("node")
-        release(crowd)
-    groups = store(groups.where("digest <> component"))
-    release(stars, candidates, large)
+
+    linker = _Linker(candidates, resemblance, tile_seats)
+    if not (tangled := linker.link(stars, _STRAY_BLOCKS)).isEmpty():
+        linker.link(_stars(_rarest_shingles(candidates.join(tangled, "tag", "semi"), resemblance)))
+    groups = store(linker.nodes.where("digest <> node").selectExpr("digest", "node AS component"))
+    release(candidates, *linker.tables)
     return groups
 
 
@@ -74,6 +68,73 @@ def with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "digest"))
 
 
+class _Linker:
+    """Merges the `candidates` into `nodes`, each named by the digest of a member."""
+
+    def __init__(self, candidates: DataFrame, resemblance: Resemblance, tile_seats: int) -> None:
+        self._candidates, self._resemblance, self._tile_seats = candidates, resemblance, tile_seats
+        self.nodes = candidates.drop("text").withColumn("node", F.col("digest"))
+        self.tables: list[DataFrame] = []
+
+    def link(self, stars: DataFrame, stray_blocks: float = math.inf) -> DataFrame:
+        """Find the links within stars. Returns the `tag`s of those left open for their strays."""
+        self.tables.append(stars)
+        members = stars.join(self.nodes.hint("merge"), "tag")
+        blocks = F.ceil(F.sum("seats") / self._tile_seats).alias("blocks")
+        large = self._store(members.groupBy("pivot").agg(blocks).where("blocks > 1"))
+        self._merge(_seat_with_pivot(members.join(large, "pivot", "left").fillna({"blocks": 1})))
+        if large.isEmpty():
+            return stars.limit(0)
+
+        crowd = self._store(stars.join(large, "pivot", "left_semi").join(self.nodes, "tag"))
+        layouts = self._store(_stray_layouts(crowd, self._tile_seats))
+        few_strays = layouts.where(F.col("strays") <= stray_blocks)
+        if not few_strays.isEmpty():
+            self._merge(_seat_strays(crowd.join(few_strays, "pivot")))
+        return crowd.join(layouts.where(F.col("strays") > stray_blocks), "pivot", "left_semi")
+
+    def _merge(self, seated: DataFrame) -> None:
+        links = _compare(seated, self._candidates, self._resemblance)
+        merged = with_component(self.nodes, "node", links)
+        self.nodes = merged.drop("node").withColumnRenamed("component", "node")
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        self.tables.append(store(rows))
+        return self.tables[-1]
+
+
+def _stars(buckets: DataFrame) -> DataFrame:
+    """The distinct (pivot, tag) of buckets (key, tag), as a stored table."""
+    buckets = store(buckets)
+    # Stored apart, the pivots are a plain join input, so Spark can split a crowded bucket's join.
+    pivots = store(buckets.groupBy("key").agg(F.min("tag").alias("pivot")))
+    stars = store(buckets.join(pivots, "key").select("pivot", "tag").distinct())
+    release(buckets, pivots)
+    return stars
+
+
+def _rarest_shingles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Buckets (key, tag) in one of which any two linked `texts` are certain to meet.
+
+    A text can lack only so many of a partner's shingles. So with all shingles in one order, here
+    the rarest first, the first that they share lies within that many from the start of either.
+    """
+
+    def unnest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in text_blocks(batches):
+            sets = resemblance.sets(block)
+            tags, slack = rows["tag"].to_numpy(), sets.counts * (100 - resemblance.percent) // 100
+            columns = {"tag": tags.repeat(sets.counts), "slack": slack.repeat(sets.counts)}
+            yield pa.record_batch({"key": sets.values.view(np.int64), **columns})
+
+    schema = "key bigint, tag bigint, slack bigint"
+    shingles = texts.select("tag", "text").mapInArrow(unnest, schema)
+    holders = store(shingles.groupBy("key").count().where("count > 1"))
+    rarer = F.row_number().over(Window.partitionBy("tag").orderBy("count", "key")) - 1
+    ranked = shingles.join(holders, "key", "left").withColumn("rarer", rarer)
+    return ranked.where("rarer <= slack AND count > 1").select("key", "tag")
+
+
 def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each text that has shingles, with its odd `sketch` and the `seats` that it takes."""
 
@@ -105,20 +166,25 @@ def _seat_with_pivot(members: DataFrame) -> DataFrame:
     return seated.withColumn("tile", F.xxhash64("pivot", "block"))
 
 
-def _seat_strays(members: DataFrame, tile_seats: int) -> DataFrame:
-    """Pair each block of members outside their star's largest `node` with every other block."""
+def _stray_layouts(members: DataFrame, tile_seats: int) -> DataFrame:
+    """For each star with strays: its `largest` node, and its blocks of `settled` and `strays`."""
     nodes = members.groupBy("pivot", "node").agg(F.sum(F.ceil("seats")).alias("seats"))
     layouts = nodes.groupBy("pivot").agg(
         F.max(F.struct("seats", "node"))["node"].alias("largest"),
         F.ceil(F.max("seats") / tile_seats).alias("settled"),
         F.ceil((F.sum("seats") - F.max("seats")) / tile_seats).alias("strays"),
     )
+    return layouts.where("strays > 0")
+
+
+def _seat_strays(members: DataFrame) -> DataFrame:
+    """Pair each block of a star's strays with every other block of that star."""
     is_stray, strays = F.expr("node <> largest"), F.col("strays")
     own = F.when(is_stray, _block(strays)).otherwise(strays + _block("settled"))
     partners = _all_blocks(strays + F.when(is_stray, F.col("settled")).otherwise(0))
     tile = F.xxhash64("pivot", F.least("own", "partner"), F.greatest("own", "partner"))
     return (
-        spread(members.join(store(layouts.where("strays > 0")), "pivot"), "digest")
+        spread(members, "digest")
         .withColumn("own", own)
         .withColumn("partner", F.explode(partners))
         .where("own <> partner")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forecourt.llm import queries
+from forecourt.llm import linking, queries
 from forecourt.llm.arrays import Ragged
 from forecourt.llm.line_dedup import dedup_lines, drop_duplicate_lines
 from forecourt.llm.minhash import sketch_distances
@@ -46,6 +46,22 @@ def test_documents_are_grouped_as_by_brute_force(spark, tile_seats):
     assert_rows(found, components(rows, 4))
 
 
+def test_shared_boilerplate_costs_no_comparison_of_all_pairs(spark, monkeypatch):
+    draw, seats, compare = random.Random(18), [], linking._compare
+
+    def counting(seated, *others):
+        seats.append(seated.count())
+        return compare(seated, *others)
+
+    boilerplate = prose(draw, 100)
+    texts = [f"{boilerplate} {prose(draw, 35)}" for _ in range(500)]
+    rows = [*enumerate(texts + [edited(draw, text, 2) for text in texts[:100]])]
+    monkeypatch.setattr(linking, "_compare", counting)
+    found = find_near_duplicates(documents(spark, rows), word_resemblance(4), tile_seats=8)
+    assert_rows(found, components(rows, 4))
+    assert sum(seats) < 15 * len(rows)
+
+
 def test_query_on_the_sample(spark, sample):
     rows = tuples(queries.read(spark, str(sample), "documents").select("doc_id", "text"))
     expected = [(*row, row[0] == row[2]) for row in components(rows, 4)]
