@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from forecourt.sources.storage import release, scratch_folder
 
 _PASSAGES = "key bigint, crowded boolean, id bigint, tag bigint, bytes binary, starts array<int>"
 _RUNS = "id bigint, tag bigint, starts array<int>, skip int, size int, undecided binary"
-_COLLECTION_PASSAGES = 1 << 15
+_PASSAGES_AT_ONCE, _COLLECTION_PASSAGES = 1 << 17, 1 << 15
 _BLOCK_BYTES = 1 << 18
 
 
@@ -72,13 +73,13 @@ class _Anchors:
             found = pc.index_in(keys.values.view(np.int64), shared.field("key"))
             found = found.fill_null(-1).to_numpy()
 
-            # Periodic text keeps one anchor for long; such a run is cut into passages of usual size.
+            # Periodic text keeps one anchor for long; such a run is cut into several passages.
             pieces = np.where(found >= 0, -(-windows // self.choices), 0)
             runs = np.repeat(np.arange(len(pieces)), pieces)
             skipped = self.choices * ranges(0, pieces)
             starts, owners = firsts[runs] + skipped, keys.owners()[runs]
             sizes = np.minimum(windows[runs] - skipped, self.choices) + self.length - 1
-            cuts = Ragged.from_counts(texts.values[ranges(starts, sizes)], sizes).to_binary()
+            cuts = _cut(texts, starts, sizes)
 
             kinds = owners * len(cuts) + cuts.dictionary_encode().indices.to_numpy()
             order = np.argsort(kinds)
@@ -100,6 +101,13 @@ class _Anchors:
             )
 
 
+def _cut(texts: Ragged, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The short stretches of bytes at `starts`."""
+    width = sizes.max(initial=0)
+    stretches = sliding_window_view(np.pad(texts.values, (0, width)), width)[starts]
+    return Ragged.from_counts(stretches[np.arange(width) < sizes[:, None]], sizes).to_binary()
+
+
 def _doublings(width: int) -> Iterator[int]:
     """The steps by which a span of 1 grows to `width`, at most doubling each time."""
     span = 1
@@ -162,27 +170,40 @@ def _find_repeats(passages: DataFrame, length: int, folder_uri: str) -> DataFram
     """The repeated runs of the passages and, with their bytes, the undecided ones."""
 
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for collection in whole_groups(batches, "key", _COLLECTION_PASSAGES):
-            strings = Ragged.from_binary(collection["bytes"])
-            windows, repeated = _judge_windows(collection, length, folder_uri)
-            crowded = np.repeat(collection["crowded"].to_numpy(), strings.counts)
-            for flags, is_open in ((repeated, False), (windows & ~repeated & crowded, True)):
-                firsts, counts = find_runs(strings, flags)
+        for collection in _collections(batches):
+            repeated = _judge_windows(collection, length, folder_uri)
+            crowded = np.repeat(collection["crowded"].to_numpy(), repeated.counts)
+            for flags, is_open in ((repeated.values, False), (crowded & ~repeated.values, True)):
+                firsts, counts = find_runs(repeated, flags)
                 owners, sizes = firsts.owners(), counts + length - 1
+                skips = firsts.values - repeated.offsets[owners]
                 undecided = pa.nulls(len(sizes), pa.binary())
                 if is_open:
-                    cuts = strings.values[ranges(firsts.values, sizes)]
-                    undecided = Ragged.from_counts(cuts, sizes).to_binary()
+                    strings = Ragged.from_binary(collection["bytes"].take(owners))
+                    undecided = _cut(strings, strings.offsets[:-1] + skips, sizes)
                 runs = {name: collection[name].take(owners) for name in (*IDENTITY, "starts")}
-                runs["skip"] = (firsts.values - strings.offsets[owners]).astype(np.int32)
-                runs |= {"size": sizes.astype(np.int32), "undecided": undecided}
-                yield from pa.table(runs).to_batches()
+                runs |= {"skip": skips.astype(np.int32), "size": sizes.astype(np.int32)}
+                yield from pa.table(runs | {"undecided": undecided}).to_batches()
 
     return spread(passages, "key").sortWithinPartitions("key").mapInArrow(sort_collections, _RUNS)
 
 
-def _judge_windows(passages: pa.Table, length: int, folder_uri: str) -> np.ndarray:
-    """Flag the bytes at which a window starts, and those whose window has a smaller id as well.
+def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather the passages of whole keys into collections.
+
+    A sort takes as many rounds as its longest string has bytes, so keys go together whose longest
+    passages are alike.
+    """
+    for passages in whole_groups(batches, "key", _PASSAGES_AT_ONCE):
+        opens = opens_run(passages["key"].to_numpy())
+        sizes = pc.binary_length(passages["bytes"]).to_numpy()
+        longest = np.maximum.reduceat(sizes, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        by_length = passages.take(np.argsort(longest, kind="stable"))
+        yield from whole_groups(by_length.to_batches(), "key", _COLLECTION_PASSAGES)
+
+
+def _judge_windows(passages: pa.Table, length: int, folder_uri: str) -> Ragged:
+    """For each window of each passage, whether a smaller id has it as well.
 
     Equal passages are one string of the collection, which goes by their least id. Equal windows are
     neighbours among its sorted suffixes, joined by common prefixes of at least `length`.
@@ -201,13 +222,9 @@ def _judge_windows(passages: pa.Table, length: int, folder_uri: str) -> np.ndarr
     earliest = np.empty(len(strings.values), np.int64)
     earliest[origins] = np.minimum.reduceat(holders, np.flatnonzero(opens))[np.cumsum(opens) - 1]
 
-    sizes = strings.counts[string_of]
-    windows = sizes - length + 1
-    places = ranges(np.cumsum(sizes) - sizes, windows)
-    flags = np.zeros((2, sizes.sum()), bool)
-    flags[0, places] = True
-    flags[1, places] = ids.repeat(windows) > earliest[ranges(strings.offsets[string_of], windows)]
-    return flags
+    windows = strings.counts[string_of] - length + 1
+    repeated = ids.repeat(windows) > earliest[ranges(strings.offsets[string_of], windows)]
+    return Ragged.from_counts(repeated, windows)
 
 
 def _single_windows(runs: DataFrame, length: int) -> DataFrame:
