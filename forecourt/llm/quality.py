@@ -25,6 +25,25 @@ from forecourt.operators.keyed import first_per_key
 from forecourt.session import ship_library
 from forecourt.sources.storage import release
 
+# What the model knows of a text's structure. Most are shares of its bytes, words or lines.
+STATISTICS = (
+    "log_words",
+    "shortness",
+    "log_word_length",
+    "log_line_words",
+    "capitals",
+    "digits",
+    "punctuation",
+    "symbols",
+    "non_ascii",
+    "short_words",
+    "distinct_words",
+    "commonest_word",
+    "repeated_pairs",
+    "repeated_lines",
+    "finished_lines",
+)
+
 _EXAMPLES = (
     "doc_id bigint, tag bigint, label double, "
     "numbers array<int>, amounts array<float>, statistics array<float>"
@@ -35,11 +54,11 @@ _HASHED_PENALTY, _STATISTIC_PENALTY = 1e-2, 1e-3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Scores documents from their text and their `metadata` columns, and from nothing else."""
+    """Scores documents from their text and their `metadata`, columns or expressions, alone."""
 
     machine: FactorizationMachine
     buckets: int
-    metadata: Sequence[str]
+    metadata: Sequence[Column | str]
     centres: np.ndarray
     spreads: np.ndarray
 
@@ -48,7 +67,7 @@ class QualityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        metadata: Sequence[str] = (),
+        metadata: Sequence[Column | str] = (),
         max_examples: int = 10_000,
         buckets: int = 1 << 14,
         rank: int = 8,
@@ -102,7 +121,8 @@ class QualityModel:
         dense = _standardised(statistics, centres, spreads)
         penalties = np.repeat([_HASHED_PENALTY, _STATISTIC_PENALTY], [buckets, dense.shape[1]])
         rows = SparseRows(numbers, amounts.values).with_dense(dense, buckets)
-        machine = FactorizationMachine.fit(rows, examples["label"].to_numpy(), penalties, rank, seed)
+        targets = examples["label"].to_numpy()
+        machine = FactorizationMachine.fit(rows, targets, penalties, rank, seed)
         return cls(machine, buckets, tuple(metadata), centres, spreads)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -117,51 +137,34 @@ class QualityModel:
         return docs.where(self._score(docs) >= threshold)
 
     def _score(self, docs: DataFrame) -> Column:
+        machine, buckets, scaling = self.machine, self.buckets, (self.centres, self.spreads)
+
         @F.arrow_udf("double")
         def probability(text: pa.Array, metadata: pa.Array) -> pa.Array:
             scores = [np.empty(0)]
             for rows, block in text_blocks([pa.record_batch({"text": text, "metadata": metadata})]):
-                hashed, statistics = _features(block, rows["metadata"], self.buckets)
-                dense = _standardised(statistics, self.centres, self.spreads)
-                scores.append(self.machine.probabilities(hashed.with_dense(dense, self.buckets)))
+                hashed, statistics = _features(block, rows["metadata"], buckets)
+                dense = _standardised(statistics, *scaling)
+                scores.append(machine.probabilities(hashed.with_dense(dense, buckets)))
             return pa.array(np.concatenate(scores))
 
         ship_library(docs.sparkSession)
         return probability(whole_text(), _metadata(docs, self.metadata))
 
 
-def _metadata(docs: DataFrame, names: Sequence[str]) -> Column:
+def _metadata(docs: DataFrame, columns: Sequence[Column | str]) -> Column:
     """A hash for each metadata column: of its value, or of a number's order of magnitude."""
 
-    def category(name: str) -> Column:
-        if isinstance(docs.schema[name].dataType, NumericType):
-            number = F.col(name).cast("double")
-            return F.signum(number) * F.ceil(F.log2(F.abs(number) + 1))
-        return F.col(name)
+    def category(column: Column | str) -> Column:
+        value = F.col(column) if isinstance(column, str) else column
+        if isinstance(docs.select(value).schema[0].dataType, NumericType):
+            return F.signum(value) * F.ceil(F.log2(F.abs(value.cast("double")) + 1))
+        return value
 
-    hashes = (F.xxhash64(F.lit(name), category(name)) for name in names)
+    hashes = (F.xxhash64(F.lit(place), category(column)) for place, column in enumerate(columns))
     return F.array(*hashes).cast("array<bigint>").alias("metadata")
 
 
-STATISTICS = (
-    "log_words",
-    "shortness",
-    "log_word_length",
-    "log_line_words",
-    "capitals",
-    "digits",
-    "punctuation",
-    "symbols",
-    "non_ascii",
-    "short_words",
-    "distinct_words",
-    "commonest_word",
-    "repeated_pairs",
-    "repeated_lines",
-    "finished_lines",
-)
-
-
 def _features(texts: Ragged, metadata: pa.ListArray, buckets: int) -> tuple[SparseRows, np.ndarray]:
     """Each text's hashed words and metadata, and its row of `STATISTICS`."""
     starts, lengths = find_words(texts)

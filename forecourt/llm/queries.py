@@ -36,9 +36,9 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn `labels.quality` from texts and their stated lengths, holding out a fifth."""
+    """Learn `labels.quality` from texts and their lengths in characters, holding out a fifth."""
     training = labels.where(~in_fold(0, 5)).select("doc_id", F.col("quality").alias("label"))
-    return QualityModel.fit(docs, training, [name for name in ("n_chars",) if name in docs.columns])
+    return QualityModel.fit(docs, training, metadata=[F.zeroifnull(F.length("text"))])
 
 
 def plan_source_mix(docs: DataFrame) -> DataFrame:
