@@ -41,7 +41,7 @@ class BlockMaxSearch:
         return ShardedIndex.build(self._quantised(vectors), self.shard_rows, self.index_shard)
 
     def search(self, index: ShardedIndex, queries: DataFrame) -> DataFrame:
-        """(query_id, rank, vec_id, score) for (vec_id, embedding) queries; none finds its own id."""
+        """(query_id, rank, vec_id, score) for queries (vec_id, embedding); none finds itself."""
         return index.top(self._quantised(queries), self.k, self.search_shard, "bigint")
 
     def _quantised(self, vectors: DataFrame) -> DataFrame:

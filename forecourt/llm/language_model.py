@@ -74,7 +74,7 @@ class _Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `counts` is the stored table (token, shape, count) of all training tokens."""
+    """A trained model. `counts` is a stored table (token, shape, count) of all it has seen."""
 
     counts: DataFrame
     total: int
@@ -149,7 +149,7 @@ class LanguageModel:
             scored.select("row", F.explode("rare").alias("token"))
             .join(self.counts.where(F.col("count") < self.least_frequent), "token")
             .groupBy("row")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_units"))
+            .agg(F.count("*").alias("known"), F.expr("sum(log10(count + 1)) AS rare_units"))
         )
         units = F.col("units") + F.zeroifnull("rare_units")
         per_base_unit = -float(np.log10(self.total + self.distinct + 1))

@@ -94,7 +94,8 @@ class _Scanner:
         usable = distinct.with_values(np.minimum(repeats, self._stock.max(axis=0)[distinct.values]))
         promising = np.flatnonzero(usable.reduce() >= self._needed.min())
         entries = distinct.with_values(np.arange(len(repeats))).take(promising)
-        shared = np.minimum(self._stock[:, distinct.values[entries.values]], repeats[entries.values])
+        in_templates = self._stock[:, distinct.values[entries.values]]
+        shared = np.minimum(in_templates, repeats[entries.values])
         possible = entries.with_values(shared.T).reduce() >= self._needed
 
         found: list[list[dict]] = [[] for _ in range(len(texts))]

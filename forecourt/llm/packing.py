@@ -72,7 +72,8 @@ class IslandPacker:
         by_length = Window.partitionBy("pool").orderBy(F.desc("length"), "item")
         in_sequence = Window.partitionBy("pool", "bin").orderBy("place")
         seats = (
-            pooled.select("item", "pool", "length", (F.row_number().over(by_length) - 1).alias("place"))
+            pooled.drop("row")
+            .withColumn("place", F.row_number().over(by_length) - 1)
             .join(bins.hint("merge"), ["pool", "place"])
             .select(
                 "item",
@@ -83,7 +84,8 @@ class IslandPacker:
         row = F.col("row")
         for name in ("sequence_id", "offset"):
             row = row.withField(name, F.col(name))
-        return items.join(seats.hint("merge"), "item", "left").select(row.alias("row")).select("row.*")
+        seated = items.join(seats.hint("merge"), "item", "left")
+        return seated.select(row.alias("row")).select("row.*")
 
     def _epoch(self, epoch: int):
         def evolve(island: pa.Table) -> pa.Table:
@@ -171,7 +173,7 @@ class Breeder:
         return [population[cost] for cost in sorted(population)[:size]]
 
     def cross(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject whole bins from the donor's fuller half, and dissolve bins that held their pieces."""
+        """Inject whole bins from the donor's fuller half; dissolve those that had their pieces."""
         loads = self.loads(donor)
         well_filled = np.flatnonzero(loads >= np.median(loads))
         injected = np.isin(donor, self.random.choice(well_filled, _INJECTED_BINS))
@@ -189,7 +191,7 @@ class Breeder:
     def repair(self, bins: np.ndarray, swaps: int = 0, disorder: float = 0.0) -> np.ndarray:
         """Put the displaced pieces, longest first, each into the fullest bin that has room.
 
-        Before that, `swaps` times, one takes the place of a shorter piece if that fills a bin better.
+        Before that, `swaps` times, one replaces a shorter piece if that fills a bin better.
         """
         bins, loads = bins.copy(), self.loads(bins)
         displaced = np.flatnonzero(bins == _UNPLACED)

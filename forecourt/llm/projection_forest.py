@@ -41,7 +41,7 @@ class ProjectionForest:
         return ShardedIndex.build(_usable(vectors), self.shard_rows, self._plant)
 
     def search(self, index: ShardedIndex, queries: DataFrame) -> DataFrame:
-        """(query_id, rank, vec_id, score) for (vec_id, embedding) queries; none finds its own id."""
+        """(query_id, rank, vec_id, score) for queries (vec_id, embedding); none finds itself."""
         return index.top(_usable(queries), self.k, self._search_shard, "double")
 
     def _plant(self, vectors: np.ndarray) -> Arrays:

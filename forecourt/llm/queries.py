@@ -73,9 +73,9 @@ def query_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, and where its best covered match lies."""
-    by_coverage = F.array_sort("matches", lambda a, b: F.signum(b.coverage - a.coverage).cast("int"))
+    best = F.array_position("matches.coverage", F.array_max("matches.coverage")).cast("int")
     scans = scan_licenses(read(spark, data_dir, "documents"))
-    return scans.withColumn("best", F.get(by_coverage, 0)).select(
+    return scans.withColumn("best", F.get("matches", best - 1)).select(
         "doc_id",
         F.size("matches").alias("n_matches"),
         F.array_join("licenses", ", ").alias("licenses"),

@@ -27,7 +27,8 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     doubles = vectors.select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")
     )
-    return doubles.where(F.isnotnull("vec_id") & F.forall("embedding", lambda x: F.abs(x) < math.inf))
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    return doubles.where(F.isnotnull("vec_id") & is_finite)
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,15 @@ class ShardedIndex:
             "part AS shard", f"explode(sequence(0L, {blocks - 1})) AS block", "arrays AS index"
         )
         asked = packed.selectExpr(
-            f"explode(sequence(0L, {self.shards - 1})) AS shard", "part AS block", "arrays AS queries"
+            f"explode(sequence(0L, {self.shards - 1})) AS shard",
+            "part AS block",
+            "arrays AS queries",
         )
         keys = ["shard", "block"]
         meetings = spread(shards, *keys).join(spread(asked, *keys).hint("merge"), keys)
         found = meetings.mapInArrow(visit, f"query_id bigint, vec_id bigint, score {score_type}")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 

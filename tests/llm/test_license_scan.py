@@ -57,12 +57,15 @@ def test_edited_repeated_and_misleading_notices(spark):
     draw, mit = random.Random(6), TEMPLATES[0].text.split()
     cases = [
         (" * ".join(word for n, word in enumerate(mit) if n % 9 != 5), ["MIT"]),
-        (TEMPLATES[0].text.replace('"Software"', "“Software”").replace(" ", " "), ["MIT"]),
+        ("\u00a0".join(mit).replace('"Software"', "“Software”"), ["MIT"]),
         (" ".join(mit[:40]), []),
         (" ".join(draw.sample(mit, len(mit))), []),
         ("Released under the MIT License.\n" * 3, ["MIT"] * 3),
         ("All rights reserved. " * 3000, ["All-Rights-Reserved"] * 3000),
-        ("All rights reserved. Licensed under CC BY-NC 4.0.", ["All-Rights-Reserved", "CC-BY-NC-4.0"]),
+        (
+            "All rights reserved. Licensed under CC BY-NC 4.0.",
+            ["All-Rights-Reserved", "CC-BY-NC-4.0"],
+        ),
         ("Released under the Acme License.", []),
         ("Licensed under the GNU General Public License, version 7.", []),
         (f"under the {prose(draw, 20)} MIT {prose(draw, 20)} license", []),

@@ -57,7 +57,8 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
 def test_a_mix_meets_its_targets_whatever_the_layout(spark):
     draw = random.Random(9)
     sources = ["hot"] * 5 + ["B", "a", "b", "z", "é", "水", "🙂", "", None]
-    rows = [(n, prose(draw, draw.choice([20, 20, n % 150])), draw.choice(sources)) for n in range(900)]
+    texts = [prose(draw, draw.choice([20, 20, number % 150])) for number in range(900)]
+    rows = [(number, text, draw.choice(sources)) for number, text in enumerate(texts)]
     rows += [*odd_rows(), (9100, None, "wordless")]
     docs = documents(spark, rows)
     plan = plan_source_mix(docs)
@@ -74,7 +75,8 @@ def test_a_mix_meets_its_targets_whatever_the_layout(spark):
         lengths, copies = ([row[name] for row in members] for name in ("size", "copies"))
         budget = round(targets[source])
         assert max(copies) <= 2 and max(copies) - min(copies) <= 1
-        assert abs(np.dot(lengths, copies) - budget) == least_miss(lengths, budget % (sizes[source] or 1))
+        miss = abs(np.dot(lengths, copies) - budget)
+        assert miss == least_miss(lengths, budget % (sizes[source] or 1))
 
     assert_rows(plan_source_mix(documents(spark, rows[::-1]).repartition(5)), plan)
     mixed = apply_mix(docs, plan)

@@ -58,8 +58,9 @@ def test_empty_tables_give_empty_results(spark, sample, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_schema(sample / name).empty_table(), tmp_path / name)
     jobs = [job for name, job in vars(queries).items() if name.startswith("query_")]
+    jobs.insert(0, corpus_pipeline.run)
     with ThreadPoolExecutor(4) as pool:
-        results = pool.map(lambda job: dicts(job(spark, str(tmp_path))), [corpus_pipeline.run, *jobs])
+        results = pool.map(lambda job: dicts(job(spark, str(tmp_path))), jobs)
         assert list(results) == [[]] * 11
 
 

@@ -41,7 +41,8 @@ def test_odd_rows_and_labels_get_scores_that_depend_on_the_text_alone(spark):
     draw = random.Random(15)
     texts = [prose(draw, 60).replace(" ", "### " if n % 3 == 0 else " ") for n in range(90)]
     rows = [*enumerate(texts), *odd_rows(), (500, texts[0], "other"), (501, texts[1], "other")]
-    marks = [(n, int(n % 3 > 0)) for n in range(60)] + [(None, 1), (9000, 0), (9005, 1), (9005, None)]
+    marks = [(n, int(n % 3 > 0)) for n in range(60)]
+    marks += [(None, 1), (9000, 0), (9005, 1), (9005, None)]
     docs, labels = documents(spark, rows), frame(spark, LABELS, marks * 2)
     scored = QualityModel.fit(docs, labels).score(docs).select("doc_id", "score")
     scores = {row["doc_id"]: row["score"] for row in dicts(scored)}

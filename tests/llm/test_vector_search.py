@@ -13,13 +13,14 @@ from forecourt.llm.projection_forest import ProjectionForest
 from tests.brute_force import grouped
 from tests.support import assert_rows, dicts, run_sql
 
-UNUSABLE = [(9000, None), (9020, [1.0, None]), (9040, [math.nan]), (9060, [-math.inf]), (None, [1.0])]
+UNUSABLE = [(9000, None), (9020, [1.0, None]), (9040, [math.nan]), (9060, [-math.inf])]
+UNUSABLE.append((None, [1.0]))
 
 
 def table(spark, rows):
     ids, vectors = zip(*rows)
     columns = {"vec_id": pa.array(ids), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
-    clashing = dict.fromkeys(("part", "shard", "block", "score", "rank", "query_id"), ["x"] * len(ids))
+    clashing = dict.fromkeys("part shard block score rank query_id".split(), ["x"] * len(ids))
     return spark.createDataFrame(pa.table(columns | clashing)).repartition(3)
 
 
@@ -74,7 +75,8 @@ def test_forest_on_odd_vectors(spark):
 def test_block_max_search_is_exact_with_ties_and_odd_vectors(spark):
     points = np.random.default_rng(8).integers(-3, 3, (700, 5)) / 700
     points[::3] = points[0]
-    vectors = dict(enumerate(points.tolist())) | {800: [], 820: [0.0], 821: [3e9, -7.5], 822: [1.0] * 9}
+    vectors = dict(enumerate(points.tolist()))
+    vectors |= {800: [], 820: [0.0], 821: [3e9, -7.5], 822: [1.0] * 9}
     rows = [*vectors.items(), (0, vectors[0]), *UNUSABLE]
     impacts = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in vectors.items()}
     assert_rows(search(spark, BlockMaxSearch(shard_rows=250), rows), brute_force(impacts, 10))
