@@ -139,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
     service.add_argument("--states", nargs="+", default=[serving.DEFAULT_STATE])
     service.add_argument("--connections", type=int, default=8, help="requests open at once")
     service.add_argument(
-        "--header", type=_header, action="append", default=[], metavar="NAME=VALUE", help="repeatable"
+        "--header", type=_header, action="append", default=[], metavar="NAME=VALUE"
     )
     anew.add_argument("--replace", action="store_true", help="also if the day holds other states")
     named.add_argument("--name", default=str(today), help="names the run; default: today (UTC)")

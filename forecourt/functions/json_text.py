@@ -21,7 +21,9 @@ _STRICT = {
 _END_MARK = "forecourt_end_of_text"
 _NUMBER_MARK = "forecourt_number_as_written:"
 # The JSON numbers that a parser would write back differently: all but plain integers.
-_RESPELT_NUMBER = r"(?:-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?+\d++)?+|-0)(?=\s*+[,}\]])"
+_RESPELT_NUMBER = (
+    r"(?:-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?+\d++)?+|-0)(?=\s*+[,}\]])"
+)
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -61,7 +63,8 @@ def protect_numbers(text: Column, except_member: str) -> Column:
     suspect = rf'[:,\[](?<!"{except_member}":)\s*+{_RESPELT_NUMBER}'
     exempt = rf'"{except_member}"\s*+:\s*+[-+.\deE]*+'
     skipped = rf'{exempt}|"{_STRING_BODY}"|[^"\d-]++|(?!{_RESPELT_NUMBER})[-+.\deE]++'
-    marked = F.regexp_replace(text, rf"\G((?:{skipped})*+)({_RESPELT_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    next_number = rf"\G((?:{skipped})*+)({_RESPELT_NUMBER})"
+    marked = F.regexp_replace(text, next_number, f'$1"{_NUMBER_MARK}$2"')
     return F.when(text.rlike(suspect), marked).otherwise(text)
 
 

@@ -75,7 +75,7 @@ def copy_rank() -> Column:
 
 
 def with_copy_details(rows: DataFrame) -> DataFrame:
-    """Add the `COPY_DETAILS`. A row that no longer knows its position counts as a record's first."""
+    """Add the `COPY_DETAILS`. A row without a position counts as its record's first."""
     position = F.col("position") if "position" in rows.columns else F.lit(0)
     return rows.withColumns({"position": position, "uf_is_empty": F.expr("uf <=> ''")})
 

@@ -69,7 +69,7 @@ def import_by_load_day(rows: DataFrame, table: ParquetTable) -> None:
 def query_silver_compaction(
     spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Compact a copy of silver that has its loads' files, and describe each partition afterwards."""
+    """Compact a copy of silver that has its loads' files, and describe each partition."""
     table = silver_changes(spark, scratch_path(spark, "silver")).table
     import_by_load_day(read_table(spark, data_dir, "station_products"), table)
     before = compact_silver(spark, table.path, rows_per_file)

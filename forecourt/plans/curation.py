@@ -66,7 +66,7 @@ def curated_registry(silver: DataFrame, states: DataFrame) -> DataFrame:
 def publish_curated_registry(
     spark: SparkSession, silver_path: str, gold_root: str, states: DataFrame
 ) -> ParquetTable:
-    """Replace the mended station table below `gold_root`, in folders by state. Silver is only read."""
+    """Replace the mended station table below `gold_root`, in folders by state."""
     rows = curated_registry(read_silver(spark, silver_path), states)
     table = ParquetTable(spark, f"{gold_root}/{TABLE_NAME}", dict(rows.dtypes), ("uf",))
     table.overwrite(rows)

@@ -13,7 +13,7 @@ from forecourt.sources.tables import read_table
 
 
 def weekly_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The weekly collection's silver. `carried_from` is null on delivered rows and set on copies."""
+    """The weekly collection's silver. `carried_from` is null except on copies."""
     columns = WEEKLY_PRODUCTS | {"carried_from": "date"}
     return ParquetTable(spark, path, columns, SILVER_PARTITIONS, sort_by=("cnpj",))
 
@@ -23,9 +23,9 @@ def repair_lost_snapshots(
 ) -> None:
     """Add marked copies for the stations that a lost or partial download missed.
 
-    A station is missed if it has no row of that date under any state. It gets the rows of its latest
-    earlier round of the same kind, if that is at most `max_age_days` old, as far as they name the
-    gap's state. Copies neither hide gaps nor are copied again, so a second repair changes nothing.
+    A station is missed if it has no row of that date under any state. It gets the rows of its
+    latest earlier round of the same kind, if that is at most `max_age_days` old, as far as they
+    name the gap's state. Copies neither hide gaps nor are copied, so a second repair adds nothing.
     Only the partitions of gaps are rewritten.
     """
     table.recover()

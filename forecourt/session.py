@@ -1,10 +1,10 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""The command line's session, and shipping code to tasks. The library accepts any session."""
 
 import io
 import threading
-import zipfile
 from collections.abc import Mapping
 from pathlib import Path
+from zipfile import ZIP_DEFLATED, ZipFile
 
 from pyspark.sql import SparkSession
 
@@ -40,7 +40,7 @@ def ship_library(spark: SparkSession) -> None:
         if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             return
         package, content = Path(__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
         folder = scratch_folder(spark, "library")

@@ -201,7 +201,7 @@ class ParquetTable:
             raise UnfinishedRewriteError(f"Let the job that writes {self.path} finish or rerun it.")
 
     def _folder_pattern(self, keys: Sequence[str], labels: Collection[str]) -> str:
-        """A glob for the labelled folders, with a wildcard for whatever a folder name may escape."""
+        """A glob for the labelled folders, with a wildcard for what a folder name may escape."""
         choices = dict.fromkeys(self.partition_by, "*")
         for name, values in zip(keys, zip(*map(json.loads, labels))):
             patterns = {re.sub(r"[^A-Za-z0-9_-]+", "*", value or _NULL_FOLDER) for value in values}
@@ -221,7 +221,7 @@ class ParquetTable:
         return reader.parquet(*paths)
 
     def _restored(self, rows: DataFrame, *added: Column) -> DataFrame:
-        """Put overflowed keys back. A table without any keeps plain keys, which filters can prune."""
+        """Put overflowed keys back. Without any, keys stay plain, so that filters can prune."""
         for name in self._text_keys():
             pattern = "*/" * self.partition_by.index(name) + f"{name}={_OVERFLOW_PREFIX}*"
             if Folder(self.spark, self.path).has_match(pattern):

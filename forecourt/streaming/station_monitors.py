@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from forecourt.functions.cleaning import clean_text, parse_date
 from forecourt.operators.keyed import first_per_key
@@ -55,7 +55,7 @@ def start_brand_changes(
     revisions = (
         thin_out_copies(reports, ["cnpj", "day"], highest="record_id")
         .groupBy("cnpj")
-        .applyInPandasWithState(_revise, _REVISIONS, _HISTORY, "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_revise, _REVISIONS, _HISTORY, "update", "NoTimeout")
         .withColumns({day: F.date_from_unix_date(day) for day in ("change_date", "previous_date")})
     )
     store = _stored_changes(records.sparkSession, root).add

@@ -79,7 +79,8 @@ def _with_lost_downloads(silver: list[dict]) -> list[dict]:
     return [
         {name: row.get(name) for name in WEEKLY_PRODUCTS}
         for row in silver
-        if row[SNAPSHOT_DATE] != SNAPSHOTS[1] and (row["uf"], row[SNAPSHOT_DATE]) != ("AL", SNAPSHOTS[3])
+        if row[SNAPSHOT_DATE] != SNAPSHOTS[1]
+        if (row["uf"], row[SNAPSHOT_DATE]) != ("AL", SNAPSHOTS[3])
     ]
 
 

@@ -162,7 +162,7 @@ def test_any_error_of_the_transport_fails_only_its_page(spark, tmp_path):
 
 
 @pytest.mark.parametrize("first", ["download", "resume-download"])
-def test_commands_send_headers_and_do_not_silently_remove_a_state(spark, tmp_path, monkeypatch, first):
+def test_commands_send_headers_and_remove_no_state_silently(spark, tmp_path, monkeypatch, first):
     def transport(url, parameters, timeout, headers):
         echo = {"cnpj": f"{parameters['uf']} {headers['X-One']} {headers['X-Two']}"}
         return 200, json.dumps({"data": [echo], "searchPageFilter": {"totalPagina": 1}})
@@ -182,9 +182,11 @@ def test_commands_send_headers_and_do_not_silently_remove_a_state(spark, tmp_pat
 
 def test_the_default_transport_returns_error_answers(monkeypatch):
     def refuse(request, timeout):
-        body = io.BytesIO(f"{request.full_url} {timeout} {request.get_header('Referer')} ç".encode())
+        referer = request.get_header("Referer")
+        body = io.BytesIO(f"{request.full_url} {timeout} {referer} ç".encode())
         raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, body)
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    answer = http_get("https://registry.invalid", {"numeropagina": 2, "uf": "AL"}, 60, {"Referer": "r"})
+    page = {"numeropagina": 2, "uf": "AL"}
+    answer = http_get("https://registry.invalid", page, 60, {"Referer": "r"})
     assert answer == (503, "https://registry.invalid?numeropagina=2&uf=AL 60 r ç")

@@ -89,9 +89,12 @@ def test_the_pairs_of_one_address_come_from_all_tasks(spark, no_broadcast):
 
 def test_the_brand_pairs_of_one_city_come_from_all_tasks(spark, no_broadcast, monkeypatch):
     joins = []
-    monkeypatch.setattr(
-        competition, "join_in_blocks", lambda *sides: joins.append(join_in_blocks(*sides)) or joins[0]
-    )
+
+    def watched(*sides):
+        joins.append(join_in_blocks(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr(competition, "join_in_blocks", watched)
     city = {"uf": "AL", "municipio": "MACEIÓ"}
     rows = (city | {"cnpj": str(n), "distribuidora": str(n)} for n in range(2000))
     competition.distributor_overlap(silver_frame(spark, rows))

@@ -20,7 +20,8 @@ from tests.support import APR, FEB, JAN, MAR, assert_rows, frame, record, silver
         ({"SP": [900, 450, 900, 90], "AL": [100, 99, 101, 10]}, [(FEB, "SP", "partial")]),
         (
             {"SP": [900, 600, 900, 90], "AL": [100, 70, 2, 10], "PE": [50, 50, 0, 5]},
-            [(FEB, "SP", "partial"), (FEB, "AL", "partial"), (MAR, "AL", "lost"), (MAR, "PE", "lost")],
+            [(FEB, "SP", "partial"), (FEB, "AL", "partial")]
+            + [(MAR, "AL", "lost"), (MAR, "PE", "lost")],
         ),
         ({"SP": [0, 900, 900, 90], "AL": [0, 1, 1, 0]}, [(JAN, "SP", "lost"), (JAN, "AL", "lost")]),
     ],
@@ -108,4 +109,5 @@ def test_gold_tables_that_missed_a_merge_are_named(spark, tmp_path, change, stal
     run("refresh-capacity")
     with pytest.raises(SystemExit) as failure:
         run("check-gold")
-    assert failure.value.code.endswith(f": geografia_postos, mercado_distribuidoras, tb_gold_{stale}")
+    named = failure.value.code.partition(": ")[2]
+    assert named == f"geografia_postos, mercado_distribuidoras, tb_gold_{stale}"

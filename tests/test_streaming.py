@@ -193,7 +193,8 @@ def test_an_overlong_state_passes_through_batch_and_stream(spark, root):
     bronze_to_silver(spark, f"{root}/bronze", JAN, f"{root}/batch")
     for run in ("first", "again"):
         stream = bronze_files.stream_days(spark, f"{root}/bronze")
-        lake_feeds.start_bronze_to_silver(stream, f"{root}/stream", f"{root}/{run}").awaitTermination()
+        feed = lake_feeds.start_bronze_to_silver(stream, f"{root}/stream", f"{root}/{run}")
+        feed.awaitTermination()
     for name in ("batch", "stream"):
         silver = silver_table(spark, f"{root}/{name}").read()
         assert_rows(silver.selectExpr("int(cnpj)", "uf"), enumerate(states))

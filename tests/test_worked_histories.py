@@ -54,8 +54,12 @@ def test_the_growth_statement_always_picks_the_same_leading_rows(odd):
 def test_station_history(silver):
     versions = station_changes.station_history(silver).where("cnpj IN ('a', 'b')")
     assert_rows(
-        versions.select("cnpj", "version_no", "distribuidora", "valid_from", "valid_to", "sightings"),
-        [("a", 1, "ALFA", JAN, APR, 2), ("a", 2, "BETA", APR, None, 1), ("b", 1, "ALFA", FEB, None, 1)],
+        versions.drop("razao_social", "uf", "municipio", "classe_posto"),
+        [
+            ("a", 1, "ALFA", JAN, APR, 2),
+            ("a", 2, "BETA", APR, None, 1),
+            ("b", 1, "ALFA", FEB, None, 1),
+        ],
     )
 
 
