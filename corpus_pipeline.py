@@ -12,6 +12,7 @@ from forecourt.llm.corpus import store
 from forecourt.llm.line_dedup import drop_duplicate_lines
 from forecourt.llm.mixing import apply_mix
 from forecourt.llm.near_dedup import drop_near_duplicates
+from forecourt.llm.packing import IslandPacker
 from forecourt.sources.storage import release
 
 
@@ -43,8 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence; a document taken twice is placed twice."""
-    return queries.pack_documents(docs)
+    """Every piece of every row, with its 16-bit token `ids`, its `sequence_id` and its `offset`.
+
+    A document that the mix took twice is placed twice.
+    """
+    return IslandPacker(queries.SEQUENCE_TOKENS).pack(queries.tokenize(docs, id_bytes=2))
 
 
 STAGES = [

@@ -47,12 +47,10 @@ def plan_source_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(sizes, cycle_weights(sizes, SOURCE_WEIGHTS), share=1.5, max_copies=2)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum for its ids."""
+def tokenize(docs: DataFrame, id_bytes: int, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces of at most `SEQUENCE_TOKENS`."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return IslandPacker(SEQUENCE_TOKENS).pack(checked)
+    return cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID, id_bytes)
 
 
 def query_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +122,10 @@ def query_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def query_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of `SEQUENCE_TOKENS`."""
-    return pack_documents(read(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+    pieces = tokenize(read(spark, data_dir, "documents"), id_bytes=4)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return IslandPacker(SEQUENCE_TOKENS).pack(checked)
 
 
 def query_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

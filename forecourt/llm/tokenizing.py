@@ -22,15 +22,18 @@ _REMEMBERED_BYTES = 1 << 25
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int
+    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, id_bytes: int = 4
 ) -> DataFrame:
     """(doc_id, piece, start, length, ids): each row's tokens and then `end_id`, in pieces.
 
     Only documents of more than `max_tokens` are cut, into full pieces and a rest. `ids` holds
-    little-endian unsigned 32-bit integers. A null or empty text gives the end token alone, and
-    repeated rows each give their pieces. The `tokenizers` file is read here and sent to the tasks.
+    little-endian unsigned integers of `id_bytes` each. A null or empty text gives the end token
+    alone, and repeated rows each give their pieces. The `tokenizers` file is read here and sent to
+    the tasks.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition, id_type = Path(tokenizer_file).read_text(encoding="utf-8"), f"<u{id_bytes}"
+    if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) > np.iinfo(id_type).max:
+        raise ValueError(f"The tokenizer's ids do not fit into {id_bytes} bytes.")
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
 
@@ -47,9 +50,10 @@ def cut_into_pieces(
                     "piece": numbers.astype(np.int32),
                     "start": numbers * max_tokens,
                     "length": lengths,
-                    "ids": Ragged.from_counts(ids, lengths).to_binary(),
+                    "ids": Ragged.from_counts(ids.astype(id_type, copy=False), lengths).to_binary(),
                 }
             )
+            pa.default_memory_pool().release_unused()
 
     return with_identity(docs).select("doc_id", valid_text()).mapInArrow(cut, _PIECES)
 

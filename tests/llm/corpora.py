@@ -1,14 +1,18 @@
 """Small corpora for the tests. All texts are made up, the junk and the copies among them too."""
 
+import os
 import random
 import re
 import string
 from collections.abc import Iterable, Sequence
 from itertools import combinations
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests import brute_force
 
@@ -96,3 +100,19 @@ def similar_groups(sets: Sequence[set], percent: int = 80) -> dict[int, set]:
         if (shared := len(a & b)) and 100 * shared >= percent * (len(a) + len(b) - shared)
     ]
     return brute_force.components(range(len(sets)), links)
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a public tokenizer."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
+def pieces_of(rows, name: str, limit: int) -> list[tuple]:
+    """(doc_id, piece, start, length, ids), from encoding each whole text by itself."""
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_file(name)), []
+    for doc_id, text, *_ in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        for start in range(0, len(ids), limit):
+            piece = ids[start : start + limit]
+            pieces.append((doc_id, start // limit, start, len(piece), piece.tobytes()))
+    return pieces

@@ -1,37 +1,20 @@
 """Packed sequences give back every document's tokens, and breeding beats best-fit decreasing."""
 
 import math
-import os
 import random
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
 from forecourt.llm import queries
 from forecourt.llm.packing import Breeder, IslandPacker, assemble_sequences
 from forecourt.llm.tokenizing import cut_into_pieces
 from tests.brute_force import grouped
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, pieces_of, prose, tokenizer_file
 from tests.support import assert_rows, dicts, frame, tuples
 
 
-def tokenizer_file(name: str) -> str:
-    return str(Path(os.environ["TOKENIZER_DIR"], name))
-
-
-def pieces_of(rows, name: str, limit: int) -> list[tuple]:
-    tokenizer, pieces = Tokenizer.from_file(tokenizer_file(name)), []
-    for doc_id, text, *_ in rows:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        for start in range(0, len(ids), limit):
-            piece = ids[start : start + limit]
-            pieces.append((doc_id, start // limit, start, len(piece), piece.tobytes()))
-    return pieces
-
-
 def sequence_count(placed: list[dict], capacity: int) -> int:
     """The number of sequences, which must all be gapless and short enough."""
     sequences = grouped(placed, "sequence_id").values()
@@ -57,6 +40,11 @@ def test_round_trip_through_sequences(spark, name):
     assert all(sequences[p["sequence_id"]].startswith(p["ids"], 4 * p["offset"]) for p in placed)
 
 
+def test_ids_are_never_cut_to_fit(spark):
+    with pytest.raises(ValueError, match="do not fit"):
+        queries.tokenize(documents(spark, []), id_bytes=1)
+
+
 def test_breeding_beats_best_fit_decreasing(spark):
     draw, lengths = random.Random(13), []
     for _ in range(60):

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 import corpus_pipeline
 from forecourt.llm import queries
 from forecourt.llm.suffix_dedup import remove_repeats
-from tests.llm.corpora import CLASHING, documents, odd_rows, prose
+from tests.llm.corpora import CLASHING, documents, odd_rows, pieces_of, prose
 from tests.support import assert_rows, dicts
 
 
@@ -52,6 +53,9 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, monkeypatch
     taken = Counter(row["doc_id"] for row in mixed)
     assert {taken[n] for n in texts} >= {1, 2}
     assert Counter(piece["doc_id"] for piece in packed if piece["piece"] == 0) == taken
+    expected = pieces_of([(r["doc_id"], r["text"]) for r in mixed], queries.TOKENIZER_FILE, 4096)
+    widened = (np.frombuffer(piece["ids"], "<u2").astype("<u4").tobytes() for piece in packed)
+    assert Counter(widened) == Counter(piece[-1] for piece in expected)
 
 
 def test_empty_tables_give_empty_results(spark, sample, tmp_path):
