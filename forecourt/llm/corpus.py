@@ -1,5 +1,9 @@
 """What the operators share on the Spark side: names for documents, and intermediate tables."""
 
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +11,8 @@ from forecourt.operators.keyed import first_per_key
 from forecourt.session import ship_library
 from forecourt.sources.storage import materialize
 
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # The columns of `with_identity` that name a document. Neither is ever null.
 IDENTITY = ["id", "tag"]
 
@@ -58,6 +64,21 @@ def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     return once.join(verdicts.hint("merge"), IDENTITY, how)
 
 
+def frugal(work: BatchWork) -> BatchWork:
+    """Make a task hand its freed memory back to the system when it ends.
+
+    Python workers outlive their tasks, and would hold on to their peak while the JVM needs its own.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import GOLDEN, Ragged, mix
-from forecourt.llm.corpus import store, with_identity
+from forecourt.llm.corpus import frugal, store, with_identity
 from forecourt.llm.maxent import MaxEnt, gradient_step
 from forecourt.llm.texts import find_words, hash_runs, lower_ascii, text_blocks
 from forecourt.operators.keyed import spread
@@ -121,6 +121,7 @@ class LanguageModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.maxent))
 
+        @frugal
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, maxent = shared.value
             log_counts = np.append(np.log10(vocabulary.counts + 1), 0)
@@ -197,6 +198,7 @@ def _descend(
     size = maxent.weights.size
     slice_size, rate = -(-size // _SLICES), training.rate / np.sqrt(1 + step / 2)
 
+    @frugal
     def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model = shared.value
         counts = np.zeros((2, _SLICES * slice_size), np.uint32)

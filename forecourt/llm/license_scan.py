@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm.arrays import Ragged, opens_run
-from forecourt.llm.corpus import valid_text, with_identity
+from forecourt.llm.corpus import frugal, valid_text, with_identity
 from forecourt.llm.license_templates import TEMPLATES, Template
 from forecourt.llm.texts import find_runs, hash_runs, in_range, lower_ascii, text_blocks
 
@@ -42,6 +42,7 @@ def scan_licenses(
     """
     scanner = _Scanner(templates, min_coverage, max_gap)
 
+    @frugal
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
             yield pa.record_batch([rows["doc_id"], scanner.matches(block)], _SCANS)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Ragged, whole_groups
-from forecourt.llm.corpus import digest, store
+from forecourt.llm.corpus import digest, frugal, store
 from forecourt.llm.minhash import Resemblance, intersection_sizes, sketch_distances
 from forecourt.llm.shared_keys import shared_keys
 from forecourt.llm.texts import text_blocks
@@ -120,6 +120,7 @@ def _rarest_shingles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     the rarest first, the first that they share lies within that many from the start of either.
     """
 
+    @frugal
     def unnest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
             sets = resemblance.sets(block)
@@ -138,6 +139,7 @@ def _rarest_shingles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each text that has shingles, with its odd `sketch` and the `seats` that it takes."""
 
+    @frugal
     def add_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches, 1 << 18):
             shingles = resemblance.shingles(block)
@@ -195,10 +197,12 @@ def _seat_strays(members: DataFrame) -> DataFrame:
 def _compare(seated: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Confirmed links (a, b) that join all `node`s which near duplicates within a tile join."""
 
+    @frugal
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile", _ROWS_TO_SCREEN):
             yield from tiles.filter(_plausible(tiles, resemblance).any(axis=1)).to_batches()
 
+    @frugal
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile", _ROWS_TO_CONFIRM):
             sets = resemblance.sets(Ragged.from_binary(tiles["text"]))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import IDENTITY, join_verdicts, store, with_identity
+from forecourt.llm.corpus import IDENTITY, frugal, join_verdicts, store, with_identity
 from forecourt.llm.texts import find_words, text_blocks
 from forecourt.operators.keyed import first_per_key, join_on
 from forecourt.operators.ordered import with_running_total
@@ -23,6 +23,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     are one document, of the least source among them.
     """
 
+    @frugal
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
             sizes = pa.array(find_words(texts)[0].counts)

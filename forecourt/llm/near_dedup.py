@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import IDENTITY, digest, join_verdicts, store, with_identity
+from forecourt.llm.corpus import IDENTITY, digest, frugal, join_verdicts, store, with_identity
 from forecourt.llm.linking import near_duplicate_groups, with_group
 from forecourt.llm.minhash import Resemblance
 from forecourt.llm.texts import text_blocks, word_hashes
@@ -46,6 +46,7 @@ def drop_near_duplicates(
 def _grouped(docs: DataFrame, resemblance: Resemblance, tile_seats: int) -> DataFrame:
     """Each row's identity and `n_shingles`, and as struct `first` the first of its group."""
 
+    @frugal
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
             sizes = pa.array(resemblance.sets(block).counts)

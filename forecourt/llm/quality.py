@@ -1,6 +1,6 @@
 """A quality classifier: a factorisation machine on hashed words, text structure and metadata."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from forecourt.llm.arrays import GOLDEN, Ragged
-from forecourt.llm.corpus import store, whole_text
+from forecourt.llm.corpus import frugal, store, whole_text
 from forecourt.llm.factorization import FactorizationMachine, SparseRows
 from forecourt.llm.texts import (
     find_runs,
@@ -92,7 +92,8 @@ class QualityModel:
             .limit(max_examples)
         )
 
-        def describe(batches):
+        @frugal
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, block in text_blocks(batches):
                 hashed, statistics = _features(block, rows["metadata"], buckets)
                 flat = Ragged.from_counts(statistics.ravel(), [statistics.shape[1]] * len(rows))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import Ragged, mix, opens_run
-from forecourt.llm.corpus import shuffle_width
+from forecourt.llm.corpus import frugal, shuffle_width
 from forecourt.llm.texts import text_blocks
 
 _ENTRY = np.dtype([("key", "<u8"), ("tag", "<u8")])
@@ -30,6 +30,7 @@ def shared_keys(
     tasks = shuffle_width(texts)
     buckets = tasks * max(1, math.ceil(expected_keys / _ENTRIES_PER_BUCKET / tasks))
 
+    @frugal
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = text_blocks(batches, _BLOCK_BYTES)
         found = (_entries(keys_of(block), rows["tag"].to_numpy()) for rows, block in blocks)

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Ragged, mix, opens_run, ranges, whole_groups
 from forecourt.llm.bwt import sorted_suffixes
-from forecourt.llm.corpus import IDENTITY, digest, join_verdicts, store, valid_text, with_identity
+from forecourt.llm.corpus import (
+    IDENTITY,
+    digest,
+    frugal,
+    join_verdicts,
+    store,
+    valid_text,
+    with_identity,
+)
 from forecourt.llm.shared_keys import shared_keys
 from forecourt.llm.texts import find_runs, text_blocks
 from forecourt.operators.keyed import first_per_key, spread
@@ -151,7 +159,8 @@ def remove_repeats(
     )
     release(shared)
     holders = first_per_key(texts.select(*IDENTITY, "text"), IDENTITY)
-    passages = holders.join(wanted.hint("merge"), IDENTITY).mapInArrow(anchors.passages, _PASSAGES)
+    holders = holders.join(wanted.hint("merge"), IDENTITY)
+    passages = holders.mapInArrow(frugal(anchors.passages), _PASSAGES)
 
     folder = scratch_folder(docs.sparkSession, "suffixes")
     runs = store(_find_repeats(passages, length, folder.qualified()))
@@ -169,6 +178,7 @@ def remove_repeats(
 def _find_repeats(passages: DataFrame, length: int, folder_uri: str) -> DataFrame:
     """The repeated runs of the passages and, with their bytes, the undecided ones."""
 
+    @frugal
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in _collections(batches):
             repeated = _judge_windows(collection, length, folder_uri)

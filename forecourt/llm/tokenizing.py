@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from forecourt.llm.arrays import Ragged, portions, ranges
-from forecourt.llm.corpus import valid_text, with_identity
+from forecourt.llm.corpus import frugal, valid_text, with_identity
 from forecourt.llm.texts import WHITE_SPACE, text_blocks
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -37,6 +37,7 @@ def cut_into_pieces(
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in text_blocks(batches, _BLOCK_BYTES):
             tokens = encoder.value.encode(rows["text"])
@@ -53,7 +54,6 @@ def cut_into_pieces(
                     "ids": Ragged.from_counts(ids.astype(id_type, copy=False), lengths).to_binary(),
                 }
             )
-            pa.default_memory_pool().release_unused()
 
     return with_identity(docs).select("doc_id", valid_text()).mapInArrow(cut, _PIECES)
 

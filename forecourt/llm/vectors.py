@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Ragged
-from forecourt.llm.corpus import store
+from forecourt.llm.corpus import frugal, store
 from forecourt.operators.keyed import spread
 from forecourt.session import ship_library
 
@@ -53,6 +53,7 @@ class ShardedIndex:
         passes on only its best `k` for each query.
         """
 
+        @frugal
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for cells in zip(batch["index"], batch["queries"]):
