@@ -19,7 +19,8 @@ Arrays = dict[str, np.ndarray]
 # For a shard's index, query ids and query vectors: each query's shard rows and their scores.
 Search = Callable[[Arrays, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-_QUERIES_PER_BLOCK = 1024
+# A shard is sent to each block of queries, so blocks are as large as shards.
+_QUERIES_PER_BLOCK, _QUERIES_AT_ONCE = 16_000, 1024
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
@@ -58,14 +59,9 @@ class ShardedIndex:
             for batch in batches:
                 for cells in zip(batch["index"], batch["queries"]):
                     index, block = map(_unpack, cells)
-                    rows, scores = zip(*search(index, block["ids"], block["vectors"]))
-                    yield pa.record_batch(
-                        {
-                            "query_id": np.repeat(block["ids"], list(map(len, rows))),
-                            "vec_id": index["ids"][np.concatenate(rows)],
-                            "score": np.concatenate(scores),
-                        }
-                    )
+                    for start in range(0, len(block["ids"]), _QUERIES_AT_ONCE):
+                        here = slice(start, start + _QUERIES_AT_ONCE)
+                        yield _hits(search, index, block["ids"][here], block["vectors"][here])
 
         packed, blocks = _pack(queries, _QUERIES_PER_BLOCK, lambda vectors: {"vectors": vectors})
         shards = self.table.selectExpr(
@@ -98,6 +94,17 @@ def with_width(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.pad(vectors[:, :width], ((0, 0), (0, max(0, width - vectors.shape[1]))))
 
 
+def _hits(search: Search, index: Arrays, ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
+    rows, scores = zip(*search(index, ids, queries))
+    return pa.record_batch(
+        {
+            "query_id": np.repeat(ids, list(map(len, rows))),
+            "vec_id": index["ids"][np.concatenate(rows)],
+            "score": np.concatenate(scores),
+        }
+    )
+
+
 def _pack(
     vectors: DataFrame, rows_per_part: int, describe: Callable[[np.ndarray], Arrays]
 ) -> tuple[DataFrame, int]:
