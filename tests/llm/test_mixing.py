@@ -81,7 +81,8 @@ def test_a_mix_meets_its_targets_whatever_the_layout(spark):
     assert_rows(plan_source_mix(documents(spark, rows[::-1]).repartition(5)), plan)
     mixed = apply_mix(docs, plan)
     assert mixed.columns == ["doc_id", "text", "source", *CLASHING]
-    assert_rows(mixed.select("doc_id"), [(r["doc_id"],) for r in planned for _ in range(r["copies"])])
+    taken = [(row["doc_id"],) for row in planned for _ in range(row["copies"])]
+    assert_rows(mixed.select("doc_id"), taken)
 
 
 def test_sources_without_a_weight_get_nothing_and_caps_hold_against_any_budget(spark):
