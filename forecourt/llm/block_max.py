@@ -11,7 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.vectors import Arrays, ShardedIndex, best_rows, finite_vectors, with_width
+from forecourt.llm.vectors import (
+    Arrays,
+    ShardedIndex,
+    best_rows,
+    finite_vectors,
+    one_per_id,
+    with_width,
+)
 
 _LONG = np.iinfo(np.int64)
 
@@ -45,8 +52,10 @@ class BlockMaxSearch:
         return index.top(self._quantised(queries), self.k, self.search_shard, "bigint")
 
     def _quantised(self, vectors: DataFrame) -> DataFrame:
+        """All in one region, since an exact search has to bound the blocks of every shard."""
         impacts = F.transform("embedding", lambda x: F.floor(x * self.scale))
-        return finite_vectors(vectors).withColumn("embedding", impacts)
+        once = one_per_id(finite_vectors(vectors).withColumn("embedding", impacts))
+        return once.withColumn("region", F.lit(0))
 
     def index_shard(self, impacts: np.ndarray) -> Arrays:
         """The `forward` index by block, and the blocks' `maxima` by term.

@@ -5,23 +5,52 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.vectors import Arrays, ShardedIndex, best_rows, finite_vectors, with_width
+from forecourt.llm.corpus import store
+from forecourt.llm.projection_trees import descend, directions, extent, grow, onto_sphere, walk
+from forecourt.llm.vectors import (
+    Arrays,
+    ShardedIndex,
+    as_matrix,
+    best_rows,
+    finite_vectors,
+    one_per_id,
+    with_width,
+)
+from forecourt.session import ship_library
+from forecourt.sources.storage import release
+
+_PLACED = "vec_id bigint, embedding array<double>, region int"
+# The trunk splits no node that has fewer sampled vectors than this.
+_SAMPLED_PER_REGION = 16
+
+
+@dataclass(frozen=True)
+class ForestIndex:
+    """The `trunk`, how many of its regions a query `visits`, and the regions' `forests`."""
+
+    trunk: Arrays
+    visits: int
+    forests: ShardedIndex
 
 
 @dataclass(frozen=True)
 class ProjectionForest:
     """Finds each query's `k` largest inner products among all other vectors.
 
-    Each shard of about `shard_rows` vectors gets `trees` balanced trees with leaves of at most
-    `leaf_size`. A query walks all of them through one priority queue, and the vectors in the leaves
-    that it reaches are ranked exactly.
+    One tree, the trunk, is grown on a seeded sample of at most `sample_rows` vectors, and divides
+    all vectors into regions. A query travels only to the regions nearest to it. There, each shard
+    of up to about `shard_rows` vectors has `trees` balanced trees with leaves of at most
+    `leaf_size`. The query walks all of them through one priority queue, and the vectors in the
+    leaves that it reaches are ranked exactly.
 
-    How many leaves a query visits is measured, not guessed: each shard searches for `probes` of its
-    own vectors until it has found `recall` of what brute force finds. Clustered vectors need a few
-    leaves; uniformly random ones in many dimensions need a large part of the shard.
+    How far a query looks is measured, not guessed. It visits as many regions as hold
+    `region_recall` of what brute force finds for `probes` vectors among all rows. Likewise, each
+    shard searches for `probes` of its own vectors until it has found `recall` of theirs. Clustered
+    vectors need a few regions and leaves; uniformly random ones in many dimensions need most.
 
     Rows with a null id, or whose vector is null, zero or has a null or non-finite component, take
     no part. A repeated id counts once, with its least vector. A shorter vector is read as padded
@@ -32,33 +61,87 @@ class ProjectionForest:
     trees: int = 48
     leaf_size: int = 64
     shard_rows: int = 16_000
+    sample_rows: int = 16_000
     recall: float = 0.96
+    region_recall: float = 0.99
     probes: int = 128
     seed: int = 0
 
-    def index(self, vectors: DataFrame) -> ShardedIndex:
+    def index(self, vectors: DataFrame) -> ForestIndex:
         """Index every usable row of (vec_id, embedding)."""
-        return ShardedIndex.build(_usable(vectors), self.shard_rows, self._plant)
-
-    def search(self, index: ShardedIndex, queries: DataFrame) -> DataFrame:
+        usable = store(_usable(vectors))
+        count = usable.count()
+        ids, sample = self._sample(usable, count)
+        trunk = self._trunk(sample if count else np.ones((1, 1)), count)
+        settled = store(_settle(usable, trunk))
+        release(usable)
+        visits = self._visits(settled, trunk, ids[: self.probes], sample[: self.probes])
+        forests = ShardedIndex.build(settled, self.shard_rows, self._plant)
+        release(settled)
+        return ForestIndex(trunk, visits, forests)
+
+    def search(self, index: ForestIndex, queries: DataFrame) -> DataFrame:
         """(query_id, rank, vec_id, score) for queries (vec_id, embedding); none finds itself."""
-        return index.top(_usable(queries), self.k, self._search_shard, "double")
+        routed = _route(_usable(queries), index.trunk, index.visits)
+        return index.forests.top(routed, self.k, self._search_shard, "double")
+
+    def _sample(self, vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and vectors of a sample without copies, in random order."""
+        lot = F.xxhash64(F.lit(self.seed), "vec_id")
+        thinned = vectors.where(F.pmod(lot, F.lit(max(count, 1))) < 2 * self.sample_rows + 100)
+        drawn = thinned.orderBy(lot).limit(self.sample_rows).toArrow()
+        matrix = as_matrix(drawn["embedding"].combine_chunks())
+        firsts = np.sort(np.unique(matrix, axis=0, return_index=True)[1])
+        return drawn["vec_id"].to_numpy()[firsts], matrix[firsts]
+
+    def _trunk(self, sample: np.ndarray, count: int) -> Arrays:
+        """A forest of one tree whose leaves are regions: one per shard, as the sample allows."""
+        depth = min(count // self.shard_rows, len(sample) // _SAMPLED_PER_REGION).bit_length()
+        reach, random = extent(sample), np.random.default_rng(self.seed)
+        normals, cuts, _ = grow(onto_sphere(sample, reach), depth, random)
+        regions = np.arange(1 << depth).reshape(1, -1, 1)
+        return {"normals": normals[None], "cuts": cuts[None], "leaves": regions, "reach": reach}
+
+    def _visits(self, vectors: DataFrame, trunk: Arrays, ids: np.ndarray, probes: np.ndarray) -> int:
+        """How many regions hold enough of the probes' true neighbours, by one pass over all rows."""
+        if not len(probes):
+            return 1
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.sort_by("vec_id")
+                products = probes @ with_width(as_matrix(batch["embedding"]), probes.shape[1]).T
+                places, all_ids = batch.select(["vec_id", "region"]), batch["vec_id"].to_numpy()
+                for probe, own_id in enumerate(ids):
+                    others = np.flatnonzero(all_ids != own_id)
+                    rows, scores = best_rows(others, products[probe, others], self.k)
+                    best = places.take(rows).append_column("score", pa.array(scores))
+                    yield best.append_column("probe", pa.repeat(probe, len(rows)))
+
+        found = vectors.mapInArrow(scan, "vec_id bigint, region int, score double, probe bigint")
+        rank = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id"))
+        truth = found.withColumn("rank", rank).where(F.col("rank") <= self.k).toArrow()
+        wanted = truth["probe"].to_numpy(), truth["region"].to_numpy()
+        for visits, reached in enumerate(walk(trunk, probes), 1):
+            if reached[wanted].sum() >= self.region_recall * len(truth):
+                break
+        return visits
 
     def _plant(self, vectors: np.ndarray) -> Arrays:
         """A shard's forest. Copies of a vector share one point, so they cannot crowd out others."""
         random = np.random.default_rng(self.seed)
         distinct, point_of = np.unique(vectors, axis=0, return_inverse=True)
-        points = _onto_sphere(distinct)
+        points = onto_sphere(distinct, extent(distinct))
         depth = ((len(points) - 1) // max(2, self.leaf_size)).bit_length()
-        trees = zip(*(_grow(points, depth, random) for _ in range(self.trees)))
+        trees = zip(*(grow(points, depth, random) for _ in range(self.trees)))
         forest = dict(zip(("normals", "cuts", "leaves"), map(np.stack, trees)))
         forest |= {"vectors": distinct, "point_of": point_of}
 
         probes = random.permutation(len(distinct))[: self.probes]
-        products = _directions(distinct[probes]) @ points.T
+        products = directions(distinct[probes]) @ points.T
         products[np.arange(len(probes)), probes] = -np.inf
         truth = np.argsort(-products, axis=1)[:, : min(self.k, len(points) - 1)]
-        for visits, seen in enumerate(_walk(forest, distinct[probes]), 1):
+        for visits, seen in enumerate(walk(forest, distinct[probes]), 1):
             if np.take_along_axis(seen, truth, axis=1).sum() >= self.recall * truth.size:
                 break
         return forest | {"visits": np.array(max(visits, self.trees))}
@@ -68,7 +151,7 @@ class ProjectionForest:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         vectors, point_of = forest["vectors"], forest["point_of"]
         queries = with_width(queries, vectors.shape[1])
-        *_, seen = islice(_walk(forest, queries), int(forest["visits"]))
+        *_, seen = islice(walk(forest, queries), int(forest["visits"]))
         for own_id, query, reached in zip(ids, queries, seen):
             rows = np.flatnonzero(reached.take(point_of) & (forest["ids"] != own_id))
             # Unlike a matrix product, this rounds alike for equal vectors wherever they lie.
@@ -77,81 +160,36 @@ class ProjectionForest:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return finite_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))
+    ship_library(vectors.sparkSession)
+    return one_per_id(finite_vectors(vectors).where(F.exists("embedding", lambda x: x != 0)))
 
 
-def _onto_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a component that makes all lengths 1, so that the largest product is the least angle."""
-    scaled = vectors / np.abs(vectors).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
-    return np.column_stack((scaled, rest)).astype(np.float32)
+def _width(trunk: Arrays) -> int:
+    return trunk["normals"].shape[2] - 1
 
 
-def _directions(queries: np.ndarray) -> np.ndarray:
-    """Queries as points of that sphere."""
-    tiny = np.finfo(float).tiny
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True).clip(tiny)
-    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True).clip(tiny)
-    return with_width(scaled, queries.shape[1] + 1).astype(np.float32)
+def _settle(vectors: DataFrame, trunk: Arrays) -> DataFrame:
+    """Add the `region` in which each vector lies."""
 
+    def add_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            matrix = with_width(as_matrix(rows["embedding"]), _width(trunk))
+            points = onto_sphere(matrix, trunk["reach"])
+            regions = descend(trunk["normals"][0], trunk["cuts"][0], points)
+            yield rows.append_column("region", pa.array(regions))
 
-def _grow(points: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """One tree: each node's normal and cut, and each leaf's points.
+    return vectors.mapInArrow(add_region, _PLACED)
 
-    The root is node 1, and node n has the children 2n and 2n + 1. A node projects its points onto
-    the line through two random ones, and halves them at the median.
-    """
-    order = np.arange(len(points))
-    normals = np.zeros((1 << depth, points.shape[1]), np.float32)
-    cuts = np.zeros(1 << depth, np.float32)
-    for level in range(depth):
-        count = 1 << level
-        bounds = np.arange(2 * count + 1) * len(points) // (2 * count)
-        starts, middles, sizes = bounds[:-1:2], bounds[1::2], np.diff(bounds[::2])
-        one = random.integers(sizes)
-        other = (one + random.integers(1, sizes)) % sizes
-        lines = points[order[starts + one]] - points[order[starts + other]]
-        lines /= np.linalg.norm(lines, axis=1, keepdims=True).clip(1e-20)
-        nodes = np.empty_like(order)
-        nodes[order] = np.repeat(np.arange(count), sizes)
-        heights = np.einsum("ij,ij->i", points, lines.take(nodes, axis=0))
-        order = np.argsort(4.0 * nodes + heights)
-        normals[count : 2 * count] = lines
-        cuts[count : 2 * count] = (heights[order[middles - 1]] + heights[order[middles]]) / 2
-    bounds = np.arange((1 << depth) + 1) * len(points) >> depth
-    places = bounds[:-1, None] + np.arange(np.diff(bounds).max())
-    return normals, cuts, order[np.minimum(places, bounds[1:, None] - 1)].astype(np.int32)
-
-
-def _walk(forest: Arrays, queries: np.ndarray) -> Iterator[np.ndarray]:
-    """Lead every query to one more leaf at each step, and flag the points it has seen so far.
-
-    A query has one priority queue for all trees: a row of `costs` and `nodes`. It takes the
-    cheapest node, descends on its own side of each plane, and queues the other side at the added
-    cost of its squared distance from the plane. All queries move in step, as rows of one array.
-    """
-    trees, inner, _ = forest["normals"].shape
-    depth, directions = inner.bit_length() - 1, _directions(queries)
-    everyone = np.arange(len(queries))
-    seen = np.zeros((len(queries), len(forest["vectors"])), bool)
-    costs = np.zeros((len(queries), trees), np.float32)
-    nodes = np.tile(2 * inner * np.arange(trees, dtype=np.int32) + 1, (len(queries), 1))
-    queued = np.full(len(queries), trees)
-    for _ in range(trees * inner):
-        if queued.max() + depth > costs.shape[1]:
-            room = ((0, 0), (0, 16 * depth))
-            costs, nodes = np.pad(costs, room, constant_values=np.inf), np.pad(nodes, room)
-        cheapest = costs.argmin(axis=1)
-        cost, (tree, node) = costs[everyone, cheapest], divmod(nodes[everyone, cheapest], 2 * inner)
-        costs[everyone, cheapest] = np.inf
-        while len(moving := np.flatnonzero(node < inner)):
-            at = (tree[moving], node[moving])
-            heights = np.einsum("ij,ij->i", directions[moving], forest["normals"][at])
-            margins = heights - forest["cuts"][at]
-            node[moving] = 2 * node[moving] + (margins > 0)
-            costs[moving, queued[moving]] = cost[moving] + margins**2
-            nodes[moving, queued[moving]] = 2 * inner * tree[moving] + (node[moving] ^ 1)
-            queued[moving] += 1
-        seen[everyone[:, None], forest["leaves"][tree, node - inner]] = True
-        yield seen
+
+def _route(queries: DataFrame, trunk: Arrays, visits: int) -> DataFrame:
+    """Repeat each query with each `region` among the first `visits` that its queue yields."""
+
+    def add_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, batches):
+            matrix = with_width(as_matrix(rows["embedding"]), _width(trunk))
+            *_, reached = islice(walk(trunk, matrix), visits)
+            for region in np.flatnonzero(reached.any(axis=0)):
+                visitors = rows.filter(reached[:, region])
+                yield visitors.append_column("region", pa.repeat(np.int32(region), len(visitors)))
+
+    return queries.mapInArrow(add_regions, _PLACED)

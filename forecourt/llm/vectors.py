@@ -1,4 +1,4 @@
-"""Sharded vector search: index each shard once, and lead every block of queries past each."""
+"""Sharded vector search: index each shard once, and lead the queries of its region past it."""
 
 import io
 import math
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Ragged
@@ -21,6 +21,8 @@ Search = Callable[[Arrays, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, n
 
 # A shard is sent to each block of queries, so blocks are as large as shards.
 _QUERIES_PER_BLOCK, _QUERIES_AT_ONCE = 16_000, 1024
+# So many consecutive ids stay in one shard, which keeps whatever likeness the order of ids has.
+_ID_RUN = 64
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
@@ -32,12 +34,21 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     return doubles.where(F.isnotnull("vec_id") & is_finite)
 
 
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """Each `vec_id` once, with its least `embedding`."""
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
 @dataclass(frozen=True)
 class ShardedIndex:
-    """A stored `table` with one row (part, arrays) for each of `shards` random parts."""
+    """A stored `table` with a row (region, part, arrays) per shard, and each region's `shards`.
+
+    Vectors and queries have a `region`, one of a bounded number, and are distinct by region and
+    `vec_id`. A region has as many shards as its size asks for, so a crowded one burdens no task.
+    """
 
     table: DataFrame
-    shards: int
+    shards: list[int]
 
     @classmethod
     def build(
@@ -48,7 +59,7 @@ class ShardedIndex:
         return cls(store(table), shards)
 
     def top(self, queries: DataFrame, k: int, search: Search, score_type: str) -> DataFrame:
-        """(query_id, rank, vec_id, score): the best `k` that `search` finds in all shards.
+        """(query_id, rank, vec_id, score): the best `k` that `search` finds in a query's regions.
 
         Neither side is broadcast. A task holds one shard and one block of queries at a time, and
         passes on only its best `k` for each query.
@@ -64,15 +75,19 @@ class ShardedIndex:
                         yield _hits(search, index, block["ids"][here], block["vectors"][here])
 
         packed, blocks = _pack(queries, _QUERIES_PER_BLOCK, lambda vectors: {"vectors": vectors})
-        shards = self.table.selectExpr(
-            "part AS shard", f"explode(sequence(0L, {blocks - 1})) AS block", "arrays AS index"
+        shards = self.table.select(
+            "region",
+            F.col("part").alias("shard"),
+            _each_part(blocks).alias("block"),
+            F.col("arrays").alias("index"),
         )
-        asked = packed.selectExpr(
-            f"explode(sequence(0L, {self.shards - 1})) AS shard",
-            "part AS block",
-            "arrays AS queries",
+        asked = packed.select(
+            "region",
+            _each_part(self.shards).alias("shard"),
+            F.col("part").alias("block"),
+            F.col("arrays").alias("queries"),
         )
-        keys = ["shard", "block"]
+        keys = ["region", "shard", "block"]
         meetings = spread(shards, *keys).join(spread(asked, *keys).hint("merge"), keys)
         found = meetings.mapInArrow(visit, f"query_id bigint, vec_id bigint, score {score_type}")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -89,6 +104,14 @@ def best_rows(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray,
     return rows[order], scores[order]
 
 
+def as_matrix(embeddings: pa.ListArray) -> np.ndarray:
+    """The vectors as rows, padded with zeros to the longest."""
+    lists = Ragged.from_lists(embeddings)
+    matrix = np.zeros((len(lists), lists.counts.max(initial=1)), lists.values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lists.counts[:, None]] = lists.values
+    return matrix
+
+
 def with_width(vectors: np.ndarray, width: int) -> np.ndarray:
     """Cut vectors or pad them with zeros, which keeps their products with vectors that wide."""
     return np.pad(vectors[:, :width], ((0, 0), (0, max(0, width - vectors.shape[1]))))
@@ -107,26 +130,32 @@ def _hits(search: Search, index: Arrays, ids: np.ndarray, queries: np.ndarray) -
 
 def _pack(
     vectors: DataFrame, rows_per_part: int, describe: Callable[[np.ndarray], Arrays]
-) -> tuple[DataFrame, int]:
-    """One row for each random part of the vectors, and the number of parts.
-
-    An id that occurs more than once counts once, with its least vector.
-    """
+) -> tuple[DataFrame, list[int]]:
+    """One row for each random part of each region, and the regions' numbers of parts."""
     ship_library(vectors.sparkSession)
-    parts = max(1, math.ceil(vectors.count() / rows_per_part))
+    sizes = dict(vectors.groupBy("region").count().collect())
+    regions = range(max(sizes, default=0) + 1)
+    parts = [math.ceil(sizes.get(region, 0) / rows_per_part) for region in regions]
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        lists = Ragged.from_lists(rows["embedding"].combine_chunks())
-        matrix = np.zeros((len(lists), max(1, lists.counts.max())), lists.values.dtype)
-        matrix[np.arange(matrix.shape[1]) < lists.counts[:, None]] = lists.values
-        packed = io.BytesIO()
+        matrix, packed = as_matrix(rows["embedding"].combine_chunks()), io.BytesIO()
         np.savez(packed, ids=rows["vec_id"].to_numpy(), **describe(matrix))
-        return pa.table({"part": rows["part"][:1], "arrays": [packed.getvalue()]})
+        return rows.select(["region", "part"])[:1].append_column("arrays", [[packed.getvalue()]])
+
+    part = F.pmod(F.xxhash64(F.expr(f"vec_id DIV {_ID_RUN}")), _of_region(parts))
+    dealt = spread(vectors.withColumn("part", part), "region", "part").groupBy("region", "part")
+    return dealt.applyInArrow(pack, "region int, part bigint, arrays binary"), parts
+
+
+def _of_region(parts: list[int]) -> Column:
+    return F.zeroifnull(F.get(F.lit(parts), F.col("region")))
+
 
-    once = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    dealt = spread(once.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))), "part")
-    return dealt.groupBy("part").applyInArrow(pack, "part bigint, arrays binary"), parts
+def _each_part(parts: list[int]) -> Column:
+    """A row for each part of a row's region, and none if it has none."""
+    count = _of_region(parts).cast("bigint")
+    return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
 
 
 def _unpack(cell: pa.BinaryScalar) -> Arrays:

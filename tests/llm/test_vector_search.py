@@ -66,6 +66,37 @@ def test_forest_recall(spark, kind):
         assert [row["score"] for row in rows] == pytest.approx(exact, rel=1e-12)
 
 
+def test_queries_among_clusters_skip_most_regions(spark):
+    random = np.random.default_rng(9)
+    centres = random.normal(size=(100, 24))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    points = centres[random.integers(100, size=4000)] + 0.005 * random.normal(size=(4000, 24))
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, vectors.items())
+    forest = ProjectionForest(trees=8, leaf_size=16, shard_rows=150, sample_rows=1000)
+    index = forest.index(rows)
+    found = dicts(forest.search(index, rows.where("vec_id % 20 = 0")))
+
+    assert len(index.forests.shards) == 32 and index.visits <= 8
+    truth = {(query, other) for query, _, other, _ in brute_force(vectors, 20)}
+    assert sum((row["query_id"], row["vec_id"]) in truth for row in found) >= 0.9 * len(truth)
+
+
+def test_a_region_crowded_with_copies_is_split_into_shards(spark):
+    points = np.random.default_rng(10).normal(size=(3000, 8))
+    points[::3] = points[0]
+    forest = ProjectionForest(trees=4, leaf_size=16, shard_rows=300)
+    assert max(forest.index(table(spark, enumerate(points.tolist()))).forests.shards) >= 4
+
+
+@pytest.mark.parametrize("method", [ProjectionForest(), BlockMaxSearch()])
+def test_nothing_is_found_without_vectors_or_queries(spark, method):
+    some, none = table(spark, [(0, [1.0]), (1, [2.0])]), table(spark, UNUSABLE)
+    assert method.search(method.index(none), some).isEmpty()
+    assert method.search(method.index(some), none).isEmpty()
+    assert search(spark, method, [(0, [1.0])]).isEmpty()
+
+
 def test_forest_on_odd_vectors(spark):
     usable = {0: [1.0, 2.0], 1: [2.0, 1.0], 2: [2.0, 1.0], 3: [4.0], 20: [-1.0, 0.0, 5.0]}
     rows = [*usable.items(), (0, [1.0, 2.0]), (3, [9.0]), (40, [0.0, -0.0]), (60, []), *UNUSABLE]
