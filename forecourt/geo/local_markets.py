@@ -12,10 +12,11 @@ from forecourt.functions.cleaning import is_finite
 from forecourt.layers.sightings import located_stations
 from forecourt.operators.keyed import join_on
 from forecourt.operators.proximity import POSITION, amounts_within, nearest, with_cluster
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import materialize, tidy
 from forecourt.sources.tables import read_table
 
 
+@tidy
 def nearest_competitor(silver: DataFrame, reach_km: float = 25.0) -> DataFrame:
     """Each station's nearest rival and its distance; both null if there is none within reach."""
     team = F.coalesce(F.concat(F.lit("brand "), brand()), F.concat(F.lit("station "), "cnpj"))
@@ -25,6 +26,7 @@ def nearest_competitor(silver: DataFrame, reach_km: float = 25.0) -> DataFrame:
     return rivals.toDF("cnpj", "rival_cnpj", "distance_km")
 
 
+@tidy
 def competitors_within_radius(silver: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Each station's neighbours within `radius_km`, the rivals among them and their capacity.
 
@@ -65,6 +67,7 @@ def _size_class(amount: Column) -> Column:
     return F.when(is_finite(amount), F.floor(F.log10(F.abs(amount) + 1) / 5)).otherwise(amount)
 
 
+@tidy
 def station_clusters(silver: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Local markets: stations joined by steps of at most `link_km`, named by their least tax id."""
     members = with_cluster(materialize(located_stations(silver).select("cnpj", *POSITION)), link_km)

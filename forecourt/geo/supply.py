@@ -13,7 +13,7 @@ from forecourt.operators.cell_tree import AXES, with_unit_vector
 from forecourt.operators.keyed import join_on, spread
 from forecourt.operators.proximity import POSITION, nearest
 from forecourt.schemas import CITY, POSITION_TEXTS
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import materialize, tidy
 from forecourt.sources.tables import read_table
 
 _NETWORK = ("uf", "distribuidora")
@@ -21,6 +21,7 @@ _CELLS_PER_OCTAVE = 256
 _INNER_RING_KM = 0.25
 
 
+@tidy
 def nearest_supply(silver: DataFrame, fuel: str = "GNV") -> DataFrame:
     """For each city's median position, the nearest station that sells `fuel`, however far it is."""
     sells = F.bool_or(F.col("produto_nome").eqNullSafe(fuel))
@@ -39,6 +40,7 @@ def nearest_supply(silver: DataFrame, fuel: str = "GNV") -> DataFrame:
     )
 
 
+@tidy
 def depot_locations(silver: DataFrame, states: DataFrame, max_steps: int = 20_000) -> DataFrame:
     """Per state and brand, the point with the least mean distance to the brand's stations there.
 

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+Arguments = ParamSpec("Arguments")
+
 
 class Folder:
     """A folder that may or may not exist yet."""
@@ -82,6 +86,8 @@ class OwnFolder(Folder):
 
 
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+# The folders of the tables that the innermost `tidy` step of this thread has stored.
+_STEP_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("step_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -123,6 +129,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
+    _STEP_FOLDERS.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _TABLE_FOLDERS[table] = folder
@@ -135,6 +142,31 @@ def release(*tables: DataFrame) -> None:
         _TABLE_FOLDERS.pop(table).discard()
 
 
+def tidy(
+    step: Callable[Arguments, DataFrame], store: Callable[[DataFrame], DataFrame] = materialize
+) -> Callable[Arguments, DataFrame]:
+    """Make a step `store` its result and then delete the tables that it materialized on the way.
+
+    They also go if the step fails. Tables that it was given are left alone.
+    """
+
+    @wraps(step)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        folders: list[OwnFolder] = []
+        outer_folders, outside = _STEP_FOLDERS.get([]), _STEP_FOLDERS.set(folders)
+        try:
+            result = store(step(*args, **kwargs))
+            folders.remove(_TABLE_FOLDERS[result])
+            outer_folders.append(_TABLE_FOLDERS[result])
+            return result
+        finally:
+            _STEP_FOLDERS.reset(outside)
+            for folder in folders:
+                folder.discard()
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost blocks are recomputed from lineage."""

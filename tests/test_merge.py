@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forecourt.sources.merge import ChangeLog, replace_groups, upsert
 from forecourt.sources.parquet_table import ParquetTable, UnfinishedRewriteError
-from forecourt.sources.storage import Folder, materialize, release, shared_root
+from forecourt.sources.storage import Folder, materialize, release, shared_root, tidy
 from tests.support import (
     APR,
     FEB,
@@ -166,3 +167,26 @@ def test_only_intermediate_tables_can_be_released(spark):
         release(spark.read.parquet(str(folder)))
     release(stored)
     assert not folder.exists()
+
+
+def test_a_tidy_step_leaves_only_its_input_and_its_result(spark):
+    files = {}
+
+    def noted(name, table):
+        files[name] = Path(table.inputFiles()[0].removeprefix("file:"))
+        return table
+
+    @tidy
+    def double(rows):
+        return noted("inner work", materialize(rows)).selectExpr("2 * id AS id")
+
+    @tidy
+    def double_and_add(rows, amount):
+        return noted(f"doubled for {amount}", double(rows)).selectExpr(f"id + {amount} AS id")
+
+    given = noted("input", materialize(spark.range(3)))
+    assert_rows(noted("result", double_and_add(given, 1)), [(1,), (3,), (5,)])
+    with pytest.raises(AnalysisException):
+        double_and_add(given, "no_such_column")
+    assert len(files) == 5
+    assert {name for name, file in files.items() if file.exists()} == {"input", "result"}
