@@ -13,7 +13,7 @@ from forecourt.llm.line_dedup import drop_duplicate_lines
 from forecourt.llm.mixing import apply_mix
 from forecourt.llm.near_dedup import drop_near_duplicates
 from forecourt.llm.packing import IslandPacker
-from forecourt.sources.storage import release
+from forecourt.sources.storage import release, tidy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the folder's `documents`.
 
     Each stage's result is written as Parquet below `spark.checkpoint.dir` and read back, and is
-    deleted once the next has been written.
+    deleted once the next has been written. A stage's working tables go when it ends.
     """
     docs = queries.read(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        result = store(stage(spark, docs, sf_dir))
+        result = tidy(stage, store)(spark, docs, sf_dir)
         if number:
             release(docs)
         docs = result
