@@ -8,17 +8,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.corpus import store
 from forecourt.llm.vectors import (
     Arrays,
     ShardedIndex,
+    best_hits,
     best_rows,
     finite_vectors,
     one_per_id,
     with_width,
 )
+from forecourt.sources.storage import release
 
 _LONG = np.iinfo(np.int64)
 
@@ -32,6 +36,10 @@ class BlockMaxSearch:
     scores blocks from their forward indexes in descending order of that bound, until the bound is
     below its kth score. Sparse or ordered vectors stop early; dense random ones visit most blocks.
 
+    Shards are searched in waves, each of which multiplies the number done by `wave_growth`. A query
+    enters a wave with its kth score so far, so it prunes against the whole corpus, and the hits
+    that it sends through the shuffle grow only with the logarithm of the number of shards.
+
     Rows with a null id, or whose vector is null or has a null or non-finite component, take no
     part. A repeated id counts once, with its least vector. A shorter vector is read as padded with
     zeros. Values and scores beyond 64 bits saturate. Ties go to the smaller `vec_id`. Without
@@ -42,6 +50,11 @@ class BlockMaxSearch:
     scale: int = 1024
     block_size: int = 8
     shard_rows: int = 16_000
+    wave_growth: int = 8
+
+    def __post_init__(self) -> None:
+        if self.k < 1 or self.wave_growth < 2:
+            raise ValueError("need k >= 1 and wave_growth >= 2")
 
     def index(self, vectors: DataFrame) -> ShardedIndex:
         """Index every usable row of (vec_id, embedding)."""
@@ -49,7 +62,18 @@ class BlockMaxSearch:
 
     def search(self, index: ShardedIndex, queries: DataFrame) -> DataFrame:
         """(query_id, rank, vec_id, score) for queries (vec_id, embedding); none finds itself."""
-        return index.top(self._quantised(queries), self.k, self.search_shard, "bigint")
+        asked, wave = store(self._quantised(queries)), range(self.wave_growth)
+        best = store(best_hits(index.hits(asked, self.search_shard, "bigint", wave), self.k))
+        while wave.stop < max(index.shards):
+            wave, earlier = range(wave.stop, wave.stop * self.wave_growth), best
+            kth = earlier.where(F.col("rank") == self.k).selectExpr("query_id AS vec_id", "score")
+            floors = F.coalesce("score", F.lit(_LONG.min)).alias("floors")
+            primed = asked.join(kth, "vec_id", "left").select(*asked.columns, floors)
+            gained = index.hits(primed, self.search_shard, "bigint", wave)
+            best = store(best_hits(gained.unionByName(earlier.drop("rank")), self.k))
+            release(earlier)
+        release(asked)
+        return best
 
     def _quantised(self, vectors: DataFrame) -> DataFrame:
         """All in one region, since an exact search has to bound the blocks of every shard."""
@@ -69,12 +93,13 @@ class BlockMaxSearch:
         return {"forward": blocks, "maxima": np.ascontiguousarray(maxima.T)}
 
     def search_shard(
-        self, index: Arrays, ids: np.ndarray, queries: np.ndarray
+        self, index: Arrays, ids: np.ndarray, queries: np.ndarray, floors: ArrayLike = _LONG.min
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each query's best rows of one shard, and their scores."""
+        """Each query's best rows of one shard that score at least its floor, and their scores."""
         forward, maxima, shard_ids = index["forward"], index["maxima"], index["ids"]
         largest_impact = float(maxima.max())
-        for own_id, query in zip(ids, with_width(queries, forward.shape[2]).clip(-_LONG.max)):
+        queries = with_width(queries, forward.shape[2]).clip(-_LONG.max)
+        for own_id, query, floor in zip(ids, queries, np.broadcast_to(floors, len(ids))):
             query = query.astype(_exact_type(np.abs(query).sum(dtype=float) * (largest_impact + 1)))
             terms = np.flatnonzero(query)
             signed_terms = terms + len(query) * (query[terms] < 0)
@@ -82,14 +107,15 @@ class BlockMaxSearch:
 
             rows = scores = np.empty(0, np.int64)
             waiting, stride = np.argsort(bounds)[::-1], 2
-            while len(waiting):
+            while len(waiting := waiting[bounds[waiting] >= floor]):
                 blocks, waiting, stride = waiting[:stride], waiting[stride:], 4 * stride
                 met = (self.block_size * blocks[:, None] + np.arange(self.block_size)).ravel()
                 real = (met < len(shard_ids)) & (shard_ids.take(met, mode="clip") != own_id)
-                gained = _products(forward[blocks].reshape(len(met), -1), query)[real]
-                rows, scores = best_rows(np.r_[rows, met[real]], np.r_[scores, gained], self.k)
+                gained = _products(forward[blocks].reshape(len(met), -1), query)
+                new = real & (gained >= floor)
+                rows, scores = best_rows(np.r_[rows, met[new]], np.r_[scores, gained[new]], self.k)
                 if len(scores) == self.k:
-                    waiting = waiting[bounds[waiting] >= scores[-1]]
+                    floor = scores[-1]
             yield rows, scores
 
 

@@ -6,7 +6,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import store
@@ -15,6 +15,7 @@ from forecourt.llm.vectors import (
     Arrays,
     ShardedIndex,
     as_matrix,
+    best_hits,
     best_rows,
     finite_vectors,
     one_per_id,
@@ -83,7 +84,7 @@ class ProjectionForest:
     def search(self, index: ForestIndex, queries: DataFrame) -> DataFrame:
         """(query_id, rank, vec_id, score) for queries (vec_id, embedding); none finds itself."""
         routed = _route(_usable(queries), index.trunk, index.visits)
-        return index.forests.top(routed, self.k, self._search_shard, "double")
+        return best_hits(index.forests.hits(routed, self._search_shard, "double"), self.k)
 
     def _sample(self, vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and vectors of a sample without copies, in random order."""
@@ -102,8 +103,8 @@ class ProjectionForest:
         regions = np.arange(1 << depth).reshape(1, -1, 1)
         return {"normals": normals[None], "cuts": cuts[None], "leaves": regions, "reach": reach}
 
-    def _visits(self, vectors: DataFrame, trunk: Arrays, ids: np.ndarray, probes: np.ndarray) -> int:
-        """How many regions hold enough of the probes' true neighbours, by one pass over all rows."""
+    def _visits(self, placed: DataFrame, trunk: Arrays, ids: np.ndarray, probes: np.ndarray) -> int:
+        """How many regions hold enough of the probes' true neighbours among all rows."""
         if not len(probes):
             return 1
 
@@ -116,12 +117,11 @@ class ProjectionForest:
                     others = np.flatnonzero(all_ids != own_id)
                     rows, scores = best_rows(others, products[probe, others], self.k)
                     best = places.take(rows).append_column("score", pa.array(scores))
-                    yield best.append_column("probe", pa.repeat(probe, len(rows)))
+                    yield best.append_column("query_id", pa.repeat(probe, len(rows)))
 
-        found = vectors.mapInArrow(scan, "vec_id bigint, region int, score double, probe bigint")
-        rank = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id"))
-        truth = found.withColumn("rank", rank).where(F.col("rank") <= self.k).toArrow()
-        wanted = truth["probe"].to_numpy(), truth["region"].to_numpy()
+        found = placed.mapInArrow(scan, "vec_id bigint, region int, score double, query_id bigint")
+        truth = best_hits(found, self.k).toArrow()
+        wanted = truth["query_id"].to_numpy(), truth["region"].to_numpy()
         for visits, reached in enumerate(walk(trunk, probes), 1):
             if reached[wanted].sum() >= self.region_recall * len(truth):
                 break

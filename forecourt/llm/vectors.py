@@ -16,8 +16,9 @@ from forecourt.operators.keyed import spread
 from forecourt.session import ship_library
 
 Arrays = dict[str, np.ndarray]
-# For a shard's index, query ids and query vectors: each query's shard rows and their scores.
-Search = Callable[[Arrays, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+# For a shard's index, and by name the `ids`, the vectors (`queries`) and any further columns of
+# some queries: each query's shard rows and their scores.
+Search = Callable[..., Iterator[tuple[np.ndarray, np.ndarray]]]
 
 # A shard is sent to each block of queries, so blocks are as large as shards.
 _QUERIES_PER_BLOCK, _QUERIES_AT_ONCE = 16_000, 1024
@@ -58,11 +59,13 @@ class ShardedIndex:
         table, shards = _pack(vectors, shard_rows, index)
         return cls(store(table), shards)
 
-    def top(self, queries: DataFrame, k: int, search: Search, score_type: str) -> DataFrame:
-        """(query_id, rank, vec_id, score): the best `k` that `search` finds in a query's regions.
+    def hits(
+        self, queries: DataFrame, search: Search, score_type: str, shards: range | None = None
+    ) -> DataFrame:
+        """(query_id, vec_id, score): what `search` finds in the shards of a query's regions.
 
-        Neither side is broadcast. A task holds one shard and one block of queries at a time, and
-        passes on only its best `k` for each query.
+        `shards` narrows the search to those with these numbers. Neither side is broadcast, and a
+        task holds one shard and one block of queries at a time.
         """
 
         @frugal
@@ -72,10 +75,10 @@ class ShardedIndex:
                     index, block = map(_unpack, cells)
                     for start in range(0, len(block["ids"]), _QUERIES_AT_ONCE):
                         here = slice(start, start + _QUERIES_AT_ONCE)
-                        yield _hits(search, index, block["ids"][here], block["vectors"][here])
+                        yield _hits(search, index, {name: block[name][here] for name in block})
 
-        packed, blocks = _pack(queries, _QUERIES_PER_BLOCK, lambda vectors: {"vectors": vectors})
-        shards = self.table.select(
+        packed, blocks = _pack(queries, _QUERIES_PER_BLOCK, lambda vectors: {"queries": vectors})
+        held = self.table.select(
             "region",
             F.col("part").alias("shard"),
             _each_part(blocks).alias("block"),
@@ -87,12 +90,19 @@ class ShardedIndex:
             F.col("part").alias("block"),
             F.col("arrays").alias("queries"),
         )
+        if shards is not None:
+            is_wanted = F.col("shard").between(shards.start, shards.stop - 1)
+            held, asked = held.where(is_wanted), asked.where(is_wanted)
         keys = ["region", "shard", "block"]
-        meetings = spread(shards, *keys).join(spread(asked, *keys).hint("merge"), keys)
-        found = meetings.mapInArrow(visit, f"query_id bigint, vec_id bigint, score {score_type}")
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(best_first)
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        meetings = spread(held, *keys).join(spread(asked, *keys).hint("merge"), keys)
+        return meetings.mapInArrow(visit, f"query_id bigint, vec_id bigint, score {score_type}")
+
+
+def best_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Each `query_id`'s `k` hits with the highest scores and their `rank`; ties to the lower id."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    others = hits.drop("query_id").columns
+    return hits.select("query_id", rank.alias("rank"), *others).where(F.col("rank") <= k)
 
 
 def best_rows(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,11 +127,11 @@ def with_width(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.pad(vectors[:, :width], ((0, 0), (0, max(0, width - vectors.shape[1]))))
 
 
-def _hits(search: Search, index: Arrays, ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
-    rows, scores = zip(*search(index, ids, queries))
+def _hits(search: Search, index: Arrays, asked: Arrays) -> pa.RecordBatch:
+    rows, scores = zip(*search(index, **asked))
     return pa.record_batch(
         {
-            "query_id": np.repeat(ids, list(map(len, rows))),
+            "query_id": np.repeat(asked["ids"], list(map(len, rows))),
             "vec_id": index["ids"][np.concatenate(rows)],
             "score": np.concatenate(scores),
         }
@@ -136,11 +146,13 @@ def _pack(
     sizes = dict(vectors.groupBy("region").count().collect())
     regions = range(max(sizes, default=0) + 1)
     parts = [math.ceil(sizes.get(region, 0) / rows_per_part) for region in regions]
+    further = vectors.drop("vec_id", "embedding", "region").columns
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
         matrix, packed = as_matrix(rows["embedding"].combine_chunks()), io.BytesIO()
-        np.savez(packed, ids=rows["vec_id"].to_numpy(), **describe(matrix))
+        columns = {name: rows[name].to_numpy() for name in further}
+        np.savez(packed, ids=rows["vec_id"].to_numpy(), **columns, **describe(matrix))
         return rows.select(["region", "part"])[:1].append_column("arrays", [[packed.getvalue()]])
 
     part = F.pmod(F.xxhash64(F.expr(f"vec_id DIV {_ID_RUN}")), _of_region(parts))

@@ -103,14 +103,19 @@ def test_forest_on_odd_vectors(spark):
     assert_rows(search(spark, ProjectionForest(shard_rows=2), rows), brute_force(usable, 20))
 
 
-def test_block_max_search_is_exact_with_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize(
+    "method",
+    [BlockMaxSearch(shard_rows=250), BlockMaxSearch(shard_rows=120, wave_growth=2)],
+    ids=["one wave", "three waves"],
+)
+def test_block_max_search_is_exact_with_ties_and_odd_vectors(spark, method):
     points = np.random.default_rng(8).integers(-3, 3, (700, 5)) / 700
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     vectors |= {800: [], 820: [0.0], 821: [3e9, -7.5], 822: [1.0] * 9}
     rows = [*vectors.items(), (0, vectors[0]), *UNUSABLE]
     impacts = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in vectors.items()}
-    assert_rows(search(spark, BlockMaxSearch(shard_rows=250), rows), brute_force(impacts, 10))
+    assert_rows(search(spark, method, rows), brute_force(impacts, 10))
 
 
 def test_scores_beyond_double_precision_are_exact_and_then_saturate():
@@ -122,18 +127,23 @@ def test_scores_beyond_double_precision_are_exact_and_then_saturate():
 
 def test_blocks_below_the_kth_score_are_never_scored(monkeypatch):
     impacts = np.repeat(np.eye(50, dtype=np.int64), 80, axis=0) * np.arange(1, 4001)[:, None]
-    method, scored, best_rows = BlockMaxSearch(), [], block_max.best_rows
+    method, scored, products = BlockMaxSearch(), [], block_max._products
 
-    def counting(rows, scores, k):
-        scored.extend(rows)
-        return best_rows(rows, scores, k)
+    def counting(vectors, weights):
+        if len(weights) == impacts.shape[1]:
+            scored.extend(map(tuple, vectors))
+        return products(vectors, weights)
 
-    monkeypatch.setattr(block_max, "best_rows", counting)
+    monkeypatch.setattr(block_max, "_products", counting)
     index = method.index_shard(impacts) | {"ids": np.arange(4000)}
     ((rows, _),) = method.search_shard(index, np.array([0]), impacts[:1])
     assert rows.tolist() == list(range(79, 69, -1))
     assert len(set(scored)) == 16
 
+    scored.clear()
+    ((rows, _),) = method.search_shard(index, np.array([0]), impacts[:1], floors=[81])
+    assert not scored and not len(rows)
+
 
 def test_top_k_query_matches_its_statement(spark, sample):
     view = f"CREATE VIEW embeddings AS FROM '{sample}/embeddings.parquet';"
