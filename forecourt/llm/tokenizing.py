@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from forecourt.llm.arrays import Ragged, portions, ranges
 from forecourt.llm.corpus import frugal, valid_text, with_identity
@@ -19,6 +19,10 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _BLOCK_BYTES = 1 << 22
 _ENCODED_BYTES = 1 << 16
 _REMEMBERED_BYTES = 1 << 25
+# A plain word is a stem of Latin-1 letters, which closing marks may follow.
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
+_LETTERS = _CAPITALS + _CAPITALS.lower() + "ßÿ"
+_MARKS = ".,;:!?"
 
 
 def cut_into_pieces(
@@ -59,11 +63,16 @@ def cut_into_pieces(
 
 
 class _Encoder:
-    """Encodes each distinct word once if the tokenizer drops white space, else whole texts."""
+    """Encodes each distinct word once if the tokenizer drops white space, else whole texts.
+
+    If it also folds case and parts letters from `_MARKS`, then "Word," and "word." are put together
+    from the ids of their stem and their marks, and a new stem needs only the tokenizer's model.
+    """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
+        self._for_stems: Tokenizer | None = None
         self._by_word = False
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -73,10 +82,10 @@ class _Encoder:
         if self._tokenizer is None:
             self._load()
         if not self._by_word:
-            return Ragged.from_lists(self._tokenize(texts))
+            return Ragged.from_lists(_tokenize(self._tokenizer, texts))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = Ragged.from_lists(self._look_up(coded.dictionary).take(coded.indices))
+        ids = Ragged.from_lists(self._encode_words(coded.dictionary).take(coded.indices))
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
     def _load(self) -> None:
@@ -86,9 +95,22 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         words = ["Déjà", "it's", "12", "34", "(a)", "", "...", "z"]
-        apart = self._tokenize(pa.array(words)).flatten().to_pylist()
-        joined = self._tokenize(pa.array([space.join(words) for space in WHITE_SPACE]))
+        apart = _tokenize(self._tokenizer, pa.array(words)).flatten().to_pylist()
+        joined = _tokenize(self._tokenizer, pa.array([space.join(words) for space in WHITE_SPACE]))
         self._by_word = all(ids == apart for ids in joined.to_pylist())
+        self._for_stems = _stem_tokenizer(self._tokenizer)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words."""
+        if self._for_stems is None:
+            return self._look_up(words)
+        tails = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(tails, _MARKS), "")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        coded = pa.concat_arrays([heads, pc.if_else(is_plain, tails, "")]).dictionary_encode()
+        in_pairs = coded.indices.to_numpy().reshape(2, -1).ravel("F")
+        ids = Ragged.from_lists(self._look_up(coded.dictionary).take(in_pairs))
+        return Ragged(ids.values, ids.offsets[::2]).to_lists()
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. New ones are remembered while there is room."""
@@ -96,19 +118,44 @@ class _Encoder:
         known = np.flatnonzero(places >= 0)
         is_new = np.ones(len(words), bool)
         is_new[places[known]] = False
-        new_words = words.filter(is_new)
-        new_ids = self._tokenize(new_words)
-        ids = pa.concat_arrays([self._ids.take(known), new_ids])
+        is_stem = np.zeros(len(words), bool)
+        if self._for_stems is not None:
+            is_stem = pc.equal(pc.utf8_ltrim(words, _LETTERS), "").to_numpy(zero_copy_only=False)
+        stems, others = np.flatnonzero(is_new & is_stem), np.flatnonzero(is_new & ~is_stem)
+        new = np.concatenate((stems, others))
+        new_ids = [
+            _tokenize(self._for_stems, words.take(stems)),
+            _tokenize(self._tokenizer, words.take(others)),
+        ]
+        ids = pa.concat_arrays([self._ids.take(known), *new_ids])
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words.cast(pa.string())])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        return ids.take(np.argsort(np.concatenate((places[known], np.flatnonzero(is_new)))))
-
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for start, stop in portions(pc.binary_length(texts).to_numpy() + 32, _ENCODED_BYTES):
-            batch = texts[start:stop].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), "<u4")
-            parts.append(Ragged.from_counts(ids, list(map(len, encodings))).to_lists())
-        return pa.concat_arrays(parts)
+            self._words = pa.concat_arrays([self._words, words.take(new).cast(pa.string())])
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return ids.take(np.argsort(np.concatenate((places[known], new))))
+
+
+def _stem_tokenizer(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The bare model, if a plain word is only put in lower case and cut after its stem."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    looks_plain = (not token.content.strip(_LETTERS + _MARKS) for token in added)
+    if normalizer is None or splitter is None or any(looks_plain):
+        return None
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    ((stem, _),) = bare.pre_tokenizer.pre_tokenize_str(_LETTERS.lower())
+    endings = ("", *_MARKS, _MARKS)
+    return bare if all(parts(_LETTERS + end) == [stem, *parts(end)] for end in endings) else None
+
+
+def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.uint32()))]
+    for start, stop in portions(pc.binary_length(texts).to_numpy() + 32, _ENCODED_BYTES):
+        batch = texts[start:stop].to_numpy(zero_copy_only=False).tolist()
+        rows = [each.ids for each in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        parts.append(pa.array(rows, parts[0].type))
+    return pa.concat_arrays(parts)

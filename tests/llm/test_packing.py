@@ -40,6 +40,16 @@ def test_round_trip_through_sequences(spark, name):
     assert all(sequences[p["sequence_id"]].startswith(p["ids"], 4 * p["offset"]) for p in placed)
 
 
+def test_words_put_together_from_stems_get_the_ids_of_whole_texts(spark):
+    draw = random.Random(18)
+    bits = [*"aeJIZéÉßÿŸÞµªİΣ水7'-<×.,;:!?  \n", "\u030c", "\u0307", "\xa0", "'s", "'LL", "The"]
+    bits += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    rows = [(n, "".join(draw.choices(bits, k=draw.randrange(12)))) for n in range(20_000)]
+    name = queries.TOKENIZER_FILE
+    pieces = cut_into_pieces(documents(spark, rows), tokenizer_file(name), 256, end_id=1)
+    assert_rows(pieces, pieces_of(rows, name, 256))
+
+
 def test_ids_are_never_cut_to_fit(spark):
     with pytest.raises(ValueError, match="do not fit"):
         queries.tokenize(documents(spark, []), id_bytes=1)
