@@ -112,12 +112,13 @@ class ProjectionForest:
             for batch in batches:
                 batch = batch.sort_by("vec_id")
                 products = probes @ with_width(as_matrix(batch["embedding"]), probes.shape[1]).T
-                places, all_ids = batch.select(["vec_id", "region"]), batch["vec_id"].to_numpy()
-                for probe, own_id in enumerate(ids):
-                    others = np.flatnonzero(all_ids != own_id)
-                    rows, scores = best_rows(others, products[probe, others], self.k)
-                    best = places.take(rows).append_column("score", pa.array(scores))
-                    yield best.append_column("query_id", pa.repeat(probe, len(rows)))
+                others = map(np.flatnonzero, batch["vec_id"].to_numpy() != ids[:, None])
+                best = (best_rows(rows, row[rows], self.k) for rows, row in zip(others, products))
+                rows, scores = zip(*best)
+                askers = np.repeat(np.arange(len(ids)), list(map(len, rows)))
+                hits = batch.select(["vec_id", "region"]).take(np.concatenate(rows))
+                hits = hits.append_column("score", pa.array(np.concatenate(scores)))
+                yield hits.append_column("query_id", pa.array(askers))
 
         found = placed.mapInArrow(scan, "vec_id bigint, region int, score double, query_id bigint")
         truth = best_hits(found, self.k).toArrow()
