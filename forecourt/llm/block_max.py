@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import store
+from forecourt.llm.saving import Arrays
 from forecourt.llm.vectors import (
-    Arrays,
     ShardedIndex,
     best_hits,
     best_rows,

@@ -14,12 +14,13 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import GOLDEN, Ragged, mix
 from forecourt.llm.corpus import frugal, store, with_identity
 from forecourt.llm.maxent import MaxEnt, gradient_step
+from forecourt.llm.saving import load_arrays, save_arrays
 from forecourt.llm.texts import find_words, hash_runs, lower_ascii, text_blocks
 from forecourt.operators.keyed import spread
 
@@ -112,6 +113,30 @@ class LanguageModel:
             maxent = replace(maxent, weights=maxent.weights + change)
         return cls(counts, total, distinct, least_frequent, vocabulary, maxent)
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, where it outlives the application."""
+        self.counts.write.parquet(f"{path}/counts")
+        save_arrays(
+            self.counts.sparkSession,
+            f"{path}/parameters",
+            sizes=[self.total, self.distinct, self.vocabulary.own],
+            least_frequent=self.least_frequent,
+            tokens=self.vocabulary.tokens,
+            counts=self.vocabulary.counts,
+            masses=self.maxent.masses,
+            weights=self.maxent.weights,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that `save` wrote."""
+        saved = load_arrays(spark, f"{path}/parameters")
+        total, distinct, own = saved["sizes"].tolist()
+        vocabulary = _Vocabulary(saved["tokens"], saved["counts"], own, len(saved["masses"]))
+        maxent = MaxEnt(saved["masses"], saved["weights"])
+        counts = spark.read.parquet(f"{path}/counts")
+        return cls(counts, total, distinct, saved["least_frequent"].item(), vocabulary, maxent)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 

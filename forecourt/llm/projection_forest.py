@@ -6,13 +6,13 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import store
 from forecourt.llm.projection_trees import descend, directions, extent, grow, onto_sphere, walk
+from forecourt.llm.saving import Arrays, load_arrays, save_arrays
 from forecourt.llm.vectors import (
-    Arrays,
     ShardedIndex,
     as_matrix,
     best_hits,
@@ -37,6 +37,19 @@ class ForestIndex:
     visits: int
     forests: ShardedIndex
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, where it outlives the application."""
+        self.forests.save(path)
+        spark = self.forests.table.sparkSession
+        save_arrays(spark, f"{path}/trunk", visits=self.visits, **self.trunk)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ForestIndex":
+        """The index that `save` wrote."""
+        trunk = load_arrays(spark, f"{path}/trunk")
+        visits = trunk.pop("visits").item()
+        return cls(trunk, visits, ShardedIndex.load(spark, path))
+
 
 @dataclass(frozen=True)
 class ProjectionForest:

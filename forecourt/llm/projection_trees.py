@@ -4,7 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from forecourt.llm.vectors import Arrays, with_width
+from forecourt.llm.saving import Arrays
+from forecourt.llm.vectors import with_width
 
 
 def extent(vectors: np.ndarray) -> np.ndarray:

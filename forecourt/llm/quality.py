@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from forecourt.llm.arrays import GOLDEN, Ragged
 from forecourt.llm.corpus import frugal, store, whole_text
 from forecourt.llm.factorization import FactorizationMachine, SparseRows
+from forecourt.llm.saving import load_arrays, save_arrays
 from forecourt.llm.texts import (
     find_runs,
     find_words,
@@ -126,6 +127,29 @@ class QualityModel:
         machine = FactorizationMachine.fit(rows, targets, penalties, rank, seed)
         return cls(machine, buckets, tuple(metadata), centres, spreads)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, but for its `metadata` expressions, to a new folder."""
+        save_arrays(
+            spark,
+            path,
+            parameters=self.machine.parameters,
+            sizes=[self.buckets, len(self.metadata)],
+            centres=self.centres,
+            spreads=self.spreads,
+        )
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, metadata: Sequence[Column | str] = ()
+    ) -> "QualityModel":
+        """The model that `save` wrote, given the `metadata` with which it was fitted."""
+        saved = load_arrays(spark, path)
+        buckets, metadata_count = saved["sizes"].tolist()
+        if len(metadata) != metadata_count:
+            raise ValueError(f"The model was fitted with {metadata_count} metadata columns.")
+        machine = FactorizationMachine(saved["parameters"])
+        return cls(machine, buckets, tuple(metadata), saved["centres"], saved["spreads"])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Set `score`, the probability of label 1, on every row. Nothing is shuffled.
 

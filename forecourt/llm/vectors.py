@@ -1,21 +1,20 @@
 """Sharded vector search: index each shard once, and lead the queries of its region past it."""
 
-import io
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Ragged
 from forecourt.llm.corpus import frugal, store
+from forecourt.llm.saving import Arrays, load_arrays, pack_arrays, save_arrays, unpack_arrays
 from forecourt.operators.keyed import spread
 from forecourt.session import ship_library
 
-Arrays = dict[str, np.ndarray]
 # For a shard's index, and by name the `ids`, the vectors (`queries`) and any further columns of
 # some queries: each query's shard rows and their scores.
 Search = Callable[..., Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -59,6 +58,17 @@ class ShardedIndex:
         table, shards = _pack(vectors, shard_rows, index)
         return cls(store(table), shards)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, where it outlives the application."""
+        self.table.write.parquet(f"{path}/shards")
+        save_arrays(self.table.sparkSession, f"{path}/layout", shards=self.shards)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ShardedIndex":
+        """The index that `save` wrote."""
+        layout = load_arrays(spark, f"{path}/layout")
+        return cls(spark.read.parquet(f"{path}/shards"), layout["shards"].tolist())
+
     def hits(
         self, queries: DataFrame, search: Search, score_type: str, shards: range | None = None
     ) -> DataFrame:
@@ -72,7 +82,7 @@ class ShardedIndex:
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for cells in zip(batch["index"], batch["queries"]):
-                    index, block = map(_unpack, cells)
+                    index, block = map(unpack_arrays, cells)
                     for start in range(0, len(block["ids"]), _QUERIES_AT_ONCE):
                         here = slice(start, start + _QUERIES_AT_ONCE)
                         yield _hits(search, index, {name: block[name][here] for name in block})
@@ -150,10 +160,10 @@ def _pack(
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        matrix, packed = as_matrix(rows["embedding"].combine_chunks()), io.BytesIO()
+        described = describe(as_matrix(rows["embedding"].combine_chunks()))
         columns = {name: rows[name].to_numpy() for name in further}
-        np.savez(packed, ids=rows["vec_id"].to_numpy(), **columns, **describe(matrix))
-        return rows.select(["region", "part"])[:1].append_column("arrays", [[packed.getvalue()]])
+        packed = pack_arrays(ids=rows["vec_id"].to_numpy(), **columns, **described)
+        return rows.select(["region", "part"])[:1].append_column("arrays", [[packed]])
 
     part = F.pmod(F.xxhash64(F.expr(f"vec_id DIV {_ID_RUN}")), _of_region(parts))
     dealt = spread(vectors.withColumn("part", part), "region", "part").groupBy("region", "part")
@@ -168,7 +178,3 @@ def _each_part(parts: list[int]) -> Column:
     """A row for each part of a row's region, and none if it has none."""
     count = _of_region(parts).cast("bigint")
     return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
-
-
-def _unpack(cell: pa.BinaryScalar) -> Arrays:
-    return dict(np.load(io.BytesIO(cell.as_py())))
