@@ -86,7 +86,7 @@ class OwnFolder(Folder):
 
 
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
-# The folders of the tables that the innermost `tidy` step of this thread has stored.
+# The folders of the tables stored in this thread's innermost block of `working_tables`.
 _STEP_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("step_folders")
 
 
@@ -121,16 +121,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return scratch_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write `rows` to shared scratch space and return them as read from there.
 
     This cuts the lineage in a way that survives the loss of executors, and it shows the planner
-    the table's true size, so that it is broadcast only if it is really small.
+    the table's true size, so that it is broadcast only if it is really small. Columns to
+    `partition_by` come back last, and a filter on them reads only the folders that it needs.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     _STEP_FOLDERS.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.partitionBy(*partition_by).mode("append").parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _TABLE_FOLDERS[table] = folder
     return table
@@ -142,6 +143,19 @@ def release(*tables: DataFrame) -> None:
         _TABLE_FOLDERS.pop(table).discard()
 
 
+@contextmanager
+def working_tables() -> Iterator[list[OwnFolder]]:
+    """List the folders that `materialize` makes inside the block, and delete them when it ends."""
+    folders: list[OwnFolder] = []
+    outside = _STEP_FOLDERS.set(folders)
+    try:
+        yield folders
+    finally:
+        _STEP_FOLDERS.reset(outside)
+        for folder in folders:
+            folder.discard()
+
+
 def tidy(
     step: Callable[Arguments, DataFrame], store: Callable[[DataFrame], DataFrame] = materialize
 ) -> Callable[Arguments, DataFrame]:
@@ -152,17 +166,11 @@ def tidy(
 
     @wraps(step)
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        folders: list[OwnFolder] = []
-        outer_folders, outside = _STEP_FOLDERS.get([]), _STEP_FOLDERS.set(folders)
-        try:
+        with working_tables() as folders:
             result = store(step(*args, **kwargs))
             folders.remove(_TABLE_FOLDERS[result])
-            outer_folders.append(_TABLE_FOLDERS[result])
-            return result
-        finally:
-            _STEP_FOLDERS.reset(outside)
-            for folder in folders:
-                folder.discard()
+        _STEP_FOLDERS.get([]).append(_TABLE_FOLDERS[result])
+        return result
 
     return run
 
