@@ -164,12 +164,18 @@ class ParquetTable:
         self._writer(self._with_folder_keys(rows)).mode("append").parquet(self.path)
 
     def rewrite_partitions(
-        self, rows: DataFrame, labels: Collection[str], rows_per_file: int | None = None
+        self,
+        rows: DataFrame,
+        labels: Collection[str],
+        rows_per_file: int | None = None,
+        added: DataFrame | None = None,
     ) -> None:
-        """Make `rows` the content of the labelled partitions, emptying those that get no row.
+        """Make `rows` the content of their partitions, and empty the labelled ones that get none.
 
         `rows` may be derived from the partitions that they replace. Spark swaps folders one by
         one, and a stop in between would lose rows, so the new content is staged for `recover`.
+        `added` holds the rows of further partitions that have none to lose. They are written only
+        once, before the swap.
 
         With `rows_per_file`, the column `FILE_NUMBER` says which rows share a file. All files of a
         partition but one must then be full.
@@ -180,6 +186,8 @@ class ParquetTable:
         staged.write_text("partitions.json", json.dumps(sorted(labels)))
         if rows_per_file:
             staged.write_text(_ROW_LIMIT, str(rows_per_file))
+        if added is not None:
+            self._write(added, "dynamic")
         staged.mark(_READY)
         self._apply(staged)
         staged.unmark(_READY)
@@ -264,9 +272,9 @@ class ParquetTable:
         rows = self.spark.read.schema(schema).parquet(f"{staged.path}/rows")
         limit = int(staged.read_text(_ROW_LIMIT)) if _ROW_LIMIT in staged.names() else None
         self._write(rows, "dynamic", rows_per_file=limit)
-        labels = set(json.loads(staged.read_text("partitions.json")))
-        for label in labels - list_partitions(rows, self.partition_by):
-            self._empty_partition(json.loads(label))
+        if labels := set(json.loads(staged.read_text("partitions.json"))):
+            for label in labels - list_partitions(rows, self.partition_by):
+                self._empty_partition(json.loads(label))
 
     def _empty_partition(self, values: Sequence[str | None]) -> None:
         """A dynamic overwrite skips a partition without rows, so it has to be named."""

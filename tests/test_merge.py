@@ -3,8 +3,7 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forecourt.sources.merge import ChangeLog, replace_groups, upsert
@@ -92,8 +91,31 @@ def test_a_stopped_upsert_can_be_run_again(table, owner, step):
     assert_rows(table.read(), MERGED)
 
 
+@pytest.mark.parametrize("call", [1, 2])
+def test_a_stop_after_either_write_doubles_no_row(table, call):
+    with stopping(ParquetTable, "_write", call, after=True), pytest.raises(Stop):
+        merge(table)
+    merge(table)
+    assert_rows(table.read(), MERGED)
+
+
+def test_only_rows_that_a_stop_could_lose_or_double_are_staged(spark, table):
+    with stopping(ParquetTable, "_apply"), pytest.raises(Stop):
+        merge(table)
+    (rows,) = Path(table.path).glob("_staging/*/rows")
+    assert_rows(spark.read.parquet(str(rows)), [*MERGED[:3], MERGED[-1]])
+
+
+def test_new_keys_are_staged_only_beside_stored_rows(spark, table):
+    new_day, late = [("stays", "AL", FEB, 1), ("new", "SP", FEB, 1)], [("late", "SP", JAN, 1)]
+    with stopping(ParquetTable, "rewrite_partitions"):
+        upsert(table, frame(spark, COLUMNS, new_day), KEY)
+    upsert(table, frame(spark, COLUMNS, late), KEY)
+    assert_rows(table.read(), STORED + new_day + late)
+
+
 def test_a_stop_between_dropping_and_filling_a_partition_loses_no_row(spark, table):
-    with stopping(ParquetTable, "_write"), pytest.raises(Stop):
+    with stopping(ParquetTable, "_apply"), pytest.raises(Stop):
         merge(table)
     spark.range(0).selectExpr("string(id)").write.parquet(
         f"{table.path}/state=AL/day={JAN}", mode="overwrite"
@@ -105,7 +127,7 @@ def test_a_stop_between_dropping_and_filling_a_partition_loses_no_row(spark, tab
 
 
 def test_a_recovered_rewrite_is_not_applied_again(spark, table):
-    with stopping(ParquetTable, "_write"), pytest.raises(Stop):
+    with stopping(ParquetTable, "_apply"), pytest.raises(Stop):
         merge(table)
     for _ in range(2):
         upsert(table, frame(spark, COLUMNS, [("corrected", "AL", JAN, 3)]), KEY)
