@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder. All
-but the last return rows with the columns that they were given.
+but the last return rows with the columns that they were given, whatever their names. Every stage
+reads texts of any length whole, takes a null `doc_id` as the largest, and gives no rows for none.
+
+Run as a script, it keeps each stage's result and resumes after a stop.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +19,27 @@ from forecourt.llm.line_dedup import drop_duplicate_lines
 from forecourt.llm.mixing import apply_mix
 from forecourt.llm.near_dedup import drop_near_duplicates
 from forecourt.llm.packing import IslandPacker
+from forecourt.llm.stages import run_stages
+from forecourt.session import build_session
 from forecourt.sources.storage import release, tidy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the folder's `labels`, rejects.
 
-    If none of the documents has a label, all stay.
+    A null text is judged as an empty one, and repeated rows all stay or all go. Null labels are
+    ignored. If none of the documents has a label, all stay.
     """
     model = queries.fit_quality(docs, queries.read(spark, sf_dir, "labels"))
     return model.keep_good(docs, queries.QUALITY_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, drop emptied documents and recount `n_chars`."""
+    """Keep one of each group of similar lines, drop emptied documents and recount `n_chars`.
+
+    The first line by `doc_id` and place stays. Null and blank texts pass unchanged, and of rows
+    that repeat both `doc_id` and text one stays.
+    """
     kept = drop_duplicate_lines(docs)
     if "n_chars" not in kept.columns:
         return kept
@@ -34,19 +47,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80 percent of their 5-word shingles."""
+    """Keep the first of each group of documents that share 80 percent of their 5-word shingles.
+
+    Null and wordless texts resemble nothing and stay. Of rows that repeat both `doc_id` and text
+    one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its target share of the words."""
+    """Leave out or repeat documents so that each source has its target share of the words.
+
+    A null source is a source and a null text has no words. Rows that repeat both `doc_id` and text
+    are one document. Among documents of one length, a seeded hash chooses.
+    """
     return apply_mix(docs, queries.plan_source_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row, with its 16-bit token `ids`, its `sequence_id` and its `offset`.
 
-    A document that the mix took twice is placed twice.
+    A document that the mix took twice is placed twice. A null or empty text is the end token alone.
     """
     return IslandPacker(queries.SEQUENCE_TOKENS).pack(queries.tokenize(docs, id_bytes=2))
 
@@ -73,3 +94,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             release(docs)
         docs = result
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder lacks, and print every stage's rows and folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="gets a folder for each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for name, path in run_stages(spark, STAGES, options.data, options.output).items():
+        print(f"{name:20} {spark.read.parquet(path).count():15,} rows  {path}")
+
+
+if __name__ == "__main__":
+    main()
