@@ -84,7 +84,7 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """`materialize` rows, and have Spark delete the shuffle files that led to them at once.
 
     The stored table takes their place in any recovery, so a job needs only as much disk as its
@@ -94,7 +94,7 @@ def store(rows: DataFrame) -> DataFrame:
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, *partition_by)
     finally:
         if before != "true":
             conf.set(_SHUFFLE_CLEANUP, before)

@@ -23,9 +23,11 @@ from forecourt.llm.maxent import MaxEnt, gradient_step
 from forecourt.llm.saving import load_arrays, save_arrays
 from forecourt.llm.texts import find_words, hash_runs, lower_ascii, text_blocks
 from forecourt.operators.keyed import spread
+from forecourt.sources.storage import release
 
 _END = 0
 _BLOCK_BYTES = 1 << 18
+_SYMBOL_BLOCK_BYTES = 1 << 16
 _BLOCKS_TO_COUNT = 64
 # Gradients are summed in this many slices of the weights.
 _SLICES = 64
@@ -63,6 +65,11 @@ class _Vocabulary:
     def _index(self) -> pd.Index:
         return pd.Index(self.tokens)
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The type in which symbols are stored."""
+        return np.min_scalar_type(self.symbol_count - 1).newbyteorder("<")
+
     def ranks(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's place among the frequent ones, or -1."""
         return self._index.get_indexer(tokens)
@@ -86,7 +93,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
-        """Learn from every row of `docs`, repeated ones as often as they occur."""
+        """Learn from every row of `docs`, repeated ones as often as they occur.
+
+        The texts are read twice, however many steps there are: to count, and to become symbols.
+        """
         texts = with_identity(docs).select(F.xxhash64("id", "tag").alias("lot"), "text")
         partial = texts.select("text").mapInArrow(_count, "token bigint, shape int, count bigint")
         counts = store(partial.groupBy("token", "shape").agg(F.sum("count").alias("count")))
@@ -107,10 +117,12 @@ class LanguageModel:
         np.add.at(masses, vocabulary.symbols(nowhere, shape), occurrences + types)
         np.subtract.at(masses, vocabulary.symbols(nowhere, token_shapes[:own]), masses[:own])
         maxent = MaxEnt(masses, np.zeros((training.rows, training.width), np.float32))
+        batches = _deal_batches(texts, vocabulary, training.steps)
         for step in range(training.steps):
-            batch = texts.where(F.pmod(F.col("lot"), F.lit(training.steps)) == step)
-            change = _descend(batch, vocabulary, maxent, training, step)
+            batch = batches.where(F.col("step") == step)
+            change = _descend(batch, vocabulary.symbol_type, maxent, training, step)
             maxent = replace(maxent, weights=maxent.weights + change)
+        release(batches)
         return cls(counts, total, distinct, least_frequent, vocabulary, maxent)
 
     def save(self, path: str) -> None:
@@ -211,27 +223,46 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted.rename_columns({"count_all": "count"}).to_batches()
 
 
+def _deal_batches(texts: DataFrame, vocabulary: _Vocabulary, steps: int) -> DataFrame:
+    """Each text's `lot` and `symbols`, stored in a folder for the `step` that learns from it."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @frugal
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for rows, block in text_blocks(batches, _BLOCK_BYTES):
+            tokens, shapes = _tokens(block)
+            symbols = known.symbols(known.ranks(tokens.values), shapes).astype(known.symbol_type)
+            packed = tokens.with_values(symbols).to_binary()
+            yield pa.record_batch({"lot": rows["lot"], "symbols": packed})
+
+    encoded = texts.mapInArrow(encode, "lot bigint, symbols binary")
+    dealt = store(encoded.withColumn("step", F.pmod(F.col("lot"), F.lit(steps))), "step")
+    shared.destroy()
+    return dealt
+
+
 def _descend(
-    batch: DataFrame, vocabulary: _Vocabulary, maxent: MaxEnt, training: Training, step: int
+    batch: DataFrame, symbol_type: np.dtype, maxent: MaxEnt, training: Training, step: int
 ) -> np.ndarray:
     """The change of the weights that one batch of documents asks for.
 
     Each task sends one compressed gradient. A shuffle sums them slice by slice, so what comes back
     is the size of the weights, however many tasks there are.
     """
-    shared = batch.sparkSession.sparkContext.broadcast((vocabulary, maxent))
+    shared = batch.sparkSession.sparkContext.broadcast(maxent)
     size = maxent.weights.size
     slice_size, rate = -(-size // _SLICES), training.rate / np.sqrt(1 + step / 2)
 
     @frugal
     def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = shared.value
+        model = shared.value
         counts = np.zeros((2, _SLICES * slice_size), np.uint32)
-        for rows, block in text_blocks(batches, _BLOCK_BYTES):
-            tokens, shapes = _tokens(block)
-            symbols = tokens.with_values(known.symbols(known.ranks(tokens.values), shapes))
-            lots = np.repeat(mix(rows["lot"].to_numpy() ^ training.seed), tokens.counts)
-            model.count(symbols, lots + tokens.places().view(np.uint64) * GOLDEN, counts)
+        for rows, block in text_blocks(batches, _SYMBOL_BLOCK_BYTES, "symbols"):
+            values = block.values.view(symbol_type).astype(np.int64)
+            symbols = Ragged(values, block.offsets // symbol_type.itemsize)
+            lots = np.repeat(mix(rows["lot"].to_numpy() ^ training.seed), symbols.counts)
+            model.count(symbols, lots + symbols.places().view(np.uint64) * GOLDEN, counts)
         for number, part in enumerate(np.split(counts, _SLICES, axis=1)):
             if part.any():
                 packed = pa.compress(part.tobytes(), "zstd", asbytes=True)

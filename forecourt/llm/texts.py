@@ -15,11 +15,11 @@ _ROW_OVERHEAD = 64
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], size: int = 1 << 20
+    batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Rows with about `size` bytes of whole texts at a time, and those bytes."""
     for batch in filter(len, batches):
-        texts = Ragged.from_binary(batch["text"])
+        texts = Ragged.from_binary(batch[column])
         for start, stop in portions(texts.counts + _ROW_OVERHEAD, size):
             yield batch.slice(start, stop - start), texts.slice(start, stop)
 

@@ -83,6 +83,19 @@ def test_a_skip_pattern_is_learnt_whatever_the_layout(spark):
     assert by_id[1001]["score"] > max(by_id[1001]["base_score"] + 40, by_id[1002]["score"] + 10)
 
 
+def test_training_reads_the_texts_twice_however_many_steps(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(number, f"word {number}") for number in range(5)])
+    LanguageModel.fit(docs.mapInArrow(counted, docs.schema), Training(width=4, rows=64, steps=7))
+    assert rows_read.value == 2 * 5
+
+
 def test_query_on_the_sample(spark, sample):
     rows = tuples(queries.read(spark, str(sample), "documents").select("doc_id", "text"))
     training = [text for doc_id, text in rows if zlib.crc32(str(doc_id).encode()) % 7 != 2]
