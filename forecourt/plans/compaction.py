@@ -7,6 +7,7 @@ from forecourt.functions.aggregates import station_count, total_capacity
 from forecourt.functions.dates import utc_date
 from forecourt.layers.silver import with_copy_details, with_degrees
 from forecourt.operators.keyed import join_on
+from forecourt.operators.regroup import regroup
 from forecourt.plans.silver_loads import silver_changes
 from forecourt.schemas import SILVER_PARTITIONS
 from forecourt.sources.parquet_table import (
@@ -55,14 +56,7 @@ def compact_silver(
 def import_by_load_day(rows: DataFrame, table: ParquetTable) -> None:
     """Lay flat silver rows out as their loads left them: each day's in files of its own."""
     day = utc_date("processed_at")
-    # One row for each day of the calendar on which a load ran.
-    sizes = dict(rows.groupBy(day).count().collect())
-    if not sizes:
-        return
-    tasks_per_day = -(-max(sizes.values()) // ROWS_PER_FILE)
-    task = F.array_position(F.lit(list(sizes)), day) * tasks_per_day
-    task += F.pmod(F.xxhash64("cnpj", "produto_nome"), F.lit(tasks_per_day))
-    dealt = rows.repartitionById(len(sizes) * tasks_per_day, task.cast("int"))
+    dealt = regroup(rows, [day], ["cnpj"], share_tasks=False, rows_per_task=ROWS_PER_FILE)
     table.append(with_degrees(with_copy_details(dealt)))
 
 

@@ -37,7 +37,7 @@ def silver_table(spark: SparkSession, path: str) -> ParquetTable:
 
     A station's rows repeat most of their columns, so they compress better next to each other.
     """
-    return ParquetTable(spark, path, SILVER, SILVER_PARTITIONS, sort_by=("cnpj",))
+    return ParquetTable(spark, path, SILVER, SILVER_PARTITIONS, sort_by=("cnpj",), wide=True)
 
 
 def silver_changes(spark: SparkSession, path: str) -> ChangeLog:
@@ -66,7 +66,8 @@ def import_silver(rows: DataFrame, silver_path: str) -> None:
 def replace_silver(records: DataFrame, silver_path: str) -> None:
     """Make the best copies among `records` the whole content of silver."""
     changes = silver_changes(records.sparkSession, silver_path)
-    changes.table.overwrite(to_silver(records))
+    with cached(to_silver(records)) as rows:
+        changes.table.overwrite(rows)
     changes.start_epoch()
 
 

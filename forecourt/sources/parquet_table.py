@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.regroup import regroup
 from forecourt.schemas import Columns, ddl
 from forecourt.sources.storage import Folder, OwnFolder, materialize, release
 
@@ -72,6 +73,9 @@ class ParquetTable:
 
     Within a file, rows are ordered by `sort_by`. A partition value that cannot be a folder name,
     such as a very long one, is stored in the data column `<name>_overflow` and read back unchanged.
+
+    The rows of a `wide` table reach their folders through `regroup`, which reads them twice but
+    shuffles far fewer bytes.
     """
 
     spark: SparkSession
@@ -79,6 +83,7 @@ class ParquetTable:
     columns: Columns
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    wide: bool = False
 
     def exists(self) -> bool:
         """Whether any data file or partition has been written."""
@@ -182,7 +187,7 @@ class ParquetTable:
         """
         staged = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "rewrite")
         carried = [FILE_NUMBER] if rows_per_file else []
-        self.as_stored(rows, *carried).write.parquet(f"{staged.path}/rows")
+        self.as_stored(rows, *carried).write.parquet(f"{staged.path}/rows", compression="zstd")
         staged.write_text("partitions.json", json.dumps(sorted(labels)))
         if rows_per_file:
             staged.write_text(_ROW_LIMIT, str(rows_per_file))
@@ -259,8 +264,10 @@ class ParquetTable:
     ) -> None:
         rows, options = self._with_folder_keys(rows), {"partitionOverwriteMode": overwrite_mode}
         if rows_per_file:
-            rows = rows.repartition(*self.partition_by, FILE_NUMBER)
+            rows = regroup(rows, [*self.partition_by, FILE_NUMBER])
             options["maxRecordsPerFile"] = rows_per_file
+        elif self.partition_by and self.wide:
+            rows = regroup(rows, self.partition_by, split_by=self.sort_by or rows.columns)
         elif self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)

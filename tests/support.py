@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import date, datetime, timezone
 from itertools import count
 from pathlib import Path
@@ -136,6 +137,28 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run `job`, and add up the shuffle files that appear meanwhile in the local session."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(name) for name in blocks.localDirsString()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before, seen = sizes(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        # Spark may clean up a finished shuffle before the job ends.
+        while wait([running], timeout=0.1).not_done:
+            seen |= sizes()
+        running.result()
+    return sum(size for file, size in (seen | sizes()).items() if file not in before)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the block."""
