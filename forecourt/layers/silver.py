@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import cleaning
 from forecourt.operators.keyed import evaluate_once, first_per_key
-from forecourt.schemas import POSITION_TEXTS, PRODUCT, SILVER_FIELDS, SILVER_KEY, SilverField
+from forecourt.operators.regroup import ROWS_PER_TASK
+from forecourt.schemas import (
+    POSITION_TEXTS,
+    PRODUCT,
+    SILVER_FIELDS,
+    SILVER_KEY,
+    SNAPSHOT_DATE,
+    SilverField,
+)
 from forecourt.sources.tables import read_table
 
 # What a table must store beside a row to judge it against copies that arrive later: its place
 # among the record's products, and whether its null `uf` folder stands for empty text.
 COPY_DETAILS = {"position": "int", "uf_is_empty": "boolean"}
 
+# Records are counted and dealt out in this many lots, by a hash of their tax id and date.
+_LOTS = 1 << 14
+
 _RULES = {
     "copy": lambda value: value,
     "text": cleaning.clean_text,
@@ -51,8 +62,12 @@ def flatten(records: DataFrame, *carried: str) -> DataFrame:
 
     Station fields are cleaned before unnesting, so once per record and not once per product.
     """
+    return _unnest(clean_stations(records, *carried, "produtos"), *carried)
+
+
+def _unnest(stations: DataFrame, *carried: str) -> DataFrame:
     of_product = [field for field in SILVER_FIELDS if field.source in PRODUCT]
-    products = explode_products(clean_stations(records, *carried, "produtos"))
+    products = explode_products(stations)
     return products.select("*", *_cleaned(of_product)).select(
         *carried, "position", *(field.column for field in SILVER_FIELDS)
     )
@@ -80,19 +95,39 @@ def with_copy_details(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"position": position, "uf_is_empty": F.expr("uf <=> ''")})
 
 
-def best_copies(rows: DataFrame) -> DataFrame:
+def best_copies(rows: DataFrame, *dealt_by: str) -> DataFrame:
     """Keep one flattened row per silver key, with the `COPY_DETAILS` that justify the choice.
 
     The newest download wins, then the earliest entry of a record, then the least row. As that is
-    a total order, the result does not depend on how the rows arrive.
+    a total order, the result does not depend on how the rows arrive. Rows that are already
+    `dealt_by` columns which follow from the key are not shuffled again.
+    """
+    return first_per_key(with_copy_details(rows), (*dealt_by, *SILVER_KEY), *_copy_order())
+
+
+def best_products(records: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The `best_copies` of flattened records, shuffled before unnesting repeats their fields.
+
+    A lot that is too large for one task, as under a placeholder tax id, is unnested first instead,
+    so that its copies are dropped ahead of the shuffle.
     """
-    return first_per_key(with_copy_details(rows), SILVER_KEY, *_copy_order())
+    lot = F.pmod(F.xxhash64("cnpj", SNAPSHOT_DATE), F.lit(_LOTS))
+    stations = clean_stations(records, "produtos").withColumn("_lot", lot)
+    sizes = dict(stations.groupBy("_lot").agg(F.sum(F.array_size("produtos"))).dropna().collect())
+    crowded = [number for number, size in sizes.items() if size > rows_per_task]
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-sum(sizes.values()) // rows_per_task))
+    dealt = stations.where(~F.col("_lot").isin(crowded)).repartition(tasks, "_lot")
+    best = best_copies(_unnest(dealt, "_lot"), "_lot").drop("_lot")
+    if not crowded:
+        return best
+    return best.unionByName(best_copies(_unnest(stations.where(F.col("_lot").isin(crowded)))))
 
 
 def to_silver(records: DataFrame, processed_at: datetime | None = None) -> DataFrame:
     """Flatten, clean and deduplicate records, and stamp all rows with one time, by default now."""
     stamp = F.lit(processed_at or datetime.now(timezone.utc))
-    return best_copies(flatten(records)).withColumn("processed_at", stamp)
+    return best_products(records).withColumn("processed_at", stamp)
 
 
 def with_degrees(rows: DataFrame, suffix: str = "") -> DataFrame:
