@@ -59,9 +59,9 @@ class CellTree:
         self._reach_km = reach_km
         self._summaries = summaries
         points = with_unit_vector(rows)
-        crowded = materialize(self._crowded_cells(points, leaf_size))
-        self._depth = crowded.agg(F.max("cell.level") + 1).first()[0] or 0
-        self.points = materialize(self._in_leaves(points, crowded))
+        self._crowded = materialize(self._crowded_cells(points, leaf_size))
+        self._depth = self._crowded.agg(F.max("cell.level") + 1).first()[0] or 0
+        self.points = materialize(self._in_leaves(points, self._crowded))
         # Every level of a search reads the cells, so they are stored if there is more than one.
         self._cells = materialize(self._describe_cells()) if self._depth else self._describe_cells()
 
@@ -70,7 +70,17 @@ class CellTree:
         nested = self._nested(self.points.withColumnRenamed("cell", "own"), F.col("own.level"))
         return nested.withColumn("leaf", F.expr("cell.level = own.level")).drop("own")
 
-    def search(self, queries: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add x, y, z, the leaf `cell` around each row, and its `clearance` from all others."""
+        located = self._in_leaves(with_unit_vector(rows), self._crowded)
+        scale = F.pow(F.lit(_SPLIT), "cell.level")
+        offsets = (_in_top_cells(a, self._reach_km) * scale - F.col(f"cell.{a}") for a in AXES)
+        to_wall = F.least(*(F.least(offset, 1 - offset) for offset in offsets))
+        return located.withColumn("clearance", to_wall / scale * 2 * sphere.chord(self._reach_km))
+
+    def search(
+        self, queries: DataFrame, decide: Callable[[DataFrame], DataFrame], reach: str | None = None
+    ) -> DataFrame:
         """Descend for each query, and return the visits that ended at a leaf or were settled.
 
         `decide` gets the visits of one level and returns those worth keeping, with `settled` true
@@ -80,8 +90,10 @@ class CellTree:
         * `cell`, `leaf` and the cell's summaries
         * `near` and `far`, the bounds of the distance from the query to the cell's points
         * `lane`, which a query's visits share; a window that starts with it may save a shuffle
+
+        `reach` names a column of `queries` with a distance beyond which no top cell is visited.
         """
-        frontier, finished = self._top_cells_around(queries), []
+        frontier, finished = self._top_cells_around(queries, reach), []
         for level in range(self._depth):
             visits = materialize(decide(self._visit(frontier, level)))
             finished.append(visits.where("leaf OR settled"))
@@ -121,13 +133,17 @@ class CellTree:
             *(summary.alias(name) for name, summary in self._summaries.items()),
         )
 
-    def _top_cells_around(self, queries: DataFrame) -> DataFrame:
+    def _top_cells_around(self, queries: DataFrame, reach: str | None) -> DataFrame:
         """Each query with the eight cells of level 0 that its reach can touch: two per axis."""
         packed = with_unit_vector(queries).selectExpr("struct(*) AS query", "xxhash64(*) AS lane")
         frontier = spread(packed, "lane")
         for axis in AXES:
             lower = F.floor(_in_top_cells(f"query.{axis}", self._reach_km) - 0.5)
             frontier = frontier.withColumn(axis, F.explode(F.array(lower, lower + 1)))
+            if reach:
+                ends = (f"query.{axis} {sign} query.{reach}" for sign in "-+")
+                first, last = (F.floor(_in_top_cells(end, self._reach_km)) for end in ends)
+                frontier = frontier.where(F.col(axis).between(first, last))
         return frontier.selectExpr("query", "lane", "struct(0 AS level, x, y, z) AS within")
 
     def _visit(self, frontier: DataFrame, level: int) -> DataFrame:
@@ -154,7 +170,7 @@ def _parent() -> Column:
 
 def _in_top_cells(coordinate: str, reach_km: float) -> Column:
     """A coordinate in widths of a cell of level 0, shifted so that it is never negative."""
-    return (F.col(coordinate) + 1) / (2 * (sphere.chord(reach_km) + MARGIN))
+    return (F.expr(coordinate) + 1) / (2 * (sphere.chord(reach_km) + MARGIN))
 
 
 def _length(components: Iterable[str]) -> Column:

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import sphere
-from forecourt.operators.cell_tree import MARGIN, CellTree, cell_at, gap, with_unit_vector
+from forecourt.operators.cell_tree import AXES, MARGIN, CellTree, cell_at, gap, with_unit_vector
 from forecourt.operators.components import with_component
-from forecourt.operators.keyed import first_per_key, join_on
+from forecourt.operators.keyed import first_per_key, join_on, spread
+from forecourt.sources.storage import materialize
 
 POSITION = ("latitude", "longitude")
+_QUERY = ("id", "team", *POSITION)
 
 
 def nearest(
@@ -24,22 +26,32 @@ def nearest(
 
     Both inputs have an `id` and a non-null `team`. Equal distances go to the least `target_id`. A
     query with no such target within `reach_km` has no row.
+
+    A query first looks in its own leaf, and searches the tree only as far as what it found there.
+    So the cells that it visits do not multiply as the targets get denser.
     """
     tree = CellTree(_contenders(targets), reach_km, leaf_size, sole_team=_sole("team"))
+    at_home = materialize(_bounds_in_own_leaf(queries, tree, reach_km))
+    is_enclosed = F.col("bound") + MARGIN < F.col("clearance")
 
     def drop_beaten_cells(visits: DataFrame) -> DataFrame:
         # Each remaining cell has an eligible point at most `far` away, which bounds the answer.
         assured = F.min("far").over(Window.partitionBy("lane", "query.id"))
         return (
-            visits.where("NOT sole_team <=> query.team")
-            .withColumn("bound", F.least(assured, F.lit(sphere.chord(reach_km))) + MARGIN)
+            visits.where("near <= query.bound AND NOT sole_team <=> query.team")
+            .withColumn("bound", F.least(assured + MARGIN, "query.bound"))
             .where("near <= bound")
             .withColumn("settled", F.lit(False))
         )
 
+    roaming = at_home.where(~is_enclosed).drop("cell", "clearance")
+    abroad = tree.search(roaming, drop_beaten_cells, reach="bound")
+    visits = at_home.where(is_enclosed).drop("clearance").unionByName(
+        abroad.select(*(f"query.{name}" for name in _QUERY), "cell", "bound")
+    )
     distance = sphere.distance_km("query.latitude", "query.longitude", *POSITION)
     return (
-        join_on(tree.search(queries, drop_beaten_cells), tree.points, ["cell"])
+        _meet_points(visits, tree, "inner")
         .where((gap() <= F.col("bound")) & (F.col("team") != F.col("query.team")))
         .groupBy("query.id")
         .agg(F.min(F.struct(distance.alias("distance_km"), "target_id")).alias("best"))
@@ -111,6 +123,24 @@ def with_cluster(rows: DataFrame, link_km: float, leaf_size: int = 128) -> DataF
     return with_component(patched, "patch", edges).select(*rows.columns, "component")
 
 
+def _meet_points(visits: DataFrame, tree: CellTree, how: str) -> DataFrame:
+    """Pair each row, as a `query` with its x, y and z, with the points of its leaf `cell`."""
+    others = (name for name in visits.columns if name not in _QUERY)
+    packed = with_unit_vector(visits).select(F.struct(*_QUERY, *AXES).alias("query"), *others)
+    return join_on(packed, tree.points, ["cell"], how)
+
+
+def _bounds_in_own_leaf(queries: DataFrame, tree: CellTree, reach_km: float) -> DataFrame:
+    """Each query's `cell` and `clearance`, and a `bound` that its answer cannot lie beyond."""
+    homes = tree.locate(spread(queries.select(*_QUERY), "id")).select(*_QUERY, "cell", "clearance")
+    closest = F.min(F.when(F.col("team") != F.col("query.team"), gap()))
+    return (
+        _meet_points(homes, tree, "left")
+        .groupBy(*(F.col(f"query.{name}").alias(name) for name in _QUERY), "cell", "clearance")
+        .agg((F.least(closest, F.lit(sphere.chord(reach_km))) + MARGIN).alias("bound"))
+    )
+
+
 def _contenders(targets: DataFrame) -> DataFrame:
     """At one position only the least id can win, or if its team is barred, the least of another."""
     least_ids = targets.groupBy(*POSITION, "team").agg(F.min("id").alias("target_id"))
